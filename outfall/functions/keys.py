@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outfall.functions.text import ColumnOrName, null_if_empty, zero_pad
+from outfall.functions.columns import ColumnOrName
+from outfall.functions.text import null_if_empty, zero_pad
 
 CUSTOMER_WIDTH = 6
 SEQUENCE_WIDTH = 3

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outfall.functions.text import ColumnOrName, as_column
+from outfall.functions.columns import ColumnOrName, as_column
 
 
 def month_index(year: ColumnOrName = "reading_year", period: ColumnOrName = "reading_period") -> Column:

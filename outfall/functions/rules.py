@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from outfall import config
-from outfall.functions.text import ColumnOrName, as_column, fold, starts_with_any
+from outfall.functions.columns import ColumnOrName, as_column
+from outfall.functions.text import fold, starts_with_any
 
 TOTAL_TYPE = "decimal(28,4)"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outfall.functions.text import ColumnOrName, as_column
+from outfall.functions.columns import ColumnOrName, as_column
 
 # The logarithm of more water than an amount column can hold.
 _MAX_LOG_USE = 60.0

@@ -6,12 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
-
-def as_column(column: ColumnOrName) -> Column:
-    """Accept a column or its name."""
-    return F.col(column) if isinstance(column, str) else column
+from outfall.functions.columns import ColumnOrName, as_column
 
 
 def fold(text: ColumnOrName) -> Column:

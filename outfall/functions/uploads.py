@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outfall.functions.text import ColumnOrName, as_column
+from outfall.functions.columns import ColumnOrName, as_column
 from outfall.sources.schemas import READ_COLUMNS, SCHEMAS
 
 _KEY = "[0-9]{1,18}"
@@ -19,6 +19,8 @@ _NUMBER_PATTERNS = {
 }
 _GOOD_NUMBERS = ",".join(f" *+{_NUMBER_PATTERNS[name]} *+" if name != "read_dt" else "[^,]*+" for name in READ_COLUMNS)
 _READ_TIME = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}(?: [0-9]{2}:[0-9]{2})?\z"
+# Where each part of a read time starts, and its length.
+_TIME_PARTS = {"year": (7, 4), "month": (1, 2), "day": (4, 2), "hour": (12, 2), "minute": (15, 2)}
 
 
 def typed_fields(fields: ColumnOrName) -> dict[str, Column]:
@@ -31,10 +33,8 @@ def typed_fields(fields: ColumnOrName) -> dict[str, Column]:
 def read_time(text: Column) -> Column:
     """Read ``MM/dd/yyyy`` with an optional ``HH:mm``; null unless it is a real date and time."""
     padded = F.concat(text, F.lit(" 00:00"))
-    month, day, year, hour, minute = (
-        F.substring(padded, start, length).try_cast("int") for start, length in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2))
-    )
-    return F.when(text.rlike(_READ_TIME), F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)))
+    parts = (F.substring(padded, start, length).try_cast("int") for start, length in _TIME_PARTS.values())
+    return F.when(text.rlike(_READ_TIME), F.try_make_timestamp_ntz(*parts, F.lit(0)))
 
 
 def format_fault(line: ColumnOrName, fields: ColumnOrName, read_dt: ColumnOrName) -> Column:

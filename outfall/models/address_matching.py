@@ -40,7 +40,8 @@ def address_match_model(spark: SparkSession, source: Source) -> DataFrame:
     lots = scratch.save(parsed_lots(tables))
     pairs = tables["address_reviews"].withColumn("held_out", is_held_out("review_id"))
     for side in "ab":
-        pairs = splittable_join(pairs, lots.selectExpr(f"lot_no AS lot_no_{side}", f"struct(*) AS {side}"), [f"lot_no_{side}"])
+        addresses = lots.selectExpr(f"lot_no AS lot_no_{side}", f"struct(*) AS {side}")
+        pairs = splittable_join(pairs, addresses, [f"lot_no_{side}"])
 
     review, tests = ["review_id", "same_premises", "held_out"], _CONFLICTS | _DOUBTS
     compared = pairs.selectExpr(*review, *(f"if({test}, 1, 0) AS {name}" for name, test in tests.items()))

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outfall.config import UNKNOWN
 from outfall.functions.statistics import log_use, use_from_log
-from outfall.operators.joins import splittable_join
+from outfall.operators.joins import salted_join, splittable_join
 from outfall.operators.skew import aggregate_within_keys
-from outfall.plans.usage.sketches import with_unit_type
-from outfall.config import UNKNOWN
+from outfall.plans.billing.selection import account_unit_types
 from outfall.sources.schemas import ACCOUNT, READ_COLUMNS
 from outfall.sources.scratch import Scratch
 from outfall.sources.tables import Source, Tables
@@ -34,8 +34,10 @@ def read_anomaly_scores(spark: SparkSession, source: Source, *, limit: float = 4
     reads = tables["meter_reads"].withColumns(
         {"use": log_use("consumption"), "season": F.expr("if(reading_period BETWEEN 1 AND 12, reading_period, 0)")}
     )
-    histories = aggregate_within_keys(reads.where("consumption >= 0").selectExpr(*_METER, "use").dropna(), _METER, _histories)
-    placed = splittable_join(reads, scratch.save(with_unit_type(histories, tables)), _METER, "left").fillna({"unit_type": UNKNOWN})
+    amounts = reads.where("consumption >= 0").selectExpr(*_METER, "use").dropna()
+    histories = aggregate_within_keys(amounts, _METER, _histories)
+    meters = scratch.save(splittable_join(histories, account_unit_types(tables), ACCOUNT, "left"))
+    placed = salted_join(reads, meters, _METER, "left").fillna({"unit_type": UNKNOWN})
     peers = scratch.save(
         placed.where("consumption >= 0")
         .groupBy(*_PEERS)
@@ -50,7 +52,8 @@ def _histories(reads: DataFrame) -> DataFrame:
 
 def _middle_and_spread(value: Column, prefix: str) -> list[Column]:
     quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], _SKETCH_ACCURACY)
-    return [quartiles[1].alias(f"{prefix}_middle"), ((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN).alias(f"{prefix}_spread")]
+    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN
+    return [quartiles[1].alias(f"{prefix}_middle"), spread.alias(f"{prefix}_spread")]
 
 
 def _scored(reads: DataFrame, limit: float) -> DataFrame:
@@ -70,6 +73,10 @@ def _scored(reads: DataFrame, limit: float) -> DataFrame:
     score = F.when(is_amount, deviation**2 / (deviation**2 + limit**2)).otherwise(1.0)
     return (
         reads.withColumn("trust", F.expr("1 - pow(own_reads, -1.5)"))
-        .select(*READ_COLUMNS, use_from_log(expected).alias("expected_consumption"), ((F.col("use") - expected) / spread).alias("deviation"))
+        .select(
+            *READ_COLUMNS,
+            use_from_log(expected).alias("expected_consumption"),
+            ((F.col("use") - expected) / spread).alias("deviation"),
+        )
         .withColumns({"score": score, "finding": finding})
     )

@@ -51,7 +51,7 @@ def fit_typical_value(
 
 
 def _assembled(examples: DataFrame, features: Collection[str], label: Column) -> DataFrame:
-    labelled = examples.withColumn("label", label.cast("double")).selectExpr("label", *features).where("label IS NOT NULL")
+    labelled = examples.select(label.cast("double").alias("label"), *features).where("label IS NOT NULL")
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
 
 

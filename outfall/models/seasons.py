@@ -1,13 +1,13 @@
 """Grouping accounts by the seasonal shape of their use."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outfall.concurrency import side_by_side
 from outfall.config import WINTER_PERIODS
+from outfall.functions.columns import computed_once
 from outfall.functions.statistics import median_of_sorted
 from outfall.plans.usage.monthly import over_monthly_use
 from outfall.sources.schemas import ACCOUNT
@@ -29,19 +29,24 @@ def seasonal_profile_clusters(spark: SparkSession, source: Source, *, clusters:
     """
     profiles = materialize(over_monthly_use(read_table(spark, source, "meter_reads"), _profiles))
     rows = profiles.withColumn("features", array_to_vector("profile"))
-    clustered = rows.withColumn("cluster_no", F.lit(0)) if rows.isEmpty() else _best_model(rows, clusters).transform(rows)
+    if rows.isEmpty():
+        clustered = rows.withColumn("cluster_no", F.lit(0))
+    else:
+        clustered = _best_model(rows, clusters).transform(rows)
     winter_share = " + ".join(f"profile[{period - 1}]" for period in WINTER_PERIODS)
     return clustered.selectExpr(*ACCOUNT, f"{winter_share} AS winter_share", "cluster_no")
 
 
 def _profiles(months: DataFrame) -> DataFrame:
     uses = "transform(sequence(1, 12), p -> sort_array(filter(months, m -> m.reading_period = p).use))"
+    medians = F.transform(F.expr(uses), lambda values: F.greatest(median_of_sorted(values), F.lit(0.0)))
     return (
         months.groupBy(*ACCOUNT)
         .agg(F.expr("collect_list(struct(reading_period, CAST(monthly_use AS double) AS use)) AS months"))
         .where("size(array_distinct(months.reading_period)) = 12")
-        .withColumn("medians", F.transform(F.expr(uses), lambda values: F.greatest(median_of_sorted(values), F.lit(0.0))))
-        .selectExpr("*", "explode(filter(array(aggregate(medians, 0D, (a, b) -> a + b)), t -> t > 0)) AS total")
+        .withColumn("medians", medians)
+        .withColumn("total", computed_once(F.expr("aggregate(medians, 0D, (a, b) -> a + b)")))
+        .where("total > 0")
         .selectExpr(*ACCOUNT, "transform(medians, median -> median / total) AS profile")
     )
 
@@ -49,7 +54,8 @@ def _profiles(months: DataFrame) -> DataFrame:
 def _best_model(rows: DataFrame, clusters: int) -> KMeansModel:
     def fit(start: tuple[str, int]) -> KMeansModel:
         mode, seed = start
-        return KMeans(k=clusters, initMode=mode, seed=seed, maxIter=_MAX_PASSES, predictionCol="cluster_no").fit(rows)
+        # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, initMode=mode, seed=seed, maxIter=_MAX_PASSES, solver="row")
+        return k_means.setPredictionCol("cluster_no").fit(rows)
 
-    with ThreadPoolExecutor(len(_STARTS)) as pool:
-        return min(pool.map(fit, _STARTS), key=lambda model: model.summary.trainingCost)
+    return min(side_by_side(rows.sparkSession, fit, _STARTS), key=lambda model: model.summary.trainingCost)

@@ -44,7 +44,8 @@ def unit_type_model(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _use_features(reads: DataFrame) -> DataFrame:
-    summer, winter = (f"avg(use) FILTER (WHERE reading_period IN {periods})" for periods in (_SUMMER_PERIODS, WINTER_PERIODS))
+    summer = f"avg(use) FILTER (WHERE reading_period IN {_SUMMER_PERIODS})"
+    winter = f"avg(use) FILTER (WHERE reading_period IN {WINTER_PERIODS})"
     return (
         reads.where("consumption IS NOT NULL")
         .withColumn("use", F.nullifzero(log_use(F.least("consumption", F.lit(_USE_CAP)))))

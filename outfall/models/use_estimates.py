@@ -48,13 +48,15 @@ def monthly_use_forecast(spark: SparkSession, source: Source, *, period: int = 8
     reads = read_table(spark, source, "meter_reads").where(F.col("reading_year") <= year)
     rows = materialize(_forecast_examples(over_monthly_use(reads, histories)))
     estimate = fit_typical_value(rows, _FORECAST_FEATURES, F.col("known_use"), fallback=F.col("last_quarter"))
-    return rows.where("age = 0").select(*ACCOUNT, "carried_use", "actual_use", use_from_log(estimate).alias("predicted_use"))
+    predicted = use_from_log(estimate).alias("predicted_use")
+    return rows.where("age = 0").select(*ACCOUNT, "carried_use", "actual_use", predicted)
 
 
 def _forecast_examples(histories: DataFrame) -> DataFrame:
     """Features for the billing month (``age`` 0) and for the two training months, which have ``known_use``."""
     uses = {
-        name: F.expr(f"sort_array(filter(past, m -> m.age - age IN {months}).use)") for name, months in _LOOK_BACK.items()
+        name: F.expr(f"sort_array(filter(past, m -> m.age - age IN {months}).use)")
+        for name, months in _LOOK_BACK.items()
     }
     return (
         histories.selectExpr("*", "explode(array(0, 1, 12)) AS age")

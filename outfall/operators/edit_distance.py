@@ -52,9 +52,8 @@ def close_pairs(texts: DataFrame, block: Sequence[str], text: str, scratch: Scra
 def _segment_keys(entries: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
     start, end = (f"(size - surplus) * {edge} div {_SEGMENTS}" for edge in ("segment", "(segment + 1)"))
     piece = f"substring(text, CAST({start} + shift + 1 AS int), CAST({end} - {start} AS int))"
-    return entries.selectExpr("*", f"inline(array({', '.join(map(str, places))})) AS (surplus, segment, shift)").selectExpr(
-        f"xxhash64(block, size - surplus, segment, {piece}) AS key", *entries.columns
-    )
+    placed = entries.selectExpr("*", f"inline(array({', '.join(map(str, places))})) AS (surplus, segment, shift)")
+    return placed.selectExpr(f"xxhash64(block, size - surplus, segment, {piece}) AS key", *entries.columns)
 
 
 def _deletion_keys(entries: DataFrame) -> DataFrame:
@@ -70,7 +69,9 @@ def _deletion_keys(entries: DataFrame) -> DataFrame:
 
 
 def _verified(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-    candidates = splittable_join(longer.selectExpr("key", "struct(*) AS l"), shorter.selectExpr("key", "struct(*) AS s"), ["key"])
+    candidates = splittable_join(
+        longer.selectExpr("key", "struct(*) AS l"), shorter.selectExpr("key", "struct(*) AS s"), ["key"]
+    )
     return (
         candidates.where("s.block = l.block AND (s.size < l.size OR (s.size = l.size AND s.text < l.text))")
         .selectExpr(

@@ -56,7 +56,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> D
     for passes in count():
         labelled = _with_end_labels(edges, labels)
         if passes:
-            unsettled = scratch.save(labelled.where(f"{_improves('a', 'b')} OR {_improves('b', 'a')}").select("block").distinct())
+            improvable = labelled.where(f"{_improves('a', 'b')} OR {_improves('b', 'a')}")
+            unsettled = scratch.save(improvable.select("block").distinct())
             if unsettled.isEmpty():
                 return labels
             labelled = splittable_join(labelled, unsettled, ["block"], "left_semi")
@@ -69,7 +70,8 @@ def _by_block(edges: DataFrame, settle: Callable[[pd.DataFrame], pd.DataFrame],
         for chunk in batched(batches, _BATCHES_AT_ONCE):
             yield settle(pd.concat(chunk, ignore_index=True))
 
-    return edges.hint("rebalance", "block").sortWithinPartitions("block").drop("block").mapInPandas(in_bounded_chunks, schema)
+    dealt_out = edges.hint("rebalance", "block").sortWithinPartitions("block").drop("block")
+    return dealt_out.mapInPandas(in_bounded_chunks, schema)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

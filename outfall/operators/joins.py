@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outfall.operators.skew import spread
+from outfall.operators.skew import crowding_test, spread
 
+SALTS = 256
 TILE_ROWS = 1000
 
 
@@ -25,6 +26,22 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return hashed_left.join(hashed_right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join of a large table to one with few rows per key, salting the large one's crowded keys.
+
+    Unlike adaptive splitting this does not wait for a partition to pass a size threshold, at the price of a
+    pass over the key columns. Only the lookup rows of crowded keys are copied. Drop unneeded columns first.
+    """
+    is_crowded = crowding_test(rows, keys)
+    if is_crowded is None:
+        return splittable_join(rows, lookup, keys, how)
+    salts = F.when(is_crowded, SALTS).otherwise(1)
+    # The input partition is part of the salt, so that identical copies of a row spread as well.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return splittable_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_match_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a boolean that says whether ``others`` has the row's key. No row is added or lost."""
     present = others.selectExpr(*keys, f"true AS {name}").distinct()

@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -23,19 +24,29 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def crowding_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that have too many rows for one task; ``None`` if no key has.
+
+    Key sizes are estimated in a quick pass over the key columns. The estimate only chooses how a key
+    is processed, never whether. If too many keys are crowded to name them, all count as crowded.
+    """
+    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    hits = min(limit, _PROBE_HITS)
+    sizes = rows.selectExpr(*keys).sample(hits / limit, seed=0).groupBy(*keys).count()
+    crowded = sizes.where(f"count >= {hits}").drop("count").take(MAX_NAMED_KEYS + 1)
+    if len(crowded) > MAX_NAMED_KEYS:
+        return F.lit(True)
+    return reduce(operator.or_, map(_has_key, crowded)) if crowded else None
+
+
 def split_by_crowding(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded: Plan) -> DataFrame:
     """Send each key's rows through one of two equivalent plans and put the results together.
 
-    ``ordinary`` may bring a key's rows into one task; ``crowded`` must not. Key sizes are estimated
-    in a quick pass, which only chooses the way: every row is processed whatever the estimate says.
-    If too many keys are crowded to name them, all keys take the crowded way.
+    ``ordinary`` may bring a key's rows into one task; ``crowded`` must not.
     """
-    found = _crowded_keys(rows, keys)
-    if not found:
+    is_crowded = crowding_test(rows, keys)
+    if is_crowded is None:
         return ordinary(rows)
-    if len(found) > MAX_NAMED_KEYS:
-        return crowded(rows)
-    is_crowded = reduce(operator.or_, map(_has_key, found))
     return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 
@@ -48,12 +59,10 @@ def aggregate_within_keys(rows: DataFrame, keys: Sequence[str], plan: Plan) -> D
     return split_by_crowding(rows, keys, lambda ordinary: plan(ordinary.repartition(*keys)), plan)
 
 
-def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    hits = min(limit, _PROBE_HITS)
-    sizes = rows.selectExpr(*keys).sample(hits / limit, seed=0).groupBy(*keys).count()
-    return sizes.where(f"count >= {hits}").drop("count").take(MAX_NAMED_KEYS + 1)
+def _has_key(key: Row) -> Column:
+    return reduce(operator.and_, (F.col(name).eqNullSafe(_constant(value)) for name, value in key.asDict().items()))
 
 
-def _has_key(key: Row) -> Column:
-    return reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in key.asDict().items()))
+def _constant(value: object) -> Column:
+    """Times have no zone, so they must not pass through the session's."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz") if isinstance(value, datetime) else F.lit(value)

@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outfall.functions.columns import computed_once
 from outfall.operators.joins import splittable_join
 from outfall.operators.skew import spread
 from outfall.sources.scratch import Scratch
@@ -13,16 +14,7 @@ CROWDED_BUCKET = 200
 _HASHES_PER_BAND = 5
 # The chance of missing a pair that is exactly at the threshold; closer pairs are missed far less.
 _MISS_RATE = 0.01
-
-
-def trigrams(text: str) -> str:
-    """SQL for the set of three-character runs in a text column; a shorter text is its own only run."""
-    return f"array_distinct(transform(sequence(1, greatest(length({text}) - 2, 1)), i -> substring({text}, i, 3)))"
-
-
-def jaccard(first: str, second: str) -> str:
-    """SQL for the share of two sets' elements that both have."""
-    return f"size(array_intersect({first}, {second})) / size(array_union({first}, {second}))"
+_ENTRY = ["text", "size", "bits"]
 
 
 def similar_pairs(
@@ -30,43 +22,54 @@ def similar_pairs(
 ) -> DataFrame:
     """Pairs ``a`` < ``b`` of the distinct texts whose exact trigram ``similarity`` reaches the threshold.
 
-    Texts meet only if they share a band of hashes. A bucket that a common word has crowded is split
-    further by each text's rarest trigrams, which loses no pair: two similar enough sets must share
-    one of those (Chaudhuri et al., "A Primitive Operator for Similarity Joins", ICDE 2006).
+    Texts without a trigram are left out. The others meet only if they share a band of hashes. A bucket
+    that a common word has crowded is split further by each text's rarest trigrams, which loses no pair:
+    two similar enough sets must share one of those (Chaudhuri et al., "A Primitive Operator for
+    Similarity Joins in Data Cleaning", ICDE 2006).
     """
     if not 0 < threshold < 1:
         raise ValueError("the similarity threshold must lie between 0 and 1")
-    distinct = spread(texts.selectExpr(f"{text} AS text").dropna().distinct(), F.xxhash64("text"))
-    banded = scratch.save(_with_bands(distinct, threshold)).selectExpr("text", "size", "explode(bands) AS bucket")
+    distinct = spread(texts.selectExpr(f"{text} AS text").where("length(text) >= 3").distinct(), F.xxhash64("text"))
+    banded = scratch.save(_with_bands(distinct, threshold)).selectExpr(*_ENTRY, "explode(bands) AS bucket")
 
     crowded = scratch.save(banded.groupBy("bucket").count().where(F.col("count") > crowded_bucket))
     if not crowded.isEmpty():
         split = _split_by_rare_trigrams(splittable_join(banded, crowded, ["bucket"], "left_semi"), threshold)
         banded = splittable_join(banded, crowded, ["bucket"], "left_anti").unionByName(split)
 
-    first, second = (banded.selectExpr("bucket", f"text AS {side}", f"size AS {side}_size") for side in "ab")
-    candidates = splittable_join(first, second, ["bucket"]).where(
-        f"a < b AND least(a_size, b_size) / greatest(a_size, b_size) >= {threshold}D"
-    )
+    first, second = (banded.selectExpr("bucket", f"struct(*) AS {side}") for side in "ab")
+    # Every bit in which two sets' bitmaps differ stands for at least one trigram that only one of them has.
+    unshared = "greatest(bit_count(a.bits ^ b.bits), abs(a.size - b.size))"
+    at_best = f"(a.size + b.size - {unshared}) / (a.size + b.size + {unshared})"
+    candidates = splittable_join(first, second, ["bucket"]).where(f"{at_best} >= {threshold}D AND a.text < b.text")
+    a_grams, b_grams = _trigrams("a"), _trigrams("b")
+    similarity = F.size(F.array_intersect(a_grams, b_grams)) / F.size(F.array_union(a_grams, b_grams))
     return (
-        spread(candidates.select("a", "b"), "a", "b")
+        spread(candidates.selectExpr("a.text AS a", "b.text AS b"), "a", "b")
         .distinct()
-        .selectExpr("a", "b", f"inline(array(({trigrams('a')}, {trigrams('b')}))) AS (a_grams, b_grams)")
-        .selectExpr("a", "b", f"{jaccard('a_grams', 'b_grams')} AS similarity")
+        .withColumn("similarity", computed_once(similarity))
         .where(F.col("similarity") >= threshold)
     )
 
 
+def _trigrams(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+
+
 def _with_bands(texts: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(math.log(_MISS_RATE) / math.log(1 - threshold**_HASHES_PER_BAND))
-    min_hashes = f"transform(sequence(1, {_HASHES_PER_BAND}), n -> array_min(transform(grams, g -> xxhash64(band, n, g))))"
-    return texts.selectExpr("text", f"{trigrams('text')} AS grams").selectExpr(
-        "text", "size(grams) AS size", f"transform(sequence(1, {bands}), band -> xxhash64({min_hashes})) AS bands"
+    min_hash = "array_min(transform(grams, g -> xxhash64(band, n, g)))"
+    min_hashes = f"transform(sequence(1, {_HASHES_PER_BAND}), n -> {min_hash})"
+    return texts.withColumn("grams", _trigrams("text")).selectExpr(
+        "text",
+        "size(grams) AS size",
+        "aggregate(grams, 0L, (bits, g) -> bits | shiftleft(1L, hash(g) & 63)) AS bits",
+        f"transform(sequence(1, {bands}), band -> xxhash64({min_hashes})) AS bands",
     )
 
 
 def _split_by_rare_trigrams(banded: DataFrame, threshold: float) -> DataFrame:
-    grams = banded.select("text").distinct().selectExpr("text", f"explode({trigrams('text')}) AS gram")
+    grams = banded.select("text").distinct().withColumn("gram", F.explode(_trigrams("text")))
     rarest_first = (
         splittable_join(grams, grams.groupBy("gram").count(), ["gram"])
         .groupBy("text")
@@ -75,6 +78,6 @@ def _split_by_rare_trigrams(banded: DataFrame, threshold: float) -> DataFrame:
     prefix = f"slice(grams, 1, size - CAST(ceil(size * {threshold}BD) AS int) + 1)"
     return (
         banded.join(rarest_first, "text")
-        .selectExpr("text", "size", "bucket", f"explode({prefix}) AS gram")
-        .selectExpr("text", "size", "xxhash64(bucket, gram) AS bucket")
+        .selectExpr(*_ENTRY, "bucket", f"explode({prefix}) AS gram")
+        .selectExpr(*_ENTRY, "xxhash64(bucket, gram) AS bucket")
     )

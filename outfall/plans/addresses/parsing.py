@@ -34,27 +34,14 @@ def parsed_lots(tables: Tables) -> DataFrame:
     text = street_text()
     without_notes = F.replace(F.regexp_replace(text, _BRACKETED, " "), F.lit("#"), F.lit(" # "))
     lots = with_standard_words(tables["lots"].withColumn("words", words_of(without_notes)), tables["address_words"])
-    street_line = _street_line_pattern(_suffixes(tables["address_words"]))
-    before, street, suffix, after, trailing = (null_if_empty(F.regexp_extract("rest", street_line, group)) for group in range(1, 6))
-    notes = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_BRACKETED), 0), trailing)
-    return (
-        lots.withColumn("rest", F.array_join("words", " "))
-        .withColumns(
-            {
-                "unit": null_if_empty(F.array_join(F.regexp_extract_all("rest", F.lit(_UNIT), 1), " ")),
-                "rest": F.regexp_replace("rest", _UNIT, ""),
-            }
-        )
-        .withColumns(
-            {
-                "house_number": null_if_empty(F.regexp_replace(F.regexp_extract("rest", _HOUSE_NUMBER, 2), "-(?=[A-Z])", "")),
-                "rest": F.trim(F.regexp_replace("rest", _HOUSE_NUMBER, "$1")),
-            }
-        )
-        .withColumns({"direction": F.coalesce(before, after), "street": street, "suffix": suffix, "note": null_if_empty(notes)})
-        .withColumns({"building_address": F.when(F.isnotnull("street"), F.concat_ws(" ", *BUILDING_PARTS))} | standard_place())
-        .selectExpr("lot_no", *BUILDING_PARTS, "unit", "note", "building_address", "standard_city", "zip5")
-    )
+    lots = _take_house_number(_take_unit(lots.withColumn("rest", F.array_join("words", " "))))
+    lots = _split_street_line(lots, _suffixes(tables["address_words"]))
+    derived = {
+        "note": null_if_empty(F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_BRACKETED), 0), "trailing_text")),
+        "building_address": F.when(F.isnotnull("street"), F.concat_ws(" ", *BUILDING_PARTS)),
+        **standard_place(),
+    }
+    return lots.withColumns(derived).selectExpr("lot_no", *BUILDING_PARTS, "unit", *derived)
 
 
 def address_field_parsing(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,7 +54,10 @@ def address_field_parsing(spark: SparkSession, source: Source) -> DataFrame:
     buildings = (
         lots.where("house_number IS NOT NULL")
         .groupBy(*BUILDING_KEY)
-        .agg(F.expr("coalesce(min(if(unit IS NULL, lot_no, NULL)), min(lot_no)) AS main_lot"), F.expr("count(*) AS size"))
+        .agg(
+            F.expr("coalesce(min(if(unit IS NULL, lot_no, NULL)), min(lot_no)) AS main_lot"),
+            F.expr("count(*) AS size"),
+        )
     )
     return splittable_join(lots, buildings, BUILDING_KEY, "left").selectExpr(
         *lots.columns, "coalesce(main_lot, lot_no) AS building_lot_no", "coalesce(size, 1) AS building_lots"
@@ -80,7 +70,8 @@ def links_by_building(spark: SparkSession, source: Source, *, cycles: Cycles = D
     ``gained`` and ``lost`` count the water accounts that this adds to and takes from the report's list.
     """
     tables = Tables(spark, source)
-    buildings = parsed_lots(tables).selectExpr("lot_no", "if(house_number IS NULL, NULL, building_address) AS building", "zip5")
+    building = "if(house_number IS NULL, NULL, building_address) AS building"
+    buildings = parsed_lots(tables).selectExpr("lot_no", building, "zip5")
     return relinked(tables, cycles, buildings)
 
 
@@ -91,11 +82,25 @@ def _suffixes(address_words: DataFrame) -> list[str]:
     return sorted({row.standard_word for row in words} - {*DIRECTIONS, *UNIT_WORDS})
 
 
-def _street_line_pattern(suffixes: list[str]) -> str:
-    """Groups: direction before, street, suffix, direction after, trailing text.
+def _take_unit(lots: DataFrame) -> DataFrame:
+    unit = F.array_join(F.regexp_extract_all("rest", F.lit(_UNIT), 1), " ")
+    return lots.withColumns({"unit": null_if_empty(unit), "rest": F.regexp_replace("rest", _UNIT, "")})
 
-    In ``N ST`` the direction is the street's name, and in ``OLD CT RD`` only the last suffix is one.
-    """
+
+def _take_house_number(lots: DataFrame) -> DataFrame:
+    number = F.regexp_replace(F.regexp_extract("rest", _HOUSE_NUMBER, 2), "-(?=[A-Z])", "")
+    rest = F.trim(F.regexp_replace("rest", _HOUSE_NUMBER, "$1"))
+    return lots.withColumns({"house_number": null_if_empty(number), "rest": rest})
+
+
+def _split_street_line(lots: DataFrame, suffixes: list[str]) -> DataFrame:
+    """In ``N ST`` the direction is the street's name, and in ``OLD CT RD`` only the last suffix is one."""
     direction, suffix = "|".join(DIRECTIONS), "|".join(map(re.escape, suffixes)) or "(?!)"
+    start = rf"(?:({direction})(?:$| (?!(?:{suffix})$)))?"
     ending = rf" ({suffix})(?! (?:{suffix})(?: |$))(?: ({direction})| (.+))?"
-    return rf"(?s)^(?:({direction}) (?!(?:{suffix})$))?(?!(?:{direction})$)(.+?)(?:{ending})?$"
+    before, street, last_suffix, after, trailing = (
+        null_if_empty(F.regexp_extract("rest", rf"(?s)^{start}(.*?)(?:{ending})?$", group)) for group in range(1, 6)
+    )
+    return lots.withColumns(
+        {"direction": F.coalesce(before, after), "street": street, "suffix": last_suffix, "trailing_text": trailing}
+    )

@@ -23,7 +23,9 @@ def premises_classes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_crowded_addresses(spark: SparkSession, source: Source, *, min_accounts: int = 5, one_in: int = 2000) -> DataFrame:
+def approx_crowded_addresses(
+    spark: SparkSession, source: Source, *, min_accounts: int = 5, one_in: int = 2000
+) -> DataFrame:
     """Blank, placeholder and campus addresses that hold at least one account in ``one_in``.
 
     Such addresses swell the report's lists and totals. Counts pre-aggregate so well that a sketch

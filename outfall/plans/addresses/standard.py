@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.config import DEFAULT_CYCLES, Cycles
+from outfall.functions.columns import ColumnOrName
 from outfall.functions.keys import zip5
-from outfall.functions.text import ColumnOrName, null_if_empty
+from outfall.functions.text import null_if_empty
 from outfall.operators.joins import splittable_join
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.selection import served_accounts
@@ -19,7 +20,7 @@ STANDARD_KEY = ("standard_address", "standard_city", "zip5")
 MAX_INLINE_WORDS = 500
 
 # A word ends at a space, period, comma, tab, line break or no-break space.
-_WORD = "[^ .,\t\n\r ]+"
+_WORD = "[^ .,\t\n\r\N{NO-BREAK SPACE}]+"
 
 
 def street_text() -> Column:
@@ -45,8 +46,9 @@ def with_standard_words(lots: DataFrame, address_words: DataFrame, max_inline: i
     spelled = lots.selectExpr("lot_no", "posexplode(words) AS (place, spelling)")
     replaced = (
         splittable_join(spelled, address_words, ["spelling"], "left")
+        .withColumn("word", F.coalesce("standard_word", "spelling"))
         .groupBy("lot_no")
-        .agg(F.expr("sort_array(collect_list(struct(place, coalesce(standard_word, spelling) AS word))).word AS replaced"))
+        .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS replaced"))
     )
     return lots.join(replaced, "lot_no", "left").withColumn("words", F.coalesce("replaced", "words")).drop("replaced")
 

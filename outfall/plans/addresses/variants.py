@@ -36,7 +36,8 @@ def address_clusters(spark: SparkSession, source: Source) -> DataFrame:
     scratch = Scratch(spark)
     lots = scratch.save(standardize(Tables(spark, source)).drop("standard_city")).dropna()
     spellings = scratch.save(_spellings(lots))
-    edges = _variant_pairs(spellings, scratch).selectExpr("a.node AS a", "b.node AS b", "xxhash64(a.zip5, a.first_word) AS block")
+    pairs = _variant_pairs(spellings, scratch)
+    edges = pairs.selectExpr("a.node AS a", "b.node AS b", "xxhash64(a.zip5, a.first_word) AS block")
     clustered = spellings.join(connected_components(edges, scratch), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
@@ -55,7 +56,7 @@ def approx_similar_street_names(spark: SparkSession, source: Source, *, threshol
 
     The trigram ``similarity`` is exact, but fewer than one pair in a hundred may be missing.
     """
-    names = read_table(spark, source, "lots").selectExpr("upper(trim(street_name)) AS name").where("length(name) >= 3")
+    names = read_table(spark, source, "lots").selectExpr("upper(trim(street_name)) AS name")
     return similar_pairs(names, "name", threshold, Scratch(spark)).toDF("name_a", "name_b", "similarity")
 
 

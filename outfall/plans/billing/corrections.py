@@ -42,7 +42,8 @@ def totals_counted_once(
 
     flows = latest_flow(latest, figures=[*FIGURES, "ub_meter_con_id"])
     winters = year_averages(tables["winter_averages"], year).withColumnRenamed("winter_average", "winter_sum")
-    corrected = links.contributions(flows, winters).groupBy(*BILL_GROUP).agg(as_total(F.sum("amount")).alias("corrected"))
+    counted_once = as_total(F.sum("amount")).alias("corrected")
+    corrected = links.contributions(flows, winters).groupBy(*BILL_GROUP).agg(counted_once)
     return (
         splittable_join(reported, corrected, BILL_GROUP, "left")
         .selectExpr(*ACCOUNT, "billing_type", "billable_consumption AS reported", "corrected")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, Cycles, parse_run_date
 from outfall.functions.periods import date_literal, in_year
 from outfall.functions.rules import as_total
-from outfall.operators.joins import splittable_join
+from outfall.operators.joins import salted_join, splittable_join
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.measures import FIGURES, latest_figures, latest_flow, of_accounts
 from outfall.plans.billing.selection import counted_water_accounts, water_rate_rows
@@ -102,7 +102,7 @@ def monthly_flow_backfill(
 
 
 def _per_water_row(tables: Tables, history: str, cycles: Cycles) -> DataFrame:
-    return splittable_join(tables[history], water_rate_rows(tables, cycles).where("account_id IS NOT NULL"), ACCOUNT)
+    return salted_join(tables[history], water_rate_rows(tables, cycles).where("account_id IS NOT NULL"), ACCOUNT)
 
 
 def _by_address(tables: Tables, cycles: Cycles, per_account: DataFrame) -> GroupedData:

@@ -75,7 +75,8 @@ class Links:
         """Add ``linked_water_accounts``: the linked ids for a sewer-only row, else the row's own id."""
         lists = self.lists().selectExpr("*", "true AS is_sewer_only")
         listed = splittable_join(rows, lists, [*self.on, "is_sewer_only"], "left")
-        return listed.withColumn("linked_water_accounts", F.expr("if(is_sewer_only, linked_water_accounts, account_id)"))
+        shown = F.expr("if(is_sewer_only, linked_water_accounts, account_id)")
+        return listed.withColumn("linked_water_accounts", shown)
 
     def with_totals(self, rows: DataFrame, reads: DataFrame, averages: DataFrame) -> DataFrame:
         """Add :meth:`totals` to sewer-only rows; they are null where there is nothing to add."""

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, Cycles, parse_run_date
 from outfall.functions.rules import is_sewer_code

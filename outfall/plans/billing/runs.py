@@ -75,5 +75,7 @@ def _store_reports(tables: Tables, runs: tuple[Run, ...], reports: PartitionedTa
     with Scratch(tables.spark) as scratch:
         served = served_accounts(tables, [entry["billing_cycle"] for entry in run_cycles] or DEFAULT_CYCLES)
         links = Links(scratch.save(served).join(schedule, "billing_cycle"), on=("run_id", "run_date", "address_key"))
-        rows = report_rows(links, tables).selectExpr("run_id", "run_date", "year(run_date) AS billing_year", *REPORT_COLUMNS)
+        rows = report_rows(links, tables).selectExpr(
+            "run_id", "run_date", "year(run_date) AS billing_year", *REPORT_COLUMNS
+        )
         reports.replace_partitions(rows, including=[run.run_id for run in runs])

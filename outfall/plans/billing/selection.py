@@ -47,6 +47,11 @@ def located_accounts(tables: Tables, how: str = "inner") -> DataFrame:
     return splittable_join(tables["accounts"].distinct(), lots, ["lot_no"], how)
 
 
+def account_unit_types(tables: Tables) -> DataFrame:
+    """One row per account whose premises have a ``unit_type``."""
+    return located_accounts(tables).where("unit_type IS NOT NULL").selectExpr(*ACCOUNT, "unit_type")
+
+
 def billed_accounts(accounts: DataFrame, cycles: Cycles) -> DataFrame:
     """The rows of the account master that are active and in the cycles."""
     return accounts.where(rules.is_active() & rules.in_cycles(cycles)).drop("acct_status")

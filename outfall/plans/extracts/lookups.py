@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from outfall.config import DEFAULT_CYCLES, Cycles
 from outfall.functions.keys import account_id
 from outfall.functions.rules import is_water_code
-from outfall.operators.joins import splittable_join, with_match_flag
+from outfall.operators.joins import salted_join, splittable_join, with_match_flag
 from outfall.plans.billing.measures import last_read_times, winter_sums
 from outfall.plans.billing.selection import counted_water_accounts, open_rates, premises
 from outfall.sources.schemas import ACCOUNT
@@ -30,13 +30,15 @@ def accounts_in_requested_cycles(spark: SparkSession, source: Source) -> DataFra
     """The account rows whose cycle some row of ``billing_runs`` asks for."""
     tables = Tables(spark, source)
     requested = tables["billing_runs"].select(F.explode("cycles").alias("billing_cycle")).distinct()
-    return splittable_join(tables["accounts"], requested, ["billing_cycle"], "left_semi").select(tables["accounts"].columns)
+    accounts = tables["accounts"]
+    return splittable_join(accounts, requested, ["billing_cycle"], "left_semi").select(accounts.columns)
 
 
 def accounts_with_water_flag(spark: SparkSession, source: Source) -> DataFrame:
     """Every account row, and whether the account has an open water rate."""
     tables = Tables(spark, source)
-    return with_match_flag(tables["accounts"], open_rates(tables["service_rates"], is_water_code()), ACCOUNT, "has_water_rate")
+    water_rates = open_rates(tables["service_rates"], is_water_code())
+    return with_match_flag(tables["accounts"], water_rates, ACCOUNT, "has_water_rate")
 
 
 def accounts_with_last_read(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,10 +57,11 @@ def averages_by_printed_id(spark: SparkSession, source: Source, *, cycles: Cycle
     """The winter averages of the selected water accounts, once each, looked up by printed account id."""
     tables = Tables(spark, source)
     averages = tables["winter_averages"].select(account_id().alias("account_id"), "winter_average", "effective_date")
-    return splittable_join(averages, counted_water_accounts(tables, cycles).select("account_id", "billing_cycle"), ["account_id"])
+    water = counted_water_accounts(tables, cycles).select("account_id", "billing_cycle")
+    return splittable_join(averages, water, ["account_id"])
 
 
 def reads_by_water_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Every read once per open water rate row of its account, which is how totals come to multiply."""
     tables = Tables(spark, source)
-    return splittable_join(tables["meter_reads"], open_rates(tables["service_rates"], is_water_code()), ACCOUNT)
+    return salted_join(tables["meter_reads"], open_rates(tables["service_rates"], is_water_code()), ACCOUNT)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, WINTER_AVERAGE, Cycles, parse_run_date
+from outfall.operators.joins import tiled_join
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.own_use import with_latest_consumption, with_year_averages, year_values
-from outfall.operators.joins import tiled_join
 from outfall.plans.billing.report import with_billable_consumption, with_water_status
 from outfall.plans.billing.selection import served_accounts, sewer_accounts
 from outfall.sources.schemas import ACCOUNT
@@ -45,7 +45,8 @@ def sewer_billing_types(spark: SparkSession, source: Source, *, cycles: Cycles =
 def sewer_account_links(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """Every selected sewer account with its own id if it has water, or else the water accounts at its address."""
     links = Links.by_address(Tables(spark, source), cycles)
-    return links.with_lists(links.served.where("has_sewer")).selectExpr(*ACCOUNT, "service_address", "linked_water_accounts")
+    listed = links.with_lists(links.served.where("has_sewer"))
+    return listed.selectExpr(*ACCOUNT, "service_address", "linked_water_accounts")
 
 
 def address_year_averages(
@@ -67,7 +68,8 @@ def own_winter_averages(
     links = Links.by_address(tables, cycles)
     homes, others = _with_own_water(links, WINTER_AVERAGE)
     valued = with_year_averages(homes, links, tables["winter_averages"], parse_run_date(run_date).year)
-    return valued.unionByName(others, allowMissingColumns=True).selectExpr(*ACCOUNT, "billing_type", "measured AS winter_average")
+    rows = valued.unionByName(others, allowMissingColumns=True)
+    return rows.selectExpr(*ACCOUNT, "billing_type", "measured AS winter_average")
 
 
 def own_latest_flows(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
@@ -76,7 +78,8 @@ def own_latest_flows(spark: SparkSession, source: Source, *, cycles: Cycles = DE
     links = Links.by_address(tables, cycles)
     businesses, others = _with_own_water(links, MONTHLY_FLOW)
     valued = with_latest_consumption(businesses, links, tables["meter_reads"])
-    return valued.unionByName(others, allowMissingColumns=True).selectExpr(*ACCOUNT, "billing_type", "measured AS consumption")
+    rows = valued.unionByName(others, allowMissingColumns=True)
+    return rows.selectExpr(*ACCOUNT, "billing_type", "measured AS consumption")
 
 
 def account_billable_use(
@@ -94,7 +97,8 @@ def _sewer_accounts(spark: SparkSession, source: Source, cycles: Cycles) -> Data
 
 
 def _narrow_sewer_accounts(links: Links) -> DataFrame:
-    return links.served.where("has_sewer").selectExpr(*ACCOUNT, "account_id", "address_key", "billing_type", "is_sewer_only")
+    sewer = links.served.where("has_sewer")
+    return sewer.selectExpr(*ACCOUNT, "account_id", "address_key", "billing_type", "is_sewer_only")
 
 
 def _with_own_water(links: Links, billing_type: str) -> tuple[DataFrame, DataFrame]:

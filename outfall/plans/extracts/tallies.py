@@ -21,7 +21,9 @@ def source_profile(spark: SparkSession, source: Source) -> DataFrame:
     def profile(table: str) -> DataFrame:
         filled = ", ".join(f"'{column}', count({column})" for column in SCHEMAS[table])
         counts = read_table(spark, source, table).selectExpr("count(*) AS table_rows", f"map({filled}) AS filled")
-        return counts.selectExpr(f"'{table}' AS table_name", "explode(filled) AS (column_name, filled_rows)", "table_rows")
+        return counts.selectExpr(
+            f"'{table}' AS table_name", "explode(filled) AS (column_name, filled_rows)", "table_rows"
+        )
 
     return reduce(DataFrame.union, map(profile, REPORT_TABLES))
 

@@ -35,7 +35,8 @@ def winning_uploads(tables: Tables) -> DataFrame:
 
 def overlay_reads(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """The history with each uploaded read in place of all its earlier rows."""
-    return splittable_join(history, uploads, READ_IDENTITY, "left_anti").unionByName(uploads.selectExpr(*history.columns))
+    kept = splittable_join(history, uploads, READ_IDENTITY, "left_anti")
+    return kept.unionByName(uploads.selectExpr(*history.columns))
 
 
 def meter_read_upsert(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outfall.concurrency import side_by_side
 from outfall.config import DEFAULT_CYCLES, MONTHLY_FLOW, Cycles
 from outfall.operators.joins import splittable_join
 from outfall.operators.latest import latest_per_key
@@ -32,13 +33,16 @@ def report_refresh(
     folder = output_folder(spark, output)
     report = StoredTable(spark, f"{folder}/sewer_only_report")
     with Scratch(spark) as scratch:
-        old_links, new_links = (Links.by_address(tables, cycles, scratch) for tables in (old, new))
+        old_links, new_links = side_by_side(spark, lambda tables: Links.by_address(tables, cycles, scratch), (old, new))
         metered = old_links.linked_water(MONTHLY_FLOW).union(new_links.linked_water(MONTHLY_FLOW))
         old_reads = scratch.save(latest_per_key(old["meter_reads"], ACCOUNT, "read_dt", among=metered))
         new_reads = overlay_reads(old_reads, scratch.save(winning_uploads(old)))
 
-        before = _State("old", old_links, old.replacing(meter_reads=old_reads), scratch)
-        after = _State("new", new_links, new.replacing(meter_reads=new_reads), scratch)
+        states = (
+            ("old", old_links, old.replacing(meter_reads=old_reads)),
+            ("new", new_links, new.replacing(meter_reads=new_reads)),
+        )
+        before, after = side_by_side(spark, lambda state: _State(*state, scratch), states)
         if not report.commits():
             report.replace(before.report())
         report.replace(after.report())

@@ -53,10 +53,13 @@ def read_upload_load(spark: SparkSession, source: Source, output: Output = None)
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, output)
-    lines, reads, refused = (StoredTable(spark, f"{folder}/{name}") for name in ("upload_lines", "uploaded_reads", "refused_lines"))
+    lines = StoredTable(spark, f"{folder}/upload_lines")
+    reads = StoredTable(spark, f"{folder}/uploaded_reads")
+    refused = StoredTable(spark, f"{folder}/refused_lines")
 
     uploads, loaded = tables["read_uploads"], lines.read()
-    lines.append(judge_lines(uploads if loaded is None else uploads.join(loaded, "line_id", "left_anti"), tables["accounts"]))
+    new_lines = uploads if loaded is None else uploads.join(loaded, "line_id", "left_anti")
+    lines.append(judge_lines(new_lines, tables["accounts"]))
     for load in lines.commits()[len(refused.commits()) :]:
         judged = lines.read_commit(load.number)
         reads.append(accepted_lines(judged).selectExpr(*READ_COLUMNS), load.number)

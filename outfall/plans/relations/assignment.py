@@ -38,8 +38,10 @@ def shared_address_assignment(spark: SparkSession, source: Source, *, cycles: Cy
     scratch = Scratch(spark)
     links = Links.by_address(tables, cycles, scratch)
     members = scratch.save(_group_members(links))
-    numbered = along_keys(members, [*_GROUP, "is_sewer_only"], ["lot_no", *ACCOUNT], lambda rows, order: order.position(rows, "seat"))
-    sewer = numbered.where("is_sewer_only").selectExpr(*_GROUP, "seat", "struct(cust_no, cust_sequence) AS sewer", "billing_type")
+    numbered = along_keys(
+        members, [*_GROUP, "is_sewer_only"], ["lot_no", *ACCOUNT], lambda rows, order: order.position(rows, "seat")
+    )
+    sewer = numbered.where("is_sewer_only").select(*_GROUP, "seat", F.struct(*ACCOUNT).alias("sewer"), "billing_type")
     water = numbered.where("NOT is_sewer_only").selectExpr(
         *_GROUP, "(seat - 1) % candidates + 1 AS seat", *ACCOUNT, "account_id", "candidates"
     )

@@ -29,7 +29,8 @@ def related_account_groups(spark: SparkSession, source: Source) -> DataFrame:
     grouped = splittable_join(accounts, components, ["site"], "left").selectExpr(
         *ACCOUNT, "coalesce(component, site, concat_ws(' ', 'account', cust_no, cust_sequence)) AS group_key"
     )
-    groups = grouped.groupBy("group_key").agg(F.min(F.struct(*ACCOUNT)).alias("lowest"), F.expr("count(*) AS group_size"))
+    lowest = F.min(F.struct(*ACCOUNT)).alias("lowest")
+    groups = grouped.groupBy("group_key").agg(lowest, F.expr("count(*) AS group_size"))
     return splittable_join(grouped, groups, ["group_key"]).selectExpr(
         *ACCOUNT, *(f"lowest.{name} AS group_{name}" for name in ACCOUNT), "group_size"
     )

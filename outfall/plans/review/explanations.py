@@ -49,7 +49,8 @@ def doubtful_sewer_only(
     """Accounts reported as sewer-only although a water rate of their own is running on the run date."""
     day = date_literal(parse_run_date(run_date))
     tables = Tables(spark, source)
-    running = tables["service_rates"].where(rules.is_water_code() & (rules.is_open() | (F.col("rate_final_date") >= day)))
+    is_running = rules.is_open() | (F.col("rate_final_date") >= day)
+    running = tables["service_rates"].where(rules.is_water_code() & is_running)
     cause = (
         F.when(F.isnull("account_id"), "WIDE_ID")
         .when(F.isnull("irrigation"), "NO_MARKER")
@@ -84,7 +85,11 @@ def account_stage_trace(spark: SparkSession, source: Source, *, cycles: Cycles =
         )
 
     sewer = first_failure("sewer_rate_open")
-    water = first_failure("water_rate_open").when(F.isnull("irrigation"), "NO_MARKER").when(F.col("irrigation"), "IRRIGATION")
+    water = (
+        first_failure("water_rate_open")
+        .when(F.isnull("irrigation"), "NO_MARKER")
+        .when(F.col("irrigation"), "IRRIGATION")
+    )
     traced = accounts.select(
         *ACCOUNT,
         account_id().alias("account_id"),
@@ -99,9 +104,10 @@ def account_stage_trace(spark: SparkSession, source: Source, *, cycles: Cycles =
 def water_without_sewer(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """Water accounts, with their latest flow, at addresses where no account of any cycle pays for sewer."""
     tables = Tables(spark, source)
-    sewered = _accounts_with(tables, open_rates(tables["service_rates"], rules.is_sewer_code())).where(rules.is_active())
-    water = counted_water_accounts(tables, cycles).where("address_key <> ''").selectExpr(*ACCOUNT, "account_id", "address_key")
-    unsewered = materialize(splittable_join(water, sewered.select("address_key").distinct(), ["address_key"], "left_anti"))
+    paying = _accounts_with(tables, open_rates(tables["service_rates"], rules.is_sewer_code()))
+    sewered = paying.where(rules.is_active()).select("address_key").distinct()
+    water = counted_water_accounts(tables, cycles).selectExpr(*ACCOUNT, "account_id", "address_key")
+    unsewered = materialize(splittable_join(water.where("address_key <> ''"), sewered, ["address_key"], "left_anti"))
     flows = latest_flow(of_accounts(tables["meter_reads"], unsewered))
     return unsewered.join(flows, ACCOUNT, "left").selectExpr("account_id", "address_key", "latest_flow")
 

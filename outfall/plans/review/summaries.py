@@ -28,7 +28,8 @@ def billing_summary(spark: SparkSession, source: Source, *, cycles: Cycles = DEF
     """
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
-    groups = links.sewer_only().groupBy("billing_cycle", "billing_type", "address_key").agg(F.count("*").alias("accounts"))
+    alike = ["billing_cycle", "billing_type", "address_key"]
+    groups = links.sewer_only().groupBy(*alike).agg(F.count("*").alias("accounts"))
     billed = links.with_counts(links.with_totals(groups, tables["meter_reads"], tables["winter_averages"]))
     level = ["row_level", "billing_cycle", "billing_type"]
     return (

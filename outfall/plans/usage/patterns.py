@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outfall.functions.columns import computed_once
 from outfall.functions.periods import month_index, period_of_index, year_of_index
 from outfall.functions.statistics import median_of_sorted
 from outfall.plans.usage.monthly import MONTH, over_monthly_use, usable_reads
@@ -63,16 +64,23 @@ def zero_use_streaks(spark: SparkSession, source: Source, *, min_months: int = 3
 
 
 def use_spikes(spark: SparkSession, source: Source, *, factor: int = 3, min_baseline_months: int = 6) -> DataFrame:
-    """Months whose use is more than ``factor`` times the median of the account's twelve months before."""
-    year_before = Window.partitionBy(*ACCOUNT).orderBy("month").rangeBetween(-12, -1)
+    """Months whose use is more than ``factor`` times the median of the account's twelve months before.
+
+    No median of enough months can lie below the account's few smallest uses, so only the months that
+    stand out against those have their exact baseline worked out.
+    """
+    floor = f"get(months, {max(min_baseline_months - 1, 0) // 2}).monthly_use"
+    candidates = f"filter(months, m -> m.monthly_use > {factor} * greatest({floor}, 0))"
+    year_before = F.expr("filter(months, m -> m.month < month AND m.month >= month - 12).monthly_use")
 
     def spikes(months: DataFrame) -> DataFrame:
-        baseline = F.col("baseline")
         return (
-            months.withColumn("earlier", F.sort_array(F.collect_list("monthly_use").over(year_before)))
+            months.groupBy(*ACCOUNT)
+            .agg(F.expr("sort_array(collect_list(struct(monthly_use, month, reading_year, reading_period))) AS months"))
+            .selectExpr("*", f"inline({candidates})")
+            .withColumn("earlier", computed_once(year_before))
             .withColumns({"baseline": median_of_sorted("earlier"), "baseline_months": F.size("earlier")})
-            .where(F.col("baseline_months") >= min_baseline_months)
-            .where((F.col("monthly_use") > baseline * factor) & (baseline > 0))
+            .where(f"baseline_months >= {min_baseline_months} AND monthly_use > {factor} * baseline AND baseline > 0")
             .selectExpr(*ACCOUNT, *MONTH, "monthly_use", "CAST(baseline AS double) AS baseline", "baseline_months")
         )
 

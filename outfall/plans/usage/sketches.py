@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.config import UNKNOWN
-from outfall.operators.joins import splittable_join
-from outfall.plans.billing.selection import located_accounts
+from outfall.operators.joins import salted_join
+from outfall.plans.billing.selection import account_unit_types
 from outfall.plans.usage.monthly import MONTH
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.tables import Source, Tables, read_table
@@ -19,12 +19,6 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _STEPS_PER_UNIT = 10_000
 
 
-def with_unit_type(reads: DataFrame, tables: Tables) -> DataFrame:
-    """Add the ``unit_type`` of each read's premises; UNKNOWN if it, the account or the lot is unknown."""
-    types = located_accounts(tables).where("unit_type IS NOT NULL").selectExpr(*ACCOUNT, "unit_type")
-    return splittable_join(reads, types, ACCOUNT, "left").fillna({"unit_type": UNKNOWN})
-
-
 def approx_read_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """About how many accounts and meters were read in each billing month and, as period 0, each year.
 
@@ -58,14 +52,19 @@ def approx_consumption_quantiles(spark: SparkSession, source: Source) -> DataFra
     Each quantile is a value that occurs in its group.
     """
     tables = Tables(spark, source)
-    reads = tables["meter_reads"].where("consumption IS NOT NULL AND reading_period BETWEEN 1 AND 12")
+    reads = (
+        tables["meter_reads"]
+        .where("consumption IS NOT NULL AND reading_period BETWEEN 1 AND 12")
+        .select(*ACCOUNT, "reading_period", "consumption")
+    )
     steps = (F.col("consumption") * _STEPS_PER_UNIT).cast("bigint")
     quantiles = {
         name: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / _STEPS_PER_UNIT)
         for name, rank in _QUANTILES.items()
     }
     return (
-        with_unit_type(reads, tables)
+        salted_join(reads, account_unit_types(tables), ACCOUNT, "left")
+        .fillna({"unit_type": UNKNOWN})
         .groupBy("unit_type", "reading_period")
         .agg(F.count("*").alias("read_rows"), F.kll_sketch_agg_bigint(steps, _KLL_SIZE).alias("sketch"))
         .withColumns({name: value.cast("decimal(18,4)") for name, value in quantiles.items()})

@@ -52,7 +52,8 @@ def use_above_winter_average(spark: SparkSession, source: Source) -> DataFrame:
     ).withColumn("next_month", F.lead("first_month").over(Window.partitionBy(*ACCOUNT).orderBy("first_month")))
 
     def with_average(months: DataFrame) -> DataFrame:
-        return months.join(in_force, ACCOUNT).where("month >= first_month AND (next_month IS NULL OR month < next_month)")
+        covers_month = "first_month <= month AND (next_month IS NULL OR month < next_month)"
+        return months.join(in_force, ACCOUNT).where(covers_month)
 
     return (
         over_monthly_use(tables["meter_reads"], with_average)

@@ -9,7 +9,7 @@ class Location:
     """A file or folder on a Hadoop-compatible file system (local, HDFS or an object store)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.path = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -52,8 +52,7 @@ class OwnFolder(Location):
     """A folder under a name that this run invents, and the only kind that is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{prefix}-{uuid4().hex}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
 
     def remove(self) -> None:
         """Delete the folder with everything this run put in it."""

@@ -10,11 +10,10 @@ from collections.abc import Iterable, Sequence
 from os import PathLike
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outfall.operators.latest import latest_per_key
 from outfall.sources.files import Location, OwnFolder
 from outfall.sources.scratch import shared_folder
 
@@ -61,10 +60,11 @@ class StoredTable:
     committed is skipped, which makes a repeated batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rows_per_file: int = 0):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.rows_per_file = rows_per_file
         self._own_commits: dict[int, OwnFolder] = {}
 
     def commits(self) -> list[Commit]:
@@ -101,6 +101,9 @@ class StoredTable:
         self._write(rows, _PART, number)
 
     def _content(self, commits: list[Commit]) -> DataFrame:
+        return self._versions(commits)
+
+    def _versions(self, commits: list[Commit]) -> DataFrame:
         return self._scan(commits[-1], [commit.path for commit in commits])
 
     def _scan(self, newest: Commit, folders: list[str]) -> DataFrame:
@@ -128,11 +131,11 @@ class StoredTable:
             self._remove_own_commits(below=max((commit.number for commit in commits if commit.whole), default=0))
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        if self.partition_by is None:
-            rows.write.parquet(path)
-        else:
+        writer = rows.write
+        if self.partition_by:
             # Rebalancing gives few files per value and still splits a very large value over tasks.
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer.option("maxRecordsPerFile", self.rows_per_file).parquet(path)
 
     def _remove_own_commits(self, below: int) -> None:
         """Keep a long-running stream from piling up states; the previous one stays for readers."""
@@ -163,12 +166,12 @@ class PartitionedTable(StoredTable):
 
     def _content(self, commits: list[Commit]) -> DataFrame:
         if len(commits) == 1:
-            return super()._content(commits)
+            return self._versions(commits)
         return self._scan(commits[-1], list(self._folders(commits).values()))
 
 
 class KeyedTable(StoredTable):
-    """A table in which a write replaces all rows of the keys it holds.
+    """A table with a few rows per key, in which a write replaces all rows of the keys it holds.
 
     An upsert stores only the changed keys. Every ``compact_every`` writes, the table is stored
     whole again so that reading stays cheap.
@@ -185,16 +188,13 @@ class KeyedTable(StoredTable):
         if len(commits) < self.compact_every:
             self.append(rows, number)
             return
-        versions = super()._content(commits).unionByName(rows.withColumn(_COMMIT, F.lit(str(number))))
+        versions = self._versions(commits).unionByName(rows.withColumn(_COMMIT, F.lit(str(number))))
         self.replace(self._newest(versions).drop(_COMMIT), number)
 
     def _content(self, commits: list[Commit]) -> DataFrame:
-        versions = super()._content(commits)
+        versions = self._versions(commits)
         return versions if len(commits) == 1 else self._newest(versions)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        # Inside a struct, null key parts compare equal.
-        keyed = versions.withColumns(
-            {"_key": F.struct(*self.keys), _COMMIT: F.substring_index(_COMMIT, "-", 1).cast("bigint")}
-        )
-        return latest_per_key(keyed, ["_key"], _COMMIT).drop("_key")
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.substring_index(_COMMIT, "-", 1).cast("bigint").desc())
+        return versions.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")

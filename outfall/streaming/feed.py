@@ -11,6 +11,7 @@ from outfall.sources.stored import Output, StoredTable, output_folder
 from outfall.sources.tables import Source, read_table, table_path
 
 DEFAULT_BATCHES = 3
+_MIN_FILE_ROWS = 50_000
 
 BatchStep = Callable[[DataFrame, int], None]
 
@@ -32,7 +33,8 @@ class Feed:
             path = table_path(source, table)
         stored = spark.read.parquet(path)
         files_per_batch = max(math.ceil(len(stored.inputFiles()) / batches), 1)
-        self.rows = conform(spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path), table)
+        reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
+        self.rows = conform(reader.parquet(path), table)
 
     def run(self, step: BatchStep, stream: DataFrame | None = None) -> None:
         """Hand each batch that is available to ``step``, with its number, then stop.
@@ -54,7 +56,9 @@ class Feed:
             query.stop()
 
     def _dealt_out(self, rows: DataFrame, batches: int) -> str:
-        arrivals = StoredTable(self.spark, f"{self.folder}/arrivals")
-        if not arrivals.commits():
-            arrivals.replace(rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)))
+        per_batch = math.ceil(rows.count() / batches)
+        per_task = math.ceil(per_batch / self.spark.sparkContext.defaultParallelism)
+        per_file = min(per_batch, max(per_task, _MIN_FILE_ROWS))
+        arrivals = StoredTable(self.spark, f"{self.folder}/arrivals", rows_per_file=per_file)
+        arrivals.replace(rows, number=0)
         return arrivals.commits()[0].path

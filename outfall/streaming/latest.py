@@ -7,15 +7,17 @@ from outfall.config import DEFAULT_CYCLES, MONTHLY_FLOW, Cycles
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.measures import latest_figures, of_accounts
-from outfall.plans.billing.selection import served_accounts
+from outfall.plans.billing.measures import FIGURES, latest_figures, of_accounts
 from outfall.sources.schemas import ACCOUNT
+from outfall.sources.scratch import Scratch
 from outfall.sources.stored import KeyedTable, Output, StoredTable
 from outfall.sources.tables import Source, Tables
 from outfall.streaming.feed import DEFAULT_BATCHES, Feed
 
+_FIGURE_COLUMNS = [*ACCOUNT, *FIGURES, "read_dt"]
 
-class _LatestFigures:
+
+class _LatestFigures(KeyedTable):
     """The distinct figures at each account's last read time.
 
     They are rows of a table rather than a value in the state store, because an account with many
@@ -23,16 +25,24 @@ class _LatestFigures:
     """
 
     def __init__(self, feed: Feed):
-        self.table = KeyedTable(feed.spark, f"{feed.folder}/latest_figures", ACCOUNT)
+        super().__init__(feed.spark, f"{feed.folder}/latest_figures", ACCOUNT)
 
     def advance(self, reads: DataFrame, number: int) -> DataFrame:
-        """Take in a batch and return the current figures of at least the accounts that it touches."""
-        stored = self.table.read(before=number)
-        if stored is not None:
-            touched = of_accounts(stored, reads.selectExpr(*ACCOUNT).distinct())
-            reads = touched.unionByName(reads.selectExpr(*stored.columns))
-        self.table.upsert(latest_figures(reads), number)
-        return self.table.read_commit(number)
+        """Take in a batch and return the current figures of at least the accounts that it changes."""
+        rows = reads.selectExpr(*_FIGURE_COLUMNS, "read_dt AS arriving_dt")
+        if commits := self.live_commits(before=number):
+            rows = rows.unionByName(self._versions(commits), allowMissingColumns=True)
+        changed = (
+            rows.groupBy(*ACCOUNT)
+            .agg(F.expr("max(read_dt) AS read_dt"), F.expr("max(arriving_dt) AS arriving_dt"))
+            .where("arriving_dt = read_dt")
+        )
+        figures = splittable_join(rows, changed, [*ACCOUNT, "read_dt"], "left_semi")
+        self.upsert(figures.selectExpr(*_FIGURE_COLUMNS).distinct(), number)
+        return self.read_commit(number)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_figures(versions)
 
 
 def stream_latest_reads(
@@ -73,14 +83,11 @@ def stream_sewer_only_flow(
     """Keep the bills of monthly-flow sewer-only accounts in the table ``sewer_only_flow`` as reads arrive.
 
     Accounts and links are fixed when the stream first starts. Each batch recomputes only the
-    addresses at which it brings a read.
+    addresses at which it changes a latest read.
     """
     feed = Feed(spark, source, "meter_reads", output, "stream_sewer_only_flow", batches)
-    served = StoredTable(spark, f"{feed.folder}/served_accounts")
-    served.replace(served_accounts(Tables(spark, source), cycles), number=0)
-    links = Links(served.read())
-    billed = links.sewer_only(MONTHLY_FLOW).selectExpr(*ACCOUNT, "address_key")
-    water = links.linked_water(MONTHLY_FLOW).selectExpr(*ACCOUNT, "address_key", "water_rows")
+    accounts = _linked_accounts(feed, Tables(spark, source), cycles)
+    billed, water = accounts.where("water_rows = 0").drop("water_rows"), accounts.where("water_rows > 0")
     figures = _LatestFigures(feed)
     bills = KeyedTable(spark, f"{feed.folder}/sewer_only_flow", ACCOUNT)
 
@@ -89,7 +96,7 @@ def stream_sewer_only_flow(
         addresses = splittable_join(changed, water, ACCOUNT).select("address_key").distinct()
         feeding = splittable_join(water, addresses, ["address_key"], "left_semi")
         totals = (
-            splittable_join(figures.table.read(), feeding, ACCOUNT)
+            splittable_join(figures.read(), feeding, ACCOUNT)
             .groupBy("address_key")
             .agg(as_total(F.expr("sum(water_rows * consumption)")).alias("billable_consumption"))
         )
@@ -99,3 +106,14 @@ def stream_sewer_only_flow(
 
     feed.run(update)
     return bills.read()
+
+
+def _linked_accounts(feed: Feed, tables: Tables, cycles: Cycles) -> DataFrame:
+    """The accounts to bill, which have no water rows, and the water accounts that feed them."""
+    stored = StoredTable(feed.spark, f"{feed.folder}/linked_accounts")
+    if not stored.commits():
+        with Scratch(feed.spark) as scratch:
+            links = Links.by_address(tables, cycles, scratch)
+            both_sides = links.sewer_only(MONTHLY_FLOW).unionByName(links.linked_water(MONTHLY_FLOW))
+            stored.replace(both_sides.selectExpr(*ACCOUNT, "address_key", "water_rows"))
+    return stored.read()

@@ -35,7 +35,8 @@ def stream_daily_read_totals(
         )
         added = _added_up(counted, *ACCOUNT, "read_day").join(cycles, ACCOUNT, "left").drop(*ACCOUNT)
         stored = totals.read(before=number)
-        totals.replace(_added_up(added if stored is None else stored.unionByName(added), "read_day", "billing_cycle"), number)
+        so_far = added if stored is None else stored.unionByName(added)
+        totals.replace(_added_up(so_far, "read_day", "billing_cycle"), number)
 
     feed.run(update)
     return totals.read()

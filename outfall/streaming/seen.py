@@ -24,7 +24,9 @@ class SeenRows:
         new = rows.distinct()
         seen = self._table.read(before=number)
         if seen is not None:
-            new = new.join(same_partitions(seen, rows.select(quarter.alias(_QUARTER)), _QUARTER), rows.columns, "left_anti")
+            nearby = same_partitions(seen, rows.select(quarter.alias(_QUARTER)), _QUARTER)
+            # Picking out the repeats first lets a small batch be checked without shuffling the history.
+            new = new.join(nearby.join(new, rows.columns, "left_semi"), rows.columns, "left_anti")
         self._table.append(new.withColumn(_QUARTER, quarter), number)
         return self._table.read_commit(number).drop(_QUARTER)
 
