@@ -10,16 +10,18 @@ Search in Large Dictionaries", 2007), whose number depends on the text's length
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outfall.operators.joins import splittable_join
 from outfall.operators.skew import spread
 from outfall.sources.scratch import Scratch
 
 MAX_EDITS = 2
+SMALL_BUCKET = 200
 _SEGMENTS = MAX_EDITS + 1
 
-# Where to look for the segments of a text that is shorter by `surplus`. The first intact segment
-# has no more edits before it than there are segments before it, and likewise after it.
+# Where to look for the segments of a text that is shorter by `surplus`. Some intact segment has no
+# more edits before it than there are segments before it, and likewise after it.
 _PROBES = [
     (surplus, segment, shift)
     for surplus in range(MAX_EDITS + 1)
@@ -30,54 +32,99 @@ _PROBES = [
 _OWN_SEGMENTS = [(0, segment, 0) for segment in range(_SEGMENTS)]
 
 
-def close_pairs(texts: DataFrame, block: Sequence[str], text: str, scratch: Scratch) -> DataFrame:
-    """One row per pair, with the two input rows as structs ``a`` and ``b``, and their ``distance``.
+def close_pairs(
+    texts: DataFrame, block: Sequence[str], text: str, scratch: Scratch, small_bucket: int = SMALL_BUCKET
+) -> DataFrame:
+    """One row per pair with its ``distance`` and the columns of both rows, ending in ``_a`` and ``_b``.
 
-    ``texts`` must hold each text once per block and is read several times. ``a`` has the lower text.
+    ``texts`` must hold each text once per block and is read several times. Side a has the lower text.
     """
-    entries = texts.selectExpr(
-        f"struct({', '.join(block)}) AS block", f"{text} AS text", f"length({text}) AS size", "struct(*) AS entry"
-    )
-    own, probes = _segment_keys(entries, _OWN_SEGMENTS), _segment_keys(entries, _PROBES)
-    # A text has about size^2 / 2 deletion variants; with fewer partners than that, comparing is cheaper.
-    common = scratch.save(own.groupBy("key", "size").count().where("count > 1L * size * size / 2 + 1").select("key"))
-    if common.isEmpty():
-        return _verified(own, probes).distinct()
+    entries = texts.selectExpr("*", f"xxhash64({', '.join(block)}) AS _block", f"length({text}) AS _size")
+    own, probes = (_segment_keys(entries, text, places) for places in (_OWN_SEGMENTS, _PROBES))
+    busy = scratch.save(probes.groupBy("_key").count().where(f"count > {small_bucket}").select("_key"))
+    if busy.isEmpty():
+        candidates = _sharing_a_segment(own, probes, text)
+    else:
+        crowded = scratch.save(_crowded_buckets(splittable_join(probes, busy, ["_key"], "left_semi"), text))
+        by_segment = _sharing_a_segment(splittable_join(own, crowded, ["_key"], "left_anti"), probes, text)
+        crowd = (
+            splittable_join(probes, crowded, ["_key"])
+            .groupBy(*entries.columns)
+            .agg(F.expr("min(same_start) + 1 AS first_place"), F.expr("_size - min(same_end) AS last_place"))
+        )
+        candidates = by_segment.unionByName(_sharing_a_variant(scratch.save(crowd), text))
 
-    rare = splittable_join(own, common, ["key"], "left_anti")
-    variants = _deletion_keys(splittable_join(probes, common, ["key"], "left_semi").drop("key"))
-    return _verified(rare, probes).union(_verified(variants, variants)).distinct()
+    in_order = (
+        f"if({text}_x < {text}_y, {name}_{lower}, {name}_{higher}) AS {name}_{side}"
+        for side, lower, higher in ("axy", "byx")
+        for name in texts.columns
+    )
+    return (
+        candidates.where(" AND ".join(f"{name}_x = {name}_y" for name in block))
+        .selectExpr(*in_order, f"levenshtein({text}_x, {text}_y, {MAX_EDITS}) AS distance")
+        .where("distance > 0")
+        .distinct()
+    )
 
 
-def _segment_keys(entries: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
-    start, end = (f"(size - surplus) * {edge} div {_SEGMENTS}" for edge in ("segment", "(segment + 1)"))
-    piece = f"substring(text, CAST({start} + shift + 1 AS int), CAST({end} - {start} AS int))"
+def _segment_keys(entries: DataFrame, text: str, places: list[tuple[int, int, int]]) -> DataFrame:
+    start, end = (f"(_size - surplus) * {edge} div {_SEGMENTS}" for edge in ("segment", "(segment + 1)"))
+    piece = f"substring({text}, CAST({start} + shift + 1 AS int), CAST({end} - {start} AS int))"
     placed = entries.selectExpr("*", f"inline(array({', '.join(map(str, places))})) AS (surplus, segment, shift)")
-    return placed.selectExpr(f"xxhash64(block, size - surplus, segment, {piece}) AS key", *entries.columns)
+    return placed.selectExpr(f"xxhash64(_block, _size - surplus, segment, {piece}) AS _key", *entries.columns)
 
 
-def _deletion_keys(entries: DataFrame) -> DataFrame:
-    """Positions past the end delete nothing, which yields the variants with one or no deletion."""
-    variant = "overlay(overlay(text, '', second, 1), '', first, 1)"
-    return (
-        spread(entries, "block", "text")
-        .distinct()
-        .selectExpr("*", "explode(sequence(1, size + 1)) AS first")
-        .selectExpr("*", "explode(sequence(least(first, size) + 1, size + 1)) AS second")
-        .selectExpr(f"xxhash64(block, {variant}) AS key", *entries.columns)
-    )
+def _crowded_buckets(probes: DataFrame, text: str) -> DataFrame:
+    """The buckets with more texts than a text has variants, and how much of its start and end all share.
 
+    Deletions are needed only between the two, which makes unit numbers at one long address cheap.
+    """
 
-def _verified(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-    candidates = splittable_join(
-        longer.selectExpr("key", "struct(*) AS l"), shorter.selectExpr("key", "struct(*) AS s"), ["key"]
-    )
+    def shared_length(column: str) -> str:
+        agreeing = f"filter(sequence(0, min(_size)), n -> left(min({column}), n) = left(max({column}), n))"
+        return f"size({agreeing}) - 1"
+
+    start, end = shared_length(text), shared_length(f"reverse({text})")
     return (
-        candidates.where("s.block = l.block AND (s.size < l.size OR (s.size = l.size AND s.text < l.text))")
-        .selectExpr(
-            "if(s.text < l.text, s.entry, l.entry) AS a",
-            "if(s.text < l.text, l.entry, s.entry) AS b",
-            f"levenshtein(s.text, l.text, {MAX_EDITS}) AS distance",
+        probes.groupBy("_key")
+        .agg(
+            F.expr(f"{start} AS same_start"),
+            F.expr(f"least({end}, min(_size) - ({start})) AS same_end"),
+            F.expr("max(_size) AS longest"),
+            F.expr("count(*) AS texts"),
         )
-        .where("distance > 0")
+        .where("texts > pow(longest - same_start - same_end, 2) / 2")
+    )
+
+
+def _sharing_a_segment(own: DataFrame, probes: DataFrame, text: str) -> DataFrame:
+    return _sharing_a_key(probes, own).where(f"_size_y < _size_x OR {text}_y < {text}_x")
+
+
+def _sharing_a_variant(crowd: DataFrame, text: str) -> DataFrame:
+    """Variants travel as two hashes each; a collision only proposes a pair that then fails the check."""
+    numbered = crowd.selectExpr("*", f"xxhash64(_block, {text}) AS _id")
+    # A place past the end deletes nothing, which yields the variants with one or no deletion.
+    places = "explode(array_append(sequence(first_place, greatest(first_place, last_place)), _size + 1))"
+    variants = (
+        spread(numbered, "_id")
+        .selectExpr("*", f"{places} AS first")
+        .selectExpr("*", f"{places} AS second")
+        .where("first < second OR second > _size")
+        .selectExpr(f"xxhash64(_block, overlay(overlay({text}, '', second, 1), '', first, 1)) AS _key", "_id")
+        .distinct()
     )
+    pairs = _sharing_a_key(variants, variants).where("_id_x <= _id_y").distinct()
+    for side in "xy":
+        entries = _as_side(numbered.drop("first_place", "last_place"), side)
+        pairs = splittable_join(pairs, entries, [f"_id_{side}"]).drop(f"_id_{side}")
+    return pairs
+
+
+def _sharing_a_key(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Spark's size estimate ignores what explode adds, so a hint keeps it from broadcasting a side."""
+    return splittable_join(_as_side(x, "x"), _as_side(y, "y").hint("merge"), ["_key"]).drop("_key")
+
+
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.toDF(*(name if name == "_key" else f"{name}_{side}" for name in rows.columns))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outfall.operators.skew import crowding_test, spread
+from outfall.operators.skew import crowded_keys, has_any_key, spread
 
 SALTS = 256
 TILE_ROWS = 1000
@@ -32,10 +32,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Unlike adaptive splitting this does not wait for a partition to pass a size threshold, at the price of a
     pass over the key columns. Only the lookup rows of crowded keys are copied. Drop unneeded columns first.
     """
-    is_crowded = crowding_test(rows, keys)
-    if is_crowded is None:
+    crowded = crowded_keys(rows, keys)
+    if not crowded:
         return splittable_join(rows, lookup, keys, how)
-    salts = F.when(is_crowded, SALTS).otherwise(1)
+    salts = F.when(has_any_key(crowded), SALTS).otherwise(1)
     # The input partition is part of the salt, so that identical copies of a row spread as well.
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

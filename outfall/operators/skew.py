@@ -24,29 +24,35 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def crowding_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that have too many rows for one task; ``None`` if no key has.
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The keys that have too many rows for one task; at most ``MAX_NAMED_KEYS``, the largest first.
 
     Key sizes are estimated in a quick pass over the key columns. The estimate only chooses how a key
-    is processed, never whether. If too many keys are crowded to name them, all count as crowded.
+    is processed, never whether.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     hits = min(limit, _PROBE_HITS)
     sizes = rows.selectExpr(*keys).sample(hits / limit, seed=0).groupBy(*keys).count()
-    crowded = sizes.where(f"count >= {hits}").drop("count").take(MAX_NAMED_KEYS + 1)
-    if len(crowded) > MAX_NAMED_KEYS:
-        return F.lit(True)
-    return reduce(operator.or_, map(_has_key, crowded)) if crowded else None
+    return sizes.where(f"count >= {hits}").orderBy(F.desc("count")).drop("count").take(MAX_NAMED_KEYS)
+
+
+def has_any_key(keys: Sequence[Row]) -> Column:
+    """Whether a row has one of the keys; never null. The test reaches a Parquet scan."""
+    return reduce(operator.or_, map(_has_key, keys))
 
 
 def split_by_crowding(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded: Plan) -> DataFrame:
     """Send each key's rows through one of two equivalent plans and put the results together.
 
-    ``ordinary`` may bring a key's rows into one task; ``crowded`` must not.
+    ``ordinary`` may bring a key's rows into one task; ``crowded`` must not. If there may be more crowded
+    keys than can be named, all keys take the crowded way.
     """
-    is_crowded = crowding_test(rows, keys)
-    if is_crowded is None:
+    found = crowded_keys(rows, keys)
+    if not found:
         return ordinary(rows)
+    if len(found) == MAX_NAMED_KEYS:
+        return crowded(rows)
+    is_crowded = has_any_key(found)
     return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 

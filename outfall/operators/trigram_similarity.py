@@ -1,8 +1,14 @@
-"""Pairs of texts with similar trigram sets, found by MinHash banding and then checked exactly."""
+"""Pairs of texts with similar trigram sets, found by MinHash banding and then checked exactly.
+
+Texts meet only if they share a band of hashes, which is the one step that can miss a pair. A bucket
+that common words have crowded is split further by each text's rarest trigrams, one of which two
+similar sets must share (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
+WWW 2008). A bitmap of each set then rules out most of the remaining pairs inside the join.
+"""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outfall.functions.columns import computed_once
@@ -10,11 +16,12 @@ from outfall.operators.joins import splittable_join
 from outfall.operators.skew import spread
 from outfall.sources.scratch import Scratch
 
-CROWDED_BUCKET = 200
+CROWDED_BUCKET = 500
 _HASHES_PER_BAND = 5
 # The chance of missing a pair that is exactly at the threshold; closer pairs are missed far less.
 _MISS_RATE = 0.01
-_ENTRY = ["text", "size", "bits"]
+_BITMAP = [f"bits_{word}" for word in range(4)]
+_ENTRY = ["text", "size", *_BITMAP]
 
 
 def similar_pairs(
@@ -22,30 +29,23 @@ def similar_pairs(
 ) -> DataFrame:
     """Pairs ``a`` < ``b`` of the distinct texts whose exact trigram ``similarity`` reaches the threshold.
 
-    Texts without a trigram are left out. The others meet only if they share a band of hashes. A bucket
-    that a common word has crowded is split further by each text's rarest trigrams, which loses no pair:
-    two similar enough sets must share one of those (Chaudhuri et al., "A Primitive Operator for
-    Similarity Joins in Data Cleaning", ICDE 2006).
+    Texts too short to have a trigram are left out.
     """
     if not 0 < threshold < 1:
         raise ValueError("the similarity threshold must lie between 0 and 1")
     distinct = spread(texts.selectExpr(f"{text} AS text").where("length(text) >= 3").distinct(), F.xxhash64("text"))
-    banded = scratch.save(_with_bands(distinct, threshold)).selectExpr(*_ENTRY, "explode(bands) AS bucket")
+    signed = scratch.save(_with_signatures(distinct, threshold))
+    banded = signed.selectExpr(*_ENTRY, "true AS leads", "explode(bands) AS bucket")
 
     crowded = scratch.save(banded.groupBy("bucket").count().where(F.col("count") > crowded_bucket))
     if not crowded.isEmpty():
-        split = _split_by_rare_trigrams(splittable_join(banded, crowded, ["bucket"], "left_semi"), threshold)
+        split = _split_by_rare_trigrams(splittable_join(banded, crowded, ["bucket"], "left_semi"), threshold, scratch)
         banded = splittable_join(banded, crowded, ["bucket"], "left_anti").unionByName(split)
 
-    first, second = (banded.selectExpr("bucket", f"struct(*) AS {side}") for side in "ab")
-    # Every bit in which two sets' bitmaps differ stands for at least one trigram that only one of them has.
-    unshared = "greatest(bit_count(a.bits ^ b.bits), abs(a.size - b.size))"
-    at_best = f"(a.size + b.size - {unshared}) / (a.size + b.size + {unshared})"
-    candidates = splittable_join(first, second, ["bucket"]).where(f"{at_best} >= {threshold}D AND a.text < b.text")
     a_grams, b_grams = _trigrams("a"), _trigrams("b")
     similarity = F.size(F.array_intersect(a_grams, b_grams)) / F.size(F.array_union(a_grams, b_grams))
     return (
-        spread(candidates.selectExpr("a.text AS a", "b.text AS b"), "a", "b")
+        spread(_candidates(banded, threshold), "a", "b")
         .distinct()
         .withColumn("similarity", computed_once(similarity))
         .where(F.col("similarity") >= threshold)
@@ -56,28 +56,48 @@ def _trigrams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def _with_bands(texts: DataFrame, threshold: float) -> DataFrame:
+def _with_signatures(texts: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(math.log(_MISS_RATE) / math.log(1 - threshold**_HASHES_PER_BAND))
     min_hash = "array_min(transform(grams, g -> xxhash64(band, n, g)))"
     min_hashes = f"transform(sequence(1, {_HASHES_PER_BAND}), n -> {min_hash})"
-    return texts.withColumn("grams", _trigrams("text")).selectExpr(
-        "text",
-        "size(grams) AS size",
-        "aggregate(grams, 0L, (bits, g) -> bits | shiftleft(1L, hash(g) & 63)) AS bits",
-        f"transform(sequence(1, {bands}), band -> xxhash64({min_hashes})) AS bands",
+    band_hashes = f"transform(sequence(1, {bands}), band -> xxhash64({min_hashes})) AS bands"
+    set_bit = "(bits, g) -> bits | shiftleft(1L, g & 63)"
+    bitmap = (
+        f"aggregate(filter(grams, g -> pmod(shiftright(g, 6), {len(_BITMAP)}) = {word}), 0L, {set_bit}) AS {name}"
+        for word, name in enumerate(_BITMAP)
     )
+    hashed = texts.withColumn("grams", F.transform(_trigrams("text"), lambda gram: F.hash(gram)))
+    return hashed.selectExpr("text", "size(grams) AS size", *bitmap, band_hashes)
 
 
-def _split_by_rare_trigrams(banded: DataFrame, threshold: float) -> DataFrame:
-    grams = banded.select("text").distinct().withColumn("gram", F.explode(_trigrams("text")))
-    rarest_first = (
+def _split_by_rare_trigrams(banded: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """The smaller set of a similar pair must share one of even fewer trigrams; ``leads`` marks those."""
+    grams = banded.select("text", "size").distinct().withColumn("gram", F.explode(_trigrams("text")))
+    rarest_first = Window.partitionBy("text").orderBy("count", "gram")
+    # The share of a set that is left from this trigram on, nudged up against floating-point error.
+    remaining = (F.col("size") - F.row_number().over(rarest_first) + 1.000001) / F.col("size")
+    prefixes = (
         splittable_join(grams, grams.groupBy("gram").count(), ["gram"])
-        .groupBy("text")
-        .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
+        .withColumn("remaining", remaining)
+        .where(F.col("remaining") >= threshold)
+        .select("text", "gram", (F.col("remaining") >= 2 * threshold / (1 + threshold)).alias("leads"))
+    )
+    split = spread(banded.drop("leads"), "text").join(scratch.save(prefixes).hint("merge"), "text")
+    return split.selectExpr(*_ENTRY, "leads", "xxhash64(bucket, gram) AS bucket")
+
+
+def _candidates(banded: DataFrame, threshold: float) -> DataFrame:
+    smaller, larger = (
+        rows.selectExpr("bucket", *(f"{name} AS {side}_{name}" for name in _ENTRY))
+        for side, rows in (("a", banded.where("leads")), ("b", banded))
     )
-    prefix = f"slice(grams, 1, size - CAST(ceil(size * {threshold}BD) AS int) + 1)"
+    # Every bit in which two bitmaps differ stands for a trigram that only one of the sets has.
+    differing_bits = " + ".join(f"bit_count(a_{name} ^ b_{name})" for name in _BITMAP)
+    unshared = f"greatest({differing_bits}, b_size - a_size)"
+    # Spark's size estimate ignores what explode adds, so the hint keeps it from broadcasting a side.
     return (
-        banded.join(rarest_first, "text")
-        .selectExpr(*_ENTRY, "bucket", f"explode({prefix}) AS gram")
-        .selectExpr(*_ENTRY, "xxhash64(bucket, gram) AS bucket")
+        splittable_join(larger, smaller.hint("merge"), ["bucket"])
+        .where(f"(a_size + b_size - {unshared}) / (a_size + b_size + {unshared}) >= {threshold}D")
+        .where("a_size < b_size OR (a_size = b_size AND a_text < b_text)")
+        .selectExpr("least(a_text, b_text) AS a", "greatest(a_text, b_text) AS b")
     )

@@ -85,7 +85,7 @@ def relinked(tables: Tables, cycles: Cycles, lot_keys: DataFrame) -> DataFrame:
     The comparison needs only counts: of water accounts under the old key, the new key and both.
     """
     new_key = [name for name in lot_keys.columns if name != "lot_no"]
-    served = materialize(splittable_join(served_accounts(tables, cycles), lot_keys, ["lot_no"]))
+    served = materialize(splittable_join(served_accounts(tables, cycles), lot_keys, ["lot_no"], "left"))
     links = Links(served, on=new_key)
     rows = links.bills(tables)
     for name, key in {"by_old": ["address_key"], "by_new": new_key, "by_both": ["address_key", *new_key]}.items():

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outfall.config import DEFAULT_CYCLES, Cycles
 from outfall.operators.edit_distance import close_pairs
 from outfall.operators.graph import connected_components
 from outfall.operators.joins import splittable_join
 from outfall.operators.trigram_similarity import similar_pairs
-from outfall.plans.addresses.standard import standardize
+from outfall.plans.addresses.standard import relinked, standardize
 from outfall.sources.scratch import Scratch
 from outfall.sources.tables import Source, Tables, read_table
 
@@ -19,12 +20,12 @@ def address_variant_pairs(spark: SparkSession, source: Source) -> DataFrame:
     scratch = Scratch(spark)
     spellings = scratch.save(_spellings(standardize(Tables(spark, source)))).dropna()
     return _variant_pairs(spellings, scratch).selectExpr(
-        "a.zip5",
-        "a.standard_address AS address_a",
-        "b.standard_address AS address_b",
+        "zip5_a AS zip5",
+        "standard_address_a AS address_a",
+        "standard_address_b AS address_b",
         "distance",
-        "a.lots AS lots_a",
-        "b.lots AS lots_b",
+        "lots_a",
+        "lots_b",
     )
 
 
@@ -37,7 +38,7 @@ def address_clusters(spark: SparkSession, source: Source) -> DataFrame:
     lots = scratch.save(standardize(Tables(spark, source)).drop("standard_city")).dropna()
     spellings = scratch.save(_spellings(lots))
     pairs = _variant_pairs(spellings, scratch)
-    edges = pairs.selectExpr("a.node AS a", "b.node AS b", "xxhash64(a.zip5, a.first_word) AS block")
+    edges = pairs.selectExpr("node_a AS a", "node_b AS b", "xxhash64(zip5_a, first_word_a) AS block")
     clustered = spellings.join(connected_components(edges, scratch), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
@@ -51,6 +52,15 @@ def address_clusters(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def links_by_address_cluster(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+    """Each sewer-only account's list and total when all spellings in an address cluster link.
+
+    ``gained`` and ``lost`` count the water accounts that this adds to and takes from the report's list.
+    """
+    clusters = address_clusters(spark, source).select("lot_no", "zip5", "canonical_address")
+    return relinked(Tables(spark, source), cycles, clusters)
+
+
 def approx_similar_street_names(spark: SparkSession, source: Source, *, threshold: float = 0.7) -> DataFrame:
     """Pairs of similar street names across the territory, to find spellings that the word list lacks.
 

@@ -1,5 +1,7 @@
 """Variants of the report that put right its known weaknesses. The report itself keeps them."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,12 @@ from outfall.config import (
     check_period,
     parse_run_date,
 )
-from outfall.functions.periods import in_month
+from outfall.functions.periods import date_literal, in_month
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
 from outfall.operators.latest import latest_per_key
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.measures import FIGURES, latest_flow, year_averages
+from outfall.plans.billing.measures import FIGURES, final_averages, latest_flow, year_averages
 from outfall.plans.billing.own_use import with_own_use
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import materialize
@@ -72,6 +74,24 @@ def totals_for_period(
     )
 
 
+def totals_as_of_run_date(
+    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, run_date: str = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Sewer-only totals from the figures that were current on the run date.
+
+    Only reads from the start of the run's year to the end of its day count, and of an account's
+    winter averages only the one then in force. All other rules of the report hold.
+    """
+    day = parse_run_date(run_date)
+    tables = Tables(spark, source)
+    links = Links.by_address(tables, cycles)
+    start, end = (date_literal(edge).cast("timestamp_ntz") for edge in (date(day.year, 1, 1), day + timedelta(days=1)))
+    reads = tables["meter_reads"].where((F.col("read_dt") >= start) & (F.col("read_dt") < end))
+    averages = final_averages(tables["winter_averages"].where(F.col("effective_date") <= date_literal(day)))
+    totals = links.with_totals(links.sewer_only(), reads, averages)
+    return totals.selectExpr(*ACCOUNT, "billing_type", "billable_consumption")
+
+
 def own_use_with_default(
     spark: SparkSession,
     source: Source,

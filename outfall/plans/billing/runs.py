@@ -13,7 +13,7 @@ from outfall.plans.billing.links import Links
 from outfall.plans.billing.report import REPORT_COLUMNS, REPORT_TABLES, report_rows
 from outfall.plans.billing.selection import served_accounts
 from outfall.sources.scratch import Scratch
-from outfall.sources.stored import Output, PartitionedTable, output_folder, publish
+from outfall.sources.stored import Output, StoredTable, output_folder, publish
 from outfall.sources.tables import Source, Tables
 
 MAX_RUNS = 10_000
@@ -44,7 +44,7 @@ def sewer_only_report_by_run(
     runs, refusals = _check_runs(tables["billing_runs"])
     publish(spark.createDataFrame(pa.Table.from_pylist(refusals, _REFUSALS)), folder, "refused_runs")
 
-    reports = PartitionedTable(spark, f"{folder}/reports_by_run", "run_id")
+    reports = StoredTable(spark, f"{folder}/reports_by_run", partition_by="run_id")
     finished = reports.partitions()
     for group in batched((run for run in runs if str(run.run_id) not in finished), runs_per_pass):
         _store_reports(tables, group, reports)
@@ -66,7 +66,7 @@ def _check_runs(billing_runs: DataFrame) -> tuple[list[Run], list[dict]]:
     return sorted(runs), refusals
 
 
-def _store_reports(tables: Tables, runs: tuple[Run, ...], reports: PartitionedTable) -> None:
+def _store_reports(tables: Tables, runs: tuple[Run, ...], reports: StoredTable) -> None:
     """Make the run part of the link key, so that each run sees only the water accounts of its cycles."""
     run_cycles = [
         {"run_id": run.run_id, "run_date": run.run_date, "billing_cycle": cycle} for run in runs for cycle in run.cycles

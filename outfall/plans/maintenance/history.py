@@ -11,7 +11,7 @@ from outfall.operators.latest import winner_per_key
 from outfall.plans.maintenance.uploads import accepted_lines, judge_lines
 from outfall.sources.schemas import ACCOUNT, READ_COLUMNS
 from outfall.sources.scratch import Scratch
-from outfall.sources.stored import Output, PartitionedTable, output_folder, same_partitions
+from outfall.sources.stored import Output, StoredTable, gathered_by, output_folder, same_partitions
 from outfall.sources.tables import Source, Tables, read_table
 
 READ_IDENTITY = [*ACCOUNT, "ub_meter_con_id", "read_dt"]
@@ -47,7 +47,7 @@ def meter_read_upsert(spark: SparkSession, source: Source, output: Output = None
     is merged again, or is older than the stored one, changes nothing.
     """
     tables = Tables(spark, source)
-    table = PartitionedTable(spark, f"{output_folder(spark, output)}/meter_history", "folder")
+    table = StoredTable(spark, f"{output_folder(spark, output)}/meter_history", partition_by="folder")
     with Scratch(spark) as scratch:
         uploads = scratch.save(winning_uploads(tables).withColumn("folder", history_folder()))
         history = table.read()
@@ -57,7 +57,7 @@ def meter_read_upsert(spark: SparkSession, source: Source, output: Output = None
         else:
             uploads = scratch.save(_newer_than_stored(uploads, same_partitions(history, uploads, "folder")))
             history = same_partitions(history, uploads, "folder")
-        table.replace_partitions(overlay_reads(history, _with_origin(uploads, history)))
+        table.replace_partitions(gathered_by(overlay_reads(history, _with_origin(uploads, history)), "folder"))
     return table.read().selectExpr(*READ_COLUMNS, "origin")
 
 
@@ -80,11 +80,11 @@ def meter_history_archive(
     Reads without account or date go to the folder ``quarantine``. With ``months``, written as
     yyyy-MM, only those folders are rewritten and reported and the others stay as they are.
     """
-    archive = PartitionedTable(spark, f"{output_folder(spark, output)}/meter_archive", "folder")
+    archive = StoredTable(spark, f"{output_folder(spark, output)}/meter_archive", partition_by="folder")
     reads = read_table(spark, source, "meter_reads")
     if months:
         reads = reads.where(history_folder().isin(*months))
-    distinct_reads = reads.distinct().withColumn("folder", history_folder())
+    distinct_reads = gathered_by(reads.distinct().withColumn("folder", history_folder()), "folder")
     if months:
         archive.replace_partitions(distinct_reads, including=months)
     else:

@@ -112,6 +112,24 @@ def water_without_sewer(spark: SparkSession, source: Source, *, cycles: Cycles =
     return unsewered.join(flows, ACCOUNT, "left").selectExpr("account_id", "address_key", "latest_flow")
 
 
+def water_in_other_cycles(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+    """Water accounts that the report would link if they were billed in one of the run's cycles.
+
+    Their use is missing from the totals of ``dependent_accounts`` sewer-only accounts.
+    """
+    tables = Tables(spark, source)
+    elsewhere = rules.is_active() & ~rules.in_cycles(cycles).eqNullSafe(True)
+    water = (
+        _accounts_with(tables, open_rates(tables["service_rates"], rules.is_water_code()))
+        .withColumn("account_id", account_id())
+        .where(elsewhere & F.expr("account_id IS NOT NULL AND NOT irrigation"))
+    )
+    sewer_only = served_accounts(tables, cycles).where("is_sewer_only")
+    dependents = sewer_only.groupBy("address_key").agg(F.count("*").alias("dependent_accounts"))
+    missed = splittable_join(water, dependents, ["address_key"])
+    return missed.selectExpr("account_id", "billing_cycle", "address_key", "dependent_accounts")
+
+
 def _accounts_with(tables: Tables, rates: DataFrame) -> DataFrame:
     """The accounts, with their premises, that have at least one of the given rate rows."""
     return located_accounts(tables).join(rates.selectExpr(*ACCOUNT).distinct(), ACCOUNT, "left_semi")

@@ -11,6 +11,9 @@ from outfall.plans.usage.monthly import MONTH, over_monthly_use
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.tables import Source, Tables
 
+# How far, in powers of ten, a repaired average may still lie from the metered mean: about 40%.
+_SLIP_TOLERANCE = 0.15
+
 
 def winter_average_check(spark: SparkSession, source: Source, *, tolerance: int = 1) -> DataFrame:
     """Each account's mean winter use per year beside the average stored for that year.
@@ -40,6 +43,28 @@ def winter_average_check(spark: SparkSession, source: Source, *, tolerance: int
     )
 
 
+def slipped_winter_averages(spark: SparkSession, source: Source, *, min_months: int = 3) -> DataFrame:
+    """Stored winter averages that are about ten, a hundred or more times the metered mean, with a repair.
+
+    Such a figure usually has a slipped decimal point, and it inflates every bill at its address.
+    ``suggested_average`` has the point moved back by ``places``.
+    """
+    compared = winter_average_check(spark, source).where(F.col("month_count") >= min_months)
+    return (
+        compared.withColumn("magnitude", F.expr("log10(try_divide(stored_average, computed_average))"))
+        .withColumn("places", F.expr("CAST(rint(magnitude) AS int)"))
+        .where(f"stored_average > 0 AND places >= 1 AND abs(magnitude - places) < {_SLIP_TOLERANCE}")
+        .selectExpr(
+            *ACCOUNT,
+            "winter_year",
+            "stored_average",
+            "computed_average",
+            "places",
+            "CAST(stored_average / CAST(pow(10, places) AS decimal(20,0)) AS decimal(18,4)) AS suggested_average",
+        )
+    )
+
+
 def use_above_winter_average(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's use against the winter average then in force; ``excess`` is the use it leaves unbilled.
 

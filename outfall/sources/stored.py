@@ -20,9 +20,12 @@ from outfall.sources.scratch import shared_folder
 Output = str | PathLike | None
 """The folder for a job's tables; ``None`` asks for a new one in the cluster's shared folder."""
 
+UPSERTS_BEFORE_COMPACTION = 8
+
 _MARKER = "_COMMITTED"
 _COMMIT = "commit"
-_WHOLE, _PART = "whole", "part"
+# What a commit holds: the whole table, added rows, or the new content of some partitions or some keys.
+_WHOLE, _ADDED, _PARTITIONS, _KEYS = "whole", "added", "partitions", "keys"
 
 
 def output_folder(spark: SparkSession, output: Output) -> str:
@@ -37,6 +40,19 @@ def publish(rows: DataFrame, output: Output, name: str) -> DataFrame:
     return table.read()
 
 
+def open_table(spark: SparkSession, path: str | PathLike) -> DataFrame:
+    """The current rows of a table that any job has stored."""
+    rows = StoredTable(spark, str(path)).read()
+    if rows is None:
+        raise FileNotFoundError(f"no finished table in {path}")
+    return rows
+
+
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Prepare rows for a partitioned write: few files per value, with a very large value split over tasks."""
+    return rows.hint("rebalance", column)
+
+
 def same_partitions(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Narrow a partitioned table to the folders that ``rows`` fall in, so that no other is opened.
 
@@ -46,25 +62,25 @@ def same_partitions(stored: DataFrame, rows: DataFrame, column: str) -> DataFram
 
 
 class Commit(NamedTuple):
-    """One finished write: its place in the sequence, whether it holds the whole table, its folder."""
+    """One finished write: its place in the sequence, what it holds, and its folder."""
 
     number: int
-    whole: bool
+    kind: str
     path: str
 
 
 class StoredTable:
-    """A table that is replaced or appended to.
+    """A table that one job at a time writes, either whole or in one of the three partial ways.
 
     Writes may carry a ``number``, such as a stream's batch id. A number that is already
     committed is skipped, which makes a repeated batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rows_per_file: int = 0):
+    def __init__(self, spark: SparkSession, path: str, *, partition_by: str | None = None, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self.rows_per_file = rows_per_file
+        self.keys = keys
         self._own_commits: dict[int, OwnFolder] = {}
 
     def commits(self) -> list[Commit]:
@@ -73,128 +89,101 @@ class StoredTable:
         for marker in Location(self.spark, f"{self.path}/{_COMMIT}=*/{_MARKER}").matches():
             folder = marker.removesuffix(f"/{_MARKER}")
             number, kind, _ = folder.rpartition("=")[2].split("-")
-            found.append(Commit(int(number), kind == _WHOLE, folder))
+            found.append(Commit(int(number), kind, folder))
         return sorted(found)
 
     def live_commits(self, before: int | None = None) -> list[Commit]:
         """The commits that make up the table now, or as it was before a given one."""
         commits = [commit for commit in self.commits() if before is None or commit.number < before]
-        start = max((place for place, commit in enumerate(commits) if commit.whole), default=0)
+        start = max((place for place, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
         return commits[start:]
 
+    def partitions(self, before: int | None = None) -> dict[str, str]:
+        """The newest folder of every value of the partition column."""
+        return {
+            folder.rpartition("=")[2]: folder
+            for commit in self.live_commits(before)
+            for folder in Location(self.spark, f"{commit.path}/*=*").matches()
+        }
+
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table's rows, or ``None`` if nothing had been committed."""
         commits = self.live_commits(before)
-        return self._content(commits).drop(_COMMIT) if commits else None
+        if not commits:
+            return None
+        newest = commits[-1]
+        if len(commits) > 1 and newest.kind == _PARTITIONS:
+            rows = self._scan(newest, self.partitions(before).values())
+        elif len(commits) > 1 and newest.kind == _KEYS:
+            rows = self._newest(self._versions(commits), self._description(newest)["keys"])
+        else:
+            rows = self._versions(commits)
+        return rows.drop(_COMMIT)
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows that one write stored."""
-        commit = next(commit for commit in self.commits() if commit.number == number)
-        return self._scan(commit, [commit.path]).drop(_COMMIT)
+        return self._versions([commit for commit in self.commits() if commit.number == number]).drop(_COMMIT)
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._write(rows, _WHOLE, number)
+    def replace(self, rows: DataFrame, number: int | None = None, **options) -> None:
+        """Make ``rows`` the table's whole content; ``options`` go to the Parquet writer."""
+        self._write(rows, _WHOLE, number, **options)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, _PART, number)
+        self._write(rows, _ADDED, number)
 
-    def _content(self, commits: list[Commit]) -> DataFrame:
-        return self._versions(commits)
+    def replace_partitions(self, rows: DataFrame, including: Iterable = ()) -> None:
+        """Replace the partitions that occur in ``rows``, and those in ``including`` even if they have no rows."""
+        self._write(rows, _PARTITIONS, None, including)
+
+    def upsert(self, rows: DataFrame, number: int) -> None:
+        """Replace all rows of the keys that occur in ``rows``; a key should have only a few.
+
+        Only the changed keys are written, until so many writes have piled up that the table is stored whole.
+        """
+        commits = self.live_commits(before=number)
+        if len(commits) < UPSERTS_BEFORE_COMPACTION:
+            self._write(rows, _KEYS, number)
+        else:
+            versions = self._versions(commits).unionByName(rows.withColumn(_COMMIT, F.lit(str(number))))
+            self.replace(self._newest(versions, self.keys).drop(_COMMIT), number)
+
+    def _newest(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        newest_first = Window.partitionBy(*keys).orderBy(F.substring_index(_COMMIT, "-", 1).cast("bigint").desc())
+        return versions.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
 
     def _versions(self, commits: list[Commit]) -> DataFrame:
         return self._scan(commits[-1], [commit.path for commit in commits])
 
-    def _scan(self, newest: Commit, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(Location(self.spark, f"{newest.path}/{_MARKER}").read_text()))
-        reader = self.spark.read.schema(schema.add(_COMMIT, "string")).option("basePath", self.path)
+    def _scan(self, newest: Commit, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._description(newest)["schema"]).add(_COMMIT, "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None, subfolders: Iterable[str] = ()) -> None:
-        commits = self.commits()
-        following = commits[-1].number + 1 if commits else 0
+    def _description(self, commit: Commit) -> dict:
+        return json.loads(Location(self.spark, f"{commit.path}/{_MARKER}").read_text())
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None, partitions: Iterable = (), **options) -> None:
+        live = self.live_commits()
+        following = live[-1].number + 1 if live else 0
         number = following if number is None else number
         if number < following:
             return
         folder = OwnFolder(self.spark, self.path, f"{_COMMIT}={number:010d}-{kind}")
         try:
-            self._save(rows, folder.path)
+            rows.write.options(**options).parquet(folder.path, partitionBy=self.partition_by)
         except BaseException:
             folder.remove()
             raise
-        for name in subfolders:
-            Location(self.spark, f"{folder.path}/{name}").make_folder()
-        Location(self.spark, f"{folder.path}/{_MARKER}").write_text(rows.schema.json())
+        for value in partitions:
+            Location(self.spark, f"{folder.path}/{self.partition_by}={value}").make_folder()
+        description = {"schema": rows.schema.jsonValue(), "keys": list(self.keys)}
+        Location(self.spark, f"{folder.path}/{_MARKER}").write_text(json.dumps(description))
         self._own_commits[number] = folder
-        if kind == _WHOLE:
-            self._remove_own_commits(below=max((commit.number for commit in commits if commit.whole), default=0))
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        writer = rows.write
-        if self.partition_by:
-            # Rebalancing gives few files per value and still splits a very large value over tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.option("maxRecordsPerFile", self.rows_per_file).parquet(path)
+        if kind == _WHOLE and live:
+            self._remove_own_commits(below=live[0].number)
 
     def _remove_own_commits(self, below: int) -> None:
-        """Keep a long-running stream from piling up states; the previous one stays for readers."""
+        """Keep a long-running stream from piling up states; the previous one stays for its readers."""
         for number in [number for number in self._own_commits if number < below]:
             self._own_commits.pop(number).remove()
-
-
-class PartitionedTable(StoredTable):
-    """A table with one folder per value of a column, each of which can be replaced on its own."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: str):
-        super().__init__(spark, path, partition_by)
-
-    def partitions(self) -> dict[str, str]:
-        """The current folder of every stored value."""
-        return self._folders(self.live_commits())
-
-    def replace_partitions(self, rows: DataFrame, including: Iterable = ()) -> None:
-        """Replace the values that occur in ``rows``, and those in ``including`` even if they have no rows."""
-        self._write(rows, _PART, None, (f"{self.partition_by}={value}" for value in including))
-
-    def _folders(self, commits: list[Commit]) -> dict[str, str]:
-        return {
-            folder.rpartition("=")[2]: folder
-            for commit in commits
-            for folder in Location(self.spark, f"{commit.path}/{self.partition_by}=*").matches()
-        }
-
-    def _content(self, commits: list[Commit]) -> DataFrame:
-        if len(commits) == 1:
-            return self._versions(commits)
-        return self._scan(commits[-1], list(self._folders(commits).values()))
-
-
-class KeyedTable(StoredTable):
-    """A table with a few rows per key, in which a write replaces all rows of the keys it holds.
-
-    An upsert stores only the changed keys. Every ``compact_every`` writes, the table is stored
-    whole again so that reading stays cheap.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 8):
-        super().__init__(spark, path)
-        self.keys = keys
-        self.compact_every = compact_every
-
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Store the new rows of the keys that occur in ``rows``."""
-        commits = self.live_commits(before=number)
-        if len(commits) < self.compact_every:
-            self.append(rows, number)
-            return
-        versions = self._versions(commits).unionByName(rows.withColumn(_COMMIT, F.lit(str(number))))
-        self.replace(self._newest(versions).drop(_COMMIT), number)
-
-    def _content(self, commits: list[Commit]) -> DataFrame:
-        versions = self._versions(commits)
-        return versions if len(commits) == 1 else self._newest(versions)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.substring_index(_COMMIT, "-", 1).cast("bigint").desc())
-        return versions.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")

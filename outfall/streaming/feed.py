@@ -59,6 +59,6 @@ class Feed:
         per_batch = math.ceil(rows.count() / batches)
         per_task = math.ceil(per_batch / self.spark.sparkContext.defaultParallelism)
         per_file = min(per_batch, max(per_task, _MIN_FILE_ROWS))
-        arrivals = StoredTable(self.spark, f"{self.folder}/arrivals", rows_per_file=per_file)
-        arrivals.replace(rows, number=0)
+        arrivals = StoredTable(self.spark, f"{self.folder}/arrivals")
+        arrivals.replace(rows, number=0, maxRecordsPerFile=per_file)
         return arrivals.commits()[0].path

@@ -6,7 +6,7 @@ from outfall.plans.maintenance.accounts import change_states, deciding_states
 from outfall.plans.maintenance.uploads import accepted_lines, judge_lines, refused_lines
 from outfall.sources.schemas import ACCOUNT, READ_COLUMNS
 from outfall.sources.scratch import Scratch
-from outfall.sources.stored import KeyedTable, Output, StoredTable
+from outfall.sources.stored import Output, StoredTable
 from outfall.sources.tables import Source, read_table
 from outfall.streaming.feed import DEFAULT_BATCHES, Feed
 from outfall.streaming.seen import SeenRows
@@ -43,6 +43,6 @@ def stream_account_state(
     """
     feed = Feed(spark, source, "account_changes", output, "stream_account_state", batches)
     states = change_states(feed.rows)
-    table = KeyedTable(spark, f"{feed.folder}/account_state", ACCOUNT)
+    table = StoredTable(spark, f"{feed.folder}/account_state", keys=ACCOUNT)
     feed.run(table.upsert, deciding_states(states).selectExpr(*states.columns))
     return table.read()

@@ -1,5 +1,7 @@
 """Keeping latest reads, and the bills that rest on them, current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,14 @@ from outfall.plans.billing.links import Links
 from outfall.plans.billing.measures import FIGURES, latest_figures, of_accounts
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
-from outfall.sources.stored import KeyedTable, Output, StoredTable
+from outfall.sources.stored import Output, StoredTable
 from outfall.sources.tables import Source, Tables
 from outfall.streaming.feed import DEFAULT_BATCHES, Feed
 
 _FIGURE_COLUMNS = [*ACCOUNT, *FIGURES, "read_dt"]
 
 
-class _LatestFigures(KeyedTable):
+class _LatestFigures(StoredTable):
     """The distinct figures at each account's last read time.
 
     They are rows of a table rather than a value in the state store, because an account with many
@@ -25,7 +27,7 @@ class _LatestFigures(KeyedTable):
     """
 
     def __init__(self, feed: Feed):
-        super().__init__(feed.spark, f"{feed.folder}/latest_figures", ACCOUNT)
+        super().__init__(feed.spark, f"{feed.folder}/latest_figures", keys=ACCOUNT)
 
     def advance(self, reads: DataFrame, number: int) -> DataFrame:
         """Take in a batch and return the current figures of at least the accounts that it changes."""
@@ -41,7 +43,7 @@ class _LatestFigures(KeyedTable):
         self.upsert(figures.selectExpr(*_FIGURE_COLUMNS).distinct(), number)
         return self.read_commit(number)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _newest(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
         return latest_figures(versions)
 
 
@@ -54,7 +56,7 @@ def stream_latest_reads(
     """
     feed = Feed(spark, source, "meter_reads", output, "stream_latest_reads", batches)
     figures = _LatestFigures(feed)
-    latest = KeyedTable(spark, f"{feed.folder}/latest_reads", ACCOUNT)
+    latest = StoredTable(spark, f"{feed.folder}/latest_reads", keys=ACCOUNT)
 
     def update(reads: DataFrame, number: int) -> None:
         accounts = (
@@ -89,7 +91,7 @@ def stream_sewer_only_flow(
     accounts = _linked_accounts(feed, Tables(spark, source), cycles)
     billed, water = accounts.where("water_rows = 0").drop("water_rows"), accounts.where("water_rows > 0")
     figures = _LatestFigures(feed)
-    bills = KeyedTable(spark, f"{feed.folder}/sewer_only_flow", ACCOUNT)
+    bills = StoredTable(spark, f"{feed.folder}/sewer_only_flow", keys=ACCOUNT)
 
     def update(reads: DataFrame, number: int) -> None:
         changed = figures.advance(of_accounts(reads, water), number)

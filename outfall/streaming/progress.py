@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outfall.functions.rules import as_total
-from outfall.sources.schemas import ACCOUNT
-from outfall.sources.stored import KeyedTable, Output, StoredTable
+from outfall.sources.schemas import ACCOUNT, METER
+from outfall.sources.stored import Output, StoredTable
 from outfall.sources.tables import Source, read_table
 from outfall.streaming.feed import DEFAULT_BATCHES, Feed
 from outfall.streaming.seen import SeenRows
 
-METER = "ub_meter_con_id"
-
 
 def stream_daily_read_totals(
     spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES
@@ -51,7 +49,7 @@ def stream_meter_spells(
     """
     feed = Feed(spark, source, "meter_reads", output, "stream_meter_spells", batches)
     read_times = SeenRows(spark, f"{feed.folder}/read_times")
-    spells = KeyedTable(spark, f"{feed.folder}/meter_spells", [METER])
+    spells = StoredTable(spark, f"{feed.folder}/meter_spells", keys=[METER])
 
     def update(reads: DataFrame, number: int) -> None:
         new_times = read_times.add(reads.select(METER, "read_dt").dropna(), number)

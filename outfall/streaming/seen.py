@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.sources.stored import StoredTable, same_partitions
+from outfall.sources.stored import StoredTable, gathered_by, same_partitions
 
 _QUARTER = "quarter"
 
@@ -27,7 +27,7 @@ class SeenRows:
             nearby = same_partitions(seen, rows.select(quarter.alias(_QUARTER)), _QUARTER)
             # Picking out the repeats first lets a small batch be checked without shuffling the history.
             new = new.join(nearby.join(new, rows.columns, "left_semi"), rows.columns, "left_anti")
-        self._table.append(new.withColumn(_QUARTER, quarter), number)
+        self._table.append(gathered_by(new.withColumn(_QUARTER, quarter), _QUARTER), number)
         return self._table.read_commit(number).drop(_QUARTER)
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Address cleaning, parsing and matching. All addresses and notes are made up for the tests."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -8,7 +9,13 @@ import pytest
 
 from outfall.plans.addresses.parsing import address_field_parsing, links_by_building
 from outfall.plans.addresses.standard import standard_addresses, street_text, with_standard_words, words_of
-from outfall.plans.addresses.variants import address_clusters, address_variant_pairs, approx_similar_street_names
+from outfall.plans.addresses.variants import (
+    address_clusters,
+    address_variant_pairs,
+    approx_similar_street_names,
+    links_by_address_cluster,
+)
+from outfall.plans.addresses.verdicts import contradicted_verdicts
 from outfall.sources.tables import Tables
 from tests import brute_force
 from tests.support import bag, lot, records, sql_rows, table_rows
@@ -65,6 +72,29 @@ def test_clusters_match_brute_force(spark, folder):
     )
 
 
+def test_a_mistyped_address_links_through_its_cluster(spark, make_folder):
+    folder = make_folder(
+        lots=[lot(1, name="Aldre St"), lot(2), lot(3, name="Aldre St", zip_code=None), lot(4, "2")],
+        accounts=[(customer, 1, customer, 4, "ACTIVE") for customer in range(1, 5)],
+        service_rates=[(customer, 1, "SB1" if customer == 1 else "WF1", None) for customer in range(1, 5)],
+        meter_reads=[(customer, 1, 10 * customer, 8, 2024, datetime(2024, 8, 1), 1) for customer in range(2, 5)],
+    )
+    assert bag(links_by_address_cluster(spark, folder)) == bag([(1, 1, "MONTHLY FLOW", "000002-001", 20, 1, 1)])
+
+
+def test_contradicted_verdicts_match_brute_force(spark, make_folder):
+    pick = random.Random(4).choice
+    reviews = [(n, pick(range(60)), pick(range(60)), pick([True, False, None]), None) for n in range(120)]
+    same = brute_force.neighbours_of((a, b) for _, a, b, verdict, _ in reviews if verdict)
+    expected = [
+        (review_id, a, b, None)
+        for review_id, a, b, verdict, _ in reviews
+        if verdict is False and same[a] and b in brute_force.distances_from(a, same)
+    ]
+    assert expected
+    assert bag(contradicted_verdicts(spark, make_folder(address_reviews=reviews))) == bag(expected)
+
+
 def test_similar_names_are_exact_and_nearly_complete(spark, folder):
     names = {row[3].strip(" ").upper() for row in table_rows(folder, "lots") if row[3] is not None}
     expected = bag((*pair, score) for pair, score in brute_force.similar_texts(names, 0.7).items())

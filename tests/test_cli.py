@@ -3,12 +3,12 @@
 import pytest
 
 from outfall.cli import main
-from outfall.sources.stored import StoredTable
+from outfall.sources.stored import open_table
 
 
 def test_options_reach_the_job_and_its_result_is_stored(spark, awkward, tmp_path, capsys):
     main(["sewer_accounts", "--input", str(awkward), "--output", str(tmp_path), "--cycles", "5", "7"])
-    stored = StoredTable(spark, f"{tmp_path}/sewer_accounts").read()
+    stored = open_table(spark, f"{tmp_path}/sewer_accounts")
     assert {row.billing_cycle for row in stored.collect()} == {5, 7}
     assert "service_address" in capsys.readouterr().out
 

@@ -13,7 +13,7 @@ from outfall.operators.joins import salted_join, splittable_join, tiled_join
 from outfall.operators.latest import latest_per_key
 from outfall.operators.lists import sorted_list
 from outfall.operators.ordering import along_keys, number_rows, top_places
-from outfall.operators.skew import CROWDED_ROWS_SETTING, MAX_NAMED_KEYS, crowding_test
+from outfall.operators.skew import CROWDED_ROWS_SETTING, MAX_NAMED_KEYS, split_by_crowding
 from outfall.operators.trigram_similarity import similar_pairs
 from outfall.sources.scratch import Scratch
 from tests import brute_force
@@ -72,13 +72,15 @@ def test_tiles_spread_the_pairs_of_one_key(spark):
     assert largest_task_share(joined) < 0.25
 
 
-def test_crowded_keys_are_named_until_there_are_too_many(spark):
-    rows = spark.range(MAX_NAMED_KEYS * 20).selectExpr("if(id % 2 = 0, NULL, id div 10) AS key")
-    assert crowding_test(rows, ["key"]) is None
-    with settings(spark, {CROWDED_ROWS_SETTING: "50"}):
-        assert bag(rows.where(crowding_test(rows, ["key"])).distinct()) == bag([(None,)])
-    with settings(spark, {CROWDED_ROWS_SETTING: "2"}):
-        assert rows.where(~crowding_test(rows, ["key"])).isEmpty()
+@pytest.mark.parametrize(("crowded_rows", "crowded_share"), [("100000", 0), ("50", 0.5), ("2", 1)])
+def test_every_row_takes_exactly_one_way(spark, crowded_rows, crowded_share):
+    size = MAX_NAMED_KEYS * 20
+    rows = spark.range(size).selectExpr("if(id % 2 = 0, NULL, id div 10) AS key")
+    with settings(spark, {CROWDED_ROWS_SETTING: crowded_rows}):
+        ways = split_by_crowding(
+            rows, ["key"], lambda part: part.selectExpr("0 AS way"), lambda part: part.selectExpr("1 AS way")
+        )
+    assert bag(ways.selectExpr("count(*)", "avg(way)")) == bag([(size, crowded_share)])
 
 
 def test_latest_keeps_ties_and_copies_but_no_nulls(spark):
@@ -129,13 +131,15 @@ def test_looking_along_keys(spark, crowded_rows):
         {"".join(letters) for size in range(6) for letters in product("a🌲", repeat=size)},
         {f"APT {unit}" for unit in range(0, 1500, 7)},
         {"x" * 150 + "abc" + "y" * 150, "x" * 149 + "abc" + "y" * 151, "x" * 150 + "cab" + "y" * 148, "z" * 303},
+        {f"{'1' * 20}{unit}{'1' * 20}" for unit in ["", *range(0, 1200, 11)]},
     ],
-    ids=["short", "crowded", "long"],
+    ids=["short", "crowded", "long", "same ends"],
 )
-def test_close_pairs_are_complete(spark, scratch, texts):
+@pytest.mark.parametrize("small_bucket", [1, 1000])
+def test_close_pairs_are_complete(spark, scratch, texts, small_bucket):
     rows = spark.createDataFrame([(1, text) for text in texts] + [(2, min(texts))], "zone int, name string")
-    pairs = close_pairs(scratch.save(rows), ["zone"], "name", scratch)
-    assert bag(pairs.selectExpr("a.name AS a", "b.name AS b", "distance")) == bag(brute_force.close_texts(texts))
+    pairs = close_pairs(scratch.save(rows), ["zone"], "name", scratch, small_bucket)
+    assert bag(pairs.select("name_a", "name_b", "distance")) == bag(brute_force.close_texts(texts))
 
 
 def test_splitting_crowded_buckets_loses_no_similar_pair(spark, scratch):

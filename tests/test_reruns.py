@@ -13,13 +13,13 @@ from outfall.plans.maintenance.refresh import report_refresh
 from outfall.plans.maintenance.uploads import read_upload_load
 from outfall.plans.review.audit import source_integrity_audit
 from outfall.sources.schemas import SCHEMAS
-from outfall.sources.stored import PartitionedTable, StoredTable
+from outfall.sources.stored import StoredTable, open_table
 from tests.awkward import awkward_tables
 from tests.support import bag, settings, sql_rows, stopping_at
 
 
 def stored(spark, output, name):
-    return StoredTable(spark, f"{output}/{name}").read()
+    return open_table(spark, f"{output}/{name}")
 
 
 def read(amount, month):
@@ -47,7 +47,7 @@ def test_stop_restart_and_rerun_give_the_same_rows(spark, awkward, tmp_path, mon
 
 
 def test_restart_completes_only_the_missing_runs(spark, awkward, tmp_path, monkeypatch):
-    reports = PartitionedTable(spark, f"{tmp_path}/reports_by_run", "run_id")
+    reports = StoredTable(spark, f"{tmp_path}/reports_by_run", partition_by="run_id")
     with stopping_at(monkeypatch, "reports_by_run/commit=0000000001"):
         sewer_only_report_by_run(spark, awkward, tmp_path, runs_per_pass=1)
     finished = reports.partitions()
@@ -84,7 +84,7 @@ def test_load_finishes_a_stopped_run_and_adds_only_new_lines(spark, make_folder,
 
 def test_later_merge_rewrites_only_changed_months(spark, make_folder, tmp_path):
     base = {"accounts": [(1, 1, 1, 4, "ACTIVE")], "meter_reads": [read(1, 6), read(2, 7), read(2, 7), read(3, 8)]}
-    history = PartitionedTable(spark, f"{tmp_path}/meter_history", "folder")
+    history = StoredTable(spark, f"{tmp_path}/meter_history", partition_by="folder")
     meter_read_upsert(spark, make_folder(**base, read_uploads=[upload(1, 20, 30, 8)]), tmp_path)
     before = history.partitions()
 
@@ -110,7 +110,7 @@ def test_rewriting_one_month_of_the_archive(spark, make_folder, tmp_path):
     meter_history_archive(spark, make_folder(meter_reads=[read(1, 6), read(2, 7), undated]), tmp_path)
     revised = make_folder(meter_reads=[read(10, 6), read(20, 7), read(20, 7)])
     assert bag(meter_history_archive(spark, revised, tmp_path, months=["2024-07"])) == bag([("2024-07", 2, 1, 20)])
-    assert bag(PartitionedTable(spark, f"{tmp_path}/meter_archive", "folder").read()) == bag(
+    assert bag(open_table(spark, f"{tmp_path}/meter_archive")) == bag(
         [(*read(1, 6), "2024-06"), (*read(20, 7), "2024-07"), (*undated, "quarantine")]
     )
 

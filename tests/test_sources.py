@@ -11,7 +11,7 @@ import pytest
 from outfall.plans.billing.report import sewer_only_report
 from outfall.sources.schemas import SCHEMAS, SchemaError
 from outfall.sources.scratch import Scratch, shared_folder
-from outfall.sources.stored import KeyedTable, PartitionedTable, StoredTable
+from outfall.sources.stored import StoredTable, open_table
 from outfall.sources.tables import read_table
 from tests.support import bag, stopping_at
 
@@ -63,7 +63,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_unfinished_writes_are_never_read(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path))
-    assert table.read() is None
+    with pytest.raises(FileNotFoundError):
+        open_table(spark, tmp_path)
     table.replace(frame(spark, "(1, 'old')"))
     with stopping_at(monkeypatch, str(tmp_path)):
         table.replace(frame(spark, "(1, 'half')"))
@@ -93,17 +94,18 @@ def test_a_repeated_number_is_written_once(spark, tmp_path):
 
 
 def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "key")
+    table = StoredTable(spark, str(tmp_path), partition_by="key")
     table.replace(frame(spark, "(1, 'a')", "(2, 'b')", "(3, 'c')"))
     table.replace_partitions(frame(spark, "(2, 'new')"), including=[3])
-    assert bag(table.read()) == bag([(1, "a"), (2, "new")])
+    assert bag(open_table(spark, tmp_path)) == bag([(1, "a"), (2, "new")])
 
 
-def test_upserts_replace_whole_keys_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
+def test_upserts_replace_whole_keys_through_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("outfall.sources.stored.UPSERTS_BEFORE_COMPACTION", 2)
+    table = StoredTable(spark, str(tmp_path), keys=["key"])
     table.upsert(frame(spark, "(1, 'a')", "(1, 'b')", "(2, 'c')", "(NULL, 'd')"), 8)
     table.upsert(frame(spark, "(1, 'e')", "(3, 'f')"), 9)
     table.upsert(frame(spark, "(NULL, 'g')", "(3, 'h')"), 10)
     table.upsert(frame(spark, "(4, 'i')"), 11)
     assert [commit.number for commit in table.live_commits()] == [10, 11]
-    assert bag(table.read()) == bag([(1, "e"), (2, "c"), (None, "g"), (3, "h"), (4, "i")])
+    assert bag(open_table(spark, tmp_path)) == bag([(1, "e"), (2, "c"), (None, "g"), (3, "h"), (4, "i")])

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from outfall.plans.maintenance.uploads import read_upload_load
-from outfall.sources.stored import StoredTable
+from outfall.sources.stored import StoredTable, open_table
 from outfall.streaming.intake import stream_account_state, stream_upload_intake
 from outfall.streaming.latest import stream_latest_reads, stream_sewer_only_flow
 from outfall.streaming.progress import stream_daily_read_totals, stream_meter_spells
@@ -56,8 +56,8 @@ def test_restart_in_the_middle_of_a_batch(spark, awkward, tmp_path, monkeypatch,
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward, tmp_path, monkeypatch):
     replace = StoredTable.replace
 
-    def store_then_stop(table, rows, number=None):
-        replace(table, rows, number)
+    def store_then_stop(table, rows, number=None, **options):
+        replace(table, rows, number, **options)
         if number == 1:
             raise InterruptedError("stopped by the test")
 
@@ -87,7 +87,7 @@ def test_a_late_read_unites_two_spells(spark, tmp_path):
 
 def test_intake_sets_each_bad_line_aside_once(spark, awkward, tmp_path):
     stream_upload_intake(spark, awkward, tmp_path)
-    refused = StoredTable(spark, f"{tmp_path}/stream_upload_intake/refused_lines").read()
+    refused = open_table(spark, f"{tmp_path}/stream_upload_intake/refused_lines")
     statuses = {line_id: status for line_id, status, *_ in sql_rows(awkward, read_upload_load)}
     lines = awkward_tables()["read_uploads"]
     assert bag(refused) == bag((*line, statuses[line[0]]) for line in lines if statuses[line[0]] != "OK")
