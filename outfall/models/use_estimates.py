@@ -22,7 +22,7 @@ _LOOK_BACK = {
     "quarter_before_season": (13, 14, 15, 25, 26, 27),
 }
 _FORECAST_FEATURES = ["last_use", "is_same_period", *_LOOK_BACK]
-_WINTER_FEATURES = ["winter_mean", "winter_median", "all_winters", "all_months", "is_multi_family"]
+_WINTER_FEATURES = ["winter_mean", "winter_median", "all_winters", "per_read", "is_multi_family"]
 
 
 def monthly_use_forecast(spark: SparkSession, source: Source, *, period: int = 8, year: int = 2024) -> DataFrame:
@@ -83,10 +83,12 @@ def winter_average_estimate(spark: SparkSession, source: Source, *, run_date: st
     reads = tables["meter_reads"].where("consumption IS NOT NULL")
     homes = located_accounts(tables).where(F.col("unit_type") == RESIDENTIAL)
     per_read = reads.groupBy(*ACCOUNT).agg(F.avg(log_use("consumption")).alias("per_read"))
-    levels = ["winter_mean", "winter_median", "all_winters", "all_months", "per_read"]
+    winter_reads = reads.where(F.col("reading_period").isin(*WINTER_PERIODS))
+    # A level that an account lacks is replaced by the next broader one.
+    levels = ["winter_mean", "winter_median", "all_winters", "per_read"]
     rows = materialize(
         homes.join(per_read, ACCOUNT)
-        .join(over_monthly_use(reads, lambda months: _winter_levels(months, year)), ACCOUNT, "left")
+        .join(over_monthly_use(winter_reads, lambda months: _winter_levels(months, year)), ACCOUNT, "left")
         .join(year_averages(tables["winter_averages"], year), ACCOUNT, "left")
         .select(
             *ACCOUNT,
@@ -102,16 +104,14 @@ def winter_average_estimate(spark: SparkSession, source: Source, *, run_date: st
 
 
 def _winter_levels(months: DataFrame, year: int) -> DataFrame:
-    """Each account's level of use, from the year's own winter out to its whole history."""
-    in_winter = F.col("reading_period").isin(*WINTER_PERIODS)
-    in_this_winter = in_winter & (winter_year() == year)
+    """Each account's level of use in the year's own winter and in all its winters."""
+    own_use = F.when(winter_year() == year, F.col("monthly_use"))
 
-    def median_use(chosen: Column) -> Column:
-        return median_of_sorted(F.sort_array(F.collect_list(F.when(chosen, log_use("monthly_use")))))
+    def log_median(use: Column) -> Column:
+        return median_of_sorted(F.sort_array(F.collect_list(log_use(use))))
 
     return months.groupBy(*ACCOUNT).agg(
-        log_use(F.avg(F.when(in_this_winter, F.col("monthly_use")))).alias("winter_mean"),
-        median_use(in_this_winter).alias("winter_median"),
-        median_use(in_winter).alias("all_winters"),
-        F.avg(log_use("monthly_use")).alias("all_months"),
+        log_use(F.avg(own_use)).alias("winter_mean"),
+        log_median(own_use).alias("winter_median"),
+        log_median(F.col("monthly_use")).alias("all_winters"),
     )

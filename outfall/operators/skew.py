@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from outfall.session import task_count
+
 Plan = Callable[[DataFrame], DataFrame]
 
 CROWDED_ROWS_SETTING = "spark.outfall.crowdedKeyRows"
@@ -21,7 +23,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Naming the number of partitions keeps adaptive execution from merging them again.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:

@@ -9,14 +9,15 @@ from outfall.sources.tables import Source, read_table
 
 
 def contradicted_verdicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Verdicts that two lots are different places, although a chain of other verdicts makes them one.
+    """Every verdict that two lots are different places, and whether a chain of other verdicts makes them one.
 
-    At least one verdict in each such loop is wrong, so these are the labels to look at again first.
+    Where it is ``contradicted``, at least one verdict in the loop is wrong and should be looked at again.
     """
     reviews = read_table(spark, source, "address_reviews")
     same = reviews.where("same_premises").selectExpr("lot_no_a AS a", "lot_no_b AS b")
     places = connected_components(same.selectExpr("*", "explode(array(a, b)) AS block"), Scratch(spark))
     denials = reviews.where("NOT same_premises")
     for side in "ab":
-        denials = splittable_join(denials, places.toDF(f"lot_no_{side}", f"place_{side}"), [f"lot_no_{side}"])
-    return denials.where("place_a = place_b").select("review_id", "lot_no_a", "lot_no_b", "reviewed_on")
+        denials = splittable_join(denials, places.toDF(f"lot_no_{side}", f"place_{side}"), [f"lot_no_{side}"], "left")
+    contradicted = "lot_no_a = lot_no_b OR coalesce(place_a = place_b, false) AS contradicted"
+    return denials.selectExpr("review_id", "lot_no_a", "lot_no_b", "reviewed_on", contradicted)

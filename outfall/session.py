@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs are tuned for. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,30 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def get_session(name: str = "outfall", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` add to and override the defaults above."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle gets where adaptive execution cannot choose: as configured, else one per core."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outfall.session import SHUFFLE_PARTITIONS, overriding, task_count
 from outfall.sources.files import Location
 from outfall.sources.schemas import conform
 from outfall.sources.stored import Output, StoredTable, output_folder
@@ -36,20 +37,23 @@ class Feed:
         reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
         self.rows = conform(reader.parquet(path), table)
 
-    def run(self, step: BatchStep, stream: DataFrame | None = None) -> None:
-        """Hand each batch that is available to ``step``, with its number, then stop.
+    def run(self, stream: DataFrame, step: BatchStep, poll_seconds: int = 0) -> None:
+        """Hand each batch of a stream made from ``rows`` to ``step``, with its number.
 
+        The stream ends when no file is left or, with ``poll_seconds``, looks for new ones until it is stopped.
         After a failure Spark repeats the open batch under the same number. A step that reads its
         tables as they were before that number, and writes under it, takes effect exactly once.
         """
-        query = (
-            (self.rows if stream is None else stream)
-            .writeStream.foreachBatch(step)
+        trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+        writer = (
+            stream.writeStream.foreachBatch(step)
             .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(availableNow=True)
-            .start()
+            .trigger(**trigger)
         )
+        # A stream keeps the number of state partitions that it first starts with.
+        with overriding(self.spark, {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

@@ -13,7 +13,7 @@ from outfall.streaming.seen import SeenRows
 
 
 def stream_upload_intake(
-    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES, poll_seconds: int = 0
 ) -> DataFrame:
     """Append each valid uploaded read to the table ``accepted_reads`` once, however often it is sent.
 
@@ -30,12 +30,12 @@ def stream_upload_intake(
             accepted.add(accepted_lines(judged).selectExpr(*READ_COLUMNS), number)
             refused.append(refused_lines(judged), number)
 
-    feed.run(take_in)
+    feed.run(feed.rows, take_in, poll_seconds)
     return accepted.read()
 
 
 def stream_account_state(
-    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES, poll_seconds: int = 0
 ) -> DataFrame:
     """Keep each changed account's deciding change in the table ``account_state`` as the log arrives.
 
@@ -44,5 +44,5 @@ def stream_account_state(
     feed = Feed(spark, source, "account_changes", output, "stream_account_state", batches)
     states = change_states(feed.rows)
     table = StoredTable(spark, f"{feed.folder}/account_state", keys=ACCOUNT)
-    feed.run(table.upsert, deciding_states(states).selectExpr(*states.columns))
+    feed.run(deciding_states(states).selectExpr(*states.columns), table.upsert, poll_seconds)
     return table.read()

@@ -48,7 +48,7 @@ class _LatestFigures(StoredTable):
 
 
 def stream_latest_reads(
-    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES, poll_seconds: int = 0
 ) -> DataFrame:
     """Keep every account's last read time and flow in the table ``latest_reads`` as reads arrive.
 
@@ -70,7 +70,7 @@ def stream_latest_reads(
         )
         latest.upsert(accounts, number)
 
-    feed.run(update)
+    feed.run(feed.rows.selectExpr(*_FIGURE_COLUMNS), update, poll_seconds)
     return latest.read()
 
 
@@ -81,6 +81,7 @@ def stream_sewer_only_flow(
     *,
     cycles: Cycles = DEFAULT_CYCLES,
     batches: int = DEFAULT_BATCHES,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep the bills of monthly-flow sewer-only accounts in the table ``sewer_only_flow`` as reads arrive.
 
@@ -106,7 +107,7 @@ def stream_sewer_only_flow(
         rows = splittable_join(affected, totals, ["address_key"], "left")
         bills.upsert(rows.selectExpr(*billed.columns, "billable_consumption"), number)
 
-    feed.run(update)
+    feed.run(feed.rows.selectExpr(*_FIGURE_COLUMNS), update, poll_seconds)
     return bills.read()
 
 

@@ -12,7 +12,7 @@ from outfall.streaming.seen import SeenRows
 
 
 def stream_daily_read_totals(
-    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES, poll_seconds: int = 0
 ) -> DataFrame:
     """Keep the reads per day and billing cycle in the table ``daily_read_totals`` as they arrive.
 
@@ -22,26 +22,32 @@ def stream_daily_read_totals(
     feed = Feed(spark, source, "meter_reads", output, "stream_daily_read_totals", batches)
     cycles = read_table(spark, source, "accounts").selectExpr(*ACCOUNT, "billing_cycle").distinct()
     totals = StoredTable(spark, f"{feed.folder}/daily_read_totals")
+    counted = feed.rows.where("read_dt IS NOT NULL").selectExpr(
+        *ACCOUNT,
+        "CAST(read_dt AS date) AS read_day",
+        "1L AS read_rows",
+        "if(consumption IS NULL, 1L, 0L) AS missing_values",
+        "consumption",
+    )
 
     def update(reads: DataFrame, number: int) -> None:
-        counted = reads.where("read_dt IS NOT NULL").selectExpr(
-            *ACCOUNT,
-            "CAST(read_dt AS date) AS read_day",
-            "1L AS read_rows",
-            "if(consumption IS NULL, 1L, 0L) AS missing_values",
-            "consumption",
-        )
-        added = _added_up(counted, *ACCOUNT, "read_day").join(cycles, ACCOUNT, "left").drop(*ACCOUNT)
+        added = _added_up(reads, *ACCOUNT, "read_day").join(cycles, ACCOUNT, "left").drop(*ACCOUNT)
         stored = totals.read(before=number)
         so_far = added if stored is None else stored.unionByName(added)
         totals.replace(_added_up(so_far, "read_day", "billing_cycle"), number)
 
-    feed.run(update)
+    feed.run(counted, update, poll_seconds)
     return totals.read()
 
 
 def stream_meter_spells(
-    spark: SparkSession, source: Source, output: Output = None, *, gap_days: int = 45, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    gap_days: int = 45,
+    batches: int = DEFAULT_BATCHES,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep the spells in which each meter is read regularly in the table ``meter_spells``.
 
@@ -51,8 +57,8 @@ def stream_meter_spells(
     read_times = SeenRows(spark, f"{feed.folder}/read_times")
     spells = StoredTable(spark, f"{feed.folder}/meter_spells", keys=[METER])
 
-    def update(reads: DataFrame, number: int) -> None:
-        new_times = read_times.add(reads.select(METER, "read_dt").dropna(), number)
+    def update(times: DataFrame, number: int) -> None:
+        new_times = read_times.add(times, number)
         # Times within one stretch of gap_days belong to one spell, which bounds a meter's rows.
         pieces = (
             new_times.groupBy(METER, F.expr(f"floor(unix_date(CAST(read_dt AS date)) / {gap_days}) AS stretch"))
@@ -68,7 +74,7 @@ def stream_meter_spells(
             pieces = pieces.unionByName(stored.join(new_times.select(METER).distinct(), METER, "left_semi"))
         spells.upsert(_united(pieces, gap_days), number)
 
-    feed.run(update)
+    feed.run(feed.rows.select(METER, "read_dt").dropna(), update, poll_seconds)
     return spells.read()
 
 

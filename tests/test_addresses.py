@@ -87,11 +87,11 @@ def test_contradicted_verdicts_match_brute_force(spark, make_folder):
     reviews = [(n, pick(range(60)), pick(range(60)), pick([True, False, None]), None) for n in range(120)]
     same = brute_force.neighbours_of((a, b) for _, a, b, verdict, _ in reviews if verdict)
     expected = [
-        (review_id, a, b, None)
+        (review_id, a, b, None, b in brute_force.distances_from(a, same))
         for review_id, a, b, verdict, _ in reviews
-        if verdict is False and same[a] and b in brute_force.distances_from(a, same)
+        if verdict is False
     ]
-    assert expected
+    assert {row[-1] for row in expected} == {True, False}
     assert bag(contradicted_verdicts(spark, make_folder(address_reviews=reviews))) == bag(expected)
 
 

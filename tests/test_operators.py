@@ -15,9 +15,10 @@ from outfall.operators.lists import sorted_list
 from outfall.operators.ordering import along_keys, number_rows, top_places
 from outfall.operators.skew import CROWDED_ROWS_SETTING, MAX_NAMED_KEYS, split_by_crowding
 from outfall.operators.trigram_similarity import similar_pairs
+from outfall.session import overriding
 from outfall.sources.scratch import Scratch
 from tests import brute_force
-from tests.support import bag, final_plan, settings
+from tests.support import bag, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -47,7 +48,7 @@ def test_crowded_key_is_split_even_between_two_aggregations(spark, lopsided):
     }
     lowest = lopsided.groupBy("key").agg(F.min("value").alias("lowest"))
     above = F.expr("count_if(value > lowest)")
-    with settings(spark, NO_BROADCAST | small_limits):
+    with overriding(spark, NO_BROADCAST | small_limits):
         assert "skew=true" in final_plan(splittable_join(lopsided, lowest, ["key"]).groupBy("key").agg(above))
 
 
@@ -58,7 +59,7 @@ def test_join_keys_of_different_types_are_refused(spark):
 
 def test_salting_spreads_a_crowded_key_and_keeps_the_rows(spark, lopsided):
     lookup = spark.range(100).selectExpr("id AS key", "-id AS found")
-    with settings(spark, NO_BROADCAST | MANY_TASKS | {CROWDED_ROWS_SETTING: "1000"}):
+    with overriding(spark, NO_BROADCAST | MANY_TASKS | {CROWDED_ROWS_SETTING: "1000"}):
         joined = salted_join(lopsided, lookup, ["key"], "left")
         assert largest_task_share(joined) < 0.2
         assert bag(joined) == bag(lopsided.join(lookup, "key", "left"))
@@ -76,7 +77,7 @@ def test_tiles_spread_the_pairs_of_one_key(spark):
 def test_every_row_takes_exactly_one_way(spark, crowded_rows, crowded_share):
     size = MAX_NAMED_KEYS * 20
     rows = spark.range(size).selectExpr("if(id % 2 = 0, NULL, id div 10) AS key")
-    with settings(spark, {CROWDED_ROWS_SETTING: crowded_rows}):
+    with overriding(spark, {CROWDED_ROWS_SETTING: crowded_rows}):
         ways = split_by_crowding(
             rows, ["key"], lambda part: part.selectExpr("0 AS way"), lambda part: part.selectExpr("1 AS way")
         )
@@ -96,7 +97,7 @@ def test_list_is_in_code_point_order_across_pieces(spark):
 
 
 def test_line_numbers_run_through_all_partitions(spark):
-    with settings(spark, MANY_TASKS):
+    with overriding(spark, MANY_TASKS):
         numbered = number_rows(spark.range(1000).selectExpr("id * 7 % 1000 AS value"), ["value"], "line")
     assert numbered.rdd.getNumPartitions() > 1
     assert [tuple(row) for row in numbered.collect()] == [(value + 1, value) for value in range(1000)]
@@ -120,7 +121,7 @@ def test_looking_along_keys(spark, crowded_rows):
         own = [row for row in rows if row[0] == key and not 100 <= row[1] <= 200]
         values = [None, *(value for *_, value in own), None]
         expected += [(*row, values[place - 1], values[place + 1], place) for place, row in enumerate(own, 1)]
-    with settings(spark, MANY_TASKS | {CROWDED_ROWS_SETTING: crowded_rows}):
+    with overriding(spark, MANY_TASKS | {CROWDED_ROWS_SETTING: crowded_rows}):
         result = along_keys(spark.createDataFrame(rows, "key int, at int, value int"), ["key"], ["at"], plan)
         assert bag(result) == bag(expected)
 
@@ -166,7 +167,7 @@ def graph():
 def test_components_across_tasks(spark, scratch, graph):
     edges, neighbours = graph
     members = defaultdict(set)
-    with settings(spark, MANY_TASKS):
+    with overriding(spark, MANY_TASKS):
         labels = connected_components(spark.createDataFrame(edges, "a long, b long, block int"), scratch).collect()
     for node, component in labels:
         members[component].add(node)
@@ -182,7 +183,7 @@ def test_nearest_sources_across_tasks(spark, scratch, graph):
     for start, source in sources.items():
         for node, distance in brute_force.distances_from(start, neighbours).items():
             offers[node].append((distance, source))
-    with settings(spark, MANY_TASKS):
+    with overriding(spark, MANY_TASKS):
         nearest = nearest_sources(
             spark.createDataFrame(edges, "a long, b long, block int"),
             spark.createDataFrame(list(sources.items()), "node long, source string"),

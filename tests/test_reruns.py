@@ -12,10 +12,11 @@ from outfall.plans.maintenance.history import meter_history_archive, meter_read_
 from outfall.plans.maintenance.refresh import report_refresh
 from outfall.plans.maintenance.uploads import read_upload_load
 from outfall.plans.review.audit import source_integrity_audit
+from outfall.session import overriding
 from outfall.sources.schemas import SCHEMAS
 from outfall.sources.stored import StoredTable, open_table
 from tests.awkward import awkward_tables
-from tests.support import bag, settings, sql_rows, stopping_at
+from tests.support import bag, sql_rows, stopping_at
 
 
 def stored(spark, output, name):
@@ -130,7 +131,7 @@ def test_refreshed_report_equals_a_full_run_on_the_new_state(spark, awkward, mak
 
 
 def test_listing_files_hold_the_lines_in_name_order(spark, sample, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         size = ordered_review_listing(spark, sample, tmp_path).count()
     files = sorted(tmp_path.rglob("*.parquet"))
     assert len(files) > 1

@@ -9,8 +9,9 @@ from outfall.plain_sql import plain_sql
 from outfall.plans.billing.corrections import totals_for_period
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.report import report_rows
+from outfall.session import overriding
 from outfall.sources.tables import Tables
-from tests.support import bag, final_plan, settings, sql_rows
+from tests.support import bag, final_plan, sql_rows
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,20 +35,20 @@ FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
     ],
 )
 def test_rows_are_the_same_with_crowded_keys_and_no_broadcast(spark, awkward, name):
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         assert bag(jobs()[name](spark, awkward)) == sql_rows(awkward, jobs()[name])
 
 
 def test_report_needs_no_broadcast_single_task_or_python(spark, awkward):
     tables = Tables(spark, awkward)
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         plan = final_plan(report_rows(Links.by_address(tables, DEFAULT_CYCLES), tables))
     for step in ("Broadcast", "CartesianProduct", "SinglePartition", "rangepartitioning", "Window", "Python"):
         assert step not in plan
 
 
 def test_period_filters_and_column_choice_reach_the_scans(spark, sample):
-    with settings(spark, FULL_PLAN_TEXT):
+    with overriding(spark, FULL_PLAN_TEXT):
         plan = final_plan(totals_for_period(spark, sample))
     assert "EqualTo(reading_period,7)" in plan
     assert "GreaterThanOrEqual(effective_date,2024-07-01)" in plan

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, also across a stop and a restart."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -27,7 +29,9 @@ class Inbox:
 
     def deliver(self, *files):
         for rows in files:
-            write_file(self._files / f"{len(list(self._files.iterdir()))}.parquet", self._table, rows)
+            draft = self.folder / "draft"
+            write_file(draft, self._table, rows)
+            draft.rename(self._files / f"{len(list(self._files.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -78,13 +82,31 @@ def test_a_late_read_unites_two_spells(spark, tmp_path):
     inbox, output = Inbox(tmp_path / "in", "meter_reads"), tmp_path / "out"
 
     def spells_after(*times):
-        inbox.deliver([(1, 1, 1, 1, 2024, time, 9) for time in times])
+        inbox.deliver([(1, 1, 1, 1, 2024, moment, 9) for moment in times])
         return bag(stream_meter_spells(spark, inbox.folder, output))
 
     assert spells_after(first, last) == bag([(9, first, first, 1), (9, last, last, 1)])
     assert spells_after(middle, first, too_late) == bag([(9, first, last, 3), (9, too_late, too_late, 1)])
 
 
+def test_a_polling_stream_takes_in_files_while_it_runs(spark, awkward, tmp_path):
+    changes = awkward_tables()["account_changes"]
+    inbox, output = Inbox(tmp_path / "in", "account_changes"), tmp_path / "out"
+    inbox.deliver(changes[:100])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_account_state, spark, inbox.folder, output, poll_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            inbox.deliver(changes[100:])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert bag(running.result()) == sql_rows(awkward, stream_account_state)
+
+
 def test_intake_sets_each_bad_line_aside_once(spark, awkward, tmp_path):
     stream_upload_intake(spark, awkward, tmp_path)
     refused = open_table(spark, f"{tmp_path}/stream_upload_intake/refused_lines")
