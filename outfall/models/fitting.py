@@ -18,7 +18,7 @@ _MAX_PASSES = 8
 
 
 def is_held_out(id_column: str) -> Column:
-    """Whether a row is kept out of training to judge the model on. Such rows are scored like all others."""
+    """Whether a row is kept out of training to assess the model on. Such rows are scored like all others."""
     return F.col(id_column) % _HOLD_OUT_ONE_IN == 0
 
 

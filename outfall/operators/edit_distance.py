@@ -56,7 +56,7 @@ def close_pairs(
 
     in_order = (
         f"if({text}_x < {text}_y, {name}_{lower}, {name}_{higher}) AS {name}_{side}"
-        for side, lower, higher in ("axy", "byx")
+        for side, lower, higher in (("a", "x", "y"), ("b", "y", "x"))
         for name in texts.columns
     )
     return (

@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outfall.operators.joins import splittable_join
+from outfall.sources.scratch import Scratch
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str, among: DataFrame | None = None) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """All rows at their key's greatest ``order`` value, ties and copies included.
 
-    Rows with a null key or order value never qualify. ``among`` narrows the result to its keys.
+    Rows with a null key or order value never qualify.
     """
-    newest = rows.groupBy(*keys).agg(F.max(order).alias(order))
-    if among is not None:
-        newest = newest.join(among, list(keys), "left_semi")
-    return splittable_join(rows, newest, [*keys, order], "left_semi")
+    return splittable_join(rows, _greatest(rows, keys, order), [*keys, order], "left_semi")
+
+
+def latest_of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], order: str, scratch: Scratch) -> DataFrame:
+    """:func:`latest_per_key` for the keys that occur in ``wanted``.
+
+    The greatest values are saved, so that their size is known: if the wanted keys are few enough to
+    broadcast, ``rows`` is only scanned and never shuffled.
+    """
+    greatest = scratch.save(_greatest(splittable_join(rows, wanted, keys, "left_semi"), keys, order))
+    return splittable_join(rows, greatest, [*keys, order], "left_semi")
 
 
 def winner_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,3 +35,7 @@ def winner_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     winner = F.expr(f"max(struct({', '.join(ranked)})) AS winner")
     return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
+
+
+def _greatest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.max(order).alias(order))

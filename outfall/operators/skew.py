@@ -26,13 +26,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The keys that have too many rows for one task; at most ``MAX_NAMED_KEYS``, the largest first.
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> list[Row]:
+    """The keys with more than about ``limit`` rows; at most ``MAX_NAMED_KEYS``, the largest first.
 
-    Key sizes are estimated in a quick pass over the key columns. The estimate only chooses how a key
-    is processed, never whether.
+    By default the limit is what one task should hold. Key sizes are estimated in a quick pass over the
+    key columns. The estimate only chooses how a key is processed, never whether.
     """
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    limit = limit or int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     hits = min(limit, _PROBE_HITS)
     sizes = rows.selectExpr(*keys).sample(hits / limit, seed=0).groupBy(*keys).count()
     return sizes.where(f"count >= {hits}").orderBy(F.desc("count")).drop("count").take(MAX_NAMED_KEYS)

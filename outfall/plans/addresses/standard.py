@@ -13,7 +13,7 @@ from outfall.operators.joins import splittable_join
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.selection import served_accounts
 from outfall.sources.schemas import ACCOUNT
-from outfall.sources.scratch import materialize
+from outfall.sources.scratch import Scratch
 from outfall.sources.tables import Source, Tables
 
 STANDARD_KEY = ("standard_address", "standard_city", "zip5")
@@ -85,11 +85,12 @@ def relinked(tables: Tables, cycles: Cycles, lot_keys: DataFrame) -> DataFrame:
     The comparison needs only counts: of water accounts under the old key, the new key and both.
     """
     new_key = [name for name in lot_keys.columns if name != "lot_no"]
-    served = materialize(splittable_join(served_accounts(tables, cycles), lot_keys, ["lot_no"], "left"))
-    links = Links(served, on=new_key)
+    scratch = Scratch(tables.spark)
+    served = scratch.save(splittable_join(served_accounts(tables, cycles), lot_keys, ["lot_no"], "left"))
+    links = Links(served, scratch, on=new_key)
     rows = links.bills(tables)
     for name, key in {"by_old": ["address_key"], "by_new": new_key, "by_both": ["address_key", *new_key]}.items():
-        rows = Links(served, on=key).with_counts(rows, name)
+        rows = Links(served, scratch, on=key).with_counts(rows, name)
     return links.with_lists(rows).selectExpr(
         *ACCOUNT,
         "billing_type",

@@ -5,24 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import (
-    DEFAULT_CYCLES,
-    DEFAULT_RUN_DATE,
-    DEFAULT_USE,
-    MONTHLY_FLOW,
-    Cycles,
-    check_period,
-    parse_run_date,
-)
+from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, DEFAULT_USE, Cycles, check_period, parse_run_date
 from outfall.functions.periods import date_literal, in_month
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
-from outfall.operators.latest import latest_per_key
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.measures import FIGURES, final_averages, latest_flow, year_averages
-from outfall.plans.billing.own_use import with_own_use
+from outfall.plans.billing.own_use import self_metered, with_own_use, year_values
 from outfall.sources.schemas import ACCOUNT
-from outfall.sources.scratch import materialize
 from outfall.sources.tables import Source, Tables
 
 BILL_GROUP = ["address_key", "billing_type"]
@@ -39,7 +29,7 @@ def totals_counted_once(
     year = parse_run_date(run_date).year
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
-    latest = materialize(latest_per_key(tables["meter_reads"], ACCOUNT, "read_dt", links.linked_water(MONTHLY_FLOW)))
+    latest = links.latest_reads(tables["meter_reads"], links.metered)
     reported = links.with_totals(links.sewer_only(), latest, tables["winter_averages"])
 
     flows = latest_flow(latest, figures=[*FIGURES, "ub_meter_con_id"])
@@ -108,8 +98,9 @@ def own_use_with_default(
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
     accounts = links.water().where("has_sewer AND billing_type IS NOT NULL").selectExpr("account_id", *BILL_GROUP)
+    latest = links.latest_reads(tables["meter_reads"], self_metered(links))
     is_zero = F.col("measured").eqNullSafe(0)
-    return with_own_use(accounts, links, tables, year).select(
+    return with_own_use(accounts, latest, year_values(links, tables["winter_averages"], year)).select(
         "account_id",
         "billing_type",
         "measured",

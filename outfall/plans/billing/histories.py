@@ -7,10 +7,12 @@ from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, Cycle
 from outfall.functions.periods import date_literal, in_year
 from outfall.functions.rules import as_total
 from outfall.operators.joins import salted_join, splittable_join
+from outfall.operators.latest import latest_of_keys
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.measures import FIGURES, latest_figures, latest_flow, of_accounts
+from outfall.plans.billing.measures import FIGURES, distinct_figures, latest_flow, of_accounts
 from outfall.plans.billing.selection import counted_water_accounts, water_rate_rows
 from outfall.sources.schemas import ACCOUNT
+from outfall.sources.scratch import Scratch
 from outfall.sources.tables import Source, Tables
 
 
@@ -28,17 +30,14 @@ def water_meter_reads(spark: SparkSession, source: Source, *, cycles: Cycles = D
 
 def latest_reads(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """Each selected water account's latest reads. Tied reads all stay unless their figures are equal."""
-    tables = Tables(spark, source)
-    water = counted_water_accounts(tables, cycles)
-    latest = splittable_join(latest_figures(tables["meter_reads"]), water, ACCOUNT)
-    return latest.selectExpr("account_id", *FIGURES, "read_dt", "service_address")
+    water, figures = _water_and_latest_figures(Tables(spark, source), cycles)
+    return splittable_join(figures, water, ACCOUNT).selectExpr("account_id", *FIGURES, "read_dt", "service_address")
 
 
 def address_monthly_flow(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """The latest metered use of all water accounts at each address, counted once per water row."""
-    tables = Tables(spark, source)
-    flows = latest_figures(tables["meter_reads"]).groupBy(*ACCOUNT).agg(F.expr("sum(consumption) AS flow"))
-    return _by_address(tables, cycles, flows).agg(
+    water, figures = _water_and_latest_figures(Tables(spark, source), cycles)
+    return _by_address(water, figures.groupBy(*ACCOUNT).agg(F.expr("sum(consumption) AS flow"))).agg(
         F.expr("count(*) AS account_count"),
         F.expr("sum(water_rows) AS water_rows"),
         as_total(F.expr("sum(water_rows * flow)")).alias("monthly_flow"),
@@ -59,7 +58,7 @@ def address_winter_total(
             F.sum(F.when(in_billing_year, F.col("winter_average"))).alias("billing_year"),
         )
     )
-    return _by_address(tables, cycles, sums).agg(
+    return _by_address(counted_water_accounts(tables, cycles), sums).agg(
         as_total(F.expr("sum(water_rows * all_years)")).alias("winter_total"),
         as_total(F.expr("sum(water_rows * billing_year)")).alias("year_total"),
     )
@@ -80,12 +79,13 @@ def monthly_flow_backfill(
     """
     last_date = F.trunc(date_literal(parse_run_date(run_date)), "month")
     tables = Tables(spark, source)
-    water = Links.by_address(tables, cycles).linked_water(MONTHLY_FLOW)
+    links = Links.by_address(tables, cycles)
+    water = links.linked_water(MONTHLY_FLOW)
 
     # Billing dates are counted back from the last, which is 0.
     read_month = F.trunc(F.col("read_dt").cast("date"), "month")
     first_billed = F.months_between(last_date, read_month).cast("int") - 1
-    reads = of_accounts(tables["meter_reads"].where(F.col("read_dt") < last_date.cast("timestamp_ntz")), water)
+    reads = of_accounts(tables["meter_reads"].where(F.col("read_dt") < last_date.cast("timestamp_ntz")), links.metered)
     flows = latest_flow(reads.withColumn("since", F.least(first_billed, F.lit(months - 1))), [*ACCOUNT, "since"])
     replaced = F.lag("since", default=-1).over(Window.partitionBy(*ACCOUNT).orderBy("since"))
     in_force = (
@@ -105,6 +105,12 @@ def _per_water_row(tables: Tables, history: str, cycles: Cycles) -> DataFrame:
     return salted_join(tables[history], water_rate_rows(tables, cycles).where("account_id IS NOT NULL"), ACCOUNT)
 
 
-def _by_address(tables: Tables, cycles: Cycles, per_account: DataFrame) -> GroupedData:
-    water = counted_water_accounts(tables, cycles).where("address_key IS NOT NULL")
-    return water.join(per_account, ACCOUNT, "left").groupBy("address_key")
+def _water_and_latest_figures(tables: Tables, cycles: Cycles) -> tuple[DataFrame, DataFrame]:
+    scratch = Scratch(tables.spark)
+    accounts = counted_water_accounts(tables, cycles)
+    water = scratch.save(accounts.selectExpr(*ACCOUNT, "account_id", "service_address", "address_key", "water_rows"))
+    return water, distinct_figures(latest_of_keys(tables["meter_reads"], water, ACCOUNT, "read_dt", scratch))
+
+
+def _by_address(water: DataFrame, per_account: DataFrame) -> GroupedData:
+    return water.where("address_key IS NOT NULL").join(per_account, ACCOUNT, "left").groupBy("address_key")

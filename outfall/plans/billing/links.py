@@ -2,20 +2,25 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outfall.config import MONTHLY_FLOW, WINTER_AVERAGE, Cycles
 from outfall.functions.rules import as_total
-from outfall.operators.joins import splittable_join
+from outfall.operators.joins import splittable_join, tiled_join
+from outfall.operators.latest import latest_of_keys
 from outfall.operators.lists import sorted_list
+from outfall.operators.skew import crowded_keys
 from outfall.plans.billing.measures import latest_flow, of_accounts, winter_sums
 from outfall.plans.billing.selection import served_accounts
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
 from outfall.sources.tables import Tables
 
+LONG_LIST = 2000
+
 
 @dataclass(frozen=True)
 class Links:
@@ -26,12 +31,14 @@ class Links:
     """
 
     served: DataFrame
+    scratch: Scratch
     on: Sequence[str] = ("address_key",)
 
     @classmethod
     def by_address(cls, tables: Tables, cycles: Cycles, scratch: Scratch | None = None) -> "Links":
         """The report's own links. The accounts are selected once, since every method reads them."""
-        return cls((scratch or Scratch(tables.spark)).save(served_accounts(tables, cycles)))
+        scratch = scratch or Scratch(tables.spark)
+        return cls(scratch.save(served_accounts(tables, cycles)), scratch)
 
     def sewer_only(self, billing_type: str | None = None) -> DataFrame:
         """The sewer-only accounts, all of them or those billed in one way."""
@@ -47,16 +54,26 @@ class Links:
         wanted = self.sewer_only(billing_type).selectExpr(*self.on).distinct()
         return splittable_join(self.water(), wanted, self.on, "left_semi")
 
+    @cached_property
+    def metered(self) -> DataFrame:
+        """The accounts whose reads reach a sewer-only bill.
+
+        They are a small part of all accounts. Saving them lets Spark see that, and filter the meter
+        history without shuffling it for as long as they can be broadcast.
+        """
+        return self.scratch.save(self.linked_water(MONTHLY_FLOW).selectExpr(*ACCOUNT))
+
+    def latest_reads(self, reads: DataFrame, accounts: DataFrame) -> DataFrame:
+        """The history cut down, once, to the given accounts' reads at their last read time."""
+        return self.scratch.save(latest_of_keys(reads, accounts, ACCOUNT, "read_dt", self.scratch))
+
     def lists(self) -> DataFrame:
         """``linked_water_accounts`` for every link key that has accounts on both sides."""
         return sorted_list(self.linked_water(), self.on, "account_id", "linked_water_accounts")
 
     def totals(self, reads: DataFrame, averages: DataFrame) -> DataFrame:
-        """``billable_consumption`` and ``contributing_accounts`` per link key and billing type.
-
-        Only the reads of accounts that feed a monthly-flow bill get past the first join.
-        """
-        flows = latest_flow(of_accounts(reads, self.linked_water(MONTHLY_FLOW)))
+        """``billable_consumption`` and ``contributing_accounts`` per link key and billing type."""
+        flows = latest_flow(of_accounts(reads, self.metered))
         return (
             self.contributions(flows, winter_sums(averages))
             .groupBy(*self.on, "billing_type")
@@ -74,10 +91,16 @@ class Links:
     def with_lists(self, rows: DataFrame) -> DataFrame:
         """Add ``linked_water_accounts``: the linked ids for a sewer-only row, else the row's own id."""
         lists = self.lists().selectExpr("*", "true AS is_sewer_only")
-        listed = splittable_join(rows, lists, [*self.on, "is_sewer_only"], "left")
+        listed = self.join_lists(rows, lists, [*self.on, "is_sewer_only"])
         shown = F.expr("if(is_sewer_only, linked_water_accounts, account_id)")
         return listed.withColumn("linked_water_accounts", shown)
 
+    def join_lists(self, rows: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Left-join lists to rows, spreading the rows that each receive a very long one over many tasks."""
+        if not self._has_long_lists:
+            return splittable_join(rows, lists, keys, "left")
+        return tiled_join(self.scratch.save(rows), self.scratch.save(lists), keys, keep_unmatched=True)
+
     def with_totals(self, rows: DataFrame, reads: DataFrame, averages: DataFrame) -> DataFrame:
         """Add :meth:`totals` to sewer-only rows; they are null where there is nothing to add."""
         return splittable_join(rows, self.totals(reads, averages), [*self.on, "billing_type"], "left")
@@ -94,3 +117,7 @@ class Links:
     def bills(self, tables: Tables) -> DataFrame:
         """One row per sewer-only account with the total that the report shows for it."""
         return self.with_totals(self.sewer_only(), tables["meter_reads"], tables["winter_averages"])
+
+    @cached_property
+    def _has_long_lists(self) -> bool:
+        return bool(crowded_keys(self.water().dropna(subset=self.on), self.on, LONG_LIST))

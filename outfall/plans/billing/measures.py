@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outfall.functions.periods import in_year
 from outfall.operators.joins import splittable_join
-from outfall.operators.latest import latest_per_key, winner_per_key
+from outfall.operators.latest import winner_per_key
 from outfall.sources.schemas import ACCOUNT
 
 # Reads of one moment that agree in these columns count once, even if they are from different meters.
@@ -19,16 +19,16 @@ def of_accounts(history: DataFrame, accounts: DataFrame) -> DataFrame:
     return splittable_join(history, accounts, ACCOUNT, "left_semi")
 
 
-def latest_figures(reads: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The distinct figures at each account's last ``read_dt``, however old or far ahead that is."""
-    return latest_per_key(reads, ACCOUNT, "read_dt", among).selectExpr(*ACCOUNT, *FIGURES, "read_dt").distinct()
+def distinct_figures(reads: DataFrame) -> DataFrame:
+    """The reads as the report counts them: once per account, moment and figure."""
+    return reads.selectExpr(*ACCOUNT, *FIGURES, "read_dt").distinct()
 
 
 def latest_flow(reads: DataFrame, keys: Sequence[str] = ACCOUNT, figures: Sequence[str] = FIGURES) -> DataFrame:
     """One row per key with ``last_read_dt`` and ``latest_flow``, the sum of its distinct figures then.
 
     This reads its input once and pre-aggregates at every step, which suits a history already
-    narrowed by :func:`of_accounts`. For most of the history, :func:`latest_figures` shuffles less.
+    narrowed by :func:`of_accounts`.
     """
     return (
         reads.where("read_dt IS NOT NULL")

@@ -8,39 +8,40 @@ from outfall.functions.keys import account_id
 from outfall.functions.periods import in_year
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join, tiled_join
-from outfall.operators.latest import latest_per_key
 from outfall.plans.billing.links import Links
 from outfall.sources.schemas import ACCOUNT
-from outfall.sources.tables import Tables
+
+
+def self_metered(links: Links) -> DataFrame:
+    """The sewer accounts that are billed on their own reads."""
+    return links.water().where(F.col("has_sewer") & (F.col("billing_type") == MONTHLY_FLOW)).selectExpr(*ACCOUNT)
 
 
 def year_values(links: Links, averages: DataFrame, year: int) -> DataFrame:
     """The distinct winter averages, as ``measured``, that take effect in the year at each water address."""
     of_year = splittable_join(averages.where(in_year("effective_date", year)), links.water(), ACCOUNT)
-    return of_year.select("address_key", as_total("winter_average").alias("measured")).distinct()
+    return links.scratch.save(of_year.select("address_key", as_total("winter_average").alias("measured")).distinct())
 
 
-def with_year_averages(rows: DataFrame, links: Links, averages: DataFrame, year: int) -> DataFrame:
-    """Repeat each row per distinct winter average of the year at its address, as ``measured``.
+def with_year_averages(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Repeat each row per entry of :func:`year_values` at its address.
 
     The neighbours' averages count as well as the account's own. A row without any stays, with null.
     """
-    return tiled_join(rows, year_values(links, averages, year), ["address_key"], keep_unmatched=True)
+    return tiled_join(rows, values, ["address_key"], keep_unmatched=True)
 
 
-def with_latest_consumption(rows: DataFrame, links: Links, reads: DataFrame) -> DataFrame:
-    """Repeat each monthly-billed row per distinct latest consumption of its account, as ``measured``."""
-    metered = links.water().where(F.col("has_sewer") & (F.col("billing_type") == MONTHLY_FLOW))
-    latest = latest_per_key(reads, ACCOUNT, "read_dt", among=metered)
+def with_latest_consumption(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """Repeat each row per distinct consumption among its account's latest reads, as ``measured``."""
     values = latest.select(account_id().alias("account_id"), as_total("consumption").alias("measured")).distinct()
     # Only an inner join can be split on the side of an account with very many tied reads.
     unread = splittable_join(rows, values.select("account_id").distinct(), ["account_id"], "left_anti")
     return splittable_join(values, rows, ["account_id"]).unionByName(unread, allowMissingColumns=True)
 
 
-def with_own_use(rows: DataFrame, links: Links, tables: Tables, year: int) -> DataFrame:
+def with_own_use(rows: DataFrame, latest: DataFrame, values: DataFrame) -> DataFrame:
     """Add ``measured`` by billing type to rows of accounts with their own water; null if unclassified."""
     billed_by = F.col("billing_type")
-    winter = with_year_averages(rows.where(billed_by == WINTER_AVERAGE), links, tables["winter_averages"], year)
-    monthly = with_latest_consumption(rows.where(billed_by == MONTHLY_FLOW), links, tables["meter_reads"])
+    winter = with_year_averages(rows.where(billed_by == WINTER_AVERAGE), values)
+    monthly = with_latest_consumption(rows.where(billed_by == MONTHLY_FLOW), latest)
     return winter.unionByName(monthly).unionByName(rows.where(billed_by.isNull()), allowMissingColumns=True)

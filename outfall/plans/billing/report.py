@@ -9,7 +9,7 @@ from outfall.functions.rules import is_sewer_code
 from outfall.operators.joins import splittable_join
 from outfall.operators.ordering import number_rows
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.own_use import with_own_use
+from outfall.plans.billing.own_use import self_metered, with_own_use, year_values
 from outfall.plans.billing.selection import open_rates
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
@@ -72,8 +72,10 @@ def report_rows(links: Links, tables: Tables) -> DataFrame:
 
 def with_billable_consumption(rows: DataFrame, links: Links, tables: Tables, year: int) -> DataFrame:
     """Give sewer rows their address's total if they are sewer-only, and their own use if not."""
-    linked = links.with_totals(rows.where("is_sewer_only"), tables["meter_reads"], tables["winter_averages"])
-    own = with_own_use(rows.where("NOT is_sewer_only"), links, tables, year)
+    latest = links.latest_reads(tables["meter_reads"], links.metered.union(self_metered(links)))
+    averages = tables["winter_averages"]
+    linked = links.with_totals(rows.where("is_sewer_only"), latest, averages)
+    own = with_own_use(rows.where("NOT is_sewer_only"), latest, year_values(links, averages, year))
     return linked.drop("contributing_accounts").unionByName(own.withColumnRenamed("measured", "billable_consumption"))
 
 

@@ -74,7 +74,8 @@ def _store_reports(tables: Tables, runs: tuple[Run, ...], reports: StoredTable)
     schedule = tables.spark.createDataFrame(pa.Table.from_pylist(run_cycles, _RUN_CYCLES))
     with Scratch(tables.spark) as scratch:
         served = served_accounts(tables, [entry["billing_cycle"] for entry in run_cycles] or DEFAULT_CYCLES)
-        links = Links(scratch.save(served).join(schedule, "billing_cycle"), on=("run_id", "run_date", "address_key"))
+        served_by_run = scratch.save(served.join(schedule, "billing_cycle"))
+        links = Links(served_by_run, scratch, on=("run_id", "run_date", "address_key"))
         rows = report_rows(links, tables).selectExpr(
             "run_id", "run_date", "year(run_date) AS billing_year", *REPORT_COLUMNS
         )

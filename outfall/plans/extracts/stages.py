@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, WINTER_AVERAGE, Cycles, parse_run_date
 from outfall.operators.joins import tiled_join
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.own_use import with_latest_consumption, with_year_averages, year_values
+from outfall.plans.billing.own_use import self_metered, with_latest_consumption, with_year_averages, year_values
 from outfall.plans.billing.report import with_billable_consumption, with_water_status
 from outfall.plans.billing.selection import served_accounts, sewer_accounts
 from outfall.sources.schemas import ACCOUNT
@@ -67,7 +67,7 @@ def own_winter_averages(
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
     homes, others = _with_own_water(links, WINTER_AVERAGE)
-    valued = with_year_averages(homes, links, tables["winter_averages"], parse_run_date(run_date).year)
+    valued = with_year_averages(homes, year_values(links, tables["winter_averages"], parse_run_date(run_date).year))
     rows = valued.unionByName(others, allowMissingColumns=True)
     return rows.selectExpr(*ACCOUNT, "billing_type", "measured AS winter_average")
 
@@ -77,7 +77,7 @@ def own_latest_flows(spark: SparkSession, source: Source, *, cycles: Cycles = DE
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
     businesses, others = _with_own_water(links, MONTHLY_FLOW)
-    valued = with_latest_consumption(businesses, links, tables["meter_reads"])
+    valued = with_latest_consumption(businesses, links.latest_reads(tables["meter_reads"], self_metered(links)))
     rows = valued.unionByName(others, allowMissingColumns=True)
     return rows.selectExpr(*ACCOUNT, "billing_type", "measured AS consumption")
 

@@ -40,7 +40,7 @@ def account_change_merge(spark: SparkSession, source: Source, output: Output = N
     """
     tables = Tables(spark, source)
     master = StoredTable(spark, f"{output_folder(spark, output)}/account_master")
-    stored = master.read()
+    stored = master.read_if_any()
     states = all_states(tables) if stored is None else stored.unionByName(change_states(tables["account_changes"]))
     master.replace(deciding_states(states))
     return master.read().where("NOT deleted").selectExpr(*ACCOUNT, *ACCOUNT_VALUES, "change_id AS last_change_id")

@@ -50,7 +50,7 @@ def meter_read_upsert(spark: SparkSession, source: Source, output: Output = None
     table = StoredTable(spark, f"{output_folder(spark, output)}/meter_history", partition_by="folder")
     with Scratch(spark) as scratch:
         uploads = scratch.save(winning_uploads(tables).withColumn("folder", history_folder()))
-        history = table.read()
+        history = table.read_if_any()
         if history is None:
             added = {"origin": F.lit("KEPT"), "upload": F.lit(None).cast(_UPLOAD_TYPE), "folder": history_folder()}
             history = tables["meter_reads"].withColumns(added)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.concurrency import side_by_side
-from outfall.config import DEFAULT_CYCLES, MONTHLY_FLOW, Cycles
+from outfall.config import DEFAULT_CYCLES, Cycles
 from outfall.operators.joins import splittable_join
-from outfall.operators.latest import latest_per_key
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.report import REPORT_COLUMNS, REPORT_TABLES, sewer_lines
 from outfall.plans.maintenance.accounts import all_states, deciding_states
@@ -34,8 +33,7 @@ def report_refresh(
     report = StoredTable(spark, f"{folder}/sewer_only_report")
     with Scratch(spark) as scratch:
         old_links, new_links = side_by_side(spark, lambda tables: Links.by_address(tables, cycles, scratch), (old, new))
-        metered = old_links.linked_water(MONTHLY_FLOW).union(new_links.linked_water(MONTHLY_FLOW))
-        old_reads = scratch.save(latest_per_key(old["meter_reads"], ACCOUNT, "read_dt", among=metered))
+        old_reads = old_links.latest_reads(old["meter_reads"], old_links.metered.union(new_links.metered))
         new_reads = overlay_reads(old_reads, scratch.save(winning_uploads(old)))
 
         states = (
@@ -54,13 +52,14 @@ class _State:
 
     def __init__(self, name: str, links: Links, tables: Tables, scratch: Scratch):
         self._name = name
+        self._links = links
         self._rates = tables["service_rates"]
         self._bills = scratch.save(links.bills(tables))
         self._lists = scratch.save(links.lists().withColumn("digest", F.sha2("linked_water_accounts", 256)))
 
     def report(self) -> DataFrame:
         lines = sewer_lines(self._bills, self._rates, carrying=["address_key", "billable_consumption"])
-        return splittable_join(lines, self._lists, ["address_key"], "left").selectExpr(*REPORT_COLUMNS)
+        return self._links.join_lists(lines, self._lists, ["address_key"]).selectExpr(*REPORT_COLUMNS)
 
     def accounts(self) -> DataFrame:
         """Accounts are compared by a digest of their list, so only those that differ carry the list."""
@@ -71,7 +70,7 @@ class _State:
     def with_links(self, rows: DataFrame) -> DataFrame:
         key = f"{self._name}_key"
         lists = self._lists.selectExpr(f"address_key AS {key}", f"linked_water_accounts AS {self._name}_links")
-        return splittable_join(rows, lists, [key], "left")
+        return self._links.join_lists(rows, lists, [key])
 
 
 def _differences(before: _State, after: _State) -> DataFrame:

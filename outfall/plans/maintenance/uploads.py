@@ -57,7 +57,7 @@ def read_upload_load(spark: SparkSession, source: Source, output: Output = None)
     reads = StoredTable(spark, f"{folder}/uploaded_reads")
     refused = StoredTable(spark, f"{folder}/refused_lines")
 
-    uploads, loaded = tables["read_uploads"], lines.read()
+    uploads, loaded = tables["read_uploads"], lines.read_if_any()
     new_lines = uploads if loaded is None else uploads.join(loaded, "line_id", "left_anti")
     lines.append(judge_lines(new_lines, tables["accounts"]))
     for load in lines.commits()[len(refused.commits()) :]:

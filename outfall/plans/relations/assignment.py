@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, MONTHLY_FLOW, Cycles
+from outfall.config import DEFAULT_CYCLES, Cycles
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
 from outfall.operators.ordering import along_keys
@@ -46,7 +46,7 @@ def shared_address_assignment(spark: SparkSession, source: Source, *, cycles: Cy
         *_GROUP, "(seat - 1) % candidates + 1 AS seat", *ACCOUNT, "account_id", "candidates"
     )
 
-    flows = latest_flow(of_accounts(tables["meter_reads"], links.linked_water(MONTHLY_FLOW)))
+    flows = latest_flow(of_accounts(tables["meter_reads"], links.metered))
     amounts = links.contributions(flows, winter_sums(tables["winter_averages"])).drop("address_key")
     return (
         splittable_join(water, sewer, [*_GROUP, "seat"])

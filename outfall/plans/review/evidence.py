@@ -52,7 +52,8 @@ def report_total_breakdown(spark: SparkSession, source: Source, *, cycles: Cycle
     Summed per ``address_key``, the two contributions give the report's monthly and winter totals.
     """
     tables = Tables(spark, source)
-    water = Links.by_address(tables, cycles).linked_water()
+    links = Links.by_address(tables, cycles)
+    water = links.scratch.save(links.linked_water().selectExpr(*ACCOUNT, "account_id", "address_key", "water_rows"))
     return (
         water.join(latest_flow(of_accounts(tables["meter_reads"], water)), ACCOUNT, "left")
         .join(winter_sums(tables["winter_averages"]), ACCOUNT, "left")

@@ -42,10 +42,7 @@ def publish(rows: DataFrame, output: Output, name: str) -> DataFrame:
 
 def open_table(spark: SparkSession, path: str | PathLike) -> DataFrame:
     """The current rows of a table that any job has stored."""
-    rows = StoredTable(spark, str(path)).read()
-    if rows is None:
-        raise FileNotFoundError(f"no finished table in {path}")
-    return rows
+    return StoredTable(spark, str(path)).read()
 
 
 def gathered_by(rows: DataFrame, column: str) -> DataFrame:
@@ -106,8 +103,15 @@ class StoredTable:
             for folder in Location(self.spark, f"{commit.path}/*=*").matches()
         }
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The table's rows, or ``None`` if nothing had been committed."""
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        rows = self.read_if_any()
+        if rows is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.path} yet")
+        return rows
+
+    def read_if_any(self, before: int | None = None) -> DataFrame | None:
+        """The table's rows now or before a given commit; ``None`` if nothing had been committed."""
         commits = self.live_commits(before)
         if not commits:
             return None

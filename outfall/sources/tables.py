@@ -48,13 +48,14 @@ class Tables:
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            self._opened[table] = read_table(self.spark, self._source, table)
+        self.require(table)
         return self._opened[table]
 
     def require(self, *tables: str) -> "Tables":
         """Open tables now, so that a faulty one stops the job before any work is done."""
-        self._opened.update({table: self[table] for table in tables})
+        for table in tables:
+            if table not in self._opened:
+                self._opened[table] = read_table(self.spark, self._source, table)
         return self
 
     def replacing(self, **tables: DataFrame) -> "Tables":

@@ -5,11 +5,12 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outfall.config import InvalidParameter
 from outfall.session import SHUFFLE_PARTITIONS, overriding, task_count
 from outfall.sources.files import Location
-from outfall.sources.schemas import conform
+from outfall.sources.schemas import ddl
 from outfall.sources.stored import Output, StoredTable, output_folder
-from outfall.sources.tables import Source, read_table, table_path
+from outfall.sources.tables import Source, Tables, read_table, table_path
 
 DEFAULT_BATCHES = 3
 _MIN_FILE_ROWS = 50_000
@@ -26,16 +27,17 @@ class Feed:
     """
 
     def __init__(self, spark: SparkSession, source: Source, table: str, output: Output, job: str, batches: int):
+        if batches < 1:
+            raise InvalidParameter("a stream needs at least one batch")
         self.spark = spark
         self.folder = f"{output_folder(spark, output)}/{job}"
-        if isinstance(source, Mapping) or Location(spark, table_path(source, table)).stamp():
-            path = self._dealt_out(read_table(spark, source, table), batches)
-        else:
-            path = table_path(source, table)
-        stored = spark.read.parquet(path)
-        files_per_batch = max(math.ceil(len(stored.inputFiles()) / batches), 1)
-        reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
-        self.rows = conform(reader.parquet(path), table)
+        is_fixed = isinstance(source, Mapping) or Location(spark, table_path(source, table)).stamp()
+        path = self._dealt_out(read_table(spark, source, table), batches) if is_fixed else table_path(source, table)
+        files = spark.read.schema(ddl(table)).parquet(path).inputFiles()
+        if files and not is_fixed:
+            Tables(spark, source).require(table)
+        files_per_batch = math.ceil(len(files) / batches) if files else spark.sparkContext.defaultParallelism
+        self.rows = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def run(self, stream: DataFrame, step: BatchStep, poll_seconds: int = 0) -> None:
         """Hand each batch of a stream made from ``rows`` to ``step``, with its number.

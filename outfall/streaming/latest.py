@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from outfall.config import DEFAULT_CYCLES, MONTHLY_FLOW, Cycles
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
+from outfall.operators.latest import latest_per_key
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.measures import FIGURES, latest_figures, of_accounts
+from outfall.plans.billing.measures import FIGURES, distinct_figures, of_accounts
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
 from outfall.sources.stored import Output, StoredTable
@@ -40,11 +41,11 @@ class _LatestFigures(StoredTable):
             .where("arriving_dt = read_dt")
         )
         figures = splittable_join(rows, changed, [*ACCOUNT, "read_dt"], "left_semi")
-        self.upsert(figures.selectExpr(*_FIGURE_COLUMNS).distinct(), number)
+        self.upsert(distinct_figures(figures), number)
         return self.read_commit(number)
 
     def _newest(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return latest_figures(versions)
+        return distinct_figures(latest_per_key(versions, keys, "read_dt"))
 
 
 def stream_latest_reads(

@@ -1,6 +1,6 @@
 """Following how reading progresses, by billing cycle and by meter."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outfall.functions.rules import as_total
@@ -10,6 +10,8 @@ from outfall.sources.tables import Source, read_table
 from outfall.streaming.feed import DEFAULT_BATCHES, Feed
 from outfall.streaming.seen import SeenRows
 
+_DAY_AND_CYCLE = ["read_day", "billing_cycle"]
+
 
 def stream_daily_read_totals(
     spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES, poll_seconds: int = 0
@@ -17,11 +19,11 @@ def stream_daily_read_totals(
     """Keep the reads per day and billing cycle in the table ``daily_read_totals`` as they arrive.
 
     A read counts on the day of its date, however late it comes. Reads of unknown accounts share the
-    null cycle. The table has one row per day and cycle and is stored whole with each batch.
+    null cycle. A batch rewrites only the days and cycles that it adds to.
     """
     feed = Feed(spark, source, "meter_reads", output, "stream_daily_read_totals", batches)
     cycles = read_table(spark, source, "accounts").selectExpr(*ACCOUNT, "billing_cycle").distinct()
-    totals = StoredTable(spark, f"{feed.folder}/daily_read_totals")
+    totals = StoredTable(spark, f"{feed.folder}/daily_read_totals", keys=_DAY_AND_CYCLE)
     counted = feed.rows.where("read_dt IS NOT NULL").selectExpr(
         *ACCOUNT,
         "CAST(read_dt AS date) AS read_day",
@@ -31,10 +33,13 @@ def stream_daily_read_totals(
     )
 
     def update(reads: DataFrame, number: int) -> None:
-        added = _added_up(reads, *ACCOUNT, "read_day").join(cycles, ACCOUNT, "left").drop(*ACCOUNT)
-        stored = totals.read(before=number)
-        so_far = added if stored is None else stored.unionByName(added)
-        totals.replace(_added_up(so_far, "read_day", "billing_cycle"), number)
+        per_account = reads.groupBy(*ACCOUNT, "read_day").agg(*_sums())
+        rows = per_account.join(cycles, ACCOUNT, "left").withColumn("is_new", F.lit(True))
+        stored = totals.read_if_any(before=number)
+        if stored is not None:
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        summed = rows.groupBy(*_DAY_AND_CYCLE).agg(*_sums(), F.bool_or("is_new").alias("is_changed"))
+        totals.upsert(summed.where("is_changed").drop("is_changed"), number)
 
     feed.run(counted, update, poll_seconds)
     return totals.read()
@@ -69,7 +74,7 @@ def stream_meter_spells(
             )
             .drop("stretch")
         )
-        stored = spells.read(before=number)
+        stored = spells.read_if_any(before=number)
         if stored is not None:
             pieces = pieces.unionByName(stored.join(new_times.select(METER).distinct(), METER, "left_semi"))
         spells.upsert(_united(pieces, gap_days), number)
@@ -78,12 +83,12 @@ def stream_meter_spells(
     return spells.read()
 
 
-def _added_up(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
+def _sums() -> list[Column]:
+    return [
         F.expr("sum(read_rows) AS read_rows"),
         F.expr("sum(missing_values) AS missing_values"),
         as_total(F.sum("consumption")).alias("consumption"),
-    )
+    ]
 
 
 def _united(pieces: DataFrame, gap_days: int) -> DataFrame:

@@ -22,7 +22,7 @@ class SeenRows:
         """Store and return the rows that no earlier batch had."""
         quarter = F.expr("concat(year(CAST(read_dt AS date)), '-Q', quarter(CAST(read_dt AS date)))")
         new = rows.distinct()
-        seen = self._table.read(before=number)
+        seen = self._table.read_if_any(before=number)
         if seen is not None:
             nearby = same_partitions(seen, rows.select(quarter.alias(_QUARTER)), _QUARTER)
             # Picking out the repeats first lets a small batch be checked without shuffling the history.

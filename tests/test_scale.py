@@ -32,6 +32,7 @@ FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
         "use_above_winter_average",
         "zero_use_streaks",
         "use_spikes",
+        "meter_handovers",
     ],
 )
 def test_rows_are_the_same_with_crowded_keys_and_no_broadcast(spark, awkward, name):
@@ -39,6 +40,12 @@ def test_rows_are_the_same_with_crowded_keys_and_no_broadcast(spark, awkward, na
         assert bag(jobs()[name](spark, awkward)) == sql_rows(awkward, jobs()[name])
 
 
+@pytest.mark.parametrize("name", ["sewer_billing_basis", "sewer_only_report_by_run", "report_refresh"])
+def test_rows_are_the_same_when_long_lists_are_spread(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr("outfall.plans.billing.links.LONG_LIST", 2)
+    assert bag(jobs()[name](spark, awkward)) == sql_rows(awkward, jobs()[name])
+
+
 def test_report_needs_no_broadcast_single_task_or_python(spark, awkward):
     tables = Tables(spark, awkward)
     with overriding(spark, AS_IF_LARGE):

@@ -90,7 +90,7 @@ def test_a_repeated_number_is_written_once(spark, tmp_path):
     for number in (0, 1, 1):
         table.append(frame(spark, f"({number}, 'x')"), number)
     assert bag(table.read()) == bag([(0, "x"), (1, "x")])
-    assert bag(table.read(before=1)) == bag([(0, "x")])
+    assert bag(table.read_if_any(before=1)) == bag([(0, "x")])
 
 
 def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path):

@@ -58,15 +58,15 @@ def test_restart_in_the_middle_of_a_batch(spark, awkward, tmp_path, monkeypatch,
 
 
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward, tmp_path, monkeypatch):
-    replace = StoredTable.replace
+    upsert = StoredTable.upsert
 
-    def store_then_stop(table, rows, number=None, **options):
-        replace(table, rows, number, **options)
+    def store_then_stop(table, rows, number):
+        upsert(table, rows, number)
         if number == 1:
             raise InterruptedError("stopped by the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(StoredTable, "replace", store_then_stop)
+        patch.setattr(StoredTable, "upsert", store_then_stop)
         stream_daily_read_totals(spark, awkward, tmp_path)
     assert bag(stream_daily_read_totals(spark, awkward, tmp_path)) == sql_rows(awkward, stream_daily_read_totals)
 
@@ -92,16 +92,15 @@ def test_a_late_read_unites_two_spells(spark, tmp_path):
 def test_a_polling_stream_takes_in_files_while_it_runs(spark, awkward, tmp_path):
     changes = awkward_tables()["account_changes"]
     inbox, output = Inbox(tmp_path / "in", "account_changes"), tmp_path / "out"
-    inbox.deliver(changes[:100])
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_account_state, spark, inbox.folder, output, poll_seconds=1)
         while not (spark.streams.active or running.done()):
             time.sleep(0.1)
         (query,) = spark.streams.active
         try:
-            query.processAllAvailable()
-            inbox.deliver(changes[100:])
-            query.processAllAvailable()
+            for rows in (changes[:100], changes[100:]):
+                inbox.deliver(rows)
+                query.processAllAvailable()
         finally:
             query.stop()
     assert bag(running.result()) == sql_rows(awkward, stream_account_state)
