@@ -12,8 +12,8 @@ from outfall.sources.schemas import ACCOUNT, READ_COLUMNS
 from outfall.sources.scratch import Scratch
 from outfall.sources.tables import Source, Tables
 
-# A meter that passes to the next tenant starts a new history.
-_METER = [*ACCOUNT, "ub_meter_con_id"]
+# A meter that passes to the next tenant starts a new history. An account's reads without a meter form one too.
+_METER = [*ACCOUNT, "meter"]
 _PEERS = ["unit_type", "season"]
 _SKETCH_ACCURACY = 200
 # The interquartile range of a normal distribution, in standard deviations.
@@ -32,7 +32,11 @@ def read_anomaly_scores(spark: SparkSession, source: Source, *, limit: float = 4
     tables = Tables(spark, source)
     scratch = Scratch(spark)
     reads = tables["meter_reads"].withColumns(
-        {"use": log_use("consumption"), "season": F.expr("if(reading_period BETWEEN 1 AND 12, reading_period, 0)")}
+        {
+            "meter": F.expr("coalesce(ub_meter_con_id, -1)"),
+            "season": F.expr("if(reading_period BETWEEN 1 AND 12, reading_period, 0)"),
+            "use": log_use("consumption"),
+        }
     )
     amounts = reads.where("consumption >= 0").selectExpr(*_METER, "use").dropna()
     histories = aggregate_within_keys(amounts, _METER, _histories)

@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterator
 from itertools import batched, count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from outfall.sources.scratch import Scratch
 
 _BATCHES_AT_ONCE = 50
 
+Settle = Callable[[pa.RecordBatch, pa.Array, np.ndarray], pa.RecordBatch]
+"""Takes some edges, their distinct nodes, and the node numbers of all ``a`` ends followed by all ``b`` ends."""
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per ``node`` of the edges with its ``component``, which is named by one of its nodes.
@@ -51,42 +55,44 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> D
     ``sources`` has one row per source ``node`` with its text label ``source``. Only blocks in which
     a label can still improve take part in a pass.
     """
-    edges = scratch.save(edges)
+    edges = scratch.save(edges.withColumn("block", F.xxhash64("block")))
     labels = scratch.save(sources.selectExpr("node", "0 AS distance", "source"))
-    for passes in count():
-        labelled = _with_end_labels(edges, labels)
-        if passes:
-            improvable = labelled.where(f"{_improves('a', 'b')} OR {_improves('b', 'a')}")
-            unsettled = scratch.save(improvable.select("block").distinct())
-            if unsettled.isEmpty():
-                return labels
-            labelled = splittable_join(labelled, unsettled, ["block"], "left_semi")
-        best = labels.union(_relaxed(labelled)).groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
+    active = _with_end_labels(edges, labels)
+    while True:
+        best = labels.union(_relaxed(active)).groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
         labels = scratch.save(best.selectExpr("node", "best.*"))
+        labelled = _with_end_labels(edges, labels)
+        improvable = labelled.where(f"{_improves('a', 'b')} OR {_improves('b', 'a')}")
+        unsettled = scratch.save(improvable.select("block").distinct())
+        if unsettled.isEmpty():
+            return labels
+        active = splittable_join(labelled, unsettled, ["block"], "left_semi")
 
 
-def _by_block(edges: DataFrame, settle: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    def in_bounded_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in batched(batches, _BATCHES_AT_ONCE):
-            yield settle(pd.concat(chunk, ignore_index=True))
+def _by_block(edges: DataFrame, settle: Settle, schema: str) -> DataFrame:
+    def in_bounded_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+            ends = pa.concat_arrays([chunk["a"], chunk["b"]]).dictionary_encode()
+            yield settle(chunk, ends.dictionary, ends.indices.to_numpy())
 
     dealt_out = edges.hint("rebalance", "block").sortWithinPartitions("block").drop("block")
-    return dealt_out.mapInPandas(in_bounded_chunks, schema)
+    return dealt_out.mapInArrow(in_bounded_chunks, schema)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def union_find(chunk: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([chunk["a"], chunk["b"]]))
+    """Each node's leader: of the nodes that some task found it connected to, the one with the lowest hash."""
+
+    def union_find(chunk: pa.RecordBatch, nodes: pa.Array, ends: np.ndarray) -> pa.RecordBatch:
         priority = np.empty(len(nodes), np.int64)
         priority[ends] = np.concatenate([chunk["a_priority"], chunk["b_priority"]])
         by_priority = np.argsort(priority)
-        nodes, (a, b) = nodes[by_priority], np.split(np.argsort(by_priority)[ends], 2)
+        a, b = np.split(np.argsort(by_priority)[ends], 2)
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        return pd.DataFrame({"node": nodes, "leader": nodes[root]})
+        return pa.record_batch({"node": nodes.take(by_priority), "leader": nodes.take(by_priority[root])})
 
     kind = edges.schema["a"].dataType.simpleString()
     ranked = edges.selectExpr("*", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority")
@@ -115,20 +121,24 @@ def _improves(near: str, far: str) -> str:
 
 
 def _relaxed(labelled: DataFrame) -> DataFrame:
-    def relax(chunk: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([chunk["a"], chunk["b"]]))
-        ranks, sources = pd.factorize(pd.concat([chunk["a_source"], chunk["b_source"]]), sort=True)
-        distances = pd.concat([chunk["a_distance"], chunk["b_distance"]]).fillna(0).to_numpy(np.int64)
+    """The labels that improve when each task passes labels along its own edges until none changes."""
+
+    def relax(chunk: pa.RecordBatch, nodes: pa.Array, ends: np.ndarray) -> pa.RecordBatch:
+        end_sources = pa.concat_arrays([chunk["a_source"], chunk["b_source"]])
+        sources = end_sources.drop_null().unique().sort()
+        ranks = pc.index_in(end_sources, sources).fill_null(-1).to_numpy()
+        distances = pa.concat_arrays([chunk["a_distance"], chunk["b_distance"]]).fill_null(0).to_numpy()
         # A label is packed into one number that orders by distance first and by source second.
         step, unreached = max(len(sources), 1), np.iinfo(np.int64).max // 2
         start = np.empty(len(nodes), np.int64)
-        start[ends] = np.where(ranks >= 0, distances * step + ranks, unreached)
+        start[ends] = np.where(ranks >= 0, distances.astype(np.int64) * step + ranks, unreached)
         label, opposite = start.copy(), np.roll(ends, len(chunk))
         while (better := label[opposite] + step < label[ends]).any():
             np.minimum.at(label, ends[better], label[opposite[better]] + step)
-        improved = label < start
+        improved = np.flatnonzero(label < start)
         distance, rank = np.divmod(label[improved], step)
-        return pd.DataFrame({"node": nodes[improved], "distance": distance, "source": sources[rank]})
+        columns = {"node": nodes.take(improved), "distance": distance.astype(np.int32), "source": sources.take(rank)}
+        return pa.record_batch(columns)
 
     kind = labelled.schema["a"].dataType.simpleString()
     return _by_block(labelled, relax, f"node {kind}, distance int, source string")

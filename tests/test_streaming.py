@@ -76,6 +76,14 @@ def test_latest_reads_survive_compaction(spark, awkward, tmp_path):
     assert len(StoredTable(spark, f"{tmp_path}/stream_latest_reads/latest_figures").live_commits()) == 2
 
 
+def test_spells_survive_compaction_and_a_stop(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("outfall.streaming.seen.APPENDS_BEFORE_COMPACTION", 2)
+    with stopping_at(monkeypatch, "/meter_spells/commit=0000000002"):
+        stream_meter_spells(spark, awkward, tmp_path, batches=4)
+    assert bag(stream_meter_spells(spark, awkward, tmp_path, batches=4)) == sql_rows(awkward, stream_meter_spells)
+    assert len(StoredTable(spark, f"{tmp_path}/stream_meter_spells/read_times").live_commits()) == 2
+
+
 def test_a_late_read_unites_two_spells(spark, tmp_path):
     first, middle, last = (datetime(2024, 2, 1) + timedelta(days=45 * step) for step in range(3))
     too_late = last + timedelta(days=45, microseconds=1)
