@@ -10,7 +10,7 @@ from outfall.functions.columns import ColumnOrName
 from outfall.functions.keys import zip5
 from outfall.functions.text import null_if_empty
 from outfall.operators.joins import splittable_join
-from outfall.plans.billing.links import Links
+from outfall.plans.billing.links import LINK_COLUMNS, Links
 from outfall.plans.billing.selection import served_accounts
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
@@ -86,7 +86,8 @@ def relinked(tables: Tables, cycles: Cycles, lot_keys: DataFrame) -> DataFrame:
     """
     new_key = [name for name in lot_keys.columns if name != "lot_no"]
     scratch = Scratch(tables.spark)
-    served = scratch.save(splittable_join(served_accounts(tables, cycles), lot_keys, ["lot_no"], "left"))
+    accounts = served_accounts(tables, cycles).selectExpr(*LINK_COLUMNS, "lot_no")
+    served = scratch.save(splittable_join(accounts, lot_keys, ["lot_no"], "left"))
     links = Links(served, scratch, on=new_key)
     rows = links.bills(tables)
     for name, key in {"by_old": ["address_key"], "by_new": new_key, "by_both": ["address_key", *new_key]}.items():

@@ -19,6 +19,17 @@ from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
 from outfall.sources.tables import Tables
 
+LINK_COLUMNS = [
+    *ACCOUNT,
+    "account_id",
+    "billing_cycle",
+    "address_key",
+    "billing_type",
+    "has_sewer",
+    "water_rows",
+    "is_sewer_only",
+]
+# From this many water accounts on, an address's list is large enough to unbalance the tasks that print it.
 LONG_LIST = 2000
 
 
@@ -35,10 +46,16 @@ class Links:
     on: Sequence[str] = ("address_key",)
 
     @classmethod
-    def by_address(cls, tables: Tables, cycles: Cycles, scratch: Scratch | None = None) -> "Links":
-        """The report's own links. The accounts are selected once, since every method reads them."""
+    def by_address(
+        cls, tables: Tables, cycles: Cycles, scratch: Scratch | None = None, carrying: Sequence[str] = ()
+    ) -> "Links":
+        """The report's own links.
+
+        Every method reads the accounts, so they are selected once and saved, with ``LINK_COLUMNS`` and
+        the further columns of :func:`served_accounts` that ``carrying`` names.
+        """
         scratch = scratch or Scratch(tables.spark)
-        return cls(scratch.save(served_accounts(tables, cycles)), scratch)
+        return cls(scratch.save(served_accounts(tables, cycles).selectExpr(*LINK_COLUMNS, *carrying)), scratch)
 
     def sewer_only(self, billing_type: str | None = None) -> DataFrame:
         """The sewer-only accounts, all of them or those billed in one way."""

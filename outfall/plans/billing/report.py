@@ -18,6 +18,7 @@ from outfall.sources.tables import Source, Tables
 
 REPORT_TABLES = ("accounts", "service_rates", "lots", "winter_averages", "meter_reads")
 
+PRINTED_PREMISES = ["category", "service_address", "city", "state", "zip", "unit_type"]
 LINE_COLUMNS = [
     "account_id",
     "billing_cycle",
@@ -97,7 +98,7 @@ def sewer_only_report(
     parse_run_date(run_date)
     tables = Tables(spark, source).require(*REPORT_TABLES)
     with Scratch(spark) as scratch:
-        rows = report_rows(Links.by_address(tables, cycles, scratch), tables)
+        rows = report_rows(Links.by_address(tables, cycles, scratch, PRINTED_PREMISES), tables)
         return publish(rows.selectExpr(*REPORT_COLUMNS), output, "sewer_only_report")
 
 
@@ -110,7 +111,7 @@ def sewer_link_listing(
     """
     tables = Tables(spark, source)
     with Scratch(spark) as scratch:
-        links = Links.by_address(tables, cycles, scratch)
+        links = Links.by_address(tables, cycles, scratch, PRINTED_PREMISES)
         rows = links.with_lists(sewer_lines(links.served, tables["service_rates"]))
         return publish(rows.selectExpr(*LISTING_COLUMNS), output, "sewer_link_listing")
 
@@ -132,7 +133,7 @@ def sewer_billing_basis(
     year = parse_run_date(run_date).year
     tables = Tables(spark, source).require(*REPORT_TABLES)
     with Scratch(spark) as scratch:
-        links = Links.by_address(tables, cycles, scratch)
+        links = Links.by_address(tables, cycles, scratch, PRINTED_PREMISES)
         lines = scratch.save(sewer_lines(links.served, tables["service_rates"]))
         rows = links.with_lists(with_billable_consumption(lines, links, tables, year))
         return publish(rows.selectExpr(*REPORT_COLUMNS), output, "sewer_billing_basis")
@@ -147,5 +148,6 @@ def ordered_review_listing(
     """
     tables = Tables(spark, source).require(*REPORT_TABLES)
     with Scratch(spark) as scratch:
-        rows = report_rows(Links.by_address(tables, cycles, scratch), tables).selectExpr(*REPORT_COLUMNS)
+        links = Links.by_address(tables, cycles, scratch, PRINTED_PREMISES)
+        rows = report_rows(links, tables).selectExpr(*REPORT_COLUMNS)
         return publish(number_rows(rows, PRINT_ORDER, "line_no"), output, "ordered_review_listing")

@@ -44,7 +44,7 @@ def sewer_billing_types(spark: SparkSession, source: Source, *, cycles: Cycles =
 
 def sewer_account_links(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """Every selected sewer account with its own id if it has water, or else the water accounts at its address."""
-    links = Links.by_address(Tables(spark, source), cycles)
+    links = Links.by_address(Tables(spark, source), cycles, carrying=["service_address"])
     listed = links.with_lists(links.served.where("has_sewer"))
     return listed.selectExpr(*ACCOUNT, "service_address", "linked_water_accounts")
 

@@ -7,7 +7,7 @@ from outfall.concurrency import side_by_side
 from outfall.config import DEFAULT_CYCLES, Cycles
 from outfall.operators.joins import splittable_join
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.report import REPORT_COLUMNS, REPORT_TABLES, sewer_lines
+from outfall.plans.billing.report import PRINTED_PREMISES, REPORT_COLUMNS, REPORT_TABLES, sewer_lines
 from outfall.plans.maintenance.accounts import all_states, deciding_states
 from outfall.plans.maintenance.history import overlay_reads, winning_uploads
 from outfall.sources.schemas import ACCOUNT
@@ -32,7 +32,9 @@ def report_refresh(
     folder = output_folder(spark, output)
     report = StoredTable(spark, f"{folder}/sewer_only_report")
     with Scratch(spark) as scratch:
-        old_links, new_links = side_by_side(spark, lambda tables: Links.by_address(tables, cycles, scratch), (old, new))
+        old_links, new_links = side_by_side(
+            spark, lambda tables: Links.by_address(tables, cycles, scratch, PRINTED_PREMISES), (old, new)
+        )
         old_reads = old_links.latest_reads(old["meter_reads"], old_links.metered.union(new_links.metered))
         new_reads = overlay_reads(old_reads, scratch.save(winning_uploads(old)))
 

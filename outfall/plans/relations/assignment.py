@@ -36,7 +36,7 @@ def shared_address_assignment(spark: SparkSession, source: Source, *, cycles: Cy
     """
     tables = Tables(spark, source)
     scratch = Scratch(spark)
-    links = Links.by_address(tables, cycles, scratch)
+    links = Links.by_address(tables, cycles, scratch, carrying=["lot_no", "city", "unit_type"])
     members = scratch.save(_group_members(links))
     numbered = along_keys(
         members, [*_GROUP, "is_sewer_only"], ["lot_no", *ACCOUNT], lambda rows, order: order.position(rows, "seat")

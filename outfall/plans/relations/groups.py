@@ -44,7 +44,7 @@ def nearest_water_account(spark: SparkSession, source: Source, *, cycles: Cycles
     """
     tables = Tables(spark, source)
     scratch = Scratch(spark)
-    links = Links.by_address(tables, cycles, scratch)
+    links = Links.by_address(tables, cycles, scratch, carrying=["lot_no", "zip"])
     sources = (
         _with_nodes(links.water())
         .selectExpr("explode(array(site, holding)) AS node", "account_id")

@@ -26,7 +26,7 @@ def sewer_water_links(
     This is the report's list in a form that needs no large cell. Writes the table ``sewer_water_links``.
     """
     with Scratch(spark) as scratch:
-        links = Links.by_address(Tables(spark, source), cycles, scratch)
+        links = Links.by_address(Tables(spark, source), cycles, scratch, carrying=["lot_no", "city"])
         sewer = links.sewer_only().selectExpr(*ACCOUNT, "address_key", "lot_no", "upper(city) AS city")
         water = links.water().selectExpr(
             "address_key",

@@ -8,7 +8,6 @@ from outfall.functions.rules import as_total
 from outfall.operators.ordering import top_places
 from outfall.plans.billing.links import Links
 from outfall.sources.schemas import ACCOUNT
-from outfall.sources.scratch import materialize
 from outfall.sources.tables import Source, Tables
 
 _SUMMARY_LEVELS = """
@@ -60,8 +59,9 @@ def top_sewer_only_accounts(
     """The largest sewer-only bills of each cycle and billing type. Ties share a place and all stay."""
     tables = Tables(spark, source)
     group = ["billing_cycle", "billing_type"]
-    bills = Links.by_address(tables, cycles).bills(tables).where("billable_consumption IS NOT NULL")
-    totals = materialize(bills.selectExpr(*ACCOUNT, *group, "service_address", "billable_consumption"))
+    links = Links.by_address(tables, cycles, carrying=["service_address"])
+    bills = links.bills(tables).where("billable_consumption IS NOT NULL")
+    totals = links.scratch.save(bills.selectExpr(*ACCOUNT, *group, "service_address", "billable_consumption"))
     return top_places(totals, group, "billable_consumption", places).selectExpr(
         *ACCOUNT, *group, "place", "service_address", "billable_consumption"
     )

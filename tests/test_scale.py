@@ -8,7 +8,7 @@ from outfall.operators.skew import CROWDED_ROWS_SETTING
 from outfall.plain_sql import plain_sql
 from outfall.plans.billing.corrections import totals_for_period
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.report import report_rows
+from outfall.plans.billing.report import PRINTED_PREMISES, report_rows
 from outfall.session import overriding
 from outfall.sources.tables import Tables
 from tests.support import bag, final_plan, sql_rows
@@ -49,7 +49,7 @@ def test_rows_are_the_same_when_long_lists_are_spread(spark, awkward, monkeypatc
 def test_report_needs_no_broadcast_single_task_or_python(spark, awkward):
     tables = Tables(spark, awkward)
     with overriding(spark, AS_IF_LARGE):
-        plan = final_plan(report_rows(Links.by_address(tables, DEFAULT_CYCLES), tables))
+        plan = final_plan(report_rows(Links.by_address(tables, DEFAULT_CYCLES, carrying=PRINTED_PREMISES), tables))
     for step in ("Broadcast", "CartesianProduct", "SinglePartition", "rangepartitioning", "Window", "Python"):
         assert step not in plan
 
