@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from outfall.operators.skew import crowded_keys, has_any_key, spread
 
-SALTS = 256
+BROADCAST_KEYS_SETTING = "spark.outfall.broadcastKeys"
+# About 100 MB as a hash table.
+DEFAULT_BROADCAST_KEYS = 1_000_000
+SALTS = 1024
 TILE_ROWS = 1000
 
 
@@ -29,8 +32,9 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of a large table to one with few rows per key, salting the large one's crowded keys.
 
-    Unlike adaptive splitting this does not wait for a partition to pass a size threshold, at the price of a
-    pass over the key columns. Only the lookup rows of crowded keys are copied. Drop unneeded columns first.
+    Adaptive execution judges skew by compressed bytes, and so overlooks a key whose rows are much alike.
+    This goes by row counts, at the price of a pass over the key columns. Only the lookup rows of crowded
+    keys are copied. Drop unneeded columns first, since all of them feed the salt.
     """
     crowded = crowded_keys(rows, keys)
     if not crowded:
@@ -42,6 +46,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return splittable_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def filter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], keep: bool = True) -> DataFrame:
+    """The rows of a large table whose key is in ``wanted`` or, without ``keep``, is not.
+
+    Keys must be numbers or times, and ``wanted`` cheap to count. If it has few enough rows, its keys are
+    broadcast and the large table is never shuffled; beyond that the join is salted.
+    """
+    how, wanted = "left_semi" if keep else "left_anti", wanted.selectExpr(*keys)
+    if wanted.count() <= int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))):
+        return rows.join(F.broadcast(wanted), list(keys), how)
+    return salted_join(rows, wanted, keys, how)
+
+
 def with_match_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a boolean that says whether ``others`` has the row's key. No row is added or lost."""
     present = others.selectExpr(*keys, f"true AS {name}").distinct()

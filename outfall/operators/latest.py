@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outfall.operators.joins import splittable_join
+from outfall.operators.joins import filter_by_keys, splittable_join
 from outfall.sources.scratch import Scratch
 
 
@@ -20,11 +20,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
 def latest_of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], order: str, scratch: Scratch) -> DataFrame:
     """:func:`latest_per_key` for the keys that occur in ``wanted``.
 
-    The greatest values are saved, so that their size is known: if the wanted keys are few enough to
+    The greatest values are saved, so that they can be counted: if the wanted keys are few enough to
     broadcast, ``rows`` is only scanned and never shuffled.
     """
-    greatest = scratch.save(_greatest(splittable_join(rows, wanted, keys, "left_semi"), keys, order))
-    return splittable_join(rows, greatest, [*keys, order], "left_semi")
+    greatest = scratch.save(_greatest(filter_by_keys(rows.selectExpr(*keys, order), wanted, keys), keys, order))
+    return filter_by_keys(rows, greatest, [*keys, order])
 
 
 def winner_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

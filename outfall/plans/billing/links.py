@@ -75,8 +75,7 @@ class Links:
     def metered(self) -> DataFrame:
         """The accounts whose reads reach a sewer-only bill.
 
-        They are a small part of all accounts. Saving them lets Spark see that, and filter the meter
-        history without shuffling it for as long as they can be broadcast.
+        They are a small part of all accounts, often few enough to filter the history without a shuffle.
         """
         return self.scratch.save(self.linked_water(MONTHLY_FLOW).selectExpr(*ACCOUNT))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outfall.functions.periods import in_year
-from outfall.operators.joins import splittable_join
+from outfall.operators.joins import filter_by_keys
 from outfall.operators.latest import winner_per_key
 from outfall.sources.schemas import ACCOUNT
 
@@ -15,8 +15,8 @@ FIGURES = ["consumption", "reading_period", "reading_year"]
 
 
 def of_accounts(history: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows of a history that belong to the given accounts."""
-    return splittable_join(history, accounts, ACCOUNT, "left_semi")
+    """The rows of a history that belong to the given accounts, which should have been saved."""
+    return filter_by_keys(history, accounts, ACCOUNT)
 
 
 def distinct_figures(reads: DataFrame) -> DataFrame:

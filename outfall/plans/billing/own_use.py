@@ -19,7 +19,8 @@ def self_metered(links: Links) -> DataFrame:
 
 def year_values(links: Links, averages: DataFrame, year: int) -> DataFrame:
     """The distinct winter averages, as ``measured``, that take effect in the year at each water address."""
-    of_year = splittable_join(averages.where(in_year("effective_date", year)), links.water(), ACCOUNT)
+    per_account = averages.where(in_year("effective_date", year)).drop("effective_date").distinct()
+    of_year = splittable_join(per_account, links.water(), ACCOUNT)
     return links.scratch.save(of_year.select("address_key", as_total("winter_average").alias("measured")).distinct())
 
 

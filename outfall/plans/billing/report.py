@@ -61,7 +61,7 @@ def sewer_lines(accounts: DataFrame, rates: DataFrame, carrying: Sequence[str] =
 
     Lines are made distinct here, while they are narrow; lists and totals follow from them.
     """
-    coded = with_water_status(splittable_join(open_rates(rates, is_sewer_code()), accounts, ACCOUNT))
+    coded = with_water_status(splittable_join(open_rates(rates, is_sewer_code()).distinct(), accounts, ACCOUNT))
     return coded.selectExpr(*carrying, *LINE_COLUMNS, "is_sewer_only").distinct()
 
 

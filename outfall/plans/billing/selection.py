@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from outfall.config import DEFAULT_CYCLES, Cycles
 from outfall.functions import rules
 from outfall.functions.keys import account_id, address_key, service_address
-from outfall.operators.joins import splittable_join
+from outfall.operators.joins import salted_join, splittable_join
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.tables import Source, Tables
 
@@ -125,6 +125,6 @@ def water_accounts(spark: SparkSession, source: Source, *, cycles: Cycles = DEFA
 
 
 def _rate_rows(tables: Tables, cycles: Cycles, code_test: Column) -> DataFrame:
-    accounts = billed_accounts(tables["accounts"], cycles)
-    rated = splittable_join(open_rates(tables["service_rates"], code_test), accounts, ACCOUNT)
-    return splittable_join(rated, premises(tables["lots"]), ["lot_no"]).withColumn("account_id", account_id())
+    accounts = splittable_join(billed_accounts(tables["accounts"], cycles), premises(tables["lots"]), ["lot_no"])
+    rates = open_rates(tables["service_rates"], code_test)
+    return salted_join(rates, accounts, ACCOUNT).withColumn("account_id", account_id())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.functions.periods import month_label
-from outfall.operators.joins import splittable_join, with_match_flag
+from outfall.operators.joins import filter_by_keys, with_match_flag
 from outfall.operators.latest import winner_per_key
 from outfall.plans.maintenance.uploads import accepted_lines, judge_lines
 from outfall.sources.schemas import ACCOUNT, READ_COLUMNS
@@ -35,7 +35,7 @@ def winning_uploads(tables: Tables) -> DataFrame:
 
 def overlay_reads(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """The history with each uploaded read in place of all its earlier rows."""
-    kept = splittable_join(history, uploads, READ_IDENTITY, "left_anti")
+    kept = filter_by_keys(history, uploads, READ_IDENTITY, keep=False)
     return kept.unionByName(uploads.selectExpr(*history.columns))
 
 
@@ -67,7 +67,7 @@ def _newer_than_stored(uploads: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _with_origin(uploads: DataFrame, history: DataFrame) -> DataFrame:
-    replaced = splittable_join(history, uploads, READ_IDENTITY, "left_semi")
+    replaced = filter_by_keys(history.selectExpr(*READ_IDENTITY), uploads, READ_IDENTITY)
     flagged = with_match_flag(uploads, replaced, READ_IDENTITY, "is_stored")
     return flagged.withColumn("origin", F.expr("if(is_stored, 'UPDATED', 'INSERTED')"))
 

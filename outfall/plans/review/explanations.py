@@ -12,7 +12,13 @@ from outfall.operators.joins import splittable_join, with_match_flag
 from outfall.operators.lists import sorted_list
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.measures import latest_flow, of_accounts
-from outfall.plans.billing.selection import counted_water_accounts, located_accounts, open_rates, served_accounts
+from outfall.plans.billing.selection import (
+    counted_water_accounts,
+    located_accounts,
+    open_rates,
+    premises,
+    served_accounts,
+)
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import materialize
 from outfall.sources.tables import Source, Tables
@@ -29,7 +35,7 @@ def missing_total_reasons(spark: SparkSession, source: Source, *, cycles: Cycles
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
     unbilled = links.with_counts(links.bills(tables).where("billable_consumption IS NULL"))
-    watered = _accounts_with(tables, tables["service_rates"].where(rules.is_water_code()))
+    watered = _addresses_of(_having(tables["accounts"], tables["service_rates"].where(rules.is_water_code())), tables)
     is_linked = F.col("linked_accounts") > 0
     reason = (
         F.when(F.isnull("address_key"), "NO_ADDRESS")
@@ -104,8 +110,8 @@ def account_stage_trace(spark: SparkSession, source: Source, *, cycles: Cycles =
 def water_without_sewer(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """Water accounts, with their latest flow, at addresses where no account of any cycle pays for sewer."""
     tables = Tables(spark, source)
-    paying = _accounts_with(tables, open_rates(tables["service_rates"], rules.is_sewer_code()))
-    sewered = paying.where(rules.is_active()).select("address_key").distinct()
+    sewer_rates = open_rates(tables["service_rates"], rules.is_sewer_code())
+    sewered = _addresses_of(_having(tables["accounts"].where(rules.is_active()), sewer_rates), tables)
     water = counted_water_accounts(tables, cycles).selectExpr(*ACCOUNT, "account_id", "address_key")
     unsewered = materialize(splittable_join(water.where("address_key <> ''"), sewered, ["address_key"], "left_anti"))
     flows = latest_flow(of_accounts(tables["meter_reads"], unsewered))
@@ -120,7 +126,7 @@ def water_in_other_cycles(spark: SparkSession, source: Source, *, cycles: Cycles
     tables = Tables(spark, source)
     elsewhere = rules.is_active() & ~rules.in_cycles(cycles).eqNullSafe(True)
     water = (
-        _accounts_with(tables, open_rates(tables["service_rates"], rules.is_water_code()))
+        _having(located_accounts(tables), open_rates(tables["service_rates"], rules.is_water_code()))
         .withColumn("account_id", account_id())
         .where(elsewhere & F.expr("account_id IS NOT NULL AND NOT irrigation"))
     )
@@ -130,6 +136,11 @@ def water_in_other_cycles(spark: SparkSession, source: Source, *, cycles: Cycles
     return missed.selectExpr("account_id", "billing_cycle", "address_key", "dependent_accounts")
 
 
-def _accounts_with(tables: Tables, rates: DataFrame) -> DataFrame:
-    """The accounts, with their premises, that have at least one of the given rate rows."""
-    return located_accounts(tables).join(rates.selectExpr(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
+def _having(accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """The accounts, once each, that have at least one of the given rate rows."""
+    return accounts.distinct().join(rates.selectExpr(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
+
+
+def _addresses_of(accounts: DataFrame, tables: Tables) -> DataFrame:
+    lots = premises(tables["lots"]).join(accounts.select("lot_no").distinct(), "lot_no", "left_semi")
+    return lots.select("address_key").distinct()

@@ -97,12 +97,15 @@ def stream_sewer_only_flow(
 
     def update(reads: DataFrame, number: int) -> None:
         changed = figures.advance(of_accounts(reads, water), number)
-        addresses = splittable_join(changed, water, ACCOUNT).select("address_key").distinct()
+        addresses = water.join(changed.selectExpr(*ACCOUNT).distinct(), ACCOUNT).select("address_key").distinct()
         feeding = splittable_join(water, addresses, ["address_key"], "left_semi")
         totals = (
-            splittable_join(figures.read(), feeding, ACCOUNT)
+            figures.read()
+            .groupBy(*ACCOUNT)
+            .agg(F.expr("sum(consumption) AS flow"))
+            .join(feeding, ACCOUNT)
             .groupBy("address_key")
-            .agg(as_total(F.expr("sum(water_rows * consumption)")).alias("billable_consumption"))
+            .agg(as_total(F.expr("sum(water_rows * flow)")).alias("billable_consumption"))
         )
         affected = splittable_join(billed, addresses, ["address_key"], "left_semi") if number else billed
         rows = splittable_join(affected, totals, ["address_key"], "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from outfall.operators.edit_distance import close_pairs
 from outfall.operators.graph import connected_components, nearest_sources
-from outfall.operators.joins import salted_join, splittable_join, tiled_join
+from outfall.operators.joins import BROADCAST_KEYS_SETTING, filter_by_keys, salted_join, splittable_join, tiled_join
 from outfall.operators.latest import latest_per_key
 from outfall.operators.lists import sorted_list
 from outfall.operators.ordering import along_keys, number_rows, top_places
@@ -65,6 +65,19 @@ def test_salting_spreads_a_crowded_key_and_keeps_the_rows(spark, lopsided):
         assert bag(joined) == bag(lopsided.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize(("broadcast_keys", "is_broadcast"), [("2", True), ("1", False)])
+def test_key_filter_broadcasts_only_within_its_limit_and_spreads_copies(spark, broadcast_keys, is_broadcast):
+    # The crowded time falls in an hour that the session's time zone skips.
+    moment = "TIMESTAMP_NTZ '2024-03-10 02:30:00' + make_dt_interval(int(if(id % 2 = 0, 0, id))) AS key"
+    rows, wanted = spark.range(0, 6400, 1, 64).selectExpr(moment), spark.range(2).selectExpr(moment)
+    limits = {BROADCAST_KEYS_SETTING: broadcast_keys, CROWDED_ROWS_SETTING: "100"}
+    with overriding(spark, NO_BROADCAST | MANY_TASKS | limits):
+        kept = filter_by_keys(rows, wanted, ["key"])
+        assert ("Broadcast" in final_plan(kept)) == is_broadcast
+        assert largest_task_share(kept) < 0.3
+        assert (kept.count(), filter_by_keys(rows, wanted, ["key"], keep=False).count()) == (3201, 3199)
+
+
 def test_tiles_spread_the_pairs_of_one_key(spark):
     left = spark.range(200).selectExpr("if(id < 190, 0, nullif(id, 199)) AS key", "id AS l")
     right = spark.range(100).selectExpr("if(id < 98, 0, nullif(id + 92, 191)) AS key", "id AS r")

@@ -4,6 +4,7 @@ import pytest
 
 from outfall.catalog import jobs
 from outfall.config import DEFAULT_CYCLES
+from outfall.operators.joins import BROADCAST_KEYS_SETTING
 from outfall.operators.skew import CROWDED_ROWS_SETTING
 from outfall.plain_sql import plain_sql
 from outfall.plans.billing.corrections import totals_for_period
@@ -16,6 +17,7 @@ from tests.support import bag, final_plan, sql_rows
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    BROADCAST_KEYS_SETTING: "0",
     CROWDED_ROWS_SETTING: "35",
 }
 FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
@@ -25,7 +27,9 @@ FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
     "name",
     [
         "sewer_billing_basis",
+        "latest_reads",
         "water_meter_reads",
+        "meter_read_upsert",
         "account_history",
         "account_monthly_use",
         "use_trend_by_city",
