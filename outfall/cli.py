@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from outfall.catalog import Job, jobs
@@ -19,6 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     name, source, output = (options.pop(key) for key in ("job", "input", "output"))
     job = jobs()[name]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("outfall").setLevel(logging.INFO)
     spark = get_session(f"outfall {name}")
     try:
         if "output" in inspect.signature(job).parameters:
@@ -26,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         else:
             result = job(spark, source, **options)
             result = publish(result, output, name) if output else result
-    except (InvalidParameter, SchemaError) as error:
+    except (InvalidParameter, SchemaError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog} {name}: {error}\n")
     result.show(PREVIEW_ROWS, truncate=40)
 

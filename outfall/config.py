@@ -49,6 +49,14 @@ def parse_run_date(text: str | None) -> date:
         raise InvalidParameter(f"run date {text!r} is not a real date") from None
 
 
+def parse_month(text: str) -> date:
+    """The first day of a month written as yyyy-MM."""
+    try:
+        return date.fromisoformat(f"{text}-01")
+    except ValueError:
+        raise InvalidParameter(f"month {text!r} is not written as yyyy-MM") from None
+
+
 def clean_cycles(cycles: Cycles | None) -> list[int]:
     """Return the distinct billing cycles in order, refusing a list that names none."""
     cleaned = sorted({cycle for cycle in cycles or () if cycle is not None})

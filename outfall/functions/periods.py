@@ -41,7 +41,18 @@ def in_year(day: ColumnOrName, year: int) -> Column:
 
 def in_month(day: ColumnOrName, year: int, month: int) -> Column:
     """Whether a date lies in a calendar month, as a range like :func:`in_year`."""
-    return _between(day, date(year, month, 1), date(year, month, monthrange(year, month)[1]))
+    return _between(day, date(year, month, 1), month_end(date(year, month, 1)))
+
+
+def during(moment: ColumnOrName, first: date, last: date) -> Column:
+    """Whether a time lies on one of the days from ``first`` to ``last``, as a range like :func:`in_year`."""
+    start, end = (day.cast("timestamp_ntz") for day in (date_literal(first), F.date_add(date_literal(last), 1)))
+    return (as_column(moment) >= start) & (as_column(moment) < end)
+
+
+def month_end(day: date) -> date:
+    """The last day of a date's month."""
+    return day.replace(day=monthrange(day.year, day.month)[1])
 
 
 def typed_date(text: ColumnOrName) -> Column:

@@ -18,13 +18,13 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """Join so that adaptive execution can always split a crowded key of ``left`` over many tasks.
 
     Spark leaves a skewed join alone if one side comes straight from an aggregation on the join
-    keys, or if the next step reuses the join's partitioning. Joining on a hash of the keys as well
-    rules out both. Whether a side is small enough to broadcast is left to Spark's size check.
+    keys, or if the next step reuses the join's partitioning. Joining on one bit of the keys' hash as
+    well rules out both. Whether a side is small enough to broadcast is left to Spark's size check.
     """
     for key in keys:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key} must have the same type on both sides")
-    key_hash = F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)})")
+    key_hash = F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) & 1")
     hashed_left, hashed_right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
     return hashed_left.join(hashed_right, [*keys, "_key_hash"], how).drop("_key_hash")
 

@@ -1,12 +1,12 @@
 """Variants of the report that put right its known weaknesses. The report itself keeps them."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, DEFAULT_USE, Cycles, check_period, parse_run_date
-from outfall.functions.periods import date_literal, in_month
+from outfall.functions.periods import date_literal, during, in_month
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
 from outfall.plans.billing.links import Links
@@ -75,8 +75,7 @@ def totals_as_of_run_date(
     day = parse_run_date(run_date)
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
-    start, end = (date_literal(edge).cast("timestamp_ntz") for edge in (date(day.year, 1, 1), day + timedelta(days=1)))
-    reads = tables["meter_reads"].where((F.col("read_dt") >= start) & (F.col("read_dt") < end))
+    reads = tables["meter_reads"].where(during("read_dt", date(day.year, 1, 1), day))
     averages = final_averages(tables["winter_averages"].where(F.col("effective_date") <= date_literal(day)))
     totals = links.with_totals(links.sewer_only(), reads, averages)
     return totals.selectExpr(*ACCOUNT, "billing_type", "billable_consumption")

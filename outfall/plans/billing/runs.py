@@ -1,5 +1,6 @@
 """Producing the report for a list of requested billing runs."""
 
+import logging
 from datetime import date
 from itertools import batched
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from outfall.sources.scratch import Scratch
 from outfall.sources.stored import Output, StoredTable, output_folder, publish
 from outfall.sources.tables import Source, Tables
 
+logger = logging.getLogger(__name__)
+
 MAX_RUNS = 10_000
 
 _REFUSALS = pa.schema({"run_id": pa.int64(), "reason": pa.string()})
@@ -62,6 +65,7 @@ def _check_runs(billing_runs: DataFrame) -> tuple[list[Run], list[dict]]:
         try:
             runs.append(Run(run_id, parse_run_date(run_date), clean_cycles(cycles)))
         except InvalidParameter as error:
+            logger.warning("billing run %s is refused: %s", run_id, error)
             refusals.append({"run_id": run_id, "reason": str(error)})
     return sorted(runs), refusals
 

@@ -1,11 +1,14 @@
 """The meter history as a table stored by month."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.functions.periods import month_label
+from outfall.config import parse_month
+from outfall.functions.periods import during, month_end, month_label
 from outfall.operators.joins import filter_by_keys, with_match_flag
 from outfall.operators.latest import winner_per_key
 from outfall.plans.maintenance.uploads import accepted_lines, judge_lines
@@ -83,7 +86,8 @@ def meter_history_archive(
     archive = StoredTable(spark, f"{output_folder(spark, output)}/meter_archive", partition_by="folder")
     reads = read_table(spark, source, "meter_reads")
     if months:
-        reads = reads.where(history_folder().isin(*months))
+        in_months = reduce(or_, (during("read_dt", first, month_end(first)) for first in map(parse_month, months)))
+        reads = reads.where(in_months & (history_folder() != QUARANTINE))
     distinct_reads = gathered_by(reads.distinct().withColumn("folder", history_folder()), "folder")
     if months:
         archive.replace_partitions(distinct_reads, including=months)

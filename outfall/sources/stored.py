@@ -6,6 +6,7 @@ an earlier run stored is overwritten or deleted.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from os import PathLike
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from outfall.sources.files import Location, OwnFolder
 from outfall.sources.scratch import shared_folder
 
+logger = logging.getLogger(__name__)
+
 Output = str | PathLike | None
 """The folder for a job's tables; ``None`` asks for a new one in the cluster's shared folder."""
 
@@ -183,6 +186,7 @@ class StoredTable:
             Location(self.spark, f"{folder.path}/{self.partition_by}={value}").make_folder()
         description = {"schema": rows.schema.jsonValue(), "keys": list(self.keys)}
         Location(self.spark, f"{folder.path}/{_MARKER}").write_text(json.dumps(description))
+        logger.info("stored %s", folder.path)
         self._own_commits[number] = folder
         if kind == _WHOLE and live:
             self._remove_own_commits(below=live[0].number)

@@ -28,10 +28,12 @@ def table_path(folder: str | PathLike, table: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet as stored. The footer of a file that has not changed is fetched only once."""
-    stamp = Location(spark, path).stamp()
-    if stamp is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(_file_schema(spark, path, stamp)).parquet(path)
+    location = Location(spark, path)
+    if stamp := location.stamp():
+        return spark.read.schema(_file_schema(spark, path, stamp)).parquet(path)
+    if not location.matches():
+        raise FileNotFoundError(f"there is no table at {path}")
+    return spark.read.parquet(path)
 
 
 @lru_cache(maxsize=64)

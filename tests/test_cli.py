@@ -14,10 +14,18 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, awkward, tmp_path
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_bad_date_ends_with_a_plain_message(awkward, capsys):
+@pytest.mark.parametrize(
+    ("job", "options", "message"),
+    [
+        ("sewer_only_report", ["--run-date", "13/01/2024"], "'13/01/2024' is not a real date"),
+        ("meter_history_archive", ["--months", "2024-07", "July"], "'July' is not written as yyyy-MM"),
+        ("read_gaps", ["--input", "nowhere"], "there is no table at nowhere/meter_reads.parquet"),
+    ],
+)
+def test_mistakes_end_with_a_plain_message(awkward, capsys, job, options, message):
     with pytest.raises(SystemExit, match="2"):
-        main(["sewer_only_report", "--input", str(awkward), "--run-date", "13/01/2024"])
-    assert "'13/01/2024' is not a real date" in capsys.readouterr().err
+        main([job, "--input", str(awkward), *options])
+    assert message in capsys.readouterr().err
 
 
 def test_help_lists_the_jobs(capsys):

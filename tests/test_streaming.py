@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from outfall.plans.maintenance.uploads import read_upload_load
+from outfall.sources.schemas import SchemaError
 from outfall.sources.stored import StoredTable, open_table
 from outfall.streaming.intake import stream_account_state, stream_upload_intake
 from outfall.streaming.latest import stream_latest_reads, stream_sewer_only_flow
@@ -120,3 +121,15 @@ def test_intake_sets_each_bad_line_aside_once(spark, awkward, tmp_path):
     statuses = {line_id: status for line_id, status, *_ in sql_rows(awkward, read_upload_load)}
     lines = awkward_tables()["read_uploads"]
     assert bag(refused) == bag((*line, statuses[line[0]]) for line in lines if statuses[line[0]] != "OK")
+
+
+def test_files_are_widened_to_the_declared_schema_or_refused(spark, tmp_path):
+    narrow = spark.sql(
+        "SELECT 1 AS cust_no, 1 AS cust_sequence, 1.5 AS consumption, 3 AS reading_period, 2024 AS reading_year, "
+        "DATE '2024-03-10' AS read_dt, 7 AS ub_meter_con_id"
+    )
+    narrow.write.parquet(f"{tmp_path}/narrow/meter_reads.parquet")
+    assert bag(stream_latest_reads(spark, tmp_path / "narrow")) == bag([(1, 1, datetime(2024, 3, 10), 1, 1.5)])
+    narrow.drop("consumption").write.parquet(f"{tmp_path}/short/meter_reads.parquet")
+    with pytest.raises(SchemaError, match="consumption is missing"):
+        stream_latest_reads(spark, tmp_path / "short")
