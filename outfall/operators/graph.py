@@ -22,6 +22,7 @@ from outfall.operators.joins import splittable_join
 from outfall.sources.scratch import Scratch
 
 _BATCHES_AT_ONCE = 50
+_PASSES_BEFORE_REBLOCKING = 5
 
 Settle = Callable[[pa.RecordBatch, pa.Array, np.ndarray], pa.RecordBatch]
 """Takes some edges, their distinct nodes, and the node numbers of all ``a`` ends followed by all ``b`` ends."""
@@ -53,20 +54,22 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> D
     """For every ``node`` that can reach a source: the ``distance`` in edges, and the lowest ``source`` that near.
 
     ``sources`` has one row per source ``node`` with its text label ``source``. Only blocks in which
-    a label can still improve take part in a pass.
+    a label can still improve take part in a pass. What is left after a few passes are chains that keep
+    crossing from block to block; each of those then becomes a block of its own.
     """
-    edges = scratch.save(edges.withColumn("block", F.xxhash64("block")))
     labels = scratch.save(sources.selectExpr("node", "0 AS distance", "source"))
-    active = _with_end_labels(edges, labels)
-    while True:
+    edges = active = scratch.save(_open_edges(edges.withColumn("block", F.xxhash64("block")), labels, 0))
+    for passes in count(1):
         best = labels.union(_relaxed(active)).groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
         labels = scratch.save(best.selectExpr("node", "best.*"))
-        labelled = _with_end_labels(edges, labels)
-        improvable = labelled.where(f"{_improves('a', 'b')} OR {_improves('b', 'a')}")
-        unsettled = scratch.save(improvable.select("block").distinct())
-        if unsettled.isEmpty():
-            return labels
-        active = splittable_join(labelled, unsettled, ["block"], "left_semi")
+        edges = scratch.save(_open_edges(edges, labels, passes))
+        if _improvable(edges).isEmpty():
+            break
+        if passes == _PASSES_BEFORE_REBLOCKING:
+            blocks = connected_components(edges.select("a", "b", "block"), scratch).toDF("a", "block")
+            edges = scratch.save(splittable_join(edges.drop("block"), blocks, ["a"]))
+        active = splittable_join(edges, _improvable(edges).select("block").distinct(), ["block"], "left_semi")
+    return labels
 
 
 def _by_block(edges: DataFrame, settle: Settle, schema: str) -> DataFrame:
@@ -107,17 +110,23 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return crossing.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b").distinct()
 
 
-def _with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _open_edges(edges: DataFrame, labels: DataFrame, passes: int) -> DataFrame:
+    """The edges that can still matter, with the labels of their ends. After n passes, distances up to n are final."""
+    edges = edges.select("a", "b", "block")
     for end in "ab":
         edges = splittable_join(edges, labels.toDF(end, f"{end}_distance", f"{end}_source"), [end], "left")
-    return edges.where("NOT (a_distance <=> 0 AND b_distance <=> 0)")
+    return edges.where(f"(a_distance <= {passes} AND b_distance <= {passes}) IS NOT TRUE")
+
+
+def _improvable(edges: DataFrame) -> DataFrame:
+    """The edges that offer one end a better label than it has."""
 
+    def improves(near: str, far: str) -> str:
+        gain = f"{far}_distance - {near}_distance - 1"
+        better = f"{far}_distance IS NULL OR {gain} > 0 OR ({gain} = 0 AND {near}_source < {far}_source)"
+        return f"({near}_distance IS NOT NULL AND ({better}))"
 
-def _improves(near: str, far: str) -> str:
-    """The test that an edge offers its ``far`` end a better label than it has."""
-    gain = f"{far}_distance - {near}_distance - 1"
-    better = f"{far}_distance IS NULL OR {gain} > 0 OR ({gain} = 0 AND {near}_source < {far}_source)"
-    return f"({near}_distance IS NOT NULL AND ({better}))"
+    return edges.where(f"{improves('a', 'b')} OR {improves('b', 'a')}")
 
 
 def _relaxed(labelled: DataFrame) -> DataFrame:

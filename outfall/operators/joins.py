@@ -30,9 +30,9 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of a large table to one with few rows per key, salting the large one's crowded keys.
+    """Join a large table to one with few rows per key, salting its crowded keys. Not for right or full joins.
 
-    Adaptive execution judges skew by compressed bytes, and so overlooks a key whose rows are much alike.
+    Adaptive execution measures skew by compressed bytes, and so overlooks a key whose rows are much alike.
     This goes by row counts, at the price of a pass over the key columns. Only the lookup rows of crowded
     keys are copied. Drop unneeded columns first, since all of them feed the salt.
     """

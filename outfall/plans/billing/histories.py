@@ -12,7 +12,7 @@ from outfall.plans.billing.links import Links
 from outfall.plans.billing.measures import FIGURES, distinct_figures, latest_flow, of_accounts
 from outfall.plans.billing.selection import counted_water_accounts, water_rate_rows
 from outfall.sources.schemas import ACCOUNT
-from outfall.sources.scratch import Scratch
+from outfall.sources.scratch import Scratch, materialize
 from outfall.sources.tables import Source, Tables
 
 
@@ -102,7 +102,10 @@ def monthly_flow_backfill(
 
 
 def _per_water_row(tables: Tables, history: str, cycles: Cycles) -> DataFrame:
-    return salted_join(tables[history], water_rate_rows(tables, cycles).where("account_id IS NOT NULL"), ACCOUNT)
+    """The water rows are saved so that Spark sees their real size and never takes the history for the small side."""
+    water = water_rate_rows(tables, cycles).where("account_id IS NOT NULL")
+    lookup = materialize(water.selectExpr(*ACCOUNT, "account_id", "service_address"))
+    return salted_join(tables[history], lookup, ACCOUNT)
 
 
 def _water_and_latest_figures(tables: Tables, cycles: Cycles) -> tuple[DataFrame, DataFrame]:

@@ -30,17 +30,17 @@ def shared_address_assignment(spark: SparkSession, source: Source, *, cycles: Cy
     """Give each water account at an address with several sewer-only accounts to exactly one of them.
 
     It goes to the account with which it has the strongest ``evidence`` in common. If several
-    ``candidates`` tie, the water accounts are dealt out among them in lot order, and the staff should
-    confirm the result. ``contribution`` is what the water account adds to that account's total on
-    the report, so each water account is billed once. Accounts meet through what they share, never in pairs.
+    ``candidates`` tie, the water accounts are dealt out among them in lot order, starting with those
+    that have no stronger match, and the staff should confirm the result. ``contribution`` is what the
+    water account adds to that account's total on the report, so each water account is billed once.
+    Accounts meet through what they share, never in pairs.
     """
     tables = Tables(spark, source)
     scratch = Scratch(spark)
     links = Links.by_address(tables, cycles, scratch, carrying=["lot_no", "city", "unit_type"])
     members = scratch.save(_group_members(links))
-    numbered = along_keys(
-        members, [*_GROUP, "is_sewer_only"], ["lot_no", *ACCOUNT], lambda rows, order: order.position(rows, "seat")
-    )
+    side, order = [*_GROUP, "is_sewer_only"], ["turn", "lot_no", *ACCOUNT]
+    numbered = scratch.save(along_keys(members, side, order, lambda rows, in_turn: in_turn.position(rows, "seat")))
     sewer = numbered.where("is_sewer_only").select(*_GROUP, "seat", F.struct(*ACCOUNT).alias("sewer"), "billing_type")
     water = numbered.where("NOT is_sewer_only").selectExpr(
         *_GROUP, "(seat - 1) % candidates + 1 AS seat", *ACCOUNT, "account_id", "candidates"
@@ -64,7 +64,7 @@ def shared_address_assignment(spark: SparkSession, source: Source, *, cycles: Cy
 
 
 def _group_members(links: Links) -> DataFrame:
-    """Sewer-only accounts in every group they belong to, and water accounts in their strongest group."""
+    """Each water account in its strongest group, and the sewer-only accounts that belong to those groups."""
     shared_addresses = links.sewer_only().groupBy("address_key").count().where("count > 1")
     accounts = (
         splittable_join(links.served, shared_addresses, ["address_key"], "left_semi")
@@ -75,6 +75,7 @@ def _group_members(links: Links) -> DataFrame:
     sewer = accounts.where("is_sewer_only")
     groups = sewer.groupBy(*_GROUP).agg(F.expr("count(*) AS candidates"))
     offers = splittable_join(accounts.where("water_rows > 0"), groups, _GROUP)
-    strongest = F.row_number().over(Window.partitionBy(*ACCOUNT).orderBy("evidence_rank"))
-    water = offers.withColumn("choice", strongest).where("choice = 1").drop("choice")
-    return water.unionByName(sewer, allowMissingColumns=True)
+    turn = F.row_number().over(Window.partitionBy(*ACCOUNT).orderBy("evidence_rank"))
+    water = links.scratch.save(offers.withColumn("turn", turn).where("turn = 1"))
+    claimants = splittable_join(sewer, water.select(*_GROUP).distinct(), _GROUP, "left_semi").withColumn("turn", turn)
+    return water.unionByName(claimants, allowMissingColumns=True)

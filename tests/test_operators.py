@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,6 +190,16 @@ def test_components_across_tasks(spark, scratch, graph):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_a_chain_that_changes_block_at_every_link_takes_few_passes(spark, scratch, monkeypatch):
+    save = Mock(wraps=scratch.save)
+    monkeypatch.setattr(scratch, "save", save)
+    edges = spark.range(2000).selectExpr("id AS a", "id + 1 AS b", "nullif(id, 2) AS block")
+    with overriding(spark, MANY_TASKS):
+        nearest = nearest_sources(edges, spark.sql("SELECT 0L AS node, 'start' AS source"), scratch)
+    assert bag(nearest) == bag((node, node, "start") for node in range(2001))
+    assert save.call_count < 50
+
+
 def test_nearest_sources_across_tasks(spark, scratch, graph):
     edges, neighbours = graph
     sources = {edges[0][0]: "b", edges[20][0]: "a", 1001: "d", 1002: "c", edges[-1][0]: "e", 9999: "alone"}

@@ -72,7 +72,7 @@ def test_every_contested_water_account_goes_to_one_of_its_linked_accounts(spark,
     assert all((row["cust_no"], row["cust_sequence"]) in claimants[row["water_account_id"]] for row in assigned)
 
 
-def test_strongest_evidence_wins_and_ties_are_dealt_out(spark, make_folder):
+def test_strongest_evidence_wins_and_ties_go_first_to_the_less_served(spark, make_folder):
     sewer = [(1, 1, 1), (2, 1, 2)]
     water = [(1, 2, 1), (1, 3, 2), (1, 4, 3), (7, 1, 3), (8, 1, 3), (9, 1, 4)]
     folder = make_folder(
@@ -87,8 +87,8 @@ def test_strongest_evidence_wins_and_ties_are_dealt_out(spark, make_folder):
             ("000001-002", 1, "SAME_LOT_AND_CUSTOMER", 1, 12),
             ("000001-003", 2, "SAME_LOT", 1, None),
             ("000001-004", 1, "SAME_CUSTOMER", 1, None),
-            ("000007-001", 1, "SAME_CITY_AND_UNIT_TYPE", 2, None),
-            ("000008-001", 2, "SAME_CITY_AND_UNIT_TYPE", 2, None),
-            ("000009-001", 1, "ADDRESS_ONLY", 2, None),
+            ("000007-001", 2, "SAME_CITY_AND_UNIT_TYPE", 2, None),
+            ("000008-001", 1, "SAME_CITY_AND_UNIT_TYPE", 2, None),
+            ("000009-001", 2, "ADDRESS_ONLY", 2, None),
         ]
     )
