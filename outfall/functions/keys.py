@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from outfall.functions.columns import ColumnOrName
 from outfall.functions.text import null_if_empty, zero_pad
 
+# Characters that each part of a printed account id takes up.
 CUSTOMER_WIDTH = 6
 SEQUENCE_WIDTH = 3
 

@@ -19,7 +19,7 @@ from outfall.sources.scratch import Scratch
 CROWDED_BUCKET = 500
 _HASHES_PER_BAND = 5
 # The chance of missing a pair that is exactly at the threshold; closer pairs are missed far less.
-_MISS_RATE = 0.01
+_MISS_RATE = 0.001
 _BITMAP = [f"bits_{word}" for word in range(4)]
 _ENTRY = ["text", "size", *_BITMAP]
 

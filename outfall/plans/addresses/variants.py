@@ -64,7 +64,7 @@ def links_by_address_cluster(spark: SparkSession, source: Source, *, cycles: Cyc
 def approx_similar_street_names(spark: SparkSession, source: Source, *, threshold: float = 0.7) -> DataFrame:
     """Pairs of similar street names across the territory, to find spellings that the word list lacks.
 
-    The trigram ``similarity`` is exact, but fewer than one pair in a hundred may be missing.
+    The trigram ``similarity`` is exact, but each pair has a chance of at most one in a thousand of being missed.
     """
     names = read_table(spark, source, "lots").selectExpr("upper(trim(street_name)) AS name")
     return similar_pairs(names, "name", threshold, Scratch(spark)).toDF("name_a", "name_b", "similarity")

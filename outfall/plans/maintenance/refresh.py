@@ -60,6 +60,7 @@ class _State:
         self._lists = scratch.save(links.lists().withColumn("digest", F.sha2("linked_water_accounts", 256)))
 
     def report(self) -> DataFrame:
+        """The rows of the report in this state."""
         lines = sewer_lines(self._bills, self._rates, carrying=["address_key", "billable_consumption"])
         return self._links.join_lists(lines, self._lists, ["address_key"]).selectExpr(*REPORT_COLUMNS)
 
@@ -70,6 +71,7 @@ class _State:
         )
 
     def with_links(self, rows: DataFrame) -> DataFrame:
+        """Add the list that each of the compared accounts has in this state."""
         key = f"{self._name}_key"
         lists = self._lists.selectExpr(f"address_key AS {key}", f"linked_water_accounts AS {self._name}_links")
         return self._links.join_lists(rows, lists, [key])
