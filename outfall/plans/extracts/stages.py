@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, WINTER_AVERAGE, Cycles, parse_run_date
-from outfall.operators.joins import tiled_join
+from outfall.operators.joins import splittable_join
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.own_use import self_metered, with_latest_consumption, with_year_averages, year_values
 from outfall.plans.billing.report import with_billable_consumption, with_water_status
@@ -52,12 +52,13 @@ def sewer_account_links(spark: SparkSession, source: Source, *, cycles: Cycles =
 def address_year_averages(
     spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Sewer accounts with each distinct winter average of the run's year at their address; others drop out."""
+    """Sewer accounts whose address has winter averages in the run's year, with the range of those."""
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
     values = year_values(links, tables["winter_averages"], parse_run_date(run_date).year)
     sewer = links.served.where("has_sewer").selectExpr(*ACCOUNT, "address_key")
-    return tiled_join(sewer, values, ["address_key"]).selectExpr(*sewer.columns, "measured AS winter_average")
+    ranges = values.groupBy("address_key").agg(F.min("measured").alias("lowest"), F.max("measured").alias("highest"))
+    return splittable_join(sewer, ranges, ["address_key"]).selectExpr(*sewer.columns, "lowest", "highest")
 
 
 def own_winter_averages(

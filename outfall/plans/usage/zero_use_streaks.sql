@@ -16,6 +16,7 @@ streaks AS (
 SELECT cust_no, cust_sequence, reading_year AS from_year, reading_period AS from_period,
        last_no - month_no + 1 AS month_count,
        NOT EXISTS (FROM monthly m
-                   WHERE m.cust_no = s.cust_no AND m.cust_sequence = s.cust_sequence AND m.month_no > last_no) AS ongoing
+                   WHERE m.cust_no = s.cust_no AND m.cust_sequence = s.cust_sequence
+                     AND m.month_no > last_no) AS ongoing
 FROM streaks s
 WHERE last_no - month_no >= 2

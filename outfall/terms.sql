@@ -89,7 +89,8 @@ own_bills AS (
     SELECT DISTINCT s.*, coalesce(v.winter_average, l.consumption)::DECIMAL(28, 4) AS billable_consumption
     FROM listed s
     LEFT JOIN year_values v ON s.billing_type = 'WINTER AVERAGE' AND v.address_key = s.address_key
-    LEFT JOIN latest l ON s.billing_type = 'MONTHLY FLOW' AND l.cust_no = s.cust_no AND l.cust_sequence = s.cust_sequence
+    LEFT JOIN latest l ON s.billing_type = 'MONTHLY FLOW'
+                      AND l.cust_no = s.cust_no AND l.cust_sequence = s.cust_sequence
     WHERE own_water_account IS NOT NULL
 ),
 monthly AS (
