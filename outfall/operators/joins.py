@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outfall.operators.skew import crowded_keys, has_any_key, spread
+from outfall.operators.skew import MAX_NAMED_KEYS, crowded_keys, has_any_key, spread
 
 BROADCAST_KEYS_SETTING = "spark.outfall.broadcastKeys"
 # About 100 MB as a hash table.
@@ -34,18 +34,26 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Adaptive execution measures skew by compressed bytes, and so overlooks a key whose rows are much alike.
     This goes by row counts, at the price of a pass over the key columns. Only the lookup rows of crowded
-    keys are copied. Drop unneeded columns first, since all of them feed the salt.
+    keys are copied; if there are too many to name, all keys get a few salts as well. Drop unneeded columns
+    first, since all of them feed the salt.
     """
     crowded = crowded_keys(rows, keys)
     if not crowded:
         return splittable_join(rows, lookup, keys, how)
-    salts = F.when(has_any_key(crowded), SALTS).otherwise(1)
+    # A key that is smaller than all the named ones holds less than their share of the rows.
+    unnamed_salts = SALTS // MAX_NAMED_KEYS if len(crowded) == MAX_NAMED_KEYS else 1
+    salts = F.when(has_any_key(crowded), SALTS).otherwise(unnamed_salts)
     # The input partition is part of the salt, so that identical copies of a row spread as well.
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return splittable_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a table of a few numbers per row is small enough to broadcast. It must be cheap to count."""
+    return keys.count() <= int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+
+
 def filter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], keep: bool = True) -> DataFrame:
     """The rows of a large table whose key is in ``wanted`` or, without ``keep``, is not.
 
@@ -53,7 +61,7 @@ def filter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], keep
     broadcast and the large table is never shuffled; beyond that the join is salted.
     """
     how, wanted = "left_semi" if keep else "left_anti", wanted.selectExpr(*keys)
-    if wanted.count() <= int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))):
+    if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), list(keys), how)
     return salted_join(rows, wanted, keys, how)
 

@@ -10,15 +10,26 @@ from pyspark.sql.types import StructType
 from outfall.sources.files import Location
 from outfall.sources.schemas import conform
 
-Source = str | PathLike | Mapping[str, DataFrame]
-"""A folder with one ``<table>.parquet`` file or folder per table, or DataFrames by table name."""
+Source = str | PathLike | Mapping[str, DataFrame | str]
+"""A folder with one ``<table>.parquet`` file or folder per table, or each table's DataFrame or catalog name."""
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table with exactly its declared columns and types."""
-    if isinstance(source, Mapping):
-        return conform(source[table], table)
-    return conform(read_parquet(spark, table_path(source, table)), table)
+    return conform(open_source(spark, source, table), table)
+
+
+def open_source(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """One input table as it is stored."""
+    if not isinstance(source, Mapping):
+        return read_parquet(spark, table_path(source, table))
+    if table not in source:
+        raise FileNotFoundError(f"no input is given for the table {table}")
+    if not isinstance(source[table], str):
+        return source[table]
+    if not spark.catalog.tableExists(source[table]):
+        raise FileNotFoundError(f"the catalog has no table or view {source[table]}, which was given for {table}")
+    return spark.table(source[table])
 
 
 def table_path(folder: str | PathLike, table: str) -> str:
