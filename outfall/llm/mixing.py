@@ -52,32 +52,32 @@ def mix_sources(
     come up, or after ``slots`` blocks.
 
     Weights are relative, and are rounded to parts of ``resolution`` unless they are exact in fewer parts. A null
-    source is one like any other, weighed under ``None``; a source without a positive weight is left out. Texts are
-    not read, and repeated rows are separate documents.
+    source is one like any other, weighed under ``None``; a source without a positive weight or without documents is
+    left out. Texts are not read, and repeated rows are separate documents.
     """
     if block_documents < 1 or any(not isfinite(weight) or weight < 0 for weight in weights.values()):
         raise ValueError("blocks must hold a document, and weights must be finite and not negative")
     spark = documents.sparkSession
     names = sorted((name for name, weight in weights.items() if weight > 0), key=lambda name: (name is None, name))
-    quotas = whole_quotas([weights[name] for name in names], resolution)
-    turns, period = pfair_period(quotas), sum(quotas)
+    lanes = spark.createDataFrame(list(enumerate(names)), "lane int, name string")
+    rows = documents.drop(*PLACEMENT).select(F.struct("*").alias("row"))
+    # The broadcast tables have one row per weight that was passed in, or per slot of one period.
+    ranked, sizes = _ranked(rows.join(F.broadcast(lanes), F.col("row.source").eqNullSafe(F.col("name"))), seed)
 
-    # Both tables have at most as many rows as the period has slots.
-    sources = spark.createDataFrame(list(zip(names, range(len(names)), quotas)), "name string, lane int, quota long")
+    quotas = dict(zip(sizes, whole_quotas([weights[names[lane]] for lane in sizes], resolution)))
+    turns, period = dict(zip(sizes, pfair_period(list(quotas.values())))), max(1, sum(quotas.values()))
     timetable = spark.createDataFrame(
-        [(lane, turn, slot) for lane, own in enumerate(turns) for turn, slot in enumerate(own)],
+        [(lane, turn, slot) for lane, own in turns.items() for turn, slot in enumerate(own)],
         "lane int, turn long, offset long",
     )
-    rows = documents.drop(*PLACEMENT).select(F.struct("*").alias("row"))
-    in_lanes = rows.join(F.broadcast(sources), F.col("row.source").eqNullSafe(F.col("name"))).drop("name")
-    ranked, sizes = _ranked(in_lanes, seed)
     if slots is None:
         last_blocks = {lane: divmod((size - 1) // block_documents, quotas[lane]) for lane, size in sizes.items()}
         slots = max((lap * period + turns[lane][turn] + 1 for lane, (lap, turn) in last_blocks.items()), default=0)
 
-    laps = -(-slots // max(period, 1))
+    laps = -(-slots // period)
     return (
-        ranked.withColumn("end", F.col("quota") * laps * block_documents)
+        ranked.join(F.broadcast(spark.createDataFrame(list(quotas.items()), "lane int, quota long")), "lane")
+        .withColumn("end", F.col("quota") * laps * block_documents)
         .where("rank < end")
         .selectExpr("row", "lane", "quota", "posexplode(sequence(rank, end - 1, size)) AS (epoch, draw)")
         .withColumn("block", F.expr(f"draw DIV {block_documents}"))
@@ -133,4 +133,4 @@ def _ranked(rows: DataFrame, seed: int) -> tuple[DataFrame, dict[int, int]]:
     shifts = materialize(counts.select("lane", "slice", before.alias("shift"), F.sum("count").over(lane).alias("size")))
     within = F.row_number().over(Window.partitionBy("lane", "slice").orderBy("luck", "row.doc_id"))
     ranked = sliced.join(shifts, ["lane", "slice"]).withColumn("rank", F.col("shift") + within - 1)
-    return ranked, dict(shifts.select("lane", "size").distinct().collect())
+    return ranked, dict(sorted(shifts.select("lane", "size").distinct().collect()))
