@@ -157,7 +157,8 @@ def _equivalence_classes(outlines: DataFrame, min_pages: int, min_support: float
         F.avg("share").alias("share"),
     )
     sizes = outlines.groupBy("host").agg(F.count("*").alias("pages"))
-    frequent = vectors.where(F.col("support") >= min_pages).join(sizes, "host").where(f"support >= {min_support} * pages")
+    frequent = vectors.where(F.col("support") >= min_pages).join(sizes, "host")
+    frequent = frequent.where(F.col("support") >= min_support * F.col("pages"))
     has_element = F.bool_or(F.col("kind") == START).over(Window.partitionBy("host", "vector"))
     return frequent.withColumn("has_element", has_element).where("has_element").drop("has_element", "pages")
 

@@ -38,15 +38,8 @@ CONTEXT_SCORES = {"quoted": 0.2, "mentioned": 0.4, "denied": 0.5, "addressed": 1
 """What each sign in a term's context multiplies its count by."""
 
 _TOKEN = re.compile(r"\w+(?:[@$!*]\w+)*")
-_QUOTATION = re.compile(
-    "|".join(
-        [
-            *(f"{left}[^{left}{right}\n]{{1,{QUOTATION_REACH}}}{right}" for left, right in ('""', "“”", "„“", "«»")),
-            "^>.*",
-        ]
-    ),
-    re.MULTILINE,
-)
+_QUOTED = [f"{left}[^{left}{right}\n]{{1,{QUOTATION_REACH}}}{right}" for left, right in ('""', "“”", "„“", "«»")]
+_QUOTATION = re.compile("|".join([*_QUOTED, "^>.*"]), re.MULTILINE)
 # Digits and signs that are written for letters.
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _STRETCHED = re.compile(r"(.)\1{2,}")
@@ -248,6 +241,7 @@ def _regress(model: ToxicityModel, examples: Sequence[tuple], steps: int = 600,
     optimiser = Adam({"weights": weights}, 0.1, steps)
     for _ in range(steps):
         errors = sigmoid(np.bincount(rows, weights[numbers] * values)) - labels
-        optimiser.step({"weights": np.bincount(numbers, errors[rows] * values, len(weights)) + pull * (weights - start)})
+        gradient = np.bincount(numbers, errors[rows] * values, len(weights))
+        optimiser.step({"weights": gradient + pull * (weights - start)})
         weights[:terms] = np.maximum(weights[:terms], 0)
         weights[terms : 2 * terms] = np.clip(weights[terms : 2 * terms], -weights[:terms], 0)
