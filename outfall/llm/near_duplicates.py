@@ -3,9 +3,9 @@
 Documents with equal shingle sets are folded into one first. The rest meet in band buckets, are screened by their
 packed signatures, and are linked only after their full sets have been compared. Pairs are never listed:
 
-1. Each document is compared with the first document of each of its buckets, which connects most groups.
+1. Each document is compared with the most central document of each of its buckets, which connects most groups.
 2. In a bucket that still holds several groups, every document outside the largest one is compared with all the
-   others, so no link is lost.
+   others, so no link is lost. Where those are many, the ones that provably cannot link are taken out first.
 
 Both rounds cut their buckets into tiles of bounded size, and a tile reports only links that join two groups.
 """
@@ -20,7 +20,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outfall.llm.batches import Words, chain_hash, pieces
@@ -67,10 +67,12 @@ def near_duplicate_groups(
             plausible = _screen(tiled.join(candidates.select("doc_id", "signature", "bands"), "doc_id"), scheme)
             return _confirm(plausible.join(candidates, "doc_id"), scheme, shingle_words, threshold)
 
-        stars = members.selectExpr("leader AS bucket", "0 AS band", "doc_id", "n_shingles").distinct()
-        leader_links = stages.save(links(_around_leaders(stars)))
-        groups = stages.save(connected_components(leader_links, stages))
-        missed_links = stages.save(links(stages.save(_outside_largest_group(members, groups))))
+        groups = stages.save(connected_components(links(stages.save(_around_leaders(members))), stages))
+        unsettled = stages.save(_outside_largest_group(members, groups))
+        crowded = stages.save(_crowded_buckets(unsettled, slice_documents))
+        if not crowded.isEmpty():
+            unsettled = stages.save(_without_loners(unsettled, crowded, candidates, shingle_words, threshold))
+        missed_links = stages.save(links(unsettled))
         if not missed_links.isEmpty():
             known_links = groups.selectExpr("node AS a", "component AS b", "component AS block")
             groups = stages.save(connected_components(known_links.union(missed_links), stages))
@@ -86,13 +88,7 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 def _sketches(documents: DataFrame, scheme: BitMinHash, shingle_words: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            text_words = Words(pc.ascii_lower(piece["text"]))
-            grams, sets = text_words.gram_hashes(shingle_words), []
-            for start, count in zip(text_words.starts, text_words.counts):
-                if 0 < count < shingle_words:
-                    sets.append(chain_hash(text_words.hashes[start : start + count, None]))
-                else:
-                    sets.append(_distinct(grams[start : start + max(0, count - shingle_words + 1)]))
+            sets = _shingle_hashes(piece["text"], shingle_words)
             minima = np.stack([scheme.minima(shingles) for shingles in sets])
             yield pa.record_batch(
                 {
@@ -108,20 +104,36 @@ def _sketches(documents: DataFrame, scheme: BitMinHash, shingle_words: int) -> D
     return documents.mapInArrow(sketch, schema)
 
 
-def _distinct(hashes: np.ndarray) -> np.ndarray:
-    ordered = np.sort(hashes)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """Each text's distinct shingle hashes, sorted."""
+    text_words = Words(pc.ascii_lower(texts))
+    grams, sets = text_words.gram_hashes(shingle_words), []
+    for start, count in zip(text_words.starts, text_words.counts):
+        if 0 < count < shingle_words:
+            sets.append(chain_hash(text_words.hashes[start : start + count, None]))
+        else:
+            ordered = np.sort(grams[start : start + max(0, count - shingle_words + 1)])
+            sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
+    return sets
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The documents in each band ``bucket`` that has more than one, with the first as their ``leader``."""
+    """The documents in each band ``bucket`` that has more than one, with the bucket's ``size``."""
     entries = originals.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return splittable_join(entries, buckets.where("leader < last").drop("last"), ["bucket"])
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    return splittable_join(entries, buckets.where("size > 1"), ["bucket"])
 
 
-def _around_leaders(stars: DataFrame) -> DataFrame:
-    return stars.withColumns({"group": F.col("doc_id"), "is_probe": F.expr("doc_id = bucket")})
+def _around_leaders(members: DataFrame) -> DataFrame:
+    """One new bucket per leader, with the leader as its probe and the members of all the buckets that it leads.
+
+    A bucket's leader is the member with the most company over all bands. Among edited copies that is the original,
+    which is close to more of them than they are to each other.
+    """
+    ranked = members.withColumn("company", F.sum(F.col("size") - 1).over(Window.partitionBy("doc_id")))
+    leaders = ranked.groupBy("bucket").agg(F.expr("min(struct(-company, doc_id)).doc_id AS leader"))
+    stars = splittable_join(members, leaders, ["bucket"]).selectExpr("leader AS bucket", "doc_id", "n_shingles")
+    return stars.distinct().selectExpr("*", "0 AS band", "doc_id AS group", "doc_id = bucket AS is_probe")
 
 
 def _outside_largest_group(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -135,6 +147,37 @@ def _outside_largest_group(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.withColumn("is_probe", F.expr("group <> largest")).drop("largest", "groups")
 
 
+def _crowded_buckets(placed: DataFrame, slice_documents: int) -> DataFrame:
+    """The buckets with more than a slice of probes, and the size of their ``smallest`` set."""
+    sizes = placed.groupBy("bucket").agg(F.count_if("is_probe").alias("probes"), F.min("n_shingles").alias("smallest"))
+    return sizes.where(F.col("probes") > slice_documents).drop("probes")
+
+
+def _without_loners(
+    placed: DataFrame, crowded: DataFrame, texts: DataFrame, shingle_words: int, threshold: float
+) -> DataFrame:
+    """Take out of crowded buckets the members that have too many shingles of their own to link to any other.
+
+    A shingle that no other member of such buckets has adds to every union and to no intersection. This empties the
+    buckets that only a common passage fills, at the cost of one count over their members' shingles.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            sets = _shingle_hashes(piece["text"], shingle_words)
+            owners = np.repeat(piece["doc_id"].to_numpy(), list(map(len, sets)))
+            yield pa.record_batch({"doc_id": owners, "shingle": np.concatenate(sets).view(np.int64)})
+
+    crowd = texts.join(splittable_join(placed, crowded, ["bucket"], "left_semi"), "doc_id", "left_semi")
+    shingles = crowd.select("doc_id", "text").mapInArrow(listed, "doc_id long, shingle long")
+    owners = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    own = owners.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
+    best_case = F.expr("(n_shingles - own) / greatest(n_shingles, smallest + own)")
+    judged = splittable_join(placed, crowded, ["bucket"], "left").join(own, "doc_id", "left")
+    may_link = F.expr("smallest IS NULL OR own IS NULL") | (best_case > threshold - 1e-9)
+    return judged.where(may_link).select(placed.columns)
+
+
 def _tiles(placed: DataFrame, slice_documents: int) -> DataFrame:
     """Copy each bucket's members into tiles in which every probe meets every other member once.
 
