@@ -50,7 +50,7 @@ def meter_read_upsert(spark: SparkSession, source: Source, output: Output = None
     is merged again, or is older than the stored one, changes nothing.
     """
     tables = Tables(spark, source)
-    table = StoredTable(spark, f"{output_folder(spark, output)}/meter_history", partition_by="folder")
+    table = StoredTable(spark, f"{output_folder(spark, output)}/meter_history", "folder")
     with Scratch(spark) as scratch:
         uploads = scratch.save(winning_uploads(tables).withColumn("folder", history_folder()))
         history = table.read_if_any()
@@ -60,17 +60,26 @@ def meter_read_upsert(spark: SparkSession, source: Source, output: Output = None
         else:
             uploads = scratch.save(_newer_than_stored(uploads, same_partitions(history, uploads, "folder")))
             history = same_partitions(history, uploads, "folder")
-        table.replace_partitions(gathered_by(overlay_reads(history, _with_origin(uploads, history)), "folder"))
+        uploads = scratch.save(_with_origin(uploads, history))
+        table.replace_partitions(gathered_by(overlay_reads(history, uploads), "folder"))
     return table.read().selectExpr(*READ_COLUMNS, "origin")
 
 
+def _read_in(months: Sequence[str]) -> Column:
+    """Whether a read lies in one of the months, as ranges that reach the Parquet scan."""
+    ranges = (during("read_dt", first, month_end(first)) for first in map(parse_month, months))
+    return reduce(or_, ranges, F.lit(False))
+
+
 def _newer_than_stored(uploads: DataFrame, history: DataFrame) -> DataFrame:
     merged = history.where("upload IS NOT NULL").selectExpr(*READ_IDENTITY, "upload AS merged")
     return uploads.join(merged, READ_IDENTITY, "left").where("merged IS NULL OR upload > merged").drop("merged")
 
 
 def _with_origin(uploads: DataFrame, history: DataFrame) -> DataFrame:
-    replaced = filter_by_keys(history.selectExpr(*READ_IDENTITY), uploads, READ_IDENTITY)
+    """Look the uploads up in the history of their own months only."""
+    months = [row.folder for row in uploads.select("folder").distinct().collect()]
+    replaced = filter_by_keys(history.where(_read_in(months)).selectExpr(*READ_IDENTITY), uploads, READ_IDENTITY)
     flagged = with_match_flag(uploads, replaced, READ_IDENTITY, "is_stored")
     return flagged.withColumn("origin", F.expr("if(is_stored, 'UPDATED', 'INSERTED')"))
 
@@ -83,11 +92,10 @@ def meter_history_archive(
     Reads without account or date go to the folder ``quarantine``. With ``months``, written as
     yyyy-MM, only those folders are rewritten and reported and the others stay as they are.
     """
-    archive = StoredTable(spark, f"{output_folder(spark, output)}/meter_archive", partition_by="folder")
+    archive = StoredTable(spark, f"{output_folder(spark, output)}/meter_archive", "folder")
     reads = read_table(spark, source, "meter_reads")
     if months:
-        in_months = reduce(or_, (during("read_dt", first, month_end(first)) for first in map(parse_month, months)))
-        reads = reads.where(in_months & (history_folder() != QUARANTINE))
+        reads = reads.where(_read_in(months) & (history_folder() != QUARANTINE))
     distinct_reads = gathered_by(reads.distinct().withColumn("folder", history_folder()), "folder")
     if months:
         archive.replace_partitions(distinct_reads, including=months)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from outfall.functions.uploads import format_fault, typed_fields
 from outfall.operators.joins import with_match_flag
 from outfall.sources.schemas import ACCOUNT, READ_COLUMNS
-from outfall.sources.stored import Output, StoredTable, output_folder
+from outfall.sources.stored import AppendedTable, Output, output_folder
 from outfall.sources.tables import Source, Tables
 
 OK = "OK"
@@ -53,17 +53,17 @@ def read_upload_load(spark: SparkSession, source: Source, output: Output = None)
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, output)
-    lines = StoredTable(spark, f"{folder}/upload_lines")
-    reads = StoredTable(spark, f"{folder}/uploaded_reads")
-    refused = StoredTable(spark, f"{folder}/refused_lines")
+    lines = AppendedTable(spark, f"{folder}/upload_lines")
+    reads = AppendedTable(spark, f"{folder}/uploaded_reads")
+    refused = AppendedTable(spark, f"{folder}/refused_lines")
 
     uploads, loaded = tables["read_uploads"], lines.read_if_any()
     new_lines = uploads if loaded is None else uploads.join(loaded, "line_id", "left_anti")
     lines.append(judge_lines(new_lines, tables["accounts"]))
-    for load in lines.commits()[len(refused.commits()) :]:
-        judged = lines.read_commit(load.number)
-        reads.append(accepted_lines(judged).selectExpr(*READ_COLUMNS), load.number)
-        refused.append(refused_lines(judged), load.number)
+    for load in range(refused.last_number + 1, lines.last_number + 1):
+        judged = lines.read(load)
+        reads.append(accepted_lines(judged).selectExpr(*READ_COLUMNS), load)
+        refused.append(refused_lines(judged), load)
 
     result = lines.read() if loaded is None else lines.read().join(uploads, "line_id", "left_semi")
     return result.selectExpr("line_id", "status", *READ_COLUMNS)

@@ -1,5 +1,6 @@
 """The few file operations the jobs need, on whichever file system Spark is configured for."""
 
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,9 +10,30 @@ class Location:
     """A file or folder on a Hadoop-compatible file system (local, HDFS or an object store)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self.path = spark, path
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._fs.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
+
+    def is_empty_folder(self) -> bool:
+        """Whether this is a folder with nothing in it. A full one is not listed to its end."""
+        return self.exists() and not self._fs.listStatusIterator(self._path).hasNext()
 
     def matches(self) -> list[str]:
         """The existing paths that match this one as a glob pattern."""
@@ -28,6 +50,15 @@ class Location:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
+    def touch(self) -> None:
+        """Create an empty file, unless it exists."""
+        self._fs.createNewFile(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        """Give the file or folder a path that is not taken."""
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def read_text(self) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._path)
@@ -38,27 +69,30 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small text file that appears under its name only once it is complete."""
-        draft = self._path.suffix(".draft")
-        stream = self._fs.create(draft, False)
+        draft = Location(self._spark, f"{self.path}.draft")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not create {self._path.toString()}")
+        draft.move_to(self)
 
 
-class OwnFolder(Location):
-    """A folder under a name that this run invents, and the only kind that is ever removed."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+class OwnPath(Location):
+    """A file or folder that this run has made, and the only kind that is ever removed."""
 
     def remove(self) -> None:
-        """Delete the folder with everything this run put in it."""
+        """Delete it with everything this run put in it."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
 
+
+class OwnFolder(OwnPath):
+    """A folder under a name that this run invents."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+
     def remove_on_exit(self) -> None:
         """Create the folder and have it deleted when the application ends."""
         self.make_folder()

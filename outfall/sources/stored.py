@@ -1,21 +1,20 @@
-"""Result tables that a stopped job never leaves half-written.
+"""Result tables: folders of plain Parquet that any reader can open, and that a stopped job never leaves doubled.
 
-Every write goes to a new ``commit=...`` folder of plain Parquet under the table's folder and counts
-only once its marker file exists. Readers see the state before a write or after it, and nothing that
-an earlier run stored is overwritten or deleted.
+A write goes to a draft under the table's ``_writes`` folder, which readers skip, and counts once it has its record.
+The files or partitions that it supersedes are then set aside and its own are moved in. If the job stops between
+these moves, ``_SUCCESS`` is missing and the next run finishes them. Nothing that an earlier run stored is deleted.
 """
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from os import PathLike
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outfall.sources.files import Location, OwnFolder
+from outfall.sources.files import Location, OwnFolder, OwnPath
 from outfall.sources.scratch import shared_folder
 
 logger = logging.getLogger(__name__)
@@ -23,12 +22,10 @@ logger = logging.getLogger(__name__)
 Output = str | PathLike | None
 """The folder for a job's tables; ``None`` asks for a new one in the cluster's shared folder."""
 
-UPSERTS_BEFORE_COMPACTION = 8
+# Partition columns that only organise a table's files.
+BATCH, BUCKET = "batch_no", "key_bucket"
 
-_MARKER = "_COMMITTED"
-_COMMIT = "commit"
-# What a commit holds: the whole table, added rows, or the new content of some partitions or some keys.
-_WHOLE, _ADDED, _PARTITIONS, _KEYS = "whole", "added", "partitions", "keys"
+_RECORD, _CLEARED, _SUCCESS = "record.json", "cleared", "_SUCCESS"
 
 
 def output_folder(spark: SparkSession, output: Output) -> str:
@@ -44,8 +41,11 @@ def publish(rows: DataFrame, output: Output, name: str) -> DataFrame:
 
 
 def open_table(spark: SparkSession, path: str | PathLike) -> DataFrame:
-    """The current rows of a table that any job has stored."""
-    return StoredTable(spark, str(path)).read()
+    """The rows of a table that any job has stored, with the columns and types that the job wrote."""
+    _, record = _last_write(spark, str(path))
+    if not record or not Location(spark, f"{path}/{_SUCCESS}").exists():
+        raise FileNotFoundError(f"no finished write is in place in {path}")
+    return _scan(spark, str(path), record).drop(BATCH, BUCKET)
 
 
 def gathered_by(rows: DataFrame, column: str) -> DataFrame:
@@ -61,137 +61,124 @@ def same_partitions(stored: DataFrame, rows: DataFrame, column: str) -> DataFram
     return stored.where(F.col(column).isin([row[column] for row in rows.select(column).distinct().collect()]))
 
 
-class Commit(NamedTuple):
-    """One finished write: its place in the sequence, what it holds, and its folder."""
+class StoredTable:
+    """A table in the hands of its one writer, who replaces it whole or by values of its first partition column.
 
-    number: int
-    kind: str
-    path: str
+    Writes may carry a ``number``, such as a stream's batch id. A number that is not above the last one is
+    skipped, which makes a repeated batch harmless.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, *partition_by: str):
+        self.spark, self.path, self.partition_by = spark, path, list(partition_by)
+        self._own_entries: dict[str, OwnPath] = {}
+        self._spent_write: OwnFolder | None = None
+        folder, self._record = _last_write(spark, path)
+        if folder:
+            self._put_in_place(folder)
 
-class StoredTable:
-    """A table that one job at a time writes, either whole or in one of the three partial ways.
+    @property
+    def last_number(self) -> int:
+        """The number of the last write; -1 if there has been none."""
+        return self._record.get("number", -1)
 
-    Writes may carry a ``number``, such as a stream's batch id. A number that is already
-    committed is skipped, which makes a repeated batch harmless.
-    """
+    @property
+    def schema(self) -> StructType:
+        """The columns of the last write."""
+        return StructType.fromJson(self._record["schema"])
 
-    def __init__(self, spark: SparkSession, path: str, *, partition_by: str | None = None, keys: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self.partition_by = partition_by
-        self.keys = keys
-        self._own_commits: dict[int, OwnFolder] = {}
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        found = []
-        for marker in Location(self.spark, f"{self.path}/{_COMMIT}=*/{_MARKER}").matches():
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = folder.rpartition("=")[2].split("-")
-            found.append(Commit(int(number), kind, folder))
-        return sorted(found)
-
-    def live_commits(self, before: int | None = None) -> list[Commit]:
-        """The commits that make up the table now, or as it was before a given one."""
-        commits = [commit for commit in self.commits() if before is None or commit.number < before]
-        start = max((place for place, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
-        return commits[start:]
-
-    def partitions(self, before: int | None = None) -> dict[str, str]:
-        """The newest folder of every value of the partition column."""
-        return {
-            folder.rpartition("=")[2]: folder
-            for commit in self.live_commits(before)
-            for folder in Location(self.spark, f"{commit.path}/*=*").matches()
-        }
+    def partitions(self) -> list[str]:
+        """The values of the first partition column that have a folder."""
+        return [name.partition("=")[2] for name in Location(self.spark, self.path).names() if "=" in name]
 
     def read(self) -> DataFrame:
-        """The table's current rows."""
-        rows = self.read_if_any()
-        if rows is None:
+        """The table's current rows. Read them before the next write, which moves their files."""
+        if not self._record:
             raise FileNotFoundError(f"nothing has been stored in {self.path} yet")
-        return rows
-
-    def read_if_any(self, before: int | None = None) -> DataFrame | None:
-        """The table's rows now or before a given commit; ``None`` if nothing had been committed."""
-        commits = self.live_commits(before)
-        if not commits:
-            return None
-        newest = commits[-1]
-        if len(commits) > 1 and newest.kind == _PARTITIONS:
-            rows = self._scan(newest, self.partitions(before).values())
-        elif len(commits) > 1 and newest.kind == _KEYS:
-            rows = self._newest(self._versions(commits), self._description(newest)["keys"])
-        else:
-            rows = self._versions(commits)
-        return rows.drop(_COMMIT)
-
-    def read_commit(self, number: int) -> DataFrame:
-        """The rows that one write stored."""
-        return self._versions([commit for commit in self.commits() if commit.number == number]).drop(_COMMIT)
-
-    def replace(self, rows: DataFrame, number: int | None = None, **options) -> None:
-        """Make ``rows`` the table's whole content; ``options`` go to the Parquet writer."""
-        self._write(rows, _WHOLE, number, **options)
-
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, _ADDED, number)
-
-    def replace_partitions(self, rows: DataFrame, including: Iterable = ()) -> None:
+        return _scan(self.spark, self.path, self._record)
+
+    def read_if_any(self) -> DataFrame | None:
+        """The table's current rows; ``None`` if nothing has been written."""
+        return self.read() if self._record else None
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._write(rows, number, None)
+
+    def replace_partitions(self, rows: DataFrame, including: Iterable = (), number: int | None = None) -> None:
         """Replace the partitions that occur in ``rows``, and those in ``including`` even if they have no rows."""
-        self._write(rows, _PARTITIONS, None, including)
-
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Replace all rows of the keys that occur in ``rows``; a key should have only a few.
-
-        Only the changed keys are written, until so many writes have piled up that the table is stored whole.
-        """
-        commits = self.live_commits(before=number)
-        if len(commits) < UPSERTS_BEFORE_COMPACTION:
-            self._write(rows, _KEYS, number)
-        else:
-            versions = self._versions(commits).unionByName(rows.withColumn(_COMMIT, F.lit(str(number))))
-            self.replace(self._newest(versions, self.keys).drop(_COMMIT), number)
-
-    def _newest(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        newest_first = Window.partitionBy(*keys).orderBy(F.substring_index(_COMMIT, "-", 1).cast("bigint").desc())
-        return versions.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
-
-    def _versions(self, commits: list[Commit]) -> DataFrame:
-        return self._scan(commits[-1], [commit.path for commit in commits])
-
-    def _scan(self, newest: Commit, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._description(newest)["schema"]).add(_COMMIT, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*schema.names)
-
-    def _description(self, commit: Commit) -> dict:
-        return json.loads(Location(self.spark, f"{commit.path}/{_MARKER}").read_text())
-
-    def _write(self, rows: DataFrame, kind: str, number: int | None, partitions: Iterable = (), **options) -> None:
-        live = self.live_commits()
-        following = live[-1].number + 1 if live else 0
-        number = following if number is None else number
-        if number < following:
+        self._write(rows, number, including)
+
+    def _write(self, rows: DataFrame, number: int | None, partitions: Iterable | None, **options) -> None:
+        number = self.last_number + 1 if number is None else number
+        if number <= self.last_number:
             return
-        folder = OwnFolder(self.spark, self.path, f"{_COMMIT}={number:010d}-{kind}")
+        folder = OwnFolder(self.spark, f"{self.path}/_writes", f"{number:010d}")
+        draft = folder / "draft"
         try:
-            rows.write.options(**options).parquet(folder.path, partitionBy=self.partition_by)
+            rows.write.options(**options).parquet(draft.path, partitionBy=self.partition_by)
         except BaseException:
             folder.remove()
             raise
-        for value in partitions:
-            Location(self.spark, f"{folder.path}/{self.partition_by}={value}").make_folder()
-        description = {"schema": rows.schema.jsonValue(), "keys": list(self.keys)}
-        Location(self.spark, f"{folder.path}/{_MARKER}").write_text(json.dumps(description))
-        logger.info("stored %s", folder.path)
-        self._own_commits[number] = folder
-        if kind == _WHOLE and live:
-            self._remove_own_commits(below=live[0].number)
-
-    def _remove_own_commits(self, below: int) -> None:
-        """Keep a long-running stream from piling up states; the previous one stays for its readers."""
-        for number in [number for number in self._own_commits if number < below]:
-            self._own_commits.pop(number).remove()
+        for value in partitions or ():
+            (draft / f"{self.partition_by[0]}={value}").make_folder()
+        new, present = _data_names(draft), _data_names(Location(self.spark, self.path))
+        superseded = present if partitions is None else present & new
+        record = {"number": number, "schema": rows.schema.jsonValue(), "supersedes": sorted(superseded)}
+        (folder / _RECORD).write_text(json.dumps(record))
+
+        self._record, keeps_earlier_files = record, not superseded <= self._own_entries.keys()
+        self._put_in_place(folder)
+        self._own_entries |= {name: OwnPath(self.spark, f"{self.path}/{name}") for name in new}
+        if self._spent_write:
+            self._spent_write.remove()
+        self._spent_write = None if keeps_earlier_files else folder
+        logger.info("stored write %d of %s", number, self.path)
+
+    def _put_in_place(self, folder: Location) -> None:
+        """Do whichever of the last write's moves are still open."""
+        table, draft = Location(self.spark, self.path), folder / "draft"
+        if self._record["supersedes"] and not (folder / _CLEARED).exists():
+            present = set(table.names())
+            (folder / "superseded").make_folder()
+            for name in (_SUCCESS, *self._record["supersedes"]):
+                if name in self._own_entries:
+                    self._own_entries.pop(name).remove()
+                elif name in present:
+                    (table / name).move_to(folder / "superseded" / name)
+            (folder / _CLEARED).make_folder()
+        for name in _data_names(draft):
+            (draft / name).move_to(table / name)
+        (table / _SUCCESS).touch()
+
+
+class AppendedTable(StoredTable):
+    """A table that grows by one ``batch_no`` folder per write."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, BATCH)
+
+    def append(self, rows: DataFrame, number: int | None = None, **options) -> None:
+        """Add ``rows`` as the batch of this number, or as the next one; ``options`` go to the Parquet writer."""
+        number = self.last_number + 1 if number is None else number
+        self._write(rows.withColumn(BATCH, F.lit(number)), number, [number], **options)
+
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of one."""
+        rows = super().read()
+        return (rows if batch is None else rows.where(F.col(BATCH) == batch)).drop(BATCH)
+
+
+def _last_write(spark: SparkSession, path: str) -> tuple[Location | None, dict]:
+    record = max(Location(spark, f"{path}/_writes/*/{_RECORD}").matches(), default=None)
+    if record is None:
+        return None, {}
+    return Location(spark, record.removesuffix(f"/{_RECORD}")), json.loads(Location(spark, record).read_text())
+
+
+def _data_names(folder: Location) -> set[str]:
+    return {name for name in folder.names() if name.startswith("part-") or "=" in name}
+
+
+def _scan(spark: SparkSession, path: str, record: dict) -> DataFrame:
+    schema = StructType.fromJson(record["schema"])
+    return spark.read.schema(schema).parquet(path, pathGlobFilter="part-*").selectExpr(*schema.names)

@@ -9,46 +9,56 @@ from outfall.config import InvalidParameter
 from outfall.session import SHUFFLE_PARTITIONS, overriding, task_count
 from outfall.sources.files import Location
 from outfall.sources.schemas import ddl
-from outfall.sources.stored import Output, StoredTable, output_folder
+from outfall.sources.stored import BATCH, AppendedTable, Output, output_folder
 from outfall.sources.tables import Source, Tables, read_table, table_path
 
 DEFAULT_BATCHES = 3
+DEFAULT_BATCH_BYTES = 4 << 30
 _MIN_FILE_ROWS = 50_000
 
 BatchStep = Callable[[DataFrame, int], None]
 
 
+class SourceChanged(InvalidParameter):
+    """A table has lost or altered rows that a stream has already taken in."""
+
+
 class Feed:
     """One input table as a stream, with the folder that holds a job's progress and its tables.
 
-    A table that is a folder of files is followed in place, so every start picks up the files that
-    have arrived since the last. A table in a single file, or given as a DataFrame, cannot grow; it
-    is dealt out once into files that are then taken in the same way.
+    A table that is a folder of files is followed in place, ``batch_bytes`` at a time. A table in a single file, in the
+    catalog or in a DataFrame has no files to follow. At every start it is compared with a copy of what was taken in
+    before, and the rows that it has gained are dealt out into files for about ``batches`` batches.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, table: str, output: Output, job: str, batches: int):
-        if batches < 1:
-            raise InvalidParameter("a stream needs at least one batch")
+    def __init__(
+        self, spark: SparkSession, source: Source, table: str, output: Output, job: str, batches: int, batch_bytes: int
+    ):
+        if batches < 1 or batch_bytes < 1:
+            raise InvalidParameter("a stream needs at least one batch, of at least one byte")
         self.spark = spark
         self.folder = f"{output_folder(spark, output)}/{job}"
-        is_fixed = isinstance(source, Mapping) or Location(spark, table_path(source, table)).stamp()
-        path = self._dealt_out(read_table(spark, source, table), batches) if is_fixed else table_path(source, table)
-        files = spark.read.schema(ddl(table)).parquet(path).inputFiles()
-        if files and not is_fixed:
-            Tables(spark, source).require(table)
-        files_per_batch = math.ceil(len(files) / batches) if files else spark.sparkContext.defaultParallelism
-        self.rows = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        reader = spark.readStream.schema(ddl(table))
+        if isinstance(source, Mapping) or Location(spark, table_path(source, table)).stamp():
+            arrivals = AppendedTable(spark, f"{self.folder}/arrivals")
+            files_per_batch = self._deal_out(read_table(spark, source, table), arrivals, batches)
+            self.rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{arrivals.path}/{BATCH}=*")
+        else:
+            folder = Location(spark, table_path(source, table))
+            if not folder.is_empty_folder():
+                Tables(spark, source).require(table)
+            self.rows = reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder.path)
 
     def run(self, stream: DataFrame, step: BatchStep, poll_seconds: int = 0) -> None:
         """Hand each batch of a stream made from ``rows`` to ``step``, with its number.
 
         The stream ends when no file is left or, with ``poll_seconds``, looks for new ones until it is stopped.
-        After a failure Spark repeats the open batch under the same number. A step that reads its
-        tables as they were before that number, and writes under it, takes effect exactly once.
+        Batches are numbered from 1, and after a failure Spark repeats the open one. A step that writes
+        under the number takes effect exactly once. A stream that has seen no file gets an empty batch 0.
         """
         trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
         writer = (
-            stream.writeStream.foreachBatch(step)
+            stream.writeStream.foreachBatch(lambda rows, batch_id: step(rows, batch_id + 1))
             .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
@@ -60,11 +70,19 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
+        if not Location(self.spark, f"{self.folder}/progress/commits").names():
+            step(self.spark.createDataFrame([], stream.schema).limit(0), 0)
 
-    def _dealt_out(self, rows: DataFrame, batches: int) -> str:
-        per_batch = math.ceil(rows.count() / batches)
+    def _deal_out(self, rows: DataFrame, arrivals: AppendedTable, batches: int) -> int:
+        """Add the rows that ``arrivals`` lacks to it, and say how many of the new files make a batch."""
+        size, taken = rows.count(), arrivals.read_if_any()
+        if taken is not None:
+            rows, size = rows.exceptAll(taken), size - taken.count()
+            if rows.count() != size:
+                raise SourceChanged(f"the table no longer has all the rows in {arrivals.path}; start on a new output")
+        per_batch = max(1, math.ceil(size / batches))
         per_task = math.ceil(per_batch / self.spark.sparkContext.defaultParallelism)
         per_file = min(per_batch, max(per_task, _MIN_FILE_ROWS))
-        arrivals = StoredTable(self.spark, f"{self.folder}/arrivals")
-        arrivals.replace(rows, number=0, maxRecordsPerFile=per_file)
-        return arrivals.commits()[0].path
+        if size or taken is None:
+            arrivals.append(rows, maxRecordsPerFile=per_file)
+        return math.ceil(per_batch / per_file)

@@ -6,23 +6,30 @@ from outfall.plans.maintenance.accounts import change_states, deciding_states
 from outfall.plans.maintenance.uploads import accepted_lines, judge_lines, refused_lines
 from outfall.sources.schemas import ACCOUNT, READ_COLUMNS
 from outfall.sources.scratch import Scratch
-from outfall.sources.stored import Output, StoredTable
+from outfall.sources.stored import AppendedTable, Output
 from outfall.sources.tables import Source, read_table
-from outfall.streaming.feed import DEFAULT_BATCHES, Feed
+from outfall.streaming.feed import DEFAULT_BATCH_BYTES, DEFAULT_BATCHES, Feed
+from outfall.streaming.keyed import KeyedTable
 from outfall.streaming.seen import SeenRows
 
 
 def stream_upload_intake(
-    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES, poll_seconds: int = 0
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Append each valid uploaded read to the table ``accepted_reads`` once, however often it is sent.
 
     Reads are compared by value, not by text. Bad lines go to the table ``refused_lines``.
     """
-    feed = Feed(spark, source, "read_uploads", output, "stream_upload_intake", batches)
+    feed = Feed(spark, source, "read_uploads", output, "stream_upload_intake", batches, batch_bytes)
     accounts = read_table(spark, source, "accounts")
     accepted = SeenRows(spark, f"{feed.folder}/accepted_reads")
-    refused = StoredTable(spark, f"{feed.folder}/refused_lines")
+    refused = AppendedTable(spark, f"{feed.folder}/refused_lines")
 
     def take_in(lines: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
@@ -35,14 +42,20 @@ def stream_upload_intake(
 
 
 def stream_account_state(
-    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES, poll_seconds: int = 0
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep each changed account's deciding change in the table ``account_state`` as the log arrives.
 
     The state store holds one change per account, so an older change that comes late never wins.
     """
-    feed = Feed(spark, source, "account_changes", output, "stream_account_state", batches)
+    feed = Feed(spark, source, "account_changes", output, "stream_account_state", batches, batch_bytes)
     states = change_states(feed.rows)
-    table = StoredTable(spark, f"{feed.folder}/account_state", keys=ACCOUNT)
+    table = KeyedTable(spark, f"{feed.folder}/account_state", ACCOUNT)
     feed.run(deciding_states(states).selectExpr(*states.columns), table.upsert, poll_seconds)
     return table.read()

@@ -1,75 +1,71 @@
 """Keeping latest reads, and the bills that rest on them, current."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.config import DEFAULT_CYCLES, MONTHLY_FLOW, Cycles
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
-from outfall.operators.latest import latest_per_key
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.measures import FIGURES, distinct_figures, of_accounts
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
 from outfall.sources.stored import Output, StoredTable
 from outfall.sources.tables import Source, Tables
-from outfall.streaming.feed import DEFAULT_BATCHES, Feed
+from outfall.streaming.feed import DEFAULT_BATCH_BYTES, DEFAULT_BATCHES, Feed
+from outfall.streaming.keyed import KeyedTable
 
 _FIGURE_COLUMNS = [*ACCOUNT, *FIGURES, "read_dt"]
 
 
-class _LatestFigures(StoredTable):
+class LatestFigures(KeyedTable):
     """The distinct figures at each account's last read time.
 
     They are rows of a table rather than a value in the state store, because an account with many
     meters can have any number of tied reads.
     """
 
-    def __init__(self, feed: Feed):
-        super().__init__(feed.spark, f"{feed.folder}/latest_figures", keys=ACCOUNT)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/latest_figures", ACCOUNT)
+
+    def advance(self, reads: DataFrame, number: int, scratch: Scratch) -> DataFrame:
+        """Take in a batch and return the accounts that it has reads for."""
+        arriving = scratch.save(_newest_figures(reads))
+        self.upsert_saved(arriving, number, _newest_figures)
+        return arriving.selectExpr(*ACCOUNT)
 
-    def advance(self, reads: DataFrame, number: int) -> DataFrame:
-        """Take in a batch and return the current figures of at least the accounts that it changes."""
-        rows = reads.selectExpr(*_FIGURE_COLUMNS, "read_dt AS arriving_dt")
-        if commits := self.live_commits(before=number):
-            rows = rows.unionByName(self._versions(commits), allowMissingColumns=True)
-        changed = (
-            rows.groupBy(*ACCOUNT)
-            .agg(F.expr("max(read_dt) AS read_dt"), F.expr("max(arriving_dt) AS arriving_dt"))
-            .where("arriving_dt = read_dt")
-        )
-        figures = splittable_join(rows, changed, [*ACCOUNT, "read_dt"], "left_semi")
-        self.upsert(distinct_figures(figures), number)
-        return self.read_commit(number)
 
-    def _newest(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return distinct_figures(latest_per_key(versions, keys, "read_dt"))
+def _newest_figures(reads: DataFrame) -> DataFrame:
+    newest = reads.groupBy(*ACCOUNT).agg(F.max("read_dt").alias("read_dt"))
+    return distinct_figures(splittable_join(reads, newest, newest.columns, "left_semi"))
 
 
 def stream_latest_reads(
-    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES, poll_seconds: int = 0
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep every account's last read time and flow in the table ``latest_reads`` as reads arrive.
 
     A late older read changes nothing; a late tied read counts unless it repeats a figure.
     """
-    feed = Feed(spark, source, "meter_reads", output, "stream_latest_reads", batches)
-    figures = _LatestFigures(feed)
-    latest = StoredTable(spark, f"{feed.folder}/latest_reads", keys=ACCOUNT)
+    feed = Feed(spark, source, "meter_reads", output, "stream_latest_reads", batches, batch_bytes)
+    figures = LatestFigures(spark, feed.folder)
+    latest = KeyedTable(spark, f"{feed.folder}/latest_reads", ACCOUNT)
 
     def update(reads: DataFrame, number: int) -> None:
-        accounts = (
-            figures.advance(reads, number)
-            .groupBy(*ACCOUNT)
-            .agg(
+        with Scratch(spark) as scratch:
+            changed = figures.rows_of(figures.advance(reads, number, scratch))
+            accounts = changed.groupBy(*ACCOUNT).agg(
                 F.expr("max(read_dt) AS last_read_dt"),
                 F.expr("count(*) AS tied_reads"),
                 F.expr("sum(consumption) AS latest_flow"),
             )
-        )
-        latest.upsert(accounts, number)
+            latest.upsert(accounts, number)
 
     feed.run(feed.rows.selectExpr(*_FIGURE_COLUMNS), update, poll_seconds)
     return latest.read()
@@ -82,34 +78,37 @@ def stream_sewer_only_flow(
     *,
     cycles: Cycles = DEFAULT_CYCLES,
     batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
     poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep the bills of monthly-flow sewer-only accounts in the table ``sewer_only_flow`` as reads arrive.
 
     Accounts and links are fixed when the stream first starts. Each batch recomputes only the
-    addresses at which it changes a latest read.
+    addresses that it has reads for.
     """
-    feed = Feed(spark, source, "meter_reads", output, "stream_sewer_only_flow", batches)
+    feed = Feed(spark, source, "meter_reads", output, "stream_sewer_only_flow", batches, batch_bytes)
     accounts = _linked_accounts(feed, Tables(spark, source), cycles)
     billed, water = accounts.where("water_rows = 0").drop("water_rows"), accounts.where("water_rows > 0")
-    figures = _LatestFigures(feed)
-    bills = StoredTable(spark, f"{feed.folder}/sewer_only_flow", keys=ACCOUNT)
+    figures = LatestFigures(spark, feed.folder)
+    bills = KeyedTable(spark, f"{feed.folder}/sewer_only_flow", ACCOUNT)
 
     def update(reads: DataFrame, number: int) -> None:
-        changed = figures.advance(of_accounts(reads, water), number)
-        addresses = water.join(changed.selectExpr(*ACCOUNT).distinct(), ACCOUNT).select("address_key").distinct()
-        feeding = splittable_join(water, addresses, ["address_key"], "left_semi")
-        totals = (
-            figures.read()
-            .groupBy(*ACCOUNT)
-            .agg(F.expr("sum(consumption) AS flow"))
-            .join(feeding, ACCOUNT)
-            .groupBy("address_key")
-            .agg(as_total(F.expr("sum(water_rows * flow)")).alias("billable_consumption"))
-        )
-        affected = splittable_join(billed, addresses, ["address_key"], "left_semi") if number else billed
-        rows = splittable_join(affected, totals, ["address_key"], "left")
-        bills.upsert(rows.selectExpr(*billed.columns, "billable_consumption"), number)
+        with Scratch(spark) as scratch:
+            changed = figures.advance(of_accounts(reads, water), number, scratch)
+            addresses = scratch.save(of_accounts(water, changed).select("address_key").distinct())
+            feeding = scratch.save(splittable_join(water, addresses, ["address_key"], "left_semi"))
+            totals = (
+                figures.rows_of(feeding)
+                .groupBy(*ACCOUNT)
+                .agg(F.expr("sum(consumption) AS flow"))
+                .join(feeding, ACCOUNT)
+                .groupBy("address_key")
+                .agg(as_total(F.expr("sum(water_rows * flow)")).alias("billable_consumption"))
+            )
+            is_first = bills.last_number < 0
+            affected = billed if is_first else splittable_join(billed, addresses, ["address_key"], "left_semi")
+            rows = splittable_join(affected, totals, ["address_key"], "left")
+            bills.upsert(rows.selectExpr(*billed.columns, "billable_consumption"), number)
 
     feed.run(feed.rows.selectExpr(*_FIGURE_COLUMNS), update, poll_seconds)
     return bills.read()
@@ -118,7 +117,7 @@ def stream_sewer_only_flow(
 def _linked_accounts(feed: Feed, tables: Tables, cycles: Cycles) -> DataFrame:
     """The accounts to bill, which have no water rows, and the water accounts that feed them."""
     stored = StoredTable(feed.spark, f"{feed.folder}/linked_accounts")
-    if not stored.commits():
+    if stored.last_number < 0:
         with Scratch(feed.spark) as scratch:
             links = Links.by_address(tables, cycles, scratch)
             both_sides = links.sewer_only(MONTHLY_FLOW).unionByName(links.linked_water(MONTHLY_FLOW))

@@ -4,26 +4,35 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outfall.functions.rules import as_total
+from outfall.plans.billing.measures import of_accounts
 from outfall.sources.schemas import ACCOUNT, METER
-from outfall.sources.stored import Output, StoredTable
+from outfall.sources.scratch import Scratch, materialize
+from outfall.sources.stored import Output
 from outfall.sources.tables import Source, read_table
-from outfall.streaming.feed import DEFAULT_BATCHES, Feed
+from outfall.streaming.feed import DEFAULT_BATCH_BYTES, DEFAULT_BATCHES, Feed
+from outfall.streaming.keyed import KeyedTable
 from outfall.streaming.seen import SeenRows
 
 _DAY_AND_CYCLE = ["read_day", "billing_cycle"]
 
 
 def stream_daily_read_totals(
-    spark: SparkSession, source: Source, output: Output = None, *, batches: int = DEFAULT_BATCHES, poll_seconds: int = 0
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep the reads per day and billing cycle in the table ``daily_read_totals`` as they arrive.
 
     A read counts on the day of its date, however late it comes. Reads of unknown accounts share the
     null cycle. A batch rewrites only the days and cycles that it adds to.
     """
-    feed = Feed(spark, source, "meter_reads", output, "stream_daily_read_totals", batches)
-    cycles = read_table(spark, source, "accounts").selectExpr(*ACCOUNT, "billing_cycle").distinct()
-    totals = StoredTable(spark, f"{feed.folder}/daily_read_totals", keys=_DAY_AND_CYCLE)
+    feed = Feed(spark, source, "meter_reads", output, "stream_daily_read_totals", batches, batch_bytes)
+    cycles = materialize(read_table(spark, source, "accounts").selectExpr(*ACCOUNT, "billing_cycle").distinct())
+    totals = KeyedTable(spark, f"{feed.folder}/daily_read_totals", _DAY_AND_CYCLE)
     counted = feed.rows.where("read_dt IS NOT NULL").selectExpr(
         *ACCOUNT,
         "CAST(read_dt AS date) AS read_day",
@@ -32,14 +41,13 @@ def stream_daily_read_totals(
         "consumption",
     )
 
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_DAY_AND_CYCLE).agg(*_sums())
+
     def update(reads: DataFrame, number: int) -> None:
-        per_account = reads.groupBy(*ACCOUNT, "read_day").agg(*_sums())
-        rows = per_account.join(cycles, ACCOUNT, "left").withColumn("is_new", F.lit(True))
-        stored = totals.read_if_any(before=number)
-        if stored is not None:
-            rows = rows.unionByName(stored, allowMissingColumns=True)
-        summed = rows.groupBy(*_DAY_AND_CYCLE).agg(*_sums(), F.bool_or("is_new").alias("is_changed"))
-        totals.upsert(summed.where("is_changed").drop("is_changed"), number)
+        with Scratch(spark) as scratch:
+            per_account = scratch.save(reads.groupBy(*ACCOUNT, "read_day").agg(*_sums()))
+            totals.upsert(summed(per_account.join(of_accounts(cycles, per_account), ACCOUNT, "left")), number, summed)
 
     feed.run(counted, update, poll_seconds)
     return totals.read()
@@ -52,15 +60,16 @@ def stream_meter_spells(
     *,
     gap_days: int = 45,
     batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
     poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep the spells in which each meter is read regularly in the table ``meter_spells``.
 
     More than ``gap_days`` without a read end a spell. A late read may extend a spell or unite two.
     """
-    feed = Feed(spark, source, "meter_reads", output, "stream_meter_spells", batches)
+    feed = Feed(spark, source, "meter_reads", output, "stream_meter_spells", batches, batch_bytes)
     read_times = SeenRows(spark, f"{feed.folder}/read_times")
-    spells = StoredTable(spark, f"{feed.folder}/meter_spells", keys=[METER])
+    spells = KeyedTable(spark, f"{feed.folder}/meter_spells", [METER])
 
     def update(times: DataFrame, number: int) -> None:
         new_times = read_times.add(times, number)
@@ -74,10 +83,7 @@ def stream_meter_spells(
             )
             .drop("stretch")
         )
-        stored = spells.read_if_any(before=number)
-        if stored is not None:
-            pieces = pieces.unionByName(stored.join(new_times.select(METER).distinct(), METER, "left_semi"))
-        spells.upsert(_united(pieces, gap_days), number)
+        spells.upsert(pieces, number, lambda rows: _united(rows, gap_days))
 
     feed.run(feed.rows.select(METER, "read_dt").dropna(), update, poll_seconds)
     return spells.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.sources.stored import StoredTable, gathered_by, same_partitions
+from outfall.sources.stored import BATCH, StoredTable, gathered_by, same_partitions
 
 APPENDS_BEFORE_COMPACTION = 64
 
@@ -18,25 +18,27 @@ class SeenRows:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, partition_by=_QUARTER)
+        self._table = StoredTable(spark, path, BATCH, _QUARTER)
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return the rows that no earlier batch had."""
-        # Each batch owns two commit numbers: one to merge the small files of earlier batches, one for its rows.
+        # Each batch owns two write numbers: one to merge the small files of earlier batches, one for its rows.
         compaction, addition = 2 * batch, 2 * batch + 1
-        if len(self._table.live_commits(before=addition)) >= APPENDS_BEFORE_COMPACTION:
-            self._table.replace(gathered_by(self._table.read(), _QUARTER), compaction)
+        if len(self._table.partitions()) >= APPENDS_BEFORE_COMPACTION:
+            merged = self._table.read().withColumn(BATCH, F.lit(batch - 1))
+            self._table.replace(gathered_by(merged, _QUARTER), compaction)
 
         quarter = F.expr("concat(year(CAST(read_dt AS date)), '-Q', quarter(CAST(read_dt AS date)))")
         new = rows.distinct()
-        seen = self._table.read_if_any(before=addition)
+        seen = self._table.read_if_any()
         if seen is not None:
             nearby = same_partitions(seen, rows.select(quarter.alias(_QUARTER)), _QUARTER)
             # Picking out the repeats first lets a small batch be checked without shuffling the history.
             new = new.join(nearby.join(new, rows.columns, "left_semi"), rows.columns, "left_anti")
-        self._table.append(gathered_by(new.withColumn(_QUARTER, quarter), _QUARTER), addition)
-        return self._table.read_commit(addition).drop(_QUARTER)
+        placed = new.withColumns({BATCH: F.lit(batch), _QUARTER: quarter})
+        self._table.replace_partitions(gathered_by(placed, _QUARTER), number=addition)
+        return self._table.read().where(F.col(BATCH) == batch).drop(BATCH, _QUARTER)
 
     def read(self) -> DataFrame:
         """All rows stored so far."""
-        return self._table.read().drop(_QUARTER)
+        return self._table.read().drop(BATCH, _QUARTER)
