@@ -1,9 +1,9 @@
 """Learning from clerks' verdicts whether two lots are one place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.models.fitting import fit_probability, is_held_out
+from outfall.models.fitting import DEFAULT_PASSES, fit_probability, is_held_out
 from outfall.operators.joins import splittable_join
 from outfall.plans.addresses.parsing import parsed_lots
 from outfall.sources.scratch import Scratch
@@ -27,9 +27,10 @@ _DOUBTS = {
     "no_number": "a.house_number IS NULL OR b.house_number IS NULL",
     "no_street": "a.street IS NULL OR b.street IS NULL",
 }
+_REVIEW = ["review_id", "same_premises", "held_out"]
 
 
-def address_match_model(spark: SparkSession, source: Source) -> DataFrame:
+def address_match_model(spark: SparkSession, source: Source, *, max_passes: int = DEFAULT_PASSES) -> DataFrame:
     """For each reviewed pair of known lots, decided or not, the learned chance that they are one place.
 
     The model sees only how the two parsed addresses differ, so the order of a pair does not matter.
@@ -37,15 +38,28 @@ def address_match_model(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     scratch = Scratch(spark)
-    lots = scratch.save(parsed_lots(tables))
+    rows = scratch.save(reviewed_pairs(tables, scratch.save(parsed_lots(tables))))
+    scored = rows.select(*_REVIEW, fit_match_score(rows, max_passes).alias("score"))
+    return scored.withColumn("predicted_same", F.col("score") >= 0.5)
+
+
+def reviewed_pairs(tables: Tables, parsed: DataFrame) -> DataFrame:
+    """Each review of two known lots, with the ways in which their parsed addresses differ."""
     pairs = tables["address_reviews"].withColumn("held_out", is_held_out("review_id"))
     for side in "ab":
-        addresses = lots.selectExpr(f"lot_no AS lot_no_{side}", f"struct(*) AS {side}")
+        addresses = parsed.selectExpr(f"lot_no AS lot_no_{side}", f"struct(*) AS {side}")
         pairs = splittable_join(pairs, addresses, [f"lot_no_{side}"])
+    return compare_addresses(pairs, *_REVIEW)
+
+
+def compare_addresses(pairs: DataFrame, *carrying: str) -> DataFrame:
+    """Turn the parsed addresses ``a`` and ``b`` of each pair into the model's features."""
+    tests = (f"if({test}, 1, 0) AS {name}" for name, test in (_CONFLICTS | _DOUBTS).items())
+    return pairs.selectExpr(*carrying, *tests).withColumn("any_conflict", F.greatest(*_CONFLICTS))
+
 
-    review, tests = ["review_id", "same_premises", "held_out"], _CONFLICTS | _DOUBTS
-    compared = pairs.selectExpr(*review, *(f"if({test}, 1, 0) AS {name}" for name, test in tests.items()))
-    rows = scratch.save(compared.withColumn("any_conflict", F.greatest(*_CONFLICTS)))
+def fit_match_score(reviews: DataFrame, max_passes: int) -> Column:
+    """The chance that two compared addresses are one place, learned from the reviews that are not held out."""
     agrees = F.expr("if(any_conflict + no_street = 0, 0.9D, 0.1D)")
-    score = fit_probability(rows.where("NOT held_out"), [*tests, "any_conflict"], F.col("same_premises"), agrees)
-    return rows.select(*review, score.alias("score")).withColumn("predicted_same", F.col("score") >= 0.5)
+    features = [*_CONFLICTS, *_DOUBTS, "any_conflict"]
+    return fit_probability(reviews.where("NOT held_out"), features, F.col("same_premises"), agrees, max_passes)

@@ -4,6 +4,7 @@ Both fits solve normal equations, so they take a handful of passes over the exam
 features-by-features matrix leaves the executors. Features must be finite and not null.
 """
 
+import logging
 from collections.abc import Collection
 
 from pyspark.ml.feature import VectorAssembler
@@ -11,10 +12,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 MIN_EXAMPLES = 10
+DEFAULT_PASSES = 25
 _HOLD_OUT_ONE_IN = 5
 _PENALTY = 1e-4
-_MAX_PASSES = 8
+_TOLERANCE = 1e-3
 
 
 def is_held_out(id_column: str) -> Column:
@@ -22,14 +26,22 @@ def is_held_out(id_column: str) -> Column:
     return F.col(id_column) % _HOLD_OUT_ONE_IN == 0
 
 
-def fit_probability(examples: DataFrame, features: Collection[str], label: Column, fallback: Column) -> Column:
+def warn_if_unsettled(passes: int, max_passes: int) -> None:
+    """Say so if a fit has used up its passes."""
+    if passes >= max_passes:
+        logger.warning("the fit was stopped after %d passes and may not have settled; raise max_passes", passes)
+
+
+def fit_probability(
+    examples: DataFrame, features: Collection[str], label: Column, fallback: Column, max_passes: int = DEFAULT_PASSES
+) -> Column:
     """The chance of a boolean label by logistic regression, or ``fallback`` if either class is too rare."""
     training = _assembled(examples, features, label).persist()
     try:
         class_sizes = [row["count"] for row in training.groupBy("label").count().collect()]
         if len(class_sizes) < 2 or min(class_sizes) < MIN_EXAMPLES:
-            return fallback
-        return 1 / (1 + F.exp(-_fitted(training, features, family="binomial", maxIter=_MAX_PASSES)))
+            return _by_rule(fallback)
+        return 1 / (1 + F.exp(-_fitted(training, features, family="binomial", maxIter=max_passes, tol=_TOLERANCE)))
     finally:
         training.unpersist()
 
@@ -44,12 +56,17 @@ def fit_typical_value(
     """
     training = _assembled(examples, features, label)
     if len(training.take(MIN_EXAMPLES)) < MIN_EXAMPLES:
-        return fallback
+        return _by_rule(fallback)
     error = F.abs(F.col("label") - _fitted(training, features))
     weighted = training.withColumn("weight", outlier_error / F.greatest(error, F.lit(outlier_error)))
     return _fitted(weighted, features, weightCol="weight")
 
 
+def _by_rule(fallback: Column) -> Column:
+    logger.warning("fewer than %d examples to learn from; a fixed rule is used instead", MIN_EXAMPLES)
+    return fallback
+
+
 def _assembled(examples: DataFrame, features: Collection[str], label: Column) -> DataFrame:
     labelled = examples.select(label.cast("double").alias("label"), *features).where("label IS NOT NULL")
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
@@ -57,5 +74,6 @@ def _assembled(examples: DataFrame, features: Collection[str], label: Column) ->
 
 def _fitted(training: DataFrame, features: Collection[str], **settings) -> Column:
     model = GeneralizedLinearRegression(regParam=_PENALTY, **settings).fit(training)
+    warn_if_unsettled(model.summary.numIterations, model.getMaxIter())
     terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist()))
     return sum(terms, F.lit(model.intercept))

@@ -9,6 +9,7 @@ from outfall.concurrency import side_by_side
 from outfall.config import WINTER_PERIODS
 from outfall.functions.columns import computed_once
 from outfall.functions.statistics import median_of_sorted
+from outfall.models.fitting import warn_if_unsettled
 from outfall.plans.usage.monthly import over_monthly_use
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import materialize
@@ -17,10 +18,12 @@ from outfall.sources.tables import Source, read_table
 # Spread-out starts tend to spend a cluster on a few freak profiles and random starts tend to miss
 # small groups, so both are tried and the tightest result is kept.
 _STARTS = (("random", 1), ("k-means||", 2), ("k-means||", 3))
-_MAX_PASSES = 12
+_TOLERANCE = 2e-3
 
 
-def seasonal_profile_clusters(spark: SparkSession, source: Source, *, clusters: int = 4) -> DataFrame:
+def seasonal_profile_clusters(
+    spark: SparkSession, source: Source, *, clusters: int = 4, max_passes: int = 40
+) -> DataFrame:
     """Clusters of accounts whose use is spread alike over the year, and each account's winter share.
 
     A profile is the median use of each of the twelve periods, as shares of their sum. Where the winter
@@ -32,7 +35,7 @@ def seasonal_profile_clusters(spark: SparkSession, source: Source, *, clusters:
     if rows.isEmpty():
         clustered = rows.withColumn("cluster_no", F.lit(0))
     else:
-        clustered = _best_model(rows, clusters).transform(rows)
+        clustered = _best_model(rows, clusters, max_passes).transform(rows)
     winter_share = " + ".join(f"profile[{period - 1}]" for period in WINTER_PERIODS)
     return clustered.selectExpr(*ACCOUNT, f"{winter_share} AS winter_share", "cluster_no")
 
@@ -51,11 +54,13 @@ def _profiles(months: DataFrame) -> DataFrame:
     )
 
 
-def _best_model(rows: DataFrame, clusters: int) -> KMeansModel:
+def _best_model(rows: DataFrame, clusters: int, max_passes: int) -> KMeansModel:
     def fit(start: tuple[str, int]) -> KMeansModel:
         mode, seed = start
         # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
-        k_means = KMeans(k=clusters, initMode=mode, seed=seed, maxIter=_MAX_PASSES, solver="row")
+        k_means = KMeans(k=clusters, initMode=mode, seed=seed, maxIter=max_passes, tol=_TOLERANCE, solver="row")
         return k_means.setPredictionCol("cluster_no").fit(rows)
 
-    return min(side_by_side(rows.sparkSession, fit, _STARTS), key=lambda model: model.summary.trainingCost)
+    best = min(side_by_side(rows.sparkSession, fit, _STARTS), key=lambda model: model.summary.trainingCost)
+    warn_if_unsettled(best.summary.numIter, max_passes)
+    return best

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from outfall.config import NON_RESIDENTIAL, RESIDENTIAL, WINTER_PERIODS
 from outfall.functions.statistics import log_use
-from outfall.models.fitting import fit_probability, is_held_out
+from outfall.models.fitting import DEFAULT_PASSES, fit_probability, is_held_out
+from outfall.operators.skew import aggregate_within_keys
 from outfall.plans.billing.selection import located_accounts
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import materialize
 from outfall.sources.tables import Source, Tables
 
 _SUMMER_PERIODS = (6, 7, 8, 9)
-# Reads are capped here, so that one rolled-over register does not decide an account's features.
-_USE_CAP = 2000
+_SKETCH_ACCURACY = 200
 
 _FEATURES = {
     "level": "level",
@@ -27,7 +27,7 @@ _FEATURES = {
 }
 
 
-def unit_type_model(spark: SparkSession, source: Source) -> DataFrame:
+def unit_type_model(spark: SparkSession, source: Source, *, max_passes: int = DEFAULT_PASSES) -> DataFrame:
     """For each metered account, the chance that its premises are non-residential, learned from reads alone.
 
     The level and the seasonal shape of use are fitted to the categories that can be classified.
@@ -37,24 +37,30 @@ def unit_type_model(spark: SparkSession, source: Source) -> DataFrame:
     accounts = located_accounts(tables).select(*ACCOUNT, "unit_type", is_held_out("lot_no").alias("held_out"))
     rows = materialize(accounts.join(_use_features(tables["meter_reads"]), ACCOUNT))
     uses_much = 1 / (1 + F.exp(4 - F.col("level")))
-    score = fit_probability(rows.where("NOT held_out"), _FEATURES, F.col("unit_type") == NON_RESIDENTIAL, uses_much)
+    label = F.col("unit_type") == NON_RESIDENTIAL
+    score = fit_probability(rows.where("NOT held_out"), _FEATURES, label, uses_much, max_passes)
     return rows.select(*accounts.columns, score.alias("score")).withColumn(
         "predicted_type", F.when(F.col("score") >= 0.5, NON_RESIDENTIAL).otherwise(RESIDENTIAL)
     )
 
 
 def _use_features(reads: DataFrame) -> DataFrame:
-    summer = f"avg(use) FILTER (WHERE reading_period IN {_SUMMER_PERIODS})"
-    winter = f"avg(use) FILTER (WHERE reading_period IN {WINTER_PERIODS})"
-    return (
-        reads.where("consumption IS NOT NULL")
-        .withColumn("use", F.nullifzero(log_use(F.least("consumption", F.lit(_USE_CAP)))))
-        .groupBy(*ACCOUNT)
-        .agg(
-            F.expr("coalesce(avg(use), 0) AS level"),
-            F.expr(f"coalesce({summer} - {winter}, 0) AS summer_rise"),
-            F.expr("coalesce(stddev_pop(use), 0) AS variation"),
+    """Medians and quartiles, so that a rolled-over register does not decide an account's features in any unit."""
+
+    def median(periods: tuple[int, ...]) -> str:
+        return f"percentile_approx(use, 0.5, {_SKETCH_ACCURACY}) FILTER (WHERE reading_period IN {periods})"
+
+    def summarised(uses: DataFrame) -> DataFrame:
+        return uses.groupBy(*ACCOUNT).agg(
+            F.expr(f"percentile_approx(use, array(0.25, 0.5, 0.75), {_SKETCH_ACCURACY}) AS quartiles"),
+            F.expr(f"coalesce({median(_SUMMER_PERIODS)} - {median(WINTER_PERIODS)}, 0) AS summer_rise"),
             F.expr("1 - count(use) / count(*) AS zero_share"),
         )
+
+    use = F.nullifzero(log_use("consumption")).cast("float").alias("use")
+    uses = reads.dropna(subset=[*ACCOUNT, "consumption"]).select(*ACCOUNT, "reading_period", use)
+    return (
+        aggregate_within_keys(uses, ACCOUNT, summarised)
+        .selectExpr("*", "coalesce(quartiles[1], 0) AS level", "coalesce(quartiles[2] - quartiles[0], 0) AS variation")
         .selectExpr(*ACCOUNT, *(f"{feature} AS {name}" for name, feature in _FEATURES.items()))
     )

@@ -1,8 +1,6 @@
 """Splitting typed addresses into their parts, so that the units of a building link to it."""
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.config import DEFAULT_CYCLES, Cycles
@@ -15,33 +13,41 @@ from outfall.sources.tables import Source, Tables
 # Standard words for compass directions and for parts of a building. The word list's others are suffixes.
 DIRECTIONS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 UNIT_WORDS = ("APT", "BLDG", "STE", "UNIT", "#")
-MAX_SUFFIXES = 5000
 
 BUILDING_PARTS = ["house_number", "direction", "street", "suffix"]
 BUILDING_KEY = ["building_address", "zip5"]
 
 _BRACKETED = r"\([^)]*\)?|\[[^\]]*\]?"
-_UNIT = rf"(?:^| )((?:{'|'.join(UNIT_WORDS)})(?: #)? [^ ]+)"
+# A unit's label has a digit or is a letter or two; after a unit word, anything else is prose.
+_UNIT = rf"(?:^| )((?:{'|'.join(UNIT_WORDS)})(?: #)? (?:[^ ]*[0-9][^ ]*|[^ #]{{1,2}})(?![^ ]))"
 _HOUSE_NUMBER = r"^(.*?)(?<![^ ])([0-9]+(?:-[0-9]+|-?[A-Z])?(?: [0-9]/[0-9])?)(?: |$)"
+# While a street line is parsed, its suffix words end in a period, which no other word can contain.
+_SUFFIX = r"[^ ]+\."
+_DIRECTION = "|".join(DIRECTIONS)
+_ENDING = rf" ({_SUFFIX})(?: ({_DIRECTION}))?"
 
 
 def parsed_lots(tables: Tables) -> DataFrame:
     """One row per lot with the parts of its address in standard words; a part that is absent is null.
 
-    Text in brackets and text after the street suffix is a pasted note. The unit is taken out first,
-    then the house number, and what is left is the direction, street and suffix.
+    The unit is taken out first, then the house number, and what is left is the direction, the street and its last
+    suffix. Text in brackets is a pasted note, and so is text after a street line that another lot in the zip has.
     """
     text = street_text()
     without_notes = F.replace(F.regexp_replace(text, _BRACKETED, " "), F.lit("#"), F.lit(" # "))
-    lots = with_standard_words(tables["lots"].withColumn("words", words_of(without_notes)), tables["address_words"])
+    lots = tables["lots"].withColumns(
+        {"words": words_of(without_notes), "bracketed": F.regexp_extract_all(text, F.lit(_BRACKETED), 0)}
+        | standard_place()
+    )
+    lots = with_standard_words(lots, _with_marked_suffixes(tables["address_words"]))
     lots = _take_house_number(_take_unit(lots.withColumn("rest", F.array_join("words", " "))))
-    lots = _split_street_line(lots, _suffixes(tables["address_words"]))
+    lots = materialize(lots.select("lot_no", "house_number", "unit", "rest", "bracketed", *standard_place()))
+    lots = _split_street_line(_take_trailing_note(lots))
     derived = {
-        "note": null_if_empty(F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_BRACKETED), 0), "trailing_text")),
+        "note": null_if_empty(F.concat_ws(" ", "bracketed", "trailing_text")),
         "building_address": F.when(F.isnotnull("street"), F.concat_ws(" ", *BUILDING_PARTS)),
-        **standard_place(),
     }
-    return lots.withColumns(derived).selectExpr("lot_no", *BUILDING_PARTS, "unit", *derived)
+    return lots.withColumns(derived).selectExpr("lot_no", *BUILDING_PARTS, "unit", *derived, *standard_place())
 
 
 def address_field_parsing(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,11 +81,13 @@ def links_by_building(spark: SparkSession, source: Source, *, cycles: Cycles = D
     return relinked(tables, cycles, buildings)
 
 
-def _suffixes(address_words: DataFrame) -> list[str]:
-    words = address_words.select("standard_word").distinct().take(MAX_SUFFIXES + 1)
-    if len(words) > MAX_SUFFIXES:
-        raise ValueError(f"address_words has more than {MAX_SUFFIXES} standard words")
-    return sorted({row.standard_word for row in words} - {*DIRECTIONS, *UNIT_WORDS})
+def _with_marked_suffixes(address_words: DataFrame) -> DataFrame:
+    """The word list, in which each standard word also stands for itself, with a period after every suffix."""
+    own_spellings = address_words.selectExpr("standard_word AS spelling").dropna()
+    spellings = address_words.unionByName(own_spellings, allowMissingColumns=True).groupBy("spelling")
+    word = F.coalesce(F.max("standard_word"), "spelling")
+    marked = F.when(word.isin(*DIRECTIONS, *UNIT_WORDS), word).otherwise(F.concat(word, F.lit(".")))
+    return spellings.agg(marked.alias("standard_word"))
 
 
 def _take_unit(lots: DataFrame) -> DataFrame:
@@ -93,14 +101,33 @@ def _take_house_number(lots: DataFrame) -> DataFrame:
     return lots.withColumns({"house_number": null_if_empty(number), "rest": rest})
 
 
-def _split_street_line(lots: DataFrame, suffixes: list[str]) -> DataFrame:
-    """In ``N ST`` the direction is the street's name, and in ``OLD CT RD`` only the last suffix is one."""
-    direction, suffix = "|".join(DIRECTIONS), "|".join(map(re.escape, suffixes)) or "(?!)"
-    start = rf"(?:({direction})(?:$| (?!(?:{suffix})$)))?"
-    ending = rf" ({suffix})(?! (?:{suffix})(?: |$))(?: ({direction})| (.+))?"
-    before, street, last_suffix, after, trailing = (
-        null_if_empty(F.regexp_extract("rest", rf"(?s)^{start}(.*?)(?:{ending})?$", group)) for group in range(1, 6)
-    )
-    return lots.withColumns(
-        {"direction": F.coalesce(before, after), "street": street, "suffix": last_suffix, "trailing_text": trailing}
+def _take_trailing_note(lots: DataFrame) -> DataFrame:
+    """Shorten a line that does not end in a suffix to a beginning that is a whole street line in its zip.
+
+    That is the longest such beginning that ends in a suffix, or else the shortest.
+    """
+    ends_in_suffix, cut = F.col("rest").rlike(f"{_ENDING}$"), F.col("cut")
+    line_in_zip = F.xxhash64("zip5", "rest").alias("line")
+    known = lots.where(~F.col("rest").rlike(f"^(?:{_DIRECTION}|{_SUFFIX})$")).select(line_in_zip)
+    beginnings = (
+        lots.where(~ends_in_suffix & F.col("rest").contains(" "))
+        .withColumn("cut", F.expr("explode(sequence(1, regexp_count(rest, ' ')))"))
+        .withColumn("rest", F.expr("substring_index(rest, ' ', cut)"))
+        .select("lot_no", line_in_zip, F.when(ends_in_suffix, cut).otherwise(-cut).alias("cut"))
     )
+    cuts = splittable_join(beginnings, known.distinct(), ["line"]).groupBy("lot_no").agg(F.abs(F.max(cut)).alias("cut"))
+    line = F.expr("substring_index(rest, ' ', cut)")
+    note = _unmarked(F.substr("rest", F.length(line) + 2))
+    return lots.join(cuts, "lot_no", "left").withColumns({"rest": F.coalesce(line, "rest"), "trailing_text": note})
+
+
+def _split_street_line(lots: DataFrame) -> DataFrame:
+    """In ``N ST`` the direction is the street's name, and in ``MOUNT ST HELENS AVE`` only the last suffix is one."""
+    line = rf"(?s)^(?:({_DIRECTION})(?:$| (?!{_SUFFIX}$)))?(.*?)(?:{_ENDING})?$"
+    before, street, suffix, after = (null_if_empty(F.regexp_extract("rest", line, group)) for group in range(1, 5))
+    parts = {"direction": F.coalesce(before, after), "street": _unmarked(street), "suffix": _unmarked(suffix)}
+    return lots.withColumns(parts)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit("."))

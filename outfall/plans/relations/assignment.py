@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, Cycles
+from outfall.config import DEFAULT_CYCLES, MONTHLY_FLOW, WINTER_AVERAGE, Cycles
 from outfall.functions.rules import as_total
-from outfall.operators.joins import splittable_join
+from outfall.operators.joins import splittable_join, with_match_flag
 from outfall.operators.ordering import along_keys
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.measures import latest_flow, of_accounts, winter_sums
+from outfall.plans.billing.measures import latest_flow, winter_sums
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
 from outfall.sources.tables import Source, Tables
@@ -22,60 +22,98 @@ EVIDENCE = {
     "SAME_CITY": "upper(nullif(city, ''))",
     "ADDRESS_ONLY": "''",
 }
+# Among sewer-only accounts with equal evidence: those billed on the kind of history that the water account has, then
+# those that are billed at all, then the rest. Each value is what the two sides must agree in.
+FITS = {
+    "BILLED_ON_ITS_HISTORY": f"if(is_sewer_only, billing_type, if(has_averages, '{WINTER_AVERAGE}', '{MONTHLY_FLOW}'))",
+    "BILLED_OTHERWISE": "if(is_sewer_only AND billing_type IS NULL, NULL, '')",
+    "NOT_BILLED": "''",
+}
 
-_GROUP = ["address_key", "evidence_rank", "shared"]
+_GROUP = ["address_key", "match_rank", "shared"]
+_CLAIM = [*_GROUP, "sewer_lot_no"]
 
 
 def shared_address_assignment(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """Give each water account at an address with several sewer-only accounts to exactly one of them.
 
-    It goes to the account with which it has the strongest ``evidence`` in common. If several
-    ``candidates`` tie, the water accounts are dealt out among them in lot order, starting with those
-    that have no stronger match, and the staff should confirm the result. ``contribution`` is what the
-    water account adds to that account's total on the report, so each water account is billed once.
-    Accounts meet through what they share, never in pairs.
+    It goes to the account with which it has the strongest ``evidence`` in common; among equals, to the best ``fit``
+    for its kind of history, and then to the nearest lot number. If ``candidates`` still tie, the water accounts are
+    dealt out among them and marked ``is_guess`` for the staff to confirm. ``contribution`` is what the water account
+    adds to that account's total; it is null where the fit is NOT_BILLED, which happens only if no billable account
+    has as much evidence. Accounts meet through what they share, never in pairs.
     """
     tables = Tables(spark, source)
     scratch = Scratch(spark)
     links = Links.by_address(tables, cycles, scratch, carrying=["lot_no", "city", "unit_type"])
-    members = scratch.save(_group_members(links))
-    side, order = [*_GROUP, "is_sewer_only"], ["turn", "lot_no", *ACCOUNT]
-    numbered = scratch.save(along_keys(members, side, order, lambda rows, in_turn: in_turn.position(rows, "seat")))
-    sewer = numbered.where("is_sewer_only").select(*_GROUP, "seat", F.struct(*ACCOUNT).alias("sewer"), "billing_type")
-    water = numbered.where("NOT is_sewer_only").selectExpr(
-        *_GROUP, "(seat - 1) % candidates + 1 AS seat", *ACCOUNT, "account_id", "candidates"
+    water, sewer = _strongest_groups(links, tables["winter_averages"].where("winter_average IS NOT NULL"))
+    sewer = scratch.save(sewer.withColumn("sewer_lot_no", F.col("lot_no")))
+    members = _with_nearest_lot(water, sewer, scratch).unionByName(sewer, allowMissingColumns=True)
+    seated = _numbered(members, [*_CLAIM, "is_sewer_only"], ["turn", "lot_no", *ACCOUNT], "seat", scratch)
+    sewer = seated.where("is_sewer_only").select(*_CLAIM, "seat", F.struct(*ACCOUNT).alias("sewer"), "billing_type")
+    water = seated.where("NOT is_sewer_only").selectExpr(
+        *_CLAIM, "(seat - 1) % seats + 1 AS seat", *ACCOUNT, "account_id", "candidates", "lot_distance"
     )
 
-    flows = latest_flow(of_accounts(tables["meter_reads"], links.metered))
+    flows = latest_flow(tables["meter_reads"], links.metered)
     amounts = links.contributions(flows, winter_sums(tables["winter_averages"])).drop("address_key")
     return (
-        splittable_join(water, sewer, [*_GROUP, "seat"])
+        splittable_join(water, sewer, [*_CLAIM, "seat"])
         .join(amounts, [*ACCOUNT, "billing_type"], "left")
         .select(
             "address_key",
             F.col("account_id").alias("water_account_id"),
             "sewer.*",
             "billing_type",
-            F.get(F.lit(list(EVIDENCE)), "evidence_rank").alias("evidence"),
+            F.get(F.lit(list(EVIDENCE)), F.expr(f"int(match_rank DIV {len(FITS)})")).alias("evidence"),
+            F.get(F.lit(list(FITS)), F.col("match_rank") % len(FITS)).alias("fit"),
+            "lot_distance",
             "candidates",
+            F.expr("candidates > 1 AS is_guess"),
             as_total(F.expr("water_rows * amount")).alias("contribution"),
         )
     )
 
 
-def _group_members(links: Links) -> DataFrame:
+def _strongest_groups(links: Links, averages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each water account in its strongest group, and the sewer-only accounts that belong to those groups."""
     shared_addresses = links.sewer_only().groupBy("address_key").count().where("count > 1")
-    accounts = (
-        splittable_join(links.served, shared_addresses, ["address_key"], "left_semi")
-        .selectExpr("*", f"posexplode(array({', '.join(EVIDENCE.values())})) AS (evidence_rank, shared)")
+    contested = splittable_join(links.served, shared_addresses, ["address_key"], "left_semi")
+    matches = ", ".join(f"concat({fit}, ':', {evidence})" for evidence in EVIDENCE.values() for fit in FITS.values())
+    accounts = links.scratch.save(
+        with_match_flag(contested, averages, ACCOUNT, "has_averages")
+        .selectExpr("*", f"posexplode(array({matches})) AS (match_rank, shared)")
         .where("shared IS NOT NULL")
         .selectExpr(*ACCOUNT, *_GROUP, "lot_no", "account_id", "billing_type", "is_sewer_only", "water_rows")
     )
     sewer = accounts.where("is_sewer_only")
-    groups = sewer.groupBy(*_GROUP).agg(F.expr("count(*) AS candidates"))
-    offers = splittable_join(accounts.where("water_rows > 0"), groups, _GROUP)
-    turn = F.row_number().over(Window.partitionBy(*ACCOUNT).orderBy("evidence_rank"))
+    offers = splittable_join(accounts.where("water_rows > 0"), sewer.select(*_GROUP).distinct(), _GROUP, "left_semi")
+    turn = F.row_number().over(Window.partitionBy(*ACCOUNT).orderBy("match_rank"))
     water = links.scratch.save(offers.withColumn("turn", turn).where("turn = 1"))
-    claimants = splittable_join(sewer, water.select(*_GROUP).distinct(), _GROUP, "left_semi").withColumn("turn", turn)
-    return water.unionByName(claimants, allowMissingColumns=True)
+    return water, splittable_join(sewer, water.select(*_GROUP).distinct(), _GROUP, "left_semi").withColumn("turn", turn)
+
+
+def _with_nearest_lot(water: DataFrame, sewer: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the nearest ``sewer_lot_no`` of each water account's group, its ``seats``, and the ``candidates`` as near.
+
+    A water account's place among both sides, less its place among its own, is the number of sewer lots before it.
+    """
+    lots = sewer.groupBy(*_GROUP, "lot_no", "is_sewer_only").agg(F.count("*").alias("seats"))
+    order = ["lot_no", "is_sewer_only", *ACCOUNT]
+    merged = _numbered(water.unionByName(lots, allowMissingColumns=True), _GROUP, order, "place", scratch)
+    placed = _numbered(merged, [*_GROUP, "is_sewer_only"], order, "own_place", scratch)
+    lots = placed.where("is_sewer_only").selectExpr(*_GROUP, "own_place AS beside", "lot_no AS sewer_lot_no", "seats")
+    between = placed.where("NOT is_sewer_only").drop("seats")
+    between = between.withColumn("beside", F.expr("explode(sequence(place - own_place, place - own_place + 1))"))
+    per_account = Window.partitionBy(*ACCOUNT)
+    return (
+        splittable_join(between, lots, [*_GROUP, "beside"])
+        .withColumn("lot_distance", F.expr("abs(lot_no - sewer_lot_no)"))
+        .withColumn("candidates", F.sum("seats").over(per_account.orderBy("lot_distance")))
+        .withColumn("choice", F.row_number().over(per_account.orderBy("lot_distance", "sewer_lot_no")))
+        .where("choice = 1")
+    )
+
+
+def _numbered(rows: DataFrame, keys: list[str], order: list[str], name: str, scratch: Scratch) -> DataFrame:
+    return along_keys(scratch.save(rows), keys, order, lambda part, in_order: in_order.position(part, name))
