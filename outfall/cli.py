@@ -1,12 +1,13 @@
-"""Run a billing job on a folder of Parquet tables."""
+"""Run a billing job on a folder of Parquet tables or on catalog tables."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
 from outfall.catalog import Job, jobs
-from outfall.config import InvalidParameter
+from outfall.config import BillingRules, InvalidParameter
 from outfall.session import get_session
 from outfall.sources.schemas import SchemaError
 from outfall.sources.stored import publish
@@ -18,8 +19,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the job that it names."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    name, source, output = (options.pop(key) for key in ("job", "input", "output"))
-    job = jobs()[name]
+    name, folder, names, output = (options.pop(key) for key in ("job", "input", "table", "output"))
+    job, source = jobs()[name], folder or dict(pair.partition("=")[::2] for pair in names)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("outfall").setLevel(logging.INFO)
     spark = get_session(f"outfall {name}")
@@ -40,20 +41,26 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        command.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
+        inputs = command.add_mutually_exclusive_group(required=True)
+        inputs.add_argument("--input", help="folder with one <table>.parquet per input table")
+        inputs.add_argument("--table", nargs="+", metavar="TABLE=NAME", help="catalog name of each input table")
         command.add_argument("--output", help="folder for the job's tables")
         _add_job_options(command, job)
     return parser
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    """Offer each keyword-only parameter as an option of the same type as its default."""
+    """Offer each keyword-only parameter as an option of the same type as its default. Rules are given as JSON."""
     for name, default in (job.__kwdefaults__ or {}).items():
-        is_list = isinstance(default, tuple)
-        command.add_argument(
-            f"--{name.replace('_', '-')}",
-            default=default,
-            nargs="+" if is_list else None,
-            type=type(next(iter(default), "") if is_list else default),
-            help="default: %(default)s",
-        )
+        if isinstance(default, BillingRules):
+            form = {"type": billing_rules, "metavar": "JSON"}
+        elif name == "cycles" or isinstance(default, tuple):
+            form = {"type": int if name == "cycles" else str, "nargs": "+"}
+        else:
+            form = {"action": "store_true"} if default is False else {"type": type(default)}
+        command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **form)
+
+
+def billing_rules(text: str) -> BillingRules:
+    """Read rules from a JSON object; those that it leaves out keep their usual values."""
+    return BillingRules(**json.loads(text))

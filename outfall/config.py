@@ -2,19 +2,12 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass, fields
 from datetime import date
 
 DEFAULT_CYCLES = (4, 5, 6)
 DEFAULT_RUN_DATE = "09/01/2024"
 
-# Codes of the billing system: account status, rate prefixes, lot marker and premises categories.
-ACTIVE_STATUS = "ACTIVE"
-SEWER_CODE_PREFIXES = ("SB", "SF", "SW")
-WATER_CODE_PREFIXES = ("WF", "WB", "WA")
-IRRIGATION_PREFIXES = ("IRR",)
-NON_RESIDENTIAL_PREFIXES = ("COM", "IND", "INS")
-RESIDENTIAL_MARK = "FAM"
-
 # Labels printed on the report.
 RESIDENTIAL = "RESIDENTIAL"
 NON_RESIDENTIAL = "NON-RESIDENTIAL"
@@ -69,3 +62,36 @@ def check_period(period: int) -> None:
     """Refuse a reading period that is not a month of the year."""
     if not 1 <= period <= 12:
         raise InvalidParameter(f"reading period {period} is not between 1 and 12")
+
+
+@dataclass(frozen=True)
+class BillingRules:
+    """Which accounts a run bills, and how. The defaults are the codes of the billing system.
+
+    Every value is literal text, compared ignoring case and trailing spaces. Water does not count on a lot whose marker
+    is null or starts with one of ``excluded_markers``. A category is residential if it contains one of
+    ``residential_marks``, unless it starts with one of ``non_residential_prefixes``.
+    """
+
+    statuses: Sequence[str] = ("ACTIVE",)
+    cycles: Cycles = DEFAULT_CYCLES
+    sewer_prefixes: Sequence[str] = ("SB", "SF", "SW")
+    water_prefixes: Sequence[str] = ("WF", "WB", "WA")
+    excluded_markers: Sequence[str] = ("IRR",)
+    non_residential_prefixes: Sequence[str] = ("COM", "IND", "INS")
+    residential_marks: Sequence[str] = ("FAM",)
+
+    def __post_init__(self) -> None:
+        for name in (field.name for field in fields(self)):
+            values = getattr(self, name)
+            if isinstance(values, str):
+                raise InvalidParameter(f"the rule {name} takes a list, not the text {values!r}")
+            folded = clean_cycles(values) if name == "cycles" else (text.rstrip(" ").upper() for text in values)
+            object.__setattr__(self, name, tuple(folded))
+
+    def run_cycles(self, requested: Cycles | None) -> Cycles:
+        """The cycles that a run asks for or, if it names none, those of the rules."""
+        return self.cycles if requested is None else requested
+
+
+DEFAULT_RULES = BillingRules()

@@ -4,15 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from outfall import config
+from outfall.config import DEFAULT_RULES, BillingRules
 from outfall.functions.columns import ColumnOrName, as_column
-from outfall.functions.text import fold, starts_with_any
+from outfall.functions.text import contains_any, fold, starts_with_any
 
 TOTAL_TYPE = "decimal(28,4)"
 
 
-def is_active(status: ColumnOrName = "acct_status") -> Column:
+def is_active(status: ColumnOrName = "acct_status", rules: BillingRules = DEFAULT_RULES) -> Column:
     """Whether an account is in service."""
-    return fold(status) == config.ACTIVE_STATUS
+    return fold(status).isin(list(rules.statuses))
 
 
 def in_cycles(cycles: config.Cycles, cycle: ColumnOrName = "billing_cycle") -> Column:
@@ -25,25 +26,25 @@ def is_open(final_date: ColumnOrName = "rate_final_date") -> Column:
     return F.isnull(final_date)
 
 
-def is_sewer_code(code: ColumnOrName = "service_code") -> Column:
+def is_sewer_code(code: ColumnOrName = "service_code", rules: BillingRules = DEFAULT_RULES) -> Column:
     """Whether a rate is for sewer service."""
-    return starts_with_any(code, config.SEWER_CODE_PREFIXES)
+    return starts_with_any(code, rules.sewer_prefixes)
 
 
-def is_water_code(code: ColumnOrName = "service_code") -> Column:
+def is_water_code(code: ColumnOrName = "service_code", rules: BillingRules = DEFAULT_RULES) -> Column:
     """Whether a rate is for water service."""
-    return starts_with_any(code, config.WATER_CODE_PREFIXES)
+    return starts_with_any(code, rules.water_prefixes)
 
 
-def is_irrigation(marker: ColumnOrName = "misc_16") -> Column:
+def is_irrigation(marker: ColumnOrName = "misc_16", rules: BillingRules = DEFAULT_RULES) -> Column:
     """Whether a lot's water goes on the ground and so never reaches the sewer."""
-    return starts_with_any(marker, config.IRRIGATION_PREFIXES)
+    return starts_with_any(marker, rules.excluded_markers)
 
 
-def unit_type(category: ColumnOrName = "misc_2") -> Column:
+def unit_type(category: ColumnOrName = "misc_2", rules: BillingRules = DEFAULT_RULES) -> Column:
     """Classify a premises category. The non-residential rule wins; null if neither applies."""
-    non_residential = starts_with_any(category, config.NON_RESIDENTIAL_PREFIXES)
-    residential = F.upper(category).contains(config.RESIDENTIAL_MARK)
+    non_residential = starts_with_any(category, rules.non_residential_prefixes)
+    residential = contains_any(category, rules.residential_marks)
     return F.when(non_residential, config.NON_RESIDENTIAL).when(residential, config.RESIDENTIAL)
 
 

@@ -16,7 +16,12 @@ def fold(text: ColumnOrName) -> Column:
 
 def starts_with_any(text: ColumnOrName, prefixes: Iterable[str]) -> Column:
     """Whether the text starts with one of the upper-case prefixes, in any case; null for null."""
-    return F.upper(text).rlike(f"^(?:{'|'.join(map(re.escape, prefixes))})")
+    return F.upper(text).rlike(f"^{_any_of(prefixes)}")
+
+
+def contains_any(text: ColumnOrName, parts: Iterable[str]) -> Column:
+    """Whether the text contains one of the upper-case parts, in any case; null for null."""
+    return F.upper(text).rlike(_any_of(parts))
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
@@ -28,3 +33,7 @@ def zero_pad(number: ColumnOrName, width: int) -> Column:
     """Left-pad a number with zeros. A wider number gives null: cut short, it would be another."""
     digits = as_column(number).cast("string")
     return F.when(F.length(digits) <= width, F.lpad(digits, width, "0"))
+
+
+def _any_of(literals: Iterable[str]) -> str:
+    return f"(?:{'|'.join([*map(re.escape, literals)] or ['(?!)'])})"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.operators.skew import MAX_NAMED_KEYS, crowded_keys, has_any_key, spread
@@ -49,9 +49,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return splittable_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many rows of a few numbers each may be broadcast."""
+    return int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+
+
 def fits_broadcast(keys: DataFrame) -> bool:
     """Whether a table of a few numbers per row is small enough to broadcast. It must be cheap to count."""
-    return keys.count() <= int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+    return keys.count() <= broadcast_limit(keys.sparkSession)
 
 
 def filter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], keep: bool = True) -> DataFrame:

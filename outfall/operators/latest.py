@@ -1,30 +1,45 @@
-"""The newest rows of each key, found by aggregation so that no key's rows meet in one task."""
+"""The newest rows of each key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outfall.operators.joins import filter_by_keys, splittable_join
-from outfall.sources.scratch import Scratch
+from outfall.operators.joins import fits_broadcast, splittable_join
+from outfall.operators.skew import Plan, split_by_crowding
+from outfall.sources.scratch import materialize
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str, narrow: Plan = lambda rows: rows) -> DataFrame:
     """All rows at their key's greatest ``order`` value, ties and copies included.
 
-    Rows with a null key or order value never qualify.
+    Rows with a null key or order value never qualify, nor do those of keys that ``narrow`` filters out. Each task
+    keeps only its own newest rows of a key before the one shuffle. A crowded key could have any number of ties, so
+    what the tasks keep of it stays apart and is matched with its greatest value.
     """
-    return splittable_join(rows, _greatest(rows, keys, order), [*keys, order], "left_semi")
 
+    def newest(part: DataFrame, *within: str) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*keys, *within).orderBy(F.desc(order)))
+        return part.withColumn("_age", age).where("_age = 1").drop("_age", *within)
 
-def latest_of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], order: str, scratch: Scratch) -> DataFrame:
-    """:func:`latest_per_key` for the keys that occur in ``wanted``.
+    def matched(crowded: DataFrame) -> DataFrame:
+        kept = materialize(newest(narrow(crowded).withColumn("_task", F.spark_partition_id()), "_task"))
+        greatest = kept.groupBy(*keys).agg(F.max(order).alias(order))
+        return splittable_join(kept, greatest, [*keys, order], "left_semi")
 
-    The greatest values are saved, so that they can be counted: if the wanted keys are few enough to
-    broadcast, ``rows`` is only scanned and never shuffled.
+    complete = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, order)))
+    return split_by_crowding(complete, keys, lambda ordinary: newest(narrow(ordinary)), matched)
+
+
+def latest_of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """:func:`latest_per_key` for the rows that match ``wanted``, which has some or all of the key columns.
+
+    A few wanted keys are broadcast and filter the rows first. Many are joined last, to the reduced rows.
     """
-    greatest = scratch.save(_greatest(filter_by_keys(rows.selectExpr(*keys, order), wanted, keys), keys, order))
-    return filter_by_keys(rows, greatest, [*keys, order])
+    if fits_broadcast(wanted):
+        few = F.broadcast(wanted)
+        return latest_per_key(rows, keys, order, lambda part: part.join(few, wanted.columns, "left_semi"))
+    return latest_per_key(rows, keys, order).join(wanted, wanted.columns, "left_semi")
 
 
 def winner_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,7 +50,3 @@ def winner_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     winner = F.expr(f"max(struct({', '.join(ranked)})) AS winner")
     return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
-
-
-def _greatest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.max(order).alias(order))

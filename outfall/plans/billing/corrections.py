@@ -10,9 +10,9 @@ from outfall.functions.periods import date_literal, during, in_month
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.measures import FIGURES, final_averages, latest_flow, year_averages
+from outfall.plans.billing.measures import FIGURES, final_averages, summed_figures, year_averages
 from outfall.plans.billing.own_use import self_metered, with_own_use, year_values
-from outfall.sources.schemas import ACCOUNT
+from outfall.sources.schemas import ACCOUNT, METER
 from outfall.sources.tables import Source, Tables
 
 BILL_GROUP = ["address_key", "billing_type"]
@@ -32,7 +32,7 @@ def totals_counted_once(
     latest = links.latest_reads(tables["meter_reads"], links.metered)
     reported = links.with_totals(links.sewer_only(), latest, tables["winter_averages"])
 
-    flows = latest_flow(latest, figures=[*FIGURES, "ub_meter_con_id"])
+    flows = summed_figures(latest, figures=[*FIGURES, METER])
     winters = year_averages(tables["winter_averages"], year).withColumnRenamed("winter_average", "winter_sum")
     counted_once = as_total(F.sum("amount")).alias("corrected")
     corrected = links.contributions(flows, winters).groupBy(*BILL_GROUP).agg(counted_once)
@@ -97,7 +97,7 @@ def own_use_with_default(
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
     accounts = links.water().where("has_sewer AND billing_type IS NOT NULL").selectExpr("account_id", *BILL_GROUP)
-    latest = links.latest_reads(tables["meter_reads"], self_metered(links))
+    latest = links.latest_reads(tables["meter_reads"].drop(METER), self_metered(links))
     is_zero = F.col("measured").eqNullSafe(0)
     return with_own_use(accounts, latest, year_values(links, tables["winter_averages"], year)).select(
         "account_id",

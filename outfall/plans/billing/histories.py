@@ -7,12 +7,11 @@ from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, Cycle
 from outfall.functions.periods import date_literal, in_year
 from outfall.functions.rules import as_total
 from outfall.operators.joins import salted_join, splittable_join
-from outfall.operators.latest import latest_of_keys
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.measures import FIGURES, distinct_figures, latest_flow, of_accounts
+from outfall.plans.billing.measures import FIGURES, distinct_figures, latest_flow, latest_of_accounts
 from outfall.plans.billing.selection import counted_water_accounts, water_rate_rows
-from outfall.sources.schemas import ACCOUNT
-from outfall.sources.scratch import Scratch, materialize
+from outfall.sources.schemas import ACCOUNT, METER
+from outfall.sources.scratch import materialize
 from outfall.sources.tables import Source, Tables
 
 
@@ -85,8 +84,9 @@ def monthly_flow_backfill(
     # Billing dates are counted back from the last, which is 0.
     read_month = F.trunc(F.col("read_dt").cast("date"), "month")
     first_billed = F.months_between(last_date, read_month).cast("int") - 1
-    reads = of_accounts(tables["meter_reads"].where(F.col("read_dt") < last_date.cast("timestamp_ntz")), links.metered)
-    flows = latest_flow(reads.withColumn("since", F.least(first_billed, F.lit(months - 1))), [*ACCOUNT, "since"])
+    reads = tables["meter_reads"].where(F.col("read_dt") < last_date.cast("timestamp_ntz"))
+    reads = reads.withColumn("since", F.least(first_billed, F.lit(months - 1)))
+    flows = latest_flow(reads, links.metered, [*ACCOUNT, "since"])
     replaced = F.lag("since", default=-1).over(Window.partitionBy(*ACCOUNT).orderBy("since"))
     in_force = (
         flows.withColumn("until", replaced + 1)
@@ -109,10 +109,9 @@ def _per_water_row(tables: Tables, history: str, cycles: Cycles) -> DataFrame:
 
 
 def _water_and_latest_figures(tables: Tables, cycles: Cycles) -> tuple[DataFrame, DataFrame]:
-    scratch = Scratch(tables.spark)
     accounts = counted_water_accounts(tables, cycles)
-    water = scratch.save(accounts.selectExpr(*ACCOUNT, "account_id", "service_address", "address_key", "water_rows"))
-    return water, distinct_figures(latest_of_keys(tables["meter_reads"], water, ACCOUNT, "read_dt", scratch))
+    water = materialize(accounts.selectExpr(*ACCOUNT, "account_id", "service_address", "address_key", "water_rows"))
+    return water, distinct_figures(latest_of_accounts(tables["meter_reads"].drop(METER), water))
 
 
 def _by_address(water: DataFrame, per_account: DataFrame) -> GroupedData:

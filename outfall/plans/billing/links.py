@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from outfall.config import MONTHLY_FLOW, WINTER_AVERAGE, Cycles
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join, tiled_join
-from outfall.operators.latest import latest_of_keys
 from outfall.operators.lists import sorted_list
 from outfall.operators.skew import crowded_keys
-from outfall.plans.billing.measures import latest_flow, of_accounts, winter_sums
+from outfall.plans.billing.measures import latest_flow, latest_of_accounts, winter_sums
 from outfall.plans.billing.selection import served_accounts
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
@@ -81,7 +80,7 @@ class Links:
 
     def latest_reads(self, reads: DataFrame, accounts: DataFrame) -> DataFrame:
         """The history cut down, once, to the given accounts' reads at their last read time."""
-        return self.scratch.save(latest_of_keys(reads, accounts, ACCOUNT, "read_dt", self.scratch))
+        return self.scratch.save(latest_of_accounts(reads, accounts))
 
     def lists(self) -> DataFrame:
         """``linked_water_accounts`` for every link key that has accounts on both sides."""
@@ -89,7 +88,7 @@ class Links:
 
     def totals(self, reads: DataFrame, averages: DataFrame) -> DataFrame:
         """``billable_consumption`` and ``contributing_accounts`` per link key and billing type."""
-        flows = latest_flow(of_accounts(reads, self.metered))
+        flows = latest_flow(reads, self.metered)
         return (
             self.contributions(flows, winter_sums(averages))
             .groupBy(*self.on, "billing_type")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outfall.functions.periods import in_year
 from outfall.operators.joins import filter_by_keys
-from outfall.operators.latest import winner_per_key
+from outfall.operators.latest import latest_of_keys, winner_per_key
 from outfall.sources.schemas import ACCOUNT
 
 # Reads of one moment that agree in these columns count once, even if they are from different meters.
@@ -24,21 +24,20 @@ def distinct_figures(reads: DataFrame) -> DataFrame:
     return reads.selectExpr(*ACCOUNT, *FIGURES, "read_dt").distinct()
 
 
-def latest_flow(reads: DataFrame, keys: Sequence[str] = ACCOUNT, figures: Sequence[str] = FIGURES) -> DataFrame:
-    """One row per key with ``last_read_dt`` and ``latest_flow``, the sum of its distinct figures then.
-
-    This reads its input once and pre-aggregates at every step, which suits a history already
-    narrowed by :func:`of_accounts`.
-    """
-    return (
-        reads.where("read_dt IS NOT NULL")
-        .selectExpr(*keys, "read_dt", *figures)
-        .distinct()
-        .groupBy(*keys, "read_dt")
-        .agg(F.expr("sum(consumption) AS flow"))
-        .groupBy(*keys)
-        .agg(F.expr("max(read_dt) AS last_read_dt"), F.expr("max_by(flow, read_dt) AS latest_flow"))
-    )
+def latest_of_accounts(reads: DataFrame, accounts: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """The reads of the given accounts, which should have been saved, at the last read time of their key."""
+    return latest_of_keys(reads, accounts.selectExpr(*ACCOUNT), keys, "read_dt")
+
+
+def summed_figures(latest: DataFrame, keys: Sequence[str] = ACCOUNT, figures: Sequence[str] = FIGURES) -> DataFrame:
+    """From latest reads, one row per key with ``last_read_dt`` and ``latest_flow``, the sum of its distinct figures."""
+    by_key = latest.selectExpr(*keys, "read_dt", *figures).distinct().groupBy(*keys)
+    return by_key.agg(F.max("read_dt").alias("last_read_dt"), F.sum("consumption").alias("latest_flow"))
+
+
+def latest_flow(reads: DataFrame, accounts: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """:func:`summed_figures` for the given accounts, from their whole history."""
+    return summed_figures(latest_of_accounts(reads.selectExpr(*keys, "read_dt", *FIGURES), accounts, keys), keys)
 
 
 def last_read_times(reads: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, Cycles, parse_run_date
+from outfall.config import DEFAULT_RULES, DEFAULT_RUN_DATE, BillingRules, Cycles, parse_run_date
 from outfall.functions.rules import is_sewer_code
 from outfall.operators.joins import splittable_join
 from outfall.operators.ordering import number_rows
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.own_use import self_metered, with_own_use, year_values
 from outfall.plans.billing.selection import open_rates
-from outfall.sources.schemas import ACCOUNT
+from outfall.sources.schemas import ACCOUNT, METER
 from outfall.sources.scratch import Scratch
 from outfall.sources.stored import Output, publish
 from outfall.sources.tables import Source, Tables
@@ -56,28 +57,29 @@ def with_water_status(accounts: DataFrame) -> DataFrame:
     )
 
 
-def sewer_lines(accounts: DataFrame, rates: DataFrame, carrying: Sequence[str] = ("address_key",)) -> DataFrame:
+def sewer_lines(accounts: DataFrame, tables: Tables, carrying: Sequence[str] = ("address_key",)) -> DataFrame:
     """One line per served account and open sewer code, distinct as displayed.
 
     Lines are made distinct here, while they are narrow; lists and totals follow from them.
     """
-    coded = with_water_status(splittable_join(open_rates(rates, is_sewer_code()).distinct(), accounts, ACCOUNT))
+    codes = open_rates(tables["service_rates"], is_sewer_code(rules=tables.rules)).distinct()
+    coded = with_water_status(splittable_join(codes, accounts, ACCOUNT))
     return coded.selectExpr(*carrying, *LINE_COLUMNS, "is_sewer_only").distinct()
 
 
 def report_rows(links: Links, tables: Tables) -> DataFrame:
     """The report's rows, still carrying the link key."""
-    lines = sewer_lines(links.sewer_only(), tables["service_rates"], carrying=links.on)
+    lines = sewer_lines(links.sewer_only(), tables, carrying=links.on)
     return links.with_lists(links.with_totals(lines, tables["meter_reads"], tables["winter_averages"]))
 
 
-def with_billable_consumption(rows: DataFrame, links: Links, tables: Tables, year: int) -> DataFrame:
-    """Give sewer rows their address's total if they are sewer-only, and their own use if not."""
-    latest = links.latest_reads(tables["meter_reads"], links.metered.union(self_metered(links)))
+def billable_rows(rows: DataFrame, links: Links, tables: Tables, year: int) -> tuple[DataFrame, DataFrame]:
+    """The sewer-only rows with their address's total, and the other sewer rows with their own use."""
+    latest = links.latest_reads(tables["meter_reads"].drop(METER), links.metered.union(self_metered(links)))
     averages = tables["winter_averages"]
     linked = links.with_totals(rows.where("is_sewer_only"), latest, averages)
     own = with_own_use(rows.where("NOT is_sewer_only"), latest, year_values(links, averages, year))
-    return linked.drop("contributing_accounts").unionByName(own.withColumnRenamed("measured", "billable_consumption"))
+    return linked.drop("contributing_accounts"), own.withColumnRenamed("measured", "billable_consumption")
 
 
 def sewer_only_report(
@@ -85,7 +87,8 @@ def sewer_only_report(
     source: Source,
     output: Output = None,
     *,
-    cycles: Cycles = DEFAULT_CYCLES,
+    cycles: Cycles | None = None,
+    rules: BillingRules = DEFAULT_RULES,
     run_date: str = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Every sewer-only account with the water accounts at its address and the use to bill it on.
@@ -93,26 +96,31 @@ def sewer_only_report(
     There is one row per account and open sewer code. Non-residential premises get the sum of those
     water accounts' latest reads, homes the sum of all their stored winter averages; with nothing to
     add, the total is null. Both look at the whole history, so ``run_date`` is checked but changes no
-    row. Writes the table ``sewer_only_report``.
+    row. ``cycles`` overrides those of the ``rules``, by default 4, 5 and 6. Writes the table ``sewer_only_report``.
     """
     parse_run_date(run_date)
-    tables = Tables(spark, source).require(*REPORT_TABLES)
+    tables = Tables(spark, source, rules).require(*REPORT_TABLES)
     with Scratch(spark) as scratch:
-        rows = report_rows(Links.by_address(tables, cycles, scratch, PRINTED_PREMISES), tables)
+        rows = report_rows(Links.by_address(tables, rules.run_cycles(cycles), scratch, PRINTED_PREMISES), tables)
         return publish(rows.selectExpr(*REPORT_COLUMNS), output, "sewer_only_report")
 
 
 def sewer_link_listing(
-    spark: SparkSession, source: Source, output: Output = None, *, cycles: Cycles = DEFAULT_CYCLES
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    cycles: Cycles | None = None,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every sewer account with the water accounts it links to and the way it is billed.
 
     An account with water of its own links to itself alone. Writes the table ``sewer_link_listing``.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     with Scratch(spark) as scratch:
-        links = Links.by_address(tables, cycles, scratch, PRINTED_PREMISES)
-        rows = links.with_lists(sewer_lines(links.served, tables["service_rates"]))
+        links = Links.by_address(tables, rules.run_cycles(cycles), scratch, PRINTED_PREMISES)
+        rows = links.with_lists(sewer_lines(links.served, tables))
         return publish(rows.selectExpr(*LISTING_COLUMNS), output, "sewer_link_listing")
 
 
@@ -121,7 +129,8 @@ def sewer_billing_basis(
     source: Source,
     output: Output = None,
     *,
-    cycles: Cycles = DEFAULT_CYCLES,
+    cycles: Cycles | None = None,
+    rules: BillingRules = DEFAULT_RULES,
     run_date: str = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """The use to bill for every sewer account, with or without water of its own.
@@ -131,23 +140,32 @@ def sewer_billing_basis(
     Writes the table ``sewer_billing_basis``.
     """
     year = parse_run_date(run_date).year
-    tables = Tables(spark, source).require(*REPORT_TABLES)
+    tables = Tables(spark, source, rules).require(*REPORT_TABLES)
     with Scratch(spark) as scratch:
-        links = Links.by_address(tables, cycles, scratch, PRINTED_PREMISES)
-        lines = scratch.save(sewer_lines(links.served, tables["service_rates"]))
-        rows = links.with_lists(with_billable_consumption(lines, links, tables, year))
+        links = Links.by_address(tables, rules.run_cycles(cycles), scratch, PRINTED_PREMISES)
+        lines = scratch.save(sewer_lines(links.served, tables))
+        linked, own = billable_rows(lines, links, tables, year)
+        rows = links.with_lists(linked).unionByName(own.withColumn("linked_water_accounts", F.col("account_id")))
         return publish(rows.selectExpr(*REPORT_COLUMNS), output, "sewer_billing_basis")
 
 
 def ordered_review_listing(
-    spark: SparkSession, source: Source, output: Output = None, *, cycles: Cycles = DEFAULT_CYCLES
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    cycles: Cycles | None = None,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The report in cycle, unit type and account order, with line numbers, for checking by hand.
 
     Writes the table ``ordered_review_listing``, whose files in name order hold the lines in order.
     """
-    tables = Tables(spark, source).require(*REPORT_TABLES)
+    tables = Tables(spark, source, rules).require(*REPORT_TABLES)
     with Scratch(spark) as scratch:
-        links = Links.by_address(tables, cycles, scratch, PRINTED_PREMISES)
-        rows = report_rows(links, tables).selectExpr(*REPORT_COLUMNS)
-        return publish(number_rows(rows, PRINT_ORDER, "line_no"), output, "ordered_review_listing")
+        links = Links.by_address(tables, rules.run_cycles(cycles), scratch, PRINTED_PREMISES)
+        lines = sewer_lines(links.sewer_only(), tables)
+        totalled = links.with_totals(lines, tables["meter_reads"], tables["winter_averages"])
+        # Lines are numbered while they are narrow; the lists take part only in the last sort.
+        rows = links.with_lists(number_rows(totalled, PRINT_ORDER, "line_no"))
+        return publish(rows.selectExpr("line_no", *REPORT_COLUMNS).orderBy("line_no"), output, "ordered_review_listing")

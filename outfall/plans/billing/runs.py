@@ -1,15 +1,14 @@
 """Producing the report for a list of requested billing runs."""
 
 import logging
-from datetime import date
+from collections.abc import Sequence
 from itertools import batched
-from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, InvalidParameter, clean_cycles, parse_run_date
+from outfall.config import DEFAULT_RULES, BillingRules
+from outfall.functions.periods import typed_date
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.report import REPORT_COLUMNS, REPORT_TABLES, report_rows
 from outfall.plans.billing.selection import served_accounts
@@ -19,22 +18,14 @@ from outfall.sources.tables import Source, Tables
 
 logger = logging.getLogger(__name__)
 
-MAX_RUNS = 10_000
-
-_REFUSALS = pa.schema({"run_id": pa.int64(), "reason": pa.string()})
-_RUN_CYCLES = pa.schema({"run_id": pa.int64(), "run_date": pa.date32(), "billing_cycle": pa.int32()})
-
-
-class Run(NamedTuple):
-    """A billing run whose parameters have been checked."""
-
-    run_id: int
-    run_date: date
-    cycles: list[int]
-
 
 def sewer_only_report_by_run(
-    spark: SparkSession, source: Source, output: Output = None, *, runs_per_pass: int = 12
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    runs_per_pass: int = 12,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The report for every valid row of ``billing_runs``, each with its own cycles and date.
 
@@ -42,45 +33,40 @@ def sewer_only_report_by_run(
     to ``refused_runs``. Up to ``runs_per_pass`` runs share one pass over the inputs and finish
     together. Started again on the same output, it produces only the runs that had not finished.
     """
-    tables = Tables(spark, source).require(*REPORT_TABLES)
+    tables = Tables(spark, source, rules).require(*REPORT_TABLES)
     folder = output_folder(spark, output)
-    runs, refusals = _check_runs(tables["billing_runs"])
-    publish(spark.createDataFrame(pa.Table.from_pylist(refusals, _REFUSALS)), folder, "refused_runs")
-
-    reports = StoredTable(spark, f"{folder}/reports_by_run", partition_by="run_id")
-    finished = reports.partitions()
-    for group in batched((run for run in runs if str(run.run_id) not in finished), runs_per_pass):
-        _store_reports(tables, group, reports)
-    if not reports.commits():
-        _store_reports(tables, (), reports)
-    return reports.read().where(F.col("run_id").isin([run.run_id for run in runs]))
-
-
-def _check_runs(billing_runs: DataFrame) -> tuple[list[Run], list[dict]]:
-    requests = billing_runs.take(MAX_RUNS + 1)
-    if len(requests) > MAX_RUNS:
-        raise InvalidParameter(f"billing_runs has more than {MAX_RUNS} rows; submit them in several jobs")
-    runs, refusals = [], []
-    for run_id, run_date, cycles in requests:
-        try:
-            runs.append(Run(run_id, parse_run_date(run_date), clean_cycles(cycles)))
-        except InvalidParameter as error:
-            logger.warning("billing run %s is refused: %s", run_id, error)
-            refusals.append({"run_id": run_id, "reason": str(error)})
-    return sorted(runs), refusals
-
-
-def _store_reports(tables: Tables, runs: tuple[Run, ...], reports: StoredTable) -> None:
+    checked = _checked_runs(tables["billing_runs"])
+    if not publish(checked.where("reason IS NOT NULL").select("run_id", "reason"), folder, "refused_runs").isEmpty():
+        logger.warning("some billing runs are refused; %s/refused_runs says why", folder)
+
+    runs = checked.where("reason IS NULL")
+    reports = StoredTable(spark, f"{folder}/reports_by_run", "run_id")
+    finished = set(reports.partitions())
+    requested = runs.select("run_id", "cycles").toLocalIterator()
+    for group in batched((run for run in requested if str(run.run_id) not in finished), runs_per_pass):
+        _store_reports(tables, runs, group, reports)
+    if reports.last_number < 0:
+        _store_reports(tables, runs, (), reports)
+    return reports.read().join(runs, "run_id", "left_semi")
+
+
+def _checked_runs(billing_runs: DataFrame) -> DataFrame:
+    """Each run with its date and distinct cycles, and the ``reason`` to refuse it, if there is one."""
+    day, cycles = typed_date("run_date"), F.array_distinct(F.array_compact("cycles"))
+    bad_date = F.format_string("run date '%s' is not a real date written as month/day/year", "run_date")
+    reason = F.when(day.isNull(), bad_date).when(F.get(cycles, 0).isNull(), "no billing cycle is given")
+    return billing_runs.select("run_id", day.alias("run_date"), cycles.alias("cycles"), reason.alias("reason"))
+
+
+def _store_reports(tables: Tables, runs: DataFrame, group: Sequence[Row], reports: StoredTable) -> None:
     """Make the run part of the link key, so that each run sees only the water accounts of its cycles."""
-    run_cycles = [
-        {"run_id": run.run_id, "run_date": run.run_date, "billing_cycle": cycle} for run in runs for cycle in run.cycles
-    ]
-    schedule = tables.spark.createDataFrame(pa.Table.from_pylist(run_cycles, _RUN_CYCLES))
+    run_ids, cycles = [run.run_id for run in group], [cycle for run in group for cycle in run.cycles]
+    schedule = runs.where(F.col("run_id").isin(run_ids))
+    schedule = schedule.selectExpr("run_id", "run_date", "explode(cycles) AS billing_cycle")
     with Scratch(tables.spark) as scratch:
-        served = served_accounts(tables, [entry["billing_cycle"] for entry in run_cycles] or DEFAULT_CYCLES)
-        served_by_run = scratch.save(served.join(schedule, "billing_cycle"))
-        links = Links(served_by_run, scratch, on=("run_id", "run_date", "address_key"))
+        served = scratch.save(served_accounts(tables, cycles or tables.rules.cycles).join(schedule, "billing_cycle"))
+        links = Links(served, scratch, on=("run_id", "run_date", "address_key"))
         rows = report_rows(links, tables).selectExpr(
             "run_id", "run_date", "year(run_date) AS billing_year", *REPORT_COLUMNS
         )
-        reports.replace_partitions(rows, including=[run.run_id for run in runs])
+        reports.replace_partitions(rows, including=run_ids)

@@ -3,9 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, Cycles
-from outfall.functions import rules
+from outfall.config import DEFAULT_RULES, BillingRules, Cycles
 from outfall.functions.keys import account_id, address_key, service_address
+from outfall.functions.rules import (
+    billing_type,
+    in_cycles,
+    is_active,
+    is_irrigation,
+    is_open,
+    is_sewer_code,
+    is_water_code,
+    unit_type,
+)
 from outfall.operators.joins import salted_join, splittable_join
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.tables import Source, Tables
@@ -23,15 +32,15 @@ RATE_ROW_COLUMNS = [
 ]
 
 
-def premises(lots: DataFrame) -> DataFrame:
+def premises(lots: DataFrame, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """One row per lot with its printed address, link key, classification and irrigation flag."""
-    address, unit = service_address(), rules.unit_type()
+    address, unit = service_address(), unit_type(rules=rules)
     derived = {
         "service_address": address,
         "address_key": address_key(address),
         "unit_type": unit,
-        "billing_type": rules.billing_type(unit),
-        "irrigation": rules.is_irrigation(),
+        "billing_type": billing_type(unit),
+        "irrigation": is_irrigation(rules=rules),
     }
     return lots.withColumns(derived).selectExpr(
         "lot_no", "trim(city) AS city", "trim(state) AS state", "trim(zip) AS zip", "misc_2 AS category", *derived
@@ -43,7 +52,7 @@ def located_accounts(tables: Tables, how: str = "inner") -> DataFrame:
 
     A ``left`` join keeps the accounts without a known lot, whose ``has_lot`` is null.
     """
-    lots = premises(tables["lots"]).withColumn("has_lot", F.lit(True))
+    lots = premises(tables["lots"], tables.rules).withColumn("has_lot", F.lit(True))
     return splittable_join(tables["accounts"].distinct(), lots, ["lot_no"], how)
 
 
@@ -52,14 +61,14 @@ def account_unit_types(tables: Tables) -> DataFrame:
     return located_accounts(tables).where("unit_type IS NOT NULL").selectExpr(*ACCOUNT, "unit_type")
 
 
-def billed_accounts(accounts: DataFrame, cycles: Cycles) -> DataFrame:
+def billed_accounts(accounts: DataFrame, cycles: Cycles, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """The rows of the account master that are active and in the cycles."""
-    return accounts.where(rules.is_active() & rules.in_cycles(cycles)).drop("acct_status")
+    return accounts.where(is_active(rules=rules) & in_cycles(cycles)).drop("acct_status")
 
 
 def open_rates(rates: DataFrame, code_test: Column) -> DataFrame:
     """The rate rows without an end date whose code passes the test."""
-    return rates.where(rules.is_open() & code_test).drop("rate_final_date")
+    return rates.where(is_open() & code_test).drop("rate_final_date")
 
 
 def served_accounts(tables: Tables, cycles: Cycles) -> DataFrame:
@@ -76,23 +85,24 @@ def served_accounts(tables: Tables, cycles: Cycles) -> DataFrame:
     Accounts and rates are counted in one aggregation instead of being joined, so copies of either
     collapse before the shuffle.
     """
-    is_sewer, is_water = rules.is_sewer_code(), rules.is_water_code()
-    rates = open_rates(tables["service_rates"], is_sewer | is_water).withColumn("is_sewer", is_sewer)
+    is_sewer, is_water = is_sewer_code(rules=tables.rules), is_water_code(rules=tables.rules)
+    rates = open_rates(tables["service_rates"], is_sewer | is_water)
+    rates = rates.withColumns({"is_sewer": is_sewer, "is_water": is_water})
     counted = (
-        billed_accounts(tables["accounts"], cycles)
+        billed_accounts(tables["accounts"], cycles, tables.rules)
         .unionByName(rates, allowMissingColumns=True)
         .groupBy(*ACCOUNT)
         .agg(
             F.expr("max(lot_no) AS lot_no"),
             F.expr("max(billing_cycle) AS billing_cycle"),
             F.expr("count_if(is_sewer) > 0 AS has_sewer"),
-            F.expr("count(billing_cycle) * count_if(NOT is_sewer) AS water_rows"),
+            F.expr("count(billing_cycle) * count_if(is_water) AS water_rows"),
         )
         .where("has_sewer OR water_rows > 0")
         .withColumn("account_id", account_id())
     )
     return (
-        splittable_join(counted, premises(tables["lots"]), ["lot_no"])
+        splittable_join(counted, premises(tables["lots"], tables.rules), ["lot_no"])
         .withColumn("water_rows", F.expr("if(account_id IS NOT NULL AND NOT irrigation, water_rows, 0)"))
         .withColumn("is_sewer_only", F.expr("has_sewer AND water_rows = 0"))
     )
@@ -103,28 +113,38 @@ def counted_water_accounts(tables: Tables, cycles: Cycles) -> DataFrame:
     return served_accounts(tables, cycles).where("water_rows > 0")
 
 
+def sewer_rate_rows(tables: Tables, cycles: Cycles) -> DataFrame:
+    """The rows of :func:`sewer_accounts` with all account and premises columns."""
+    return _rate_rows(tables, cycles, is_sewer_code(rules=tables.rules))
+
+
 def water_rate_rows(tables: Tables, cycles: Cycles) -> DataFrame:
     """The rows of :func:`water_accounts` with all account and premises columns."""
-    return _rate_rows(tables, cycles, rules.is_water_code()).where("NOT irrigation")
+    return _rate_rows(tables, cycles, is_water_code(rules=tables.rules)).where("NOT irrigation")
 
 
-def sewer_accounts(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def sewer_accounts(
+    spark: SparkSession, source: Source, *, cycles: Cycles | None = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """The active sewer accounts of the cycles, one row per open sewer rate.
 
     Repeated account or rate rows multiply, and accounts without a known lot drop out.
     """
-    return _rate_rows(Tables(spark, source), cycles, rules.is_sewer_code()).selectExpr(*RATE_ROW_COLUMNS)
+    return sewer_rate_rows(Tables(spark, source, rules), rules.run_cycles(cycles)).selectExpr(*RATE_ROW_COLUMNS)
 
 
-def water_accounts(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def water_accounts(
+    spark: SparkSession, source: Source, *, cycles: Cycles | None = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """The active water accounts of the cycles, one row per open water rate, without irrigation lots.
 
     A lot whose marker is null is not known to drain to the sewer and is left out as well.
     """
-    return water_rate_rows(Tables(spark, source), cycles).selectExpr(*RATE_ROW_COLUMNS)
+    return water_rate_rows(Tables(spark, source, rules), rules.run_cycles(cycles)).selectExpr(*RATE_ROW_COLUMNS)
 
 
 def _rate_rows(tables: Tables, cycles: Cycles, code_test: Column) -> DataFrame:
-    accounts = splittable_join(billed_accounts(tables["accounts"], cycles), premises(tables["lots"]), ["lot_no"])
+    billed = billed_accounts(tables["accounts"], cycles, tables.rules)
+    accounts = splittable_join(billed, premises(tables["lots"], tables.rules), ["lot_no"])
     rates = open_rates(tables["service_rates"], code_test)
     return salted_join(rates, accounts, ACCOUNT).withColumn("account_id", account_id())

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_RUN_DATE, RESIDENTIAL_MARK, parse_run_date
+from outfall.config import DEFAULT_RULES, DEFAULT_RUN_DATE, parse_run_date
 from outfall.functions import rules
 from outfall.functions.keys import CUSTOMER_WIDTH, SEQUENCE_WIDTH, account_id
 from outfall.functions.periods import in_year, typed_date
-from outfall.functions.text import fold, zero_pad
+from outfall.functions.text import contains_any, zero_pad
 from outfall.operators.latest import latest_per_key
 from outfall.plans.billing.selection import premises
 from outfall.sources.schemas import ACCOUNT, READ_COLUMNS
@@ -56,7 +56,8 @@ def non_irrigation_lots(spark: SparkSession, source: Source) -> DataFrame:
 
 def family_lots(spark: SparkSession, source: Source) -> DataFrame:
     """The lots whose category mentions families, including those that another rule bills as businesses."""
-    return read_table(spark, source, "lots").where(fold("misc_2").contains(RESIDENTIAL_MARK)).select("lot_no", "misc_2")
+    lots = read_table(spark, source, "lots")
+    return lots.where(contains_any("misc_2", DEFAULT_RULES.residential_marks)).select("lot_no", "misc_2")
 
 
 def lot_directory(spark: SparkSession, source: Source) -> DataFrame:

@@ -58,7 +58,7 @@ def averages_by_printed_id(spark: SparkSession, source: Source, *, cycles: Cycle
     tables = Tables(spark, source)
     averages = tables["winter_averages"].select(account_id().alias("account_id"), "winter_average", "effective_date")
     water = counted_water_accounts(tables, cycles).select("account_id", "billing_cycle")
-    return splittable_join(averages, water, ["account_id"])
+    return salted_join(averages, water, ["account_id"])
 
 
 def reads_by_water_rate(spark: SparkSession, source: Source) -> DataFrame:

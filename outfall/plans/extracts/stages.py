@@ -7,9 +7,9 @@ from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, WINTE
 from outfall.operators.joins import splittable_join
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.own_use import self_metered, with_latest_consumption, with_year_averages, year_values
-from outfall.plans.billing.report import with_billable_consumption, with_water_status
+from outfall.plans.billing.report import billable_rows, with_water_status
 from outfall.plans.billing.selection import served_accounts, sewer_accounts
-from outfall.sources.schemas import ACCOUNT
+from outfall.sources.schemas import ACCOUNT, METER
 from outfall.sources.stored import Output, publish
 from outfall.sources.tables import Source, Tables
 
@@ -78,7 +78,8 @@ def own_latest_flows(spark: SparkSession, source: Source, *, cycles: Cycles = DE
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
     businesses, others = _with_own_water(links, MONTHLY_FLOW)
-    valued = with_latest_consumption(businesses, links.latest_reads(tables["meter_reads"], self_metered(links)))
+    latest = links.latest_reads(tables["meter_reads"].drop(METER), self_metered(links))
+    valued = with_latest_consumption(businesses, latest)
     rows = valued.unionByName(others, allowMissingColumns=True)
     return rows.selectExpr(*ACCOUNT, "billing_type", "measured AS consumption")
 
@@ -89,8 +90,9 @@ def account_billable_use(
     """The use that each sewer account is billed on, without the address and rate columns of the listings."""
     tables = Tables(spark, source)
     links = Links.by_address(tables, cycles)
-    rows = with_billable_consumption(_narrow_sewer_accounts(links), links, tables, parse_run_date(run_date).year)
-    return with_water_status(rows).selectExpr(*ACCOUNT, "sewer_only", "billing_type", "billable_consumption")
+    linked, own = billable_rows(_narrow_sewer_accounts(links), links, tables, parse_run_date(run_date).year)
+    rows = with_water_status(linked.unionByName(own))
+    return rows.selectExpr(*ACCOUNT, "sewer_only", "billing_type", "billable_consumption")
 
 
 def _sewer_accounts(spark: SparkSession, source: Source, cycles: Cycles) -> DataFrame:

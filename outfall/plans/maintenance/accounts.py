@@ -32,6 +32,17 @@ def all_states(tables: Tables) -> DataFrame:
     return change_states(tables["account_changes"]).unionByName(opening, allowMissingColumns=True)
 
 
+def dated_states(tables: Tables) -> DataFrame:
+    """The one state that each account has from each instant, ``valid_from``, on."""
+    per_instant = winner_per_key(all_states(tables), [*ACCOUNT, "changed_at"], ["change_id"])
+    return per_instant.withColumnRenamed("changed_at", "valid_from")
+
+
+def versions(states: DataFrame) -> DataFrame:
+    """Number the spans in which an account keeps one ``state`` that is not ``deleted``, and add their ``valid_to``."""
+    return along_keys(states, ACCOUNT, ["valid_from"], _versions)
+
+
 def account_change_merge(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Merge the change log into the table ``account_master`` and return the accounts that exist then.
 
@@ -52,19 +63,17 @@ def account_history(spark: SparkSession, source: Source, output: Output = None)
     A change that alters nothing starts no version, and a deletion ends one without starting the next.
     The master's own row has a null ``valid_from``. Writes the table ``account_history``.
     """
-    per_instant = winner_per_key(all_states(Tables(spark, source)), [*ACCOUNT, "changed_at"], ["change_id"])
-    states = per_instant.select(
-        *ACCOUNT, F.col("changed_at").alias("valid_from"), F.struct("deleted", *ACCOUNT_VALUES).alias("state")
-    )
+    state = F.struct("deleted", *ACCOUNT_VALUES).alias("state")
+    states = dated_states(Tables(spark, source)).select(*ACCOUNT, "valid_from", state)
     with Scratch(spark) as scratch:
-        versions = along_keys(scratch.save(states), ACCOUNT, ["valid_from"], _versions).selectExpr(
+        rows = versions(scratch.save(states)).selectExpr(
             *ACCOUNT,
             "CAST(version AS int) AS version",
             *(f"state.{name}" for name in ACCOUNT_VALUES),
             "valid_from",
             "valid_to",
         )
-        return publish(versions, output, "account_history")
+        return publish(rows, output, "account_history")
 
 
 def _versions(states: DataFrame, in_time: KeyOrder) -> DataFrame:

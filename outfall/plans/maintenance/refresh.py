@@ -1,13 +1,12 @@
 """Bringing the stored report up to date and telling the billing staff what changed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from outfall.concurrency import side_by_side
 from outfall.config import DEFAULT_CYCLES, Cycles
-from outfall.operators.joins import splittable_join
+from outfall.plans.billing.comparison import ReportVersion, differences
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.report import PRINTED_PREMISES, REPORT_COLUMNS, REPORT_TABLES, sewer_lines
+from outfall.plans.billing.report import PRINTED_PREMISES, REPORT_TABLES
 from outfall.plans.maintenance.accounts import all_states, deciding_states
 from outfall.plans.maintenance.history import overlay_reads, winning_uploads
 from outfall.sources.schemas import ACCOUNT
@@ -42,48 +41,8 @@ def report_refresh(
             ("old", old_links, old.replacing(meter_reads=old_reads)),
             ("new", new_links, new.replacing(meter_reads=new_reads)),
         )
-        before, after = side_by_side(spark, lambda state: _State(*state, scratch), states)
-        if not report.commits():
+        before, after = side_by_side(spark, lambda state: ReportVersion(*state), states)
+        if report.last_number < 0:
             report.replace(before.report())
         report.replace(after.report())
-        return publish(_differences(before, after), folder, "report_changes")
-
-
-class _State:
-    """One state of the report. Its bills and lists are saved once, for its lines and for the comparison."""
-
-    def __init__(self, name: str, links: Links, tables: Tables, scratch: Scratch):
-        self._name = name
-        self._links = links
-        self._rates = tables["service_rates"]
-        self._bills = scratch.save(links.bills(tables))
-        self._lists = scratch.save(links.lists().withColumn("digest", F.sha2("linked_water_accounts", 256)))
-
-    def report(self) -> DataFrame:
-        """The rows of the report in this state."""
-        lines = sewer_lines(self._bills, self._rates, carrying=["address_key", "billable_consumption"])
-        return self._links.join_lists(lines, self._lists, ["address_key"]).selectExpr(*REPORT_COLUMNS)
-
-    def accounts(self) -> DataFrame:
-        """Accounts are compared by a digest of their list, so only those that differ carry the list."""
-        return splittable_join(self._bills, self._lists, ["address_key"], "left").selectExpr(
-            *ACCOUNT, f"address_key AS {self._name}_key", f"struct(digest, billable_consumption) AS {self._name}"
-        )
-
-    def with_links(self, rows: DataFrame) -> DataFrame:
-        """Add the list that each of the compared accounts has in this state."""
-        key = f"{self._name}_key"
-        lists = self._lists.selectExpr(f"address_key AS {key}", f"linked_water_accounts AS {self._name}_links")
-        return self._links.join_lists(rows, lists, [key])
-
-
-def _differences(before: _State, after: _State) -> DataFrame:
-    differing = before.accounts().join(after.accounts(), ACCOUNT, "full").where("NOT (old <=> new)")
-    return after.with_links(before.with_links(differing)).selectExpr(
-        *ACCOUNT,
-        "CASE WHEN old IS NULL THEN 'ADDED' WHEN new IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change_kind",
-        "old_links",
-        "new_links",
-        "old.billable_consumption AS old_consumption",
-        "new.billable_consumption AS new_consumption",
-    )
+        return publish(differences(before, after), folder, "report_changes")

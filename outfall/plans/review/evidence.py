@@ -10,7 +10,7 @@ from outfall.functions.text import null_if_empty
 from outfall.operators.joins import splittable_join, tiled_join
 from outfall.operators.lists import sorted_list
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.measures import last_read_times, latest_flow, of_accounts, winter_sums
+from outfall.plans.billing.measures import last_read_times, latest_flow, winter_sums
 from outfall.plans.billing.selection import premises, served_accounts
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
@@ -55,7 +55,7 @@ def report_total_breakdown(spark: SparkSession, source: Source, *, cycles: Cycle
     links = Links.by_address(tables, cycles)
     water = links.scratch.save(links.linked_water().selectExpr(*ACCOUNT, "account_id", "address_key", "water_rows"))
     return (
-        water.join(latest_flow(of_accounts(tables["meter_reads"], water)), ACCOUNT, "left")
+        water.join(latest_flow(tables["meter_reads"], water), ACCOUNT, "left")
         .join(winter_sums(tables["winter_averages"]), ACCOUNT, "left")
         .selectExpr("account_id", "address_key", "water_rows", "last_read_dt", "latest_flow", "winter_sum")
         .withColumns(

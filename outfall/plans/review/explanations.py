@@ -11,7 +11,7 @@ from outfall.functions.text import fold
 from outfall.operators.joins import splittable_join, with_match_flag
 from outfall.operators.lists import sorted_list
 from outfall.plans.billing.links import Links
-from outfall.plans.billing.measures import latest_flow, of_accounts
+from outfall.plans.billing.measures import latest_flow
 from outfall.plans.billing.selection import (
     counted_water_accounts,
     located_accounts,
@@ -114,7 +114,7 @@ def water_without_sewer(spark: SparkSession, source: Source, *, cycles: Cycles =
     sewered = _addresses_of(_having(tables["accounts"].where(rules.is_active()), sewer_rates), tables)
     water = counted_water_accounts(tables, cycles).selectExpr(*ACCOUNT, "account_id", "address_key")
     unsewered = materialize(splittable_join(water.where("address_key <> ''"), sewered, ["address_key"], "left_anti"))
-    flows = latest_flow(of_accounts(tables["meter_reads"], unsewered))
+    flows = latest_flow(tables["meter_reads"], unsewered)
     return unsewered.join(flows, ACCOUNT, "left").selectExpr("account_id", "address_key", "latest_flow")
 
 

@@ -1,6 +1,6 @@
 """Signs of trouble in an account's run of billing months."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outfall.functions.columns import computed_once
@@ -10,6 +10,9 @@ from outfall.plans.usage.monthly import MONTH, over_monthly_use, usable_reads
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.tables import Source, read_table
 
+SPIKE_FACTOR = 3
+MIN_BASELINE_MONTHS = 6
+
 
 def read_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The runs of unread months between two read months of an account, where an older read stood in.
@@ -66,7 +69,14 @@ def zero_use_streaks(spark: SparkSession, source: Source, *, min_months: int = 3
     return over_monthly_use(read_table(spark, source, "meter_reads"), streaks)
 
 
-def use_spikes(spark: SparkSession, source: Source, *, factor: int = 3, min_baseline_months: int = 6) -> DataFrame:
+def is_spike(factor: int = SPIKE_FACTOR, min_baseline_months: int = MIN_BASELINE_MONTHS) -> Column:
+    """Whether ``monthly_use`` is far above a positive ``baseline`` that rests on enough ``baseline_months``."""
+    return F.expr(f"baseline_months >= {min_baseline_months} AND monthly_use > {factor} * baseline AND baseline > 0")
+
+
+def use_spikes(
+    spark: SparkSession, source: Source, *, factor: int = SPIKE_FACTOR, min_baseline_months: int = MIN_BASELINE_MONTHS
+) -> DataFrame:
     """Months whose use is more than ``factor`` times the median of the account's twelve months before.
 
     No median of enough months can lie below the account's few smallest uses, so only the months that
@@ -83,7 +93,7 @@ def use_spikes(spark: SparkSession, source: Source, *, factor: int = 3, min_base
             .selectExpr("*", f"inline({candidates})")
             .withColumn("earlier", computed_once(year_before))
             .withColumns({"baseline": median_of_sorted("earlier"), "baseline_months": F.size("earlier")})
-            .where(f"baseline_months >= {min_baseline_months} AND monthly_use > {factor} * baseline AND baseline > 0")
+            .where(is_spike(factor, min_baseline_months))
             .selectExpr(*ACCOUNT, *MONTH, "monthly_use", "CAST(baseline AS double) AS baseline", "baseline_months")
         )
 

@@ -7,6 +7,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from outfall.config import DEFAULT_RULES, BillingRules
 from outfall.sources.files import Location
 from outfall.sources.schemas import conform
 
@@ -53,10 +54,13 @@ def _file_schema(spark: SparkSession, path: str, _stamp: tuple[int, int]) -> Str
 
 
 class Tables:
-    """The input tables by name. Each is opened on first use, so a job needs only those it reads."""
+    """The input tables by name, and the billing ``rules`` under which they are read.
 
-    def __init__(self, spark: SparkSession, source: Source):
-        self.spark = spark
+    Each is opened on first use, so a job needs only those it reads.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, rules: BillingRules = DEFAULT_RULES):
+        self.spark, self.rules = spark, rules
         self._source = source
         self._opened: dict[str, DataFrame] = {}
 
@@ -73,6 +77,6 @@ class Tables:
 
     def replacing(self, **tables: DataFrame) -> "Tables":
         """The same inputs with some tables exchanged for other rows."""
-        other = Tables(self.spark, self._source)
+        other = Tables(self.spark, self._source, self.rules)
         other._opened = self._opened | {name: conform(rows, name) for name, rows in tables.items()}
         return other
