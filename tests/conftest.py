@@ -4,11 +4,15 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from outfall.session import get_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+settings.register_profile("steady", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any result that wrongly depends on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -31,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from outfall.plain_sql import plain_sql
 from outfall.sources.files import Location
@@ -24,6 +25,7 @@ ARROW_TYPES = {
     "decimal(18,4)": pa.decimal128(18, 4),
     "array<int>": pa.list_(pa.int32()),
 }
+SPARK_TYPES = {"INTEGER": "int", "HUGEINT": "bigint", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def write_file(path, table, rows):
@@ -62,18 +64,36 @@ def bag(rows):
 
 
 def sql_result(folder, job):
-    """The column names and rows of a job's plain SQL statement."""
+    """The columns, with their types as Spark names them, and the rows of a job's plain SQL statement."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         result = connection.sql(plain_sql(job))
-        return result.columns, bag(result.fetchall())
+        kinds = [SPARK_TYPES.get(kind, kind.lower()) for kind in map(str, result.types)]
+        return list(zip(result.columns, kinds)), bag(result.fetchall())
 
 
 def sql_rows(folder, job):
     return sql_result(folder, job)[1]
 
 
+def written_files(folder):
+    """The data files of a stored table that an ordinary reader sees, in name order."""
+    return sorted(path for path in Path(folder).rglob("*.parquet") if "_writes" not in path.parts)
+
+
+def plans_written(monkeypatch):
+    """A list that receives the final plan of every DataFrame that is written from now on."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(final_plan(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 def final_plan(frame):
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     frame.collect()

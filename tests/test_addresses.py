@@ -34,6 +34,15 @@ TYPED = [
     (("16", "", "5th Avenue West"), ("16", "W", "5TH", "AVE", None, None)),
     (("18", "", "North Street"), ("18", None, "N", "ST", None, None)),
     (("20", "", "Broadway"), ("20", None, "BROADWAY", None, None, None)),
+    (("21", "", "Broadway dog in yard"), ("21", None, "BROADWAY", None, None, "DOG IN YARD")),
+    (("23", "", "Alder St key with unit manager"), ("23", None, "ALDER", "ST", None, "KEY WITH UNIT MANAGER")),
+    (("9", "", "Mount St"), ("9", None, "MOUNT", "ST", None, None)),
+    (("9", "", "Mount St Helens Ave"), ("9", None, "MOUNT ST HELENS", "AVE", None, None)),
+    (("9", "", "Mount St Marys Rd"), ("9", None, "MOUNT ST MARYS", "RD", None, None)),
+    (("8", "", "Mount St Marys Rd ring twice"), ("8", None, "MOUNT ST MARYS", "RD", None, "RING TWICE")),
+    (("5", "", "Old Court"), ("5", None, "OLD", "CT", None, None)),
+    (("5", "", "Old Court House Rd"), ("5", None, "OLD CT HOUSE", "RD", None, None)),
+    (("7", "", "Port St Lucie"), ("7", None, "PORT ST LUCIE", None, None, None)),
     (("22", "S", None), ("22", "S", None, None, None, None)),
     ((None, "", "Alder St"), (None, None, "ALDER", "ST", None, None)),
     (("", " ", None), (None,) * 6),
@@ -143,3 +152,12 @@ def test_a_unit_links_to_its_building_but_not_to_another_town(spark, make_folder
         meter_reads=[(customer, 1, 10 * customer, 8, 2024, datetime(2024, 8, 1), 1) for customer in (2, 3)],
     )
     assert bag(links_by_building(spark, folder)) == bag([(1, 1, "MONTHLY FLOW", "000002-001", 20, 1, 1)])
+
+
+def test_streets_that_begin_alike_do_not_share_their_water(spark, make_folder, typed_lots):
+    folder = make_folder(
+        **typed_lots | {"lots": [lot(1, "9", "Mount St Helens Ave"), lot(2, "9", "Mount St Marys Rd")]},
+        accounts=[(1, 1, 1, 4, "ACTIVE"), (2, 1, 2, 4, "ACTIVE")],
+        service_rates=[(1, 1, "SB1", None), (2, 1, "WF1", None)],
+    )
+    assert bag(links_by_building(spark, folder)) == bag([(1, 1, "MONTHLY FLOW", None, None, 0, 0)])

@@ -32,3 +32,12 @@ def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["--help"])
     assert "stream_meter_spells" in capsys.readouterr().out
+
+
+def test_rules_and_catalog_names_can_be_given(spark, awkward, tmp_path):
+    tables = ("accounts", "service_rates", "lots")
+    for table in tables:
+        spark.read.parquet(f"{awkward}/{table}.parquet").createOrReplaceTempView(f"my_{table}")
+    names = [f"{table}=my_{table}" for table in tables]
+    main(["sewer_accounts", "--table", *names, "--output", str(tmp_path), "--rules", '{"sewer_prefixes": ["SW"]}'])
+    assert {row.service_code for row in spark.read.parquet(f"{tmp_path}/sewer_accounts").collect()} == {"SW1"}

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from outfall.models.address_matching import address_match_model
 from outfall.models.anomalies import read_anomaly_scores
+from outfall.models.resolution import premises_resolution
 from outfall.models.seasons import seasonal_profile_clusters
 from outfall.models.unit_types import unit_type_model
 from outfall.models.use_estimates import monthly_use_forecast, winter_average_estimate
+from outfall.plans.addresses.standard import standard_addresses
 from outfall.plans.usage.monthly import account_monthly_use
 from outfall.sources.schemas import ACCOUNT, READ_COLUMNS, SCHEMAS
 from outfall.sources.tables import read_table
@@ -90,6 +92,35 @@ def test_address_matches_agree_with_held_out_verdicts(spark, sample):
     assert by_key(other, "score", ["review_id"]) == pytest.approx(by_key(rows, "score", ["review_id"]))
 
 
+def test_premises_agree_with_held_out_verdicts_and_hold_equal_addresses(spark, sample):
+    premises = {row["lot_no"]: row["premises_id"] for row in records(premises_resolution(spark, sample))}
+    agreed = defaultdict(list)
+    for review_id, a, b, verdict, _ in table_rows(sample, "address_reviews"):
+        if review_id % 5 == 0 and a in premises and b in premises:
+            agreed[verdict].append((premises[a] == premises[b]) == verdict)
+    assert min(np.mean(agreed[True]), np.mean(agreed[False])) >= 0.9
+
+    typed_fully, by_address = {row[0] for row in table_rows(sample, "lots") if None not in row[1:4]}, {}
+    for lot_no, *address in sql_rows(sample, standard_addresses):
+        if lot_no in typed_fully and all(address):
+            assert by_address.setdefault(tuple(address), premises[lot_no]) == premises[lot_no]
+
+
+def test_an_incomplete_address_joins_one_place_and_bridges_none(spark, make_folder, sample):
+    # The addresses and their slips are made up for the test.
+    north = [lot(1, directional="N"), lot(2, "1", "Alder Street Apt 4", "North"), lot(3, "1", "Adler St", "N"), lot(4)]
+    others = [lot(5, directional="S"), lot(6, "2", directional="N"), lot(7, "1", "Alder St", "N", "Far Bay", "09000")]
+    folder = make_folder(
+        lots=[*north, *others, lot(8, "", ""), lot(9, "", "")], address_words=table_rows(sample, "address_words")
+    )
+    assert bag(premises_resolution(spark, folder)) == bag((n, 1, 4) if n < 5 else (n, n, 1) for n in range(1, 10))
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, sample, caplog):
+    unit_type_model(spark, sample, max_passes=1)
+    assert "may not have settled" in caplog.text
+
+
 def test_clusters_hold_similar_profiles(spark, sample):
     uses = defaultdict(lambda: defaultdict(list))
     for cust_no, cust_sequence, _, period, use, *_ in sql_rows(sample, account_monthly_use):

@@ -66,6 +66,15 @@ def test_salting_spreads_a_crowded_key_and_keeps_the_rows(spark, lopsided):
         assert bag(joined) == bag(lopsided.join(lookup, "key", "left"))
 
 
+def test_more_crowded_keys_than_can_be_named_are_all_salted(spark):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id % 100 AS key", "id")
+    with overriding(spark, NO_BROADCAST | MANY_TASKS | {CROWDED_ROWS_SETTING: "100"}):
+        joined = salted_join(rows, spark.range(100).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+        spreads = joined.groupBy("key").agg(F.count("*"), F.count_distinct("task")).collect()
+    assert len(spreads) == 100 > MAX_NAMED_KEYS
+    assert all(size == 400 and tasks > 3 for _, size, tasks in spreads)
+
+
 @pytest.mark.parametrize(("broadcast_keys", "is_broadcast"), [("2", True), ("1", False)])
 def test_key_filter_broadcasts_only_within_its_limit_and_spreads_copies(spark, broadcast_keys, is_broadcast):
     # The crowded time falls in an hour that the session's time zone skips.

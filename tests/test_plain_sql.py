@@ -1,4 +1,4 @@
-"""Every job that plain SQL can state returns exactly the rows of that statement."""
+"""Every job that plain SQL can state returns exactly the columns, types and rows of that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,7 +17,7 @@ def results(request, spark):
 
     def run(name, folder):
         result = jobs()[name](spark, folder)
-        return result.columns, bag(result)
+        return result.dtypes, bag(result)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

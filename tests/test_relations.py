@@ -72,7 +72,7 @@ def test_every_contested_water_account_goes_to_one_of_its_linked_accounts(spark,
     assert all((row["cust_no"], row["cust_sequence"]) in claimants[row["water_account_id"]] for row in assigned)
 
 
-def test_strongest_evidence_wins_and_ties_go_first_to_the_less_served(spark, make_folder):
+def test_strongest_evidence_wins_and_ties_go_to_the_nearest_lot(spark, make_folder):
     sewer = [(1, 1, 1), (2, 1, 2)]
     water = [(1, 2, 1), (1, 3, 2), (1, 4, 3), (7, 1, 3), (8, 1, 3), (9, 1, 4)]
     folder = make_folder(
@@ -87,8 +87,22 @@ def test_strongest_evidence_wins_and_ties_go_first_to_the_less_served(spark, mak
             ("000001-002", 1, "SAME_LOT_AND_CUSTOMER", 1, 12),
             ("000001-003", 2, "SAME_LOT", 1, None),
             ("000001-004", 1, "SAME_CUSTOMER", 1, None),
-            ("000007-001", 2, "SAME_CITY_AND_UNIT_TYPE", 2, None),
-            ("000008-001", 1, "SAME_CITY_AND_UNIT_TYPE", 2, None),
-            ("000009-001", 2, "ADDRESS_ONLY", 2, None),
+            ("000007-001", 2, "SAME_CITY_AND_UNIT_TYPE", 1, None),
+            ("000008-001", 2, "SAME_CITY_AND_UNIT_TYPE", 1, None),
+            ("000009-001", 2, "ADDRESS_ONLY", 1, None),
         ]
     )
+
+
+def test_planted_owners_are_recovered_and_only_true_ties_are_guesses(spark, make_folder):
+    # Customer, lot and category of the sewer-only accounts; the water accounts lie on unclassified lots.
+    sewer = [(1, 10, "COM"), (2, 20, "COM"), (3, 30, "FAM"), (4, 40, "VACANT"), (5, 90, "COM"), (6, 90, "COM")]
+    owners = {5: 1, 12: 1, 15: 1, 18: 2, 21: 3, 41: 2, 91: 5, 92: 6}
+    folder = make_folder(
+        lots=[*{lot(lot_no, category=kind) for _, lot_no, kind in sewer}, *(lot(n, category="") for n in owners)],
+        accounts=[(n, 1, lot_no, 4, "ACTIVE") for n, lot_no, _ in sewer] + [(100, n, n, 4, "ACTIVE") for n in owners],
+        service_rates=[*((n, 1, "SB1", None) for n, *_ in sewer), *((100, n, "WF1", None) for n in owners)],
+        winter_averages=[(100, 21, 6, None)],
+    )
+    assigned = shared_address_assignment(spark, folder).select("water_account_id", "cust_no", "is_guess")
+    assert bag(assigned) == bag((f"000100-{n:03d}", owner, n in (15, 91, 92)) for n, owner in owners.items())

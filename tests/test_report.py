@@ -4,7 +4,9 @@ from datetime import date, datetime
 
 import pytest
 
-from outfall.config import InvalidParameter
+from outfall.catalog import jobs
+from outfall.config import DEFAULT_RULES, BillingRules, InvalidParameter
+from outfall.plans.billing.comparison import rule_change_impact
 from outfall.plans.billing.corrections import own_use_with_default, shared_address_split, totals_for_period
 from outfall.plans.billing.histories import latest_reads, water_meter_reads, winter_history
 from outfall.plans.billing.report import sewer_billing_basis, sewer_link_listing, sewer_only_report
@@ -183,3 +185,67 @@ def test_bad_parameters_are_refused_before_anything_is_written(spark, utility, t
     with pytest.raises(InvalidParameter):
         sewer_only_report(spark, utility, tmp_path, **parameters)
     assert not list(tmp_path.iterdir())
+
+
+def test_another_utilitys_codes_give_the_same_bills_under_its_rules(spark, make_folder):
+    prefixes = {"S": "d.", "W": "h*"}
+    recoded = [(*account, prefixes[code[0].upper()] + code, end) for *account, code, end in TABLES["service_rates"]]
+    folder = make_folder(**TABLES | {"service_rates": [*recoded, (5, 1, "DXSB1", None)]})
+    report = sewer_only_report(spark, folder, rules=BillingRules(sewer_prefixes=["D. "], water_prefixes=["h*"]))
+    assert bills(report) == bag((*bill[:2], f"d.{bill[2]}", *bill[3:]) for bill in REPORT)
+
+
+def test_rule_changes_show_the_accounts_that_they_touch(spark, utility):
+    assert rule_change_impact(spark, utility, rules=DEFAULT_RULES).collect() == []
+    rules = BillingRules(excluded_markers=[], residential_marks=["fam", "vac"])
+    changes = rule_change_impact(spark, utility, rules=rules)
+    assert bag(changes.select("cust_no", "change_kind", "old_consumption", "new_consumption")) == bag(
+        [(1, "CHANGED", 35, 1035), (4, "REMOVED", 35, None), (16, "CHANGED", None, 28)]
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "condition", "columns", "expected"),
+    [
+        # 31 = 10 + 10 + 4 + 7: each meter counts, and each account once. 8 is the year's own winter average.
+        ("totals_counted_once", "cust_no IN (1, 9)", "reported corrected overstated", [(35, 31, 4), (28, 8, 20)]),
+        # Neither the read of 2022 nor that of 2025 counts, and of the averages only the one in force.
+        ("totals_as_of_run_date", "cust_no IN (1, 9, 17)", "cust_no billable_consumption", [(1, 28), (9, 16), (17, 2)]),
+        # The water in Southtown is lost, and "Blvd." and the null directional now link.
+        (
+            "links_by_standard_address",
+            "cust_no IN (1, 12, 14)",
+            "linked_water_accounts billable_consumption gained lost",
+            [("000002-001", 28, 0, 1), ("000013-001", 0, 1, 0), ("000015-001", 9, 1, 0)],
+        ),
+        # 101 = 35 + 35 + 28 + 3, and 66 with the shared 35 counted once.
+        (
+            "billing_summary",
+            "row_level = 'TOTAL'",
+            "account_count with_links with_total listed_consumption address_consumption",
+            [(8, 5, 4, 101, 66)],
+        ),
+        (
+            "missing_total_reasons",
+            "true",
+            "cust_no reason",
+            [(12, "WATER_EXCLUDED"), (14, "NO_ADDRESS"), (16, "UNCLASSIFIED"), (1234567, "WATER_EXCLUDED")],
+        ),
+        ("water_in_other_cycles", "true", "account_id billing_cycle dependent_accounts", [("000006-001", 7, 2)]),
+    ],
+)
+def test_other_jobs_have_the_rows_worked_out_by_hand(spark, utility, name, condition, columns, expected):
+    assert bag(jobs()[name](spark, utility).where(condition).select(columns.split())) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("asked", "customers", "total"),
+    [
+        ({"account": "000001-001"}, {1, 2, 3}, [35]),
+        ({"account": "none", "address": "20 n b"}, {9, 10, 11, 16}, [28, None]),
+    ],
+)
+def test_an_account_or_address_is_followed_to_its_bill(spark, utility, asked, customers, total):
+    rows = jobs()["follow_account_or_address"](spark, utility, **asked).orderBy("cust_no").collect()
+    assert {row.cust_no for row in rows} == customers
+    assert [row.amount for row in rows if row.stage == "REPORT"] == total

@@ -14,9 +14,9 @@ from outfall.plans.maintenance.uploads import read_upload_load
 from outfall.plans.review.audit import source_integrity_audit
 from outfall.session import overriding
 from outfall.sources.schemas import SCHEMAS
-from outfall.sources.stored import StoredTable, open_table
+from outfall.sources.stored import open_table
 from tests.awkward import awkward_tables
-from tests.support import bag, sql_rows, stopping_at
+from tests.support import bag, sql_rows, stopping_at, written_files
 
 
 def stored(spark, output, name):
@@ -47,20 +47,30 @@ def test_stop_restart_and_rerun_give_the_same_rows(spark, awkward, tmp_path, mon
     assert [path.name for path in tmp_path.iterdir()] == [table]
 
 
+def test_an_ordinary_reader_sees_only_the_last_finished_report(spark, awkward, tmp_path, monkeypatch):
+    folder = f"{tmp_path}/sewer_only_report"
+    earlier = bag(sewer_only_report(spark, awkward, tmp_path, cycles=[4]))
+    with stopping_at(monkeypatch, "/sewer_only_report/"):
+        sewer_only_report(spark, awkward, tmp_path)
+    assert bag(spark.read.parquet(folder)) == earlier
+    assert bag(sewer_only_report(spark, awkward, tmp_path)) == bag(spark.read.parquet(folder)) != earlier
+    assert bag(row.values() for row in pq.read_table(folder).to_pylist()) == sql_rows(awkward, sewer_only_report)
+
+
 def test_restart_completes_only_the_missing_runs(spark, awkward, tmp_path, monkeypatch):
-    reports = StoredTable(spark, f"{tmp_path}/reports_by_run", partition_by="run_id")
-    with stopping_at(monkeypatch, "reports_by_run/commit=0000000001"):
+    reports = tmp_path / "reports_by_run"
+    with stopping_at(monkeypatch, "reports_by_run/_writes/0000000001"):
         sewer_only_report_by_run(spark, awkward, tmp_path, runs_per_pass=1)
-    finished = reports.partitions()
-    assert list(finished) == ["1"]
+    finished = written_files(reports)
+    assert [folder.name for folder in reports.glob("run_id=*")] == ["run_id=1"]
 
     assert bag(sewer_only_report_by_run(spark, awkward, tmp_path)) == sql_rows(awkward, sewer_only_report_by_run)
-    complete = reports.partitions()
-    assert sorted(complete) == ["1", "2", "3"]
-    assert complete["1"] == finished["1"]
+    complete = written_files(reports)
+    assert sorted(folder.name for folder in reports.glob("run_id=*")) == ["run_id=1", "run_id=2", "run_id=3"]
+    assert written_files(reports / "run_id=1") == finished
 
     sewer_only_report_by_run(spark, awkward, tmp_path)
-    assert reports.partitions() == complete
+    assert written_files(reports) == complete
     reasons = dict(stored(spark, tmp_path, "refused_runs").collect())
     assert sorted(reasons) == [4, 5, 6, 7, 8]
     assert "not a real date" in reasons[4]
@@ -85,16 +95,16 @@ def test_load_finishes_a_stopped_run_and_adds_only_new_lines(spark, make_folder,
 
 def test_later_merge_rewrites_only_changed_months(spark, make_folder, tmp_path):
     base = {"accounts": [(1, 1, 1, 4, "ACTIVE")], "meter_reads": [read(1, 6), read(2, 7), read(2, 7), read(3, 8)]}
-    history = StoredTable(spark, f"{tmp_path}/meter_history", partition_by="folder")
+    history = tmp_path / "meter_history"
     meter_read_upsert(spark, make_folder(**base, read_uploads=[upload(1, 20, 30, 8)]), tmp_path)
-    before = history.partitions()
+    before = written_files(history)
 
     stale, correction, new = upload(2, 10, 99, 8), upload(3, 21, 20, 7), upload(4, 21, 40, 9)
     merged = meter_read_upsert(spark, make_folder(**base, read_uploads=[stale, correction, new]), tmp_path)
     assert bag(merged.select("consumption", "origin")) == bag(
         [(1, "KEPT"), (20, "UPDATED"), (30, "UPDATED"), (40, "INSERTED")]
     )
-    assert {month for month, _ in history.partitions().items() - before.items()} == {"2024-07", "2024-09"}
+    assert {file.parent.name[-7:] for file in written_files(history) if file not in before} == {"2024-07", "2024-09"}
 
 
 def test_older_change_in_a_later_log_revives_nothing(spark, make_folder, tmp_path):
@@ -117,7 +127,7 @@ def test_rewriting_one_month_of_the_archive(spark, make_folder, tmp_path):
 
 
 def test_refreshed_report_equals_a_full_run_on_the_new_state(spark, awkward, make_folder, tmp_path, monkeypatch):
-    with stopping_at(monkeypatch, "sewer_only_report/commit=0000000001"):
+    with stopping_at(monkeypatch, "sewer_only_report/_writes/0000000001"):
         report_refresh(spark, awkward, tmp_path)
     assert bag(stored(spark, tmp_path, "sewer_only_report")) == sql_rows(awkward, sewer_only_report)
 
@@ -132,8 +142,9 @@ def test_refreshed_report_equals_a_full_run_on_the_new_state(spark, awkward, mak
 
 def test_listing_files_hold_the_lines_in_name_order(spark, sample, tmp_path):
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ordered_review_listing(spark, sample, tmp_path, cycles=[4])
         size = ordered_review_listing(spark, sample, tmp_path).count()
-    files = sorted(tmp_path.rglob("*.parquet"))
+    files = written_files(tmp_path)
     assert len(files) > 1
     lines = [line for file in files for line in pq.ParquetFile(file).read()["line_no"].to_pylist()]
     assert lines == list(range(1, size + 1))

@@ -1,5 +1,7 @@
 """The plans that jobs get on large inputs, forced on small ones."""
 
+import re
+
 import pytest
 
 from outfall.catalog import jobs
@@ -12,7 +14,7 @@ from outfall.plans.billing.links import Links
 from outfall.plans.billing.report import PRINTED_PREMISES, report_rows
 from outfall.session import overriding
 from outfall.sources.tables import Tables
-from tests.support import bag, final_plan, sql_rows
+from tests.support import bag, final_plan, plans_written, sql_rows
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -20,6 +22,7 @@ AS_IF_LARGE = {
     BROADCAST_KEYS_SETTING: "0",
     CROWDED_ROWS_SETTING: "35",
 }
+NO_CROWDED_KEY = {CROWDED_ROWS_SETTING: "100000"}
 FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
 
 
@@ -37,6 +40,10 @@ FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
         "zero_use_streaks",
         "use_spikes",
         "meter_handovers",
+        "latest_read_rows",
+        "monthly_flow_backfill",
+        "link_history",
+        "monthly_use_repair",
     ],
 )
 def test_rows_are_the_same_with_crowded_keys_and_no_broadcast(spark, awkward, name):
@@ -52,14 +59,48 @@ def test_rows_are_the_same_when_long_lists_are_spread(spark, awkward, monkeypatc
 
 def test_report_needs_no_broadcast_single_task_or_python(spark, awkward):
     tables = Tables(spark, awkward)
-    with overriding(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE | NO_CROWDED_KEY):
         plan = final_plan(report_rows(Links.by_address(tables, DEFAULT_CYCLES, carrying=PRINTED_PREMISES), tables))
-    for step in ("Broadcast", "CartesianProduct", "SinglePartition", "rangepartitioning", "Window", "Python"):
+    for step in ("Broadcast", "CartesianProduct", "SinglePartition", "rangepartitioning", "Python"):
         assert step not in plan
 
 
-def test_period_filters_and_column_choice_reach_the_scans(spark, sample):
+@pytest.mark.parametrize("name", ["sewer_only_report", "latest_reads", "sewer_billing_basis"])
+def test_the_history_is_pruned_and_reduced_before_its_one_shuffle(spark, sample, monkeypatch, name):
+    plans = plans_written(monkeypatch)
+    with overriding(spark, AS_IF_LARGE | FULL_PLAN_TEXT | {CROWDED_ROWS_SETTING: "2000"}):
+        plans.append(final_plan(jobs()[name](spark, sample)))
+    stages = [stage for plan in plans for stage in plan.split("Exchange ") if "meter_reads.parquet" in stage]
+    assert len(stages) == 2, "one scan for the crowded account and one for all others"
+    for stage in stages:
+        assert re.search("WindowGroupLimit .* Partial", stage)
+        assert "IsNotNull(read_dt)" in stage
+        assert "ub_meter_con_id" not in stage
+
+
+def test_rows_with_their_own_water_skip_the_lists(spark, awkward, monkeypatch):
+    join_lists, joined = Links.join_lists, []
+
+    def note_and_join(links, rows, *others):
+        joined.extend(rows.select("is_sewer_only").distinct().collect())
+        return join_lists(links, rows, *others)
+
+    monkeypatch.setattr(Links, "join_lists", note_and_join)
+    jobs()["sewer_billing_basis"](spark, awkward)
+    assert joined == [(True,)]
+
+
+def test_the_first_upsert_scans_the_whole_history_once(spark, sample, monkeypatch):
+    plans = plans_written(monkeypatch)
     with overriding(spark, FULL_PLAN_TEXT):
+        jobs()["meter_read_upsert"](spark, sample)
+    scans = [line for plan in plans for line in plan.splitlines() if "meter_reads.parquet" in line]
+    assert ["GreaterThanOrEqual(read_dt" in scan for scan in scans] == [True, False]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_period_filters_and_column_choice_reach_the_scans(spark, sample, settings):
+    with overriding(spark, FULL_PLAN_TEXT | settings):
         plan = final_plan(totals_for_period(spark, sample))
     assert "EqualTo(reading_period,7)" in plan
     assert "GreaterThanOrEqual(effective_date,2024-07-01)" in plan

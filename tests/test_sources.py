@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from outfall.plans.billing.report import sewer_only_report
+from outfall.session import SHUFFLE_PARTITIONS, overriding
+from outfall.sources.files import Location
 from outfall.sources.schemas import SCHEMAS, SchemaError
 from outfall.sources.scratch import Scratch, shared_folder
-from outfall.sources.stored import StoredTable, open_table
+from outfall.sources.stored import AppendedTable, StoredTable, open_table
 from outfall.sources.tables import read_table
-from tests.support import bag, stopping_at
+from outfall.streaming.keyed import KeyedTable
+from tests.support import bag, stopping_at, written_files
 
 
 def frame(spark, *rows):
@@ -70,42 +73,63 @@ def test_unfinished_writes_are_never_read(spark, tmp_path, monkeypatch):
         table.replace(frame(spark, "(1, 'half')"))
     with pytest.raises(Exception, match="task failed"):
         table.replace(spark.range(1).selectExpr("int(id) AS key", "string(raise_error('task failed')) AS value"))
-    assert bag(table.read()) == bag([(1, "old")])
+    assert bag(table.read()) == bag(spark.read.parquet(str(tmp_path))) == bag([(1, "old")])
     table.replace(frame(spark, "(1, 'new')"))
-    assert bag(table.read()) == bag([(1, "new")])
+    assert bag(table.read()) == bag(spark.read.parquet(str(tmp_path))) == bag([(1, "new")])
 
 
-def test_files_of_other_runs_are_left_alone(spark, tmp_path):
+@pytest.mark.parametrize("moves", range(1, 6))
+def test_the_next_run_finishes_a_write_that_stopped_between_its_moves(spark, tmp_path, monkeypatch, moves):
+    StoredTable(spark, str(tmp_path), "key").replace(frame(spark, "(1, 'old')", "(2, 'old')"))
+    move_to, allowed = Location.move_to, iter(range(moves))
+
+    def move_or_stop(location, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(location, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        StoredTable(spark, str(tmp_path), "key").replace(frame(spark, "(2, 'new')", "(3, 'new')"))
+    StoredTable(spark, str(tmp_path), "key")
+    assert bag(open_table(spark, tmp_path)) == bag([(2, "new"), (3, "new")])
+
+
+def test_files_of_other_runs_are_kept_and_own_ones_do_not_pile_up(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     StoredTable(spark, str(tmp_path)).replace(frame(spark, "(1, 'earlier run')"))
     table = StoredTable(spark, str(tmp_path))
     for value in range(4):
         table.replace(frame(spark, f"(1, '{value}')"))
-    assert [commit.number for commit in table.commits()] == [0, 3, 4]
+    values = [value for file in tmp_path.rglob("*.parquet") for value in pq.read_table(file)["value"].to_pylist()]
+    assert sorted(values) == ["3", "earlier run"]
+    assert bag(table.read()) == bag([(1, "3")])
     assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_repeated_number_is_written_once(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
     for number in (0, 1, 1):
-        table.append(frame(spark, f"({number}, 'x')"), number)
-    assert bag(table.read()) == bag([(0, "x"), (1, "x")])
-    assert bag(table.read_if_any(before=1)) == bag([(0, "x")])
+        AppendedTable(spark, str(tmp_path)).append(frame(spark, f"({number}, 'x')"), number)
+    assert bag(open_table(spark, tmp_path)) == bag([(0, "x"), (1, "x")])
+    assert bag(AppendedTable(spark, str(tmp_path)).read(0)) == bag([(0, "x")])
 
 
 def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), partition_by="key")
+    table = StoredTable(spark, str(tmp_path), "key")
     table.replace(frame(spark, "(1, 'a')", "(2, 'b')", "(3, 'c')"))
     table.replace_partitions(frame(spark, "(2, 'new')"), including=[3])
     assert bag(open_table(spark, tmp_path)) == bag([(1, "a"), (2, "new")])
+    assert bag(spark.read.parquet(str(tmp_path))) == bag([("a", 1), ("new", 2)])
 
 
-def test_upserts_replace_whole_keys_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("outfall.sources.stored.UPSERTS_BEFORE_COMPACTION", 2)
-    table = StoredTable(spark, str(tmp_path), keys=["key"])
-    table.upsert(frame(spark, "(1, 'a')", "(1, 'b')", "(2, 'c')", "(NULL, 'd')"), 8)
-    table.upsert(frame(spark, "(1, 'e')", "(3, 'f')"), 9)
+def test_upserts_replace_whole_keys_through_restart_and_compaction(spark, tmp_path, monkeypatch):
+    with overriding(spark, {SHUFFLE_PARTITIONS: "1"}):
+        first = frame(spark, "(1, 'a')", "(1, 'b')", "(2, 'c')", "(NULL, 'd')")
+        KeyedTable(spark, str(tmp_path), ["key"]).upsert(first, 8)
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(frame(spark, "(1, 'e')", "(3, 'f')"), 9)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(frame(spark, "(NULL, 'g')", "(3, 'h')"), 10)
+    monkeypatch.setattr("outfall.streaming.keyed.FILES_BEFORE_COMPACTION", 1)
     table.upsert(frame(spark, "(4, 'i')"), 11)
-    assert [commit.number for commit in table.live_commits()] == [10, 11]
+    assert len(written_files(tmp_path)) == 1
     assert bag(open_table(spark, tmp_path)) == bag([(1, "e"), (2, "c"), (None, "g"), (3, "h"), (4, "i")])

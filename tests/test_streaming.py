@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, also across a stop and a restart."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -8,13 +9,18 @@ from datetime import datetime, timedelta
 import pytest
 
 from outfall.plans.maintenance.uploads import read_upload_load
+from outfall.session import overriding, task_count
 from outfall.sources.schemas import SchemaError
+from outfall.sources.scratch import Scratch
 from outfall.sources.stored import StoredTable, open_table
+from outfall.sources.tables import read_table
+from outfall.streaming.feed import SourceChanged
 from outfall.streaming.intake import stream_account_state, stream_upload_intake
-from outfall.streaming.latest import stream_latest_reads, stream_sewer_only_flow
+from outfall.streaming.keyed import KeyedTable
+from outfall.streaming.latest import LatestFigures, stream_latest_reads, stream_sewer_only_flow
 from outfall.streaming.progress import stream_daily_read_totals, stream_meter_spells
 from tests.awkward import awkward_tables
-from tests.support import bag, sql_rows, stopping_at, write_file
+from tests.support import bag, plans_written, sql_rows, stopping_at, write_file, written_files
 
 
 class Inbox:
@@ -35,7 +41,7 @@ class Inbox:
             draft.rename(self._files / f"{len(list(self._files.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize(
+each_stream = pytest.mark.parametrize(
     ("job", "table", "last_written"),
     [
         (stream_latest_reads, "meter_reads", "latest_reads"),
@@ -46,43 +52,80 @@ class Inbox:
         (stream_account_state, "account_changes", "account_state"),
     ],
 )
+
+
+@each_stream
 def test_restart_in_the_middle_of_a_batch(spark, awkward, tmp_path, monkeypatch, job, table, last_written):
     rows = awkward_tables()[table]
     random.Random(3).shuffle(rows)
     inbox, output = Inbox(tmp_path / "in", table), tmp_path / "out"
     inbox.deliver(rows[0::3], rows[1::3])
-    with stopping_at(monkeypatch, f"/{last_written}/commit=0000000001"):
-        job(spark, inbox.folder, output)
+    with stopping_at(monkeypatch, f"/{last_written}/_writes/0000000002"):
+        job(spark, inbox.folder, output, batch_bytes=1)
     inbox.deliver(rows[2::3])
     assert bag(job(spark, inbox.folder, output)) == sql_rows(awkward, job)
     assert bag(job(spark, inbox.folder, output)) == sql_rows(awkward, job)
 
 
+@each_stream
+def test_restart_on_a_single_file_that_has_grown(spark, awkward, make_folder, tmp_path, job, table, last_written):
+    job(spark, make_folder(**awkward_tables() | {table: awkward_tables()[table][::2]}), tmp_path, batches=1)
+    assert bag(job(spark, awkward, tmp_path, batches=1)) == sql_rows(awkward, job)
+    stored = f"{tmp_path}/{job.__name__}/{last_written}"
+    assert spark.read.parquet(stored).count() == open_table(spark, stored).count()
+
+
+def test_a_dataframe_may_grow_but_not_lose_rows(spark, awkward, tmp_path):
+    reads, accounts = (read_table(spark, awkward, table) for table in ("meter_reads", "accounts"))
+
+    def totals(rows):
+        return stream_daily_read_totals(spark, {"meter_reads": rows, "accounts": accounts}, tmp_path, batches=1)
+
+    totals(reads.where("cust_no < 20"))
+    assert bag(totals(reads)) == bag(totals(reads)) == sql_rows(awkward, stream_daily_read_totals)
+    with pytest.raises(SourceChanged, match="no longer has all the rows"):
+        totals(reads.replace(77, 78, "cust_no"))
+
+
+def test_a_small_batch_neither_shuffles_nor_rewrites_the_rest_of_the_state(spark, sample, tmp_path, monkeypatch):
+    reads = read_table(spark, sample, "meter_reads")
+    with Scratch(spark) as scratch, overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        figures = LatestFigures(spark, str(tmp_path))
+        figures.advance(reads, 1, scratch)
+        before, ten_rows = written_files(tmp_path), scratch.save(reads.where("cust_no = 77").limit(10))
+        plans = plans_written(monkeypatch)
+        figures.advance(ten_rows, 2, scratch)
+    assert len({file.parent for file in written_files(tmp_path) if file not in before}) == 1
+    scans = [line for line in plans[-1].splitlines() if "FileScan" in line and "key_bucket" in line]
+    assert 0 < len(scans) == len(re.findall(r"BroadcastHashJoin \[struct\(cust_no.*Left(?:Semi|Anti)", plans[-1]))
+
+
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward, tmp_path, monkeypatch):
-    upsert = StoredTable.upsert
+    upsert = KeyedTable.upsert
 
-    def store_then_stop(table, rows, number):
-        upsert(table, rows, number)
-        if number == 1:
+    def store_then_stop(table, rows, number, combine):
+        upsert(table, rows, number, combine)
+        if number == 2:
             raise InterruptedError("stopped by the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(StoredTable, "upsert", store_then_stop)
+        patch.setattr(KeyedTable, "upsert", store_then_stop)
         stream_daily_read_totals(spark, awkward, tmp_path)
     assert bag(stream_daily_read_totals(spark, awkward, tmp_path)) == sql_rows(awkward, stream_daily_read_totals)
 
 
-def test_latest_reads_survive_compaction(spark, awkward, tmp_path):
+def test_latest_reads_survive_compaction(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("outfall.streaming.keyed.FILES_BEFORE_COMPACTION", 2)
     assert bag(stream_latest_reads(spark, awkward, tmp_path, batches=10)) == sql_rows(awkward, stream_latest_reads)
-    assert len(StoredTable(spark, f"{tmp_path}/stream_latest_reads/latest_figures").live_commits()) == 2
+    assert len(written_files(tmp_path / "stream_latest_reads/latest_figures")) <= 3 * task_count(spark)
 
 
 def test_spells_survive_compaction_and_a_stop(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr("outfall.streaming.seen.APPENDS_BEFORE_COMPACTION", 2)
-    with stopping_at(monkeypatch, "/meter_spells/commit=0000000002"):
+    with stopping_at(monkeypatch, "/meter_spells/_writes/0000000003"):
         stream_meter_spells(spark, awkward, tmp_path, batches=4)
     assert bag(stream_meter_spells(spark, awkward, tmp_path, batches=4)) == sql_rows(awkward, stream_meter_spells)
-    assert len(StoredTable(spark, f"{tmp_path}/stream_meter_spells/read_times").live_commits()) == 2
+    assert len(StoredTable(spark, f"{tmp_path}/stream_meter_spells/read_times").partitions()) == 2
 
 
 def test_a_late_read_unites_two_spells(spark, tmp_path):
