@@ -1,6 +1,8 @@
 """Every job that plain SQL can state returns exactly the columns, types and rows of that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -14,10 +16,13 @@ STATED_JOBS = [name for name, job in jobs().items() if plain_sql(job)]
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected cases, started a few at a time: on inputs this small, a job mostly waits for planning."""
+    # A job that publishes under a fixed name must not run beside itself.
+    turns = {name: Lock() if name == "catalog_report" else nullcontext() for name in STATED_JOBS}
 
     def run(name, folder):
-        result = jobs()[name](spark, folder)
-        return result.dtypes, bag(result)
+        with turns[name]:
+            result = jobs()[name](spark, folder)
+            return result.dtypes, bag(result)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
