@@ -31,8 +31,8 @@ def remove_repeats(documents: DataFrame, *, min_words: int = 13) -> DataFrame:
     Returns ``doc_id``, the remaining ``text``, ``n_words`` before the cut, ``n_removed``, and the ``repeats``: word
     ranges from ``start`` up to ``end``, counted from 0, each with an earlier document that has its beginning.
     Words are compared exactly and judged on the input, and a removed word takes the white space after it along.
-    A null text stays null and has no words. Repeats within one document stay. Rows that share an id must be copies;
-    each gets the same result. A row without an id is passed on uncut, and other columns are ignored.
+    A null text stays null and has no words. Repeats within one document stay. Rows that share an id are taken for
+    copies and cut at the same places. A row without an id is passed on uncut, and other columns are ignored.
     """
     if min_words < 1:
         raise ValueError("a repeat must have at least one word")
@@ -116,14 +116,14 @@ def _with_flanks(documents: DataFrame, anchor_words: int, min_words: int) -> Dat
         for piece in pieces(batches):
             text_words = Words(piece["text"])
             found = winnow(text_words, anchor_words, min_words)
-            all_places = text_words.starts[found["text"]] + found["position"]
             for column in ("firsts", "laters"):
-                texts, positions = piece[column].value_parent_indices(), piece[column].flatten()
-                places = text_words.starts[texts] + positions.to_numpy()
-                before, after = (found[side][np.searchsorted(all_places, places)] for side in ("before", "after"))
+                wanted = piece[column].value_parent_indices().to_numpy() << 32 | piece[column].flatten().to_numpy()
+                chosen = np.isin(found["text"] << 32 | found["position"], wanted)
+                anchors, texts, positions, before, after = (values[chosen] for values in found.values())
+                places = text_words.starts[texts] + positions
                 yield pa.record_batch(
                     {
-                        "anchor": found["anchor"][np.searchsorted(all_places, places)],
+                        "anchor": anchors,
                         "doc_id": piece["doc_id"].take(texts),
                         "position": positions,
                         "before": text_words.phrases(places - before, before),
@@ -193,12 +193,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, repeats = piece["text"].to_pylist(), [[] for _ in range(len(piece))]
         n_words = [len(text.split()) for text in piece["text"].fill_null("").cast(pa.binary()).to_pylist()]
         for row in np.flatnonzero(piece["matches"].is_valid()):
-            repeats[row] = _chain(piece["matches"][row].values)
-            spaced = _SPACED_WORD.findall(texts[row])
-            indent = texts[row][: _SPACED_WORD.search(texts[row]).start()]
-            for start, end, _ in reversed(repeats[row]):
-                del spaced[start:end]
-            texts[row] = indent + "".join(spaced)
+            repeats[row] = [repeat for repeat in _chain(piece["matches"][row].values) if repeat[1] <= n_words[row]]
+            texts[row] = _without(texts[row], repeats[row]) if repeats[row] else texts[row]
         yield pa.record_batch(
             {
                 "doc_id": piece["doc_id"],
@@ -210,6 +206,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _without(text: str, repeats: list[tuple[int, int, int]]) -> str:
+    spaced, (starts, ends, _) = _SPACED_WORD.findall(text), zip(*repeats)
+    between = ("".join(spaced[start:end]) for start, end in zip((0, *ends), (*starts, None)))
+    return text[: _SPACED_WORD.search(text).start()] + "".join(between)
+
+
 def _chain(matches: pa.StructArray) -> list[tuple[int, int, int]]:
     starts, ends, earlier = (field.to_numpy() for field in matches.flatten())
     order = np.lexsort((earlier, starts))

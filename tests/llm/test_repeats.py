@@ -47,3 +47,10 @@ def test_a_repeat_is_reported_whole_and_the_rest_keeps_its_layout(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_missing_and_reused_ids_do_no_harm(spark):
+    passage = " ".join(prose(4, 40))
+    rows = [(1, passage), (None, passage), (2, passage), (2, "short"), (2, None)]
+    cut = remove_repeats(spark.createDataFrame(rows, DOCUMENTS)).select("doc_id", "text")
+    assert set(cut.collect()) == {(1, passage), (None, passage), (2, ""), (2, "short"), (2, None)}
