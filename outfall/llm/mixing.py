@@ -14,7 +14,9 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from math import gcd, isfinite, lcm
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outfall.llm.columns import hash_fraction
@@ -23,16 +25,19 @@ from outfall.sources.scratch import materialize
 
 SourceWeights = Mapping[str | None, float]
 
-PLACEMENT = ["position", "slot", "block", "release", "deadline", "epoch"]
+PLACEMENT = ["position", "slot", "block", "release", "deadline", "weight", "epoch"]
 _SLICES_PER_TASK = 8
 
 
-def temperature_weights(documents: DataFrame, exponent: float = 0.5, max_sources: int = 100_000) -> SourceWeights:
-    """Weigh each ``source`` by its number of documents to a power: 1 keeps the corpus's shares, 0 evens them out."""
-    sizes = documents.groupBy("source").count().take(max_sources + 1)
-    if len(sizes) > max_sources:
-        raise ValueError(f"there are more than {max_sources} sources; group them before mixing")
-    return {source: size**exponent for source, size in sizes}
+def temperature_weights(documents: DataFrame, exponent: float = 0.5, parts: int = 10_000) -> SourceWeights:
+    """Weigh each ``source`` by its number of documents to a power: 1 keeps the corpus's shares, 0 evens them out.
+
+    The weights are whole numbers that add up to about ``parts``, so a mix can meet them exactly.
+    """
+    sizes = dict(documents.groupBy("source").count().take(parts + 1))
+    if len(sizes) > parts:
+        raise ValueError(f"there are more sources than the {parts} parts to share out; group them or ask for more")
+    return dict(zip(sizes, whole_quotas([size**exponent for size in sizes.values()], parts)))
 
 
 def mix_sources(
@@ -41,15 +46,15 @@ def mix_sources(
     *,
     block_documents: int = 4,
     slots: int | None = None,
-    resolution: int = 10_000,
+    resolution: int = 100_000,
     seed: int = 0,
 ) -> DataFrame:
     """Lay documents out in one training order, every prefix of which has the sources in the given proportions.
 
     Returns one row per ``position``, numbered from 0 without gaps, with the document's columns, the ``slot``,
-    number, ``release`` and ``deadline`` of its ``block``, and the ``epoch``: how often it came up before. Input
-    columns of these names are replaced. A source that runs out starts again. The order ends once every document has
-    come up, or after ``slots`` blocks.
+    number, ``release`` and ``deadline`` of its ``block``, its source's share as ``weight``, and the ``epoch``: how
+    often it came up before. Input columns of these names are replaced. A source that runs out starts again. The order
+    ends once every document has come up, or after ``slots`` blocks.
 
     Weights are relative, and are rounded to parts of ``resolution`` unless they are exact in fewer parts. A null
     source is one like any other, weighed under ``None``; a source without a positive weight or without documents is
@@ -59,24 +64,22 @@ def mix_sources(
         raise ValueError("blocks must hold a document, and weights must be finite and not negative")
     spark = documents.sparkSession
     names = sorted((name for name, weight in weights.items() if weight > 0), key=lambda name: (name is None, name))
-    lanes = spark.createDataFrame(list(enumerate(names)), "lane int, name string")
+    lanes = spark.createDataFrame(pa.table({"lane": np.arange(len(names)), "name": pa.array(names, pa.string())}))
     rows = documents.drop(*PLACEMENT).select(F.struct("*").alias("row"))
     # The broadcast tables have one row per weight that was passed in, or per slot of one period.
     ranked, sizes = _ranked(rows.join(F.broadcast(lanes), F.col("row.source").eqNullSafe(F.col("name"))), seed)
 
     quotas = dict(zip(sizes, whole_quotas([weights[names[lane]] for lane in sizes], resolution)))
     turns, period = dict(zip(sizes, pfair_period(list(quotas.values())))), max(1, sum(quotas.values()))
-    timetable = spark.createDataFrame(
-        [(lane, turn, slot) for lane, own in turns.items() for turn, slot in enumerate(own)],
-        "lane int, turn long, offset long",
-    )
+    entries = [(lane, turn, slot) for lane, own in turns.items() for turn, slot in enumerate(own)]
+    timetable = _whole_numbers(spark, entries, "lane", "turn", "offset")
     if slots is None:
         last_blocks = {lane: divmod((size - 1) // block_documents, quotas[lane]) for lane, size in sizes.items()}
         slots = max((lap * period + turns[lane][turn] + 1 for lane, (lap, turn) in last_blocks.items()), default=0)
 
     laps = -(-slots // period)
     return (
-        ranked.join(F.broadcast(spark.createDataFrame(list(quotas.items()), "lane int, quota long")), "lane")
+        ranked.join(F.broadcast(_whole_numbers(spark, list(quotas.items()), "lane", "quota")), "lane")
         .withColumn("end", F.col("quota") * laps * block_documents)
         .where("rank < end")
         .selectExpr("row", "lane", "quota", "posexplode(sequence(rank, end - 1, size)) AS (epoch, draw)")
@@ -88,6 +91,7 @@ def mix_sources(
         .withColumn("position", F.expr(f"slot * {block_documents} + draw % {block_documents}"))
         .withColumn("release", F.expr(f"block * {period} DIV quota"))
         .withColumn("deadline", F.expr(f"((block + 1) * {period} + quota - 1) DIV quota"))
+        .withColumn("weight", F.col("quota") / period)
         .select("row.*", *PLACEMENT)
     )
 
@@ -119,6 +123,10 @@ def pfair_period(quotas: Sequence[int]) -> list[list[int]]:
     return turns
 
 
+def _whole_numbers(spark: SparkSession, rows: Sequence[tuple], *names: str) -> DataFrame:
+    return spark.createDataFrame(pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names))
+
+
 def _ranked(rows: DataFrame, seed: int) -> tuple[DataFrame, dict[int, int]]:
     """Add each row's pseudo-random ``rank`` in its lane and the lane's ``size``; also give the sizes by lane.
 

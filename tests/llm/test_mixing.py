@@ -40,6 +40,7 @@ def test_every_prefix_is_fair_and_every_document_comes_up(corpus):
     order = mix_sources(corpus, WEIGHTS | {"absent": 0.7}, block_documents=3).orderBy("position").collect()
     assert [row.position for row in order] == list(range(len(order)))
     assert all(row.release <= row.slot < row.deadline and row.rank == "clash" for row in order)
+    assert all(row.weight == WEIGHTS[row.source] for row in order)
     blocks = Counter()
     for slots, row in enumerate(order[::3], 1):
         blocks[row.source] += 1
