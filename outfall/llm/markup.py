@@ -1,6 +1,7 @@
 """A web page as a flat sequence of tokens: the starts and ends of its block elements, and the texts between them."""
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -71,6 +72,7 @@ class _Page:
         self._tokens: list[Token] = []
         self._open = [Token(START, 0, "", False)]
         self._open_tags = dict.fromkeys(_BLOCKS, 0)
+        self._boxes = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_characters = False, 0
 
@@ -109,7 +111,12 @@ class _Page:
             or (tag != "main" and _announces_furniture(names))
             or bool(attributes and _HIDDEN.search(attributes))
         )
-        self._open.append(Token(START, _role(" ".join(["<", tag, *names]), parent.role), tag, furniture))
+        role = _role(" ".join(["<", tag, *names]), parent.role)
+        if tag in ("div", "td") and not names:
+            # Nothing but their order tells nameless layout boxes apart.
+            self._boxes[role] += 1
+            role = _role(str(self._boxes[role]), role)
+        self._open.append(Token(START, role, tag, furniture))
         self._open_tags[tag] += 1
         self._tokens.append(self._open[-1])
 

@@ -80,21 +80,13 @@ def deduce_templates(pages: DataFrame, *, min_pages: int = 3, min_support: float
 def main_text(tokens: Sequence[Token], fixed_texts: Collection[int], content_elements: Collection[int]) -> str:
     """The slots of one page within its content element, after the headline if that stands before the element.
 
-    The content element is the innermost one that the template names, or else the innermost that holds most of this
-    page's prose. An ``article`` around it is taken whole.
+    Where no element stands out, it is the whole page less the blocks that are mostly links.
     """
     slots = [token for token in tokens if not token.furniture and token.role not in fixed_texts]
-    spans = _container_spans(slots)
-    named = [(start, end) for start, end, share in spans if share and slots[start].role in content_elements]
-    fullest = [(start, end) for start, end, share in spans if share >= CONTENT_SHARE]
-    start, end = max(named or fullest or [(0, len(slots))])
-    if named:
-        start = min(first for first, _ in named if slots[first].role == slots[start].role)
-    articles = [(first, last, share) for first, last, share in spans if slots[first].value == "article"]
-    around = [(first, last) for first, last, _ in articles if first <= start and end <= last]
-    within = [(first, last) for first, last, share in articles if share and start <= first and last <= end]
-    if around or (len(within) == 1 and not named):
-        start, end = max(around or within)
+    content = _content_span(slots, content_elements)
+    if content is None:
+        return "\n".join(token.value for token in slots if 2 * token.weight > len(token.value))
+    start, end = content
     headlines = [place + 1 for place, token in enumerate(slots[:end]) if token.kind == START and token.value == "h1"]
     outside = [slots[headlines[-1]]] if headlines and headlines[-1] < start else []
     return "\n".join(token.value for token in [*outside, *slots[start:end]] if token.kind == TEXT)
@@ -197,6 +189,24 @@ def _with_host_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
     return salted_join(rows, lists, ["host"], "left")
 
 
+def _content_span(slots: Sequence[Token], content_elements: Collection[int]) -> tuple[int, int] | None:
+    """The innermost element that the template names or else that holds most of this page's prose, with its repeats.
+
+    An ``article`` around it is taken whole, and so is a single one inside it that the template does not overrule.
+    """
+    spans = [span for span in _container_spans(slots) if span[2]]
+    named = [start for start, _, _ in spans if slots[start].role in content_elements]
+    innermost = max(named or [start for start, _, share in spans if share >= CONTENT_SHARE], default=None)
+    alike = [span for span in spans if innermost is not None and slots[span[0]].role == slots[innermost].role]
+    start, end = (alike[0][0], alike[-1][1]) if alike else (0, len(slots))
+    articles = [(first, last) for first, last, _ in spans if slots[first].value == "article"]
+    around = [(first, last) for first, last in articles if first <= start and end <= last]
+    within = [(first, last) for first, last in articles if start <= first and last <= end]
+    if around or (len(within) == 1 and not named):
+        return max(around or within)
+    return (start, end) if alike else None
+
+
 def _container_spans(tokens: Sequence[Token]) -> list[tuple[int, int, float]]:
     """The start and end of each container element, and its share of the prose: text outside links and furniture."""
     spans, opened, prose = [], [], 0

@@ -15,8 +15,8 @@ def unmarked_page(number, paragraphs):
     """A page on which no tag or name tells the article from the rest."""
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     return (
-        f"<div class=a>Welcome to our site</div><div class=b>Visitor {number}: {sentence(-number, 20)}</div>"
-        f"<div class=c><h1>Story {number}</h1>{body}<p>Tell your friends about us</p></div><div class=d>Imprint</div>"
+        f"<div>Welcome to our site</div><div>Visitor {number}: {sentence(-number, 20)}</div>"
+        f"<div><h1>Story {number}</h1>{body}<p>Tell your friends about us</p></div><div>Imprint</div>"
     )
 
 
@@ -51,6 +51,8 @@ def test_no_pages_give_no_rows(spark):
         ('<main><p>Text<div class="ad-slot">Buy</div><form>Go</form><section id=comments>Nice</section>', "Text"),
         ('<div class="has-sidebar"><h1>H</h1><div><p>The body</div><aside>More</aside>', "H\nThe body"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p hidden>no</article>", "a\nb\nc\nd"),
+        ("<a href=/>Home</a> | <a href=/news>News</a><p>Some <a href=/>linked</a> prose", "Some linked prose"),
+        ("<section>A first and much longer part</section><section>End</section>", "A first and much longer part\nEnd"),
         ("plain text", "plain text"),
         ("<p>cut off<script>never closed", "cut off"),
     ],
