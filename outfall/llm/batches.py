@@ -23,6 +23,11 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start, end - start)
 
 
+def blocks(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """An array in consecutive parts of at most ``size`` rows."""
+    return np.split(rows, range(size, len(rows), size))
+
+
 def offsets(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these lengths starts, followed by their total."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outfall.llm.batches import PAD, byte_chunks, pieces
+from outfall.llm.batches import PAD, blocks, byte_chunks, pieces
 from outfall.llm.training import Adam, Weights, balanced_sample, sampled_chunks
 
 UNDETERMINED = "und"
@@ -54,8 +54,8 @@ class LanguageNetwork:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """The mean of the probabilities over each text's bytes, as (text, language); zeros for an empty text."""
         segments, owners = byte_chunks(texts, SEGMENT_BYTES)
-        blocks = np.split(segments, range(_SEGMENTS_AT_ONCE, len(segments), _SEGMENTS_AT_ONCE))
-        by_segment = np.concatenate([self.label_positions(block).sum(axis=1) for block in blocks], axis=1)
+        labelled = (self.label_positions(block) for block in blocks(segments, _SEGMENTS_AT_ONCE))
+        by_segment = np.concatenate([probabilities.sum(axis=1) for probabilities in labelled], axis=1)
         sums = np.stack([np.bincount(owners, language) for language in by_segment], axis=1)
         return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
 

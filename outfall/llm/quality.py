@@ -14,7 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outfall.llm.batches import PAD, byte_chunks, pieces
+from outfall.llm.batches import PAD, blocks, byte_chunks, pieces
 from outfall.llm.training import Adam, Weights, balanced_sample, sampled_chunks, sigmoid
 
 CHUNK_BYTES = 256
@@ -26,7 +26,8 @@ HIDDEN = 16
 ECHO_REACH = 32
 
 _SYMBOLS = 2 * (PAD + 1)
-_CHUNKS_AT_ONCE = 16
+_CHUNKS_PER_SLAB = 1024
+_CHUNKS_IN_CACHE = 16
 _TEXTS_PER_STEP = 24
 
 log = logging.getLogger(__name__)
@@ -51,9 +52,8 @@ class QualityNetwork:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Each text's probability of being good, from all of its bytes."""
         chunks, owners = byte_chunks(texts, CHUNK_BYTES, CHUNK_OVERLAP)
-        symbols, sizes = _symbols(chunks), _sizes(chunks)
-        blocks = np.split(symbols, range(_CHUNKS_AT_ONCE, len(symbols), _CHUNKS_AT_ONCE))
-        _, odds = self._head(np.concatenate([self._convolve(block)[1].max(axis=1) for block in blocks]))
+        odds = np.concatenate([self._chunk_odds(slab) for slab in blocks(chunks, _CHUNKS_PER_SLAB)])
+        sizes = _sizes(chunks)
         return sigmoid(np.bincount(owners, odds * sizes) / np.bincount(owners, sizes))
 
     def loss_and_gradients(self, chunks: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
@@ -83,6 +83,10 @@ class QualityNetwork:
         }
         return float(np.mean(np.logaddexp(0, odds) - labels * odds)), gradients
 
+    def _chunk_odds(self, chunks: np.ndarray) -> np.ndarray:
+        pooled = [self._convolve(block)[1].max(axis=1) for block in blocks(_symbols(chunks), _CHUNKS_IN_CACHE)]
+        return self._head(np.concatenate(pooled))[1]
+
     def _convolve(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embedded = self.weights["embedding"].take(symbols, axis=0).reshape(len(symbols), -1)
         windows = np.ascontiguousarray(sliding_window_view(embedded, FILTER_BYTES * EMBEDDING, axis=1)[:, ::EMBEDDING])
