@@ -3,6 +3,8 @@
 Each stage takes the documents that the one before kept, and the folder that holds ``labels`` and ``benchmark``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from outfall.llm.pseudonyms import pseudonymize
 from outfall.llm.quality import drop_low_quality, fit_quality
 from outfall.llm.queries import QUALITY_THRESHOLD, pseudonym_key, training_labels
 from outfall.llm.stages import Stages
+from outfall.session import get_session
+from outfall.sources.stored import Output, publish
 from outfall.sources.tables import open_source
 
 
@@ -51,9 +55,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    stages, docs = Stages(spark), open_source(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stages.save(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: Output = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents`` and store the last result as the table ``training_corpus``.
+
+    The results in between are written to the shared folder, read again, and removed at the end.
+    """
+    *steps, last_step = (stage for _, stage in STAGES)
+    docs = open_source(spark, sf_dir, "documents")
+    with Stages(spark) as stages:
+        for stage in steps:
+            docs = stages.save(stage(spark, docs, sf_dir))
+        return publish(last_step(spark, docs, sf_dir), output, "training_corpus")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the table training_corpus")
+    folders = parser.parse_args()
+    run(get_session("corpus pipeline"), folders.input, folders.output)
