@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.operators.skew import MAX_NAMED_KEYS, crowded_keys, has_any_key, spread
+from outfall.operators.skew import MAX_NAMED_KEYS, key_loads, spread
 
 BROADCAST_KEYS_SETTING = "spark.outfall.broadcastKeys"
 # About 100 MB as a hash table.
 DEFAULT_BROADCAST_KEYS = 1_000_000
-SALTS = 1024
+SALTS_PER_LOAD = 8
+# A key that is smaller than so many others holds less than one task's share of the rows, even with 100,000 tasks.
+MAX_SALTED_KEYS = 100_000
 TILE_ROWS = 1000
 
 
@@ -33,20 +35,29 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join a large table to one with few rows per key, salting its crowded keys. Not for right or full joins.
 
     Adaptive execution measures skew by compressed bytes, and so overlooks a key whose rows are much alike.
-    This goes by row counts, at the price of a pass over the key columns. Only the lookup rows of crowded
-    keys are copied; if there are too many to name, all keys get a few salts as well. Drop unneeded columns
-    first, since all of them feed the salt.
+    This goes by row counts, at the price of a pass over the key columns. Only the lookup rows of crowded keys are
+    copied, once per salt, and a key gets salts in proportion to its rows. Drop unneeded columns first, since all
+    of them feed the salt.
     """
-    crowded = crowded_keys(rows, keys)
-    if not crowded:
+    key_hash, salts = F.xxhash64(*keys).alias("_crowded_key"), F.coalesce("_salts", F.lit(1))
+    largest = key_loads(rows, keys).limit(MAX_SALTED_KEYS)
+    crowded = largest.select(key_hash, F.ceil(F.col("load") * SALTS_PER_LOAD).alias("_salts")).toArrow()
+    if not len(crowded):
         return splittable_join(rows, lookup, keys, how)
-    # A key that is smaller than all the named ones holds less than their share of the rows.
-    unnamed_salts = SALTS // MAX_NAMED_KEYS if len(crowded) == MAX_NAMED_KEYS else 1
-    salts = F.when(has_any_key(crowded), SALTS).otherwise(unnamed_salts)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        hashed = side.select("*", key_hash)
+        if len(crowded) <= MAX_NAMED_KEYS:
+            named = F.map_from_arrays(*(F.lit(column.to_pylist()).cast("array<bigint>") for column in crowded.columns))
+            counted = hashed.withColumn("_salts", named[F.col("_crowded_key")])
+        else:
+            counted = hashed.join(F.broadcast(rows.sparkSession.createDataFrame(crowded)), "_crowded_key", "left")
+        return counted.withColumn("_salt", salt).drop("_crowded_key", "_salts")
+
     # The input partition is part of the salt, so that identical copies of a row spread as well.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return splittable_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    all_salts = F.explode(F.sequence(F.lit(0), salts - 1))
+    return splittable_join(salted(rows, one_salt), salted(lookup, all_salts), [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -26,19 +26,24 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> list[Row]:
-    """The keys with more than about ``limit`` rows; at most ``MAX_NAMED_KEYS``, the largest first.
+def key_loads(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    """The keys with more than about ``limit`` rows, largest first, with their ``load`` in multiples of it.
 
     By default the limit is what one task should hold. Key sizes are estimated in a quick pass over the
     key columns. The estimate only chooses how a key is processed, never whether.
     """
     limit = limit or int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     hits = min(limit, _PROBE_HITS)
-    sizes = rows.selectExpr(*keys).sample(hits / limit, seed=0).groupBy(*keys).count()
-    return sizes.where(f"count >= {hits}").orderBy(F.desc("count")).drop("count").take(MAX_NAMED_KEYS)
+    sizes = rows.selectExpr(*keys).sample(hits / limit, seed=0).groupBy(*keys).agg(F.expr(f"count(*) / {hits} AS load"))
+    return sizes.where("load >= 1").orderBy(F.desc("load"))
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> list[Row]:
+    """The largest ``MAX_NAMED_KEYS`` of :func:`key_loads`."""
+    return key_loads(rows, keys, limit).drop("load").take(MAX_NAMED_KEYS)
 
 
-def has_any_key(keys: Sequence[Row]) -> Column:
+def _has_any_key(keys: Sequence[Row]) -> Column:
     """Whether a row has one of the keys; never null. The test reaches a Parquet scan."""
     return reduce(operator.or_, map(_has_key, keys))
 
@@ -54,7 +59,7 @@ def split_by_crowding(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crow
         return ordinary(rows)
     if len(found) == MAX_NAMED_KEYS:
         return crowded(rows)
-    is_crowded = has_any_key(found)
+    is_crowded = _has_any_key(found)
     return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 
