@@ -16,13 +16,15 @@ Everything here runs in the JVM.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from outfall.llm.columns import indexes, let, words
 from outfall.llm.stages import Stages
 from outfall.operators.joins import filter_by_keys, fits_broadcast, splittable_join
 
+COMMON_TO_ITEMS = 50
+
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -41,7 +43,7 @@ def find_contamination(
     stages = Stages(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     items = stages.save(_signed_items(benchmark, shingle_words, threshold))
-    candidates = stages.save(_candidates(documents, items))
+    candidates = stages.save(_candidates(documents, stages.save(_index(items))))
 
     suspects = filter_by_keys(documents, candidates, ["doc_id"])
     wanted = splittable_join(candidates, items.drop("signature"), ["item_key"])
@@ -86,14 +88,29 @@ def _signed_items(benchmark: DataFrame, shingle_words: int, threshold: float) ->
     )
 
 
-def _candidates(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The pairs of ``doc_id`` and ``item_key`` whose signatures share enough minima."""
-    partitions = (
-        items.groupBy("width", "size_partition")
-        .agg(F.min("needed").alias("needed"), F.max(F.array_max("signature")).alias("ceiling"))
-        .collect()
+def _index(items: DataFrame) -> DataFrame:
+    """One row per item and ``minimum`` of its signature, without the minima that very many items have.
+
+    Those come from a shared template and would pair all such items with every document that quotes it. They are
+    granted as hits instead, the commonest first, as long as the item still needs one hit of its own.
+    """
+    described = ["item_key", "width", "size_partition", "needed", "needed_hits"]
+    entries = items.select(*described, F.explode("signature").alias("minimum")).distinct()
+    counted = splittable_join(entries, entries.groupBy("minimum").agg(F.count("*").alias("items")), ["minimum"])
+    per_item = Window.partitionBy("item_key")
+    is_spare = F.row_number().over(per_item.orderBy(F.desc("items"), "minimum")) < F.col("needed_hits")
+    return (
+        counted.withColumn("granted", is_spare & (F.col("items") > COMMON_TO_ITEMS))
+        .withColumn("needed_hits", F.col("needed_hits") - F.count_if("granted").over(per_item))
+        .where("NOT granted")
+        .select(*described, "minimum")
     )
-    index = items.select("item_key", "needed_hits", F.explode("signature").alias("minimum"))
+
+
+def _candidates(documents: DataFrame, index: DataFrame) -> DataFrame:
+    """The pairs of ``doc_id`` and ``item_key`` whose signatures share enough minima."""
+    by_partition = index.groupBy("width", "size_partition")
+    partitions = by_partition.agg(F.min("needed").alias("needed"), F.max("minimum").alias("ceiling")).collect()
     signature = let(_tokens(), lambda tokens: _document_signature(tokens, partitions))
     probes = documents.select("doc_id", F.explode(signature).alias("minimum"))
     if fits_broadcast(index):

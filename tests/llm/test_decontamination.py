@@ -32,8 +32,9 @@ def benchmark(spark):
     return spark.createDataFrame(2 * list(enumerate(ITEM_TEXTS)), "item_id long, text string")
 
 
-@pytest.mark.parametrize(("threshold", "broadcast_keys"), [(0.8, "100000"), (0.5, "0")])
-def test_pairs_match_brute_force(spark, benchmark, threshold, broadcast_keys):
+@pytest.mark.parametrize(("threshold", "broadcast_keys", "common"), [(0.8, "100000", 50), (0.5, "0", 1)])
+def test_pairs_match_brute_force(spark, benchmark, monkeypatch, threshold, broadcast_keys, common):
+    monkeypatch.setattr("outfall.llm.decontamination.COMMON_TO_ITEMS", common)
     texts = [*ODD_TEXTS, "a RARE, short item!", f"{sentence(0, 40_000)} {ITEM_TEXTS[1]}"]
     for item in ITEMS:
         variants = [item[:end] for end in range(len(item), len(item) // 2, -1)][:30]
