@@ -23,7 +23,7 @@ from outfall.llm.batches import pieces
 from outfall.llm.host_rules import host_name
 from outfall.llm.markup import END, START, TEXT, Token, tokenize
 from outfall.llm.stages import Stages
-from outfall.operators.joins import salted_join
+from outfall.operators.joins import salted_join, splittable_join
 
 CONTENT_SHARE = 0.7
 """The part of the prose that an element must hold to be taken for the main content."""
@@ -149,7 +149,7 @@ def _equivalence_classes(outlines: DataFrame, min_pages: int, min_support: float
         F.avg("share").alias("share"),
     )
     sizes = outlines.groupBy("host").agg(F.count("*").alias("pages"))
-    frequent = vectors.where(F.col("support") >= min_pages).join(sizes, "host")
+    frequent = splittable_join(vectors.where(F.col("support") >= min_pages), sizes, ["host"])
     frequent = frequent.where(F.col("support") >= min_support * F.col("pages"))
     has_element = F.bool_or(F.col("kind") == START).over(Window.partitionBy("host", "vector"))
     return frequent.withColumn("has_element", has_element).where("has_element").drop("has_element", "pages")

@@ -20,9 +20,8 @@ def balanced_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     the ids. It is made on the labels and broadcast, so no text is shuffled.
     """
     labels = labels.select("doc_id", "label").dropna()
-    label_size = F.lit(0)
-    for label, size in labels.groupBy("label").count().collect():
-        label_size = F.when(F.col("label") == label, size).otherwise(label_size)
+    sizes = dict(labels.groupBy("label").count().collect())
+    label_size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("label")] if sizes else 0
     # A row's hash fraction times its label's size is about its rank within the label.
     ranked = labels.withColumn("rank", hash_fraction("doc_id") * label_size).where(F.col("rank") < 2 * max_examples)
     chosen = ranked.orderBy("rank", "doc_id", "label").limit(max_examples).drop("rank")
