@@ -41,8 +41,9 @@ class Token(NamedTuple):
     """An element's start or end, or a block of text.
 
     The ``role`` is a hash of the path of elements down to here, and for a text also of the text, so the same
-    words in different places are different tokens. ``value`` is the tag name or the text, and ``weight`` the
-    characters of a text outside links. ``furniture`` is set below any element that announces itself as such.
+    words in different places are different tokens. ``value`` is the tag name or the text, and ``furniture`` is
+    set below any element that announces itself as such. ``weight`` is a text's prose: its characters outside links
+    and furniture.
     """
 
     kind: int
@@ -129,7 +130,8 @@ class _Page:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                parent, weight = self._open[-1], max(0, len(text) - self._link_characters)
+                parent = self._open[-1]
+                weight = 0 if parent.furniture else max(0, len(text) - self._link_characters)
                 self._tokens.append(Token(TEXT, _role(f" {text}", parent.role), text, parent.furniture, weight))
             self._pieces, self._link_characters = [], 0
 

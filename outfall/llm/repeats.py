@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outfall.llm.batches import Words, pieces, ranges
-from outfall.llm.columns import WORD, words
+from outfall.llm.columns import WORD
 from outfall.llm.stages import Stages
 from outfall.operators.joins import salted_join
 

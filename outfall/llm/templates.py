@@ -4,14 +4,14 @@ A token's *occurrence vector* says how often it occurs on each page of its host.
 prints have equal vectors, and so form an *equivalence class*. A class is valid if its tokens always come in the same
 order, and if it nests with the other classes instead of overlapping them. The valid classes are the template, and
 what lies between their tokens are its *slots*. The main text is that of the slots below the template element that
-holds most of the host's prose.
+holds most of the prose in the host's slots.
 
 Vectors are compared by a hash that is summed up by aggregation, so no host's pages ever meet in one task.
 """
 
 from bisect import bisect
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,15 @@ from outfall.operators.joins import salted_join, splittable_join
 CONTENT_SHARE = 0.7
 """The part of the prose that an element must hold to be taken for the main content."""
 
+LEAST_SLOT_SHARE = 0.1
+"""If less of a host's prose than this varies, its pages are copies of one article, which is no template."""
+
 BROADCAST_TOKENS = 2_000_000
 """Templates of this many tokens in all, about 50 MB, are broadcast. Beyond that, pages are shuffled to them."""
 
 # Elements that can hold an article.
 _CONTAINERS = frozenset("article main div section td center".split())
+_WHOLE_PAGE = 0
 
 
 def extract_main_text(pages: DataFrame, *, min_pages: int = 3, min_support: float = 0.3) -> DataFrame:
@@ -66,15 +70,11 @@ def deduce_templates(pages: DataFrame, *, min_pages: int = 3, min_support: float
         classes = stages.save(_equivalence_classes(outlines, min_pages, min_support))
         listed = F.collect_list(F.struct("role", "vector", "support")).alias("members")
         valid = _valid_classes(_with_host_lists(outlines, stages.save(classes.groupBy("host").agg(listed))))
-        templates = (
-            classes.join(valid, ["host", "vector"], "left_semi")
-            .groupBy("host")
-            .agg(
-                F.expr(f"collect_list(role) FILTER (WHERE kind = {TEXT}) AS fixed_texts"),
-                F.expr(f"collect_list(role) FILTER (WHERE share >= {CONTENT_SHARE}) AS content_elements"),
-            )
-        )
-        return Stages(pages.sparkSession).save(templates)
+        template = stages.save(classes.join(valid, ["host", "vector"], "left_semi"))
+        texts = template.where(F.col("kind") == TEXT).groupBy("host")
+        fixed = stages.save(texts.agg(F.collect_list("role").alias("fixed_texts")))
+        content = _content_elements(_with_host_lists(outlines, fixed), template.where(F.col("kind") == START))
+        return Stages(pages.sparkSession).save(content.join(fixed, "host", "left"))
 
 
 def main_text(tokens: Sequence[Token], fixed_texts: Collection[int], content_elements: Collection[int]) -> str:
@@ -118,20 +118,18 @@ def class_orders(roles: Sequence[int], members: Mapping[int, tuple[int, int]]) -
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """The ``tokens`` of each distinct page without their texts; a container's start has its share of the prose."""
-    token_type = pa.struct([("role", pa.int64()), ("kind", pa.int8()), ("share", pa.float32())])
+    """The ``tokens`` of each distinct page without their texts."""
+    token_type = pa.struct([("role", pa.int64()), ("kind", pa.int8()), ("weight", pa.int32())])
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "html"):
-            contents, outlined = [], []
-            for tokens in map(tokenize, piece["html"].to_pylist()):
-                shares = {start: share for start, _, share in _container_spans(tokens)}
-                contents.append(_digest([token.role for token in tokens if token.weight and not token.furniture]))
-                outlined.append([(token.role, token.kind, shares.get(at, 0)) for at, token in enumerate(tokens)])
+            parsed = list(map(tokenize, piece["html"].to_pylist()))
+            contents = [_digest([token.role for token in tokens if token.weight]) for tokens in parsed]
+            outlined = [[(token.role, token.kind, token.weight) for token in tokens] for tokens in parsed]
             tokens = pa.array(outlined, pa.list_(token_type))
             yield pa.record_batch({"host": piece["host"], "page": contents, "tokens": tokens})
 
-    schema = "host string, page long, tokens array<struct<role: long, kind: byte, share: float>>"
+    schema = "host string, page long, tokens array<struct<role: long, kind: byte, weight: int>>"
     outlines = pages.select("host", "html").mapInArrow(outline, schema).where("size(tokens) > 0")
     return outlines.groupBy("host", "page").agg(F.max("tokens").alias("tokens"))
 
@@ -141,12 +139,9 @@ def _equivalence_classes(outlines: DataFrame, min_pages: int, min_support: float
 
     A class must hold an element. Text that only keeps company with other text is a shared passage, not template.
     """
-    once = outlines.select("host", "page", F.inline("tokens")).groupBy("host", "page", "role", "kind")
-    counts = once.agg(F.count("*").alias("count"), F.max("share").alias("share"))
+    counts = outlines.select("host", "page", F.inline("tokens")).groupBy("host", "page", "role", "kind").count()
     vectors = counts.groupBy("host", "role", "kind").agg(
-        F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
-        F.count("*").alias("support"),
-        F.avg("share").alias("share"),
+        F.bit_xor(F.xxhash64("page", "count")).alias("vector"), F.count("*").alias("support")
     )
     sizes = outlines.groupBy("host").agg(F.count("*").alias("pages"))
     frequent = splittable_join(vectors.where(F.col("support") >= min_pages), sizes, ["host"])
@@ -181,9 +176,39 @@ def _valid_classes(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _content_elements(outlines: DataFrame, elements: DataFrame) -> DataFrame:
+    """Per host whose pages are not mere copies, the frequent elements that on average hold most of the slots' prose."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for host, tokens, fixed_texts in zip(batch["host"].to_pylist(), batch["tokens"], batch["fixed_texts"]):
+                roles, kinds, weights = (field.to_numpy().tolist() for field in tokens.values.flatten())
+                fixed = set(fixed_texts.as_py() or ())
+                varying = [0 if role in fixed else weight for role, weight in zip(roles, weights)]
+                shares = Counter({_WHOLE_PAGE: sum(varying) / max(sum(weights), 1)})
+                for start, _, share in _element_spans(zip(kinds, varying)):
+                    shares[roles[start]] += share
+                rows += [(host, role, float(share)) for role, share in shares.items()]
+            yield pa.record_batch(list(map(list, zip(*rows))), names=["host", "role", "share"])
+
+    weighed = outlines.mapInArrow(weigh, "host string, role long, share double")
+    shares = weighed.groupBy("host", "role").agg(F.avg("share").alias("share"))
+    return (
+        shares.join(elements.select("host", "role", "support"), ["host", "role"], "left")
+        .groupBy("host")
+        .agg(
+            F.expr(f"collect_list(role) FILTER (WHERE support > 0 AND share >= {CONTENT_SHARE}) AS content_elements"),
+            F.expr(f"bool_or(role = {_WHOLE_PAGE} AND share >= {LEAST_SLOT_SHARE}) AS varies"),
+        )
+        .where("varies")
+        .drop("varies")
+    )
+
+
 def _with_host_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
     """Left-join a saved table of arrays per ``host``: by broadcast if they are few enough, or else with salt."""
-    tokens = sum((F.size(name) for name in lists.columns if name != "host"), F.lit(4))
+    tokens = sum((F.greatest(F.size(name), F.lit(0)) for name in lists.columns if name != "host"), F.lit(4))
     if (lists.select(F.sum(tokens)).first()[0] or 0) <= BROADCAST_TOKENS:
         return rows.join(F.broadcast(lists), "host", "left")
     return salted_join(rows, lists, ["host"], "left")
@@ -194,7 +219,8 @@ def _content_span(slots: Sequence[Token], content_elements: Collection[int]) ->
 
     An ``article`` around it is taken whole, and so is a single one inside it that the template does not overrule.
     """
-    spans = [span for span in _container_spans(slots) if span[2]]
+    elements = _element_spans((token.kind, token.weight) for token in slots)
+    spans = [(start, end, share) for start, end, share in elements if share and slots[start].value in _CONTAINERS]
     named = [start for start, _, _ in spans if slots[start].role in content_elements]
     innermost = max(named or [start for start, _, share in spans if share >= CONTENT_SHARE], default=None)
     alike = [span for span in spans if innermost is not None and slots[span[0]].role == slots[innermost].role]
@@ -207,15 +233,14 @@ def _content_span(slots: Sequence[Token], content_elements: Collection[int]) ->
     return (start, end) if alike else None
 
 
-def _container_spans(tokens: Sequence[Token]) -> list[tuple[int, int, float]]:
-    """The start and end of each container element, and its share of the prose: text outside links and furniture."""
+def _element_spans(tokens: Iterable[tuple[int, int]]) -> list[tuple[int, int, float]]:
+    """From the kinds and weights of a page's tokens, the start and end of each element and its share of the prose."""
     spans, opened, prose = [], [], 0
-    for place, (kind, _, value, furniture, weight) in enumerate(tokens):
-        if kind == TEXT:
-            prose += 0 if furniture else weight
-        elif value in _CONTAINERS and kind == START:
+    for place, (kind, weight) in enumerate(tokens):
+        prose += weight
+        if kind == START:
             opened.append((place, prose))
-        elif value in _CONTAINERS and kind == END:
+        elif kind == END:
             start, before = opened.pop()
             spans.append((start, place, prose - before))
     return [(start, end, held / max(prose, 1)) for start, end, held in spans]

@@ -16,7 +16,8 @@ def unmarked_page(number, paragraphs):
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     return (
         f"<div>Welcome to our site</div><div>Visitor {number}: {sentence(-number, 20)}</div>"
-        f"<div><h1>Story {number}</h1>{body}<p>Tell your friends about us</p></div><div>Imprint</div>"
+        f"<div><h1>Story {number}</h1>{body}<p>Tell your friends about us</p></div>"
+        f"<div>Terms of use: {sentence(0, 900)}</div>"
     )
 
 
@@ -32,6 +33,8 @@ def test_the_template_tells_the_article_from_unmarked_furniture(spark, monkeypat
     copy = "<nav>Home</nav><article><p>The only article</p></article>"
     pages += [("http://copies.example", copy)] * 5 + [(None, copy), ("https://news.example", None), ("", "")]
     expected += ["The only article"] * 6 + ["", ""]
+    pages += [("http://mirror.example", f"<h1>Copy {number}</h1><p>{sentence(5, 200)}</p>") for number in range(4)]
+    expected += [f"Copy {number}\n{sentence(5, 200)}" for number in range(4)]
 
     rows = spark.createDataFrame([(page_id, *page) for page_id, page in enumerate(pages)], SCHEMA)
     found = extract_main_text(with_clashing_columns(rows.union(rows), "host", "text"))
