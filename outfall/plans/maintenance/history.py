@@ -20,6 +20,7 @@ from outfall.sources.tables import Source, Tables, read_table
 READ_IDENTITY = [*ACCOUNT, "ub_meter_con_id", "read_dt"]
 QUARANTINE = "quarantine"
 
+_MONTHS_WORTH_PRUNING = 120
 _UPLOAD_TYPE = "struct<received_at: timestamp_ntz, line_id: bigint>"
 
 
@@ -79,7 +80,8 @@ def _newer_than_stored(uploads: DataFrame, history: DataFrame) -> DataFrame:
 def _with_origin(uploads: DataFrame, history: DataFrame) -> DataFrame:
     """Look the uploads up in the history of their own months only."""
     months = [row.folder for row in uploads.select("folder").distinct().collect()]
-    replaced = filter_by_keys(history.where(_read_in(months)).selectExpr(*READ_IDENTITY), uploads, READ_IDENTITY)
+    nearby = history.where(_read_in(months)) if len(months) <= _MONTHS_WORTH_PRUNING else history
+    replaced = filter_by_keys(nearby.selectExpr(*READ_IDENTITY), uploads, READ_IDENTITY)
     flagged = with_match_flag(uploads, replaced, READ_IDENTITY, "is_stored")
     return flagged.withColumn("origin", F.expr("if(is_stored, 'UPDATED', 'INSERTED')"))
 

@@ -9,7 +9,6 @@ from outfall.plans.billing.links import Links
 from outfall.plans.billing.report import PRINTED_PREMISES, REPORT_TABLES
 from outfall.plans.maintenance.accounts import all_states, deciding_states
 from outfall.plans.maintenance.history import overlay_reads, winning_uploads
-from outfall.sources.schemas import ACCOUNT
 from outfall.sources.scratch import Scratch
 from outfall.sources.stored import Output, StoredTable, output_folder, publish
 from outfall.sources.tables import Source, Tables
