@@ -8,6 +8,8 @@ STEM_MARK = "*"
 Match = tuple[int, int]
 """The number of edits, and the term's place in the lexicon."""
 
+_REMEMBERED_STATES = 40_000
+
 
 def allowed_edits(term: str) -> int:
     """None for terms of under five letters, which have too many innocent neighbours; two from nine letters on."""
@@ -20,21 +22,21 @@ class LexiconAutomaton:
 
     A state is the set of trie nodes that are within reach of the letters read so far, each with its fewest edits.
     States are made deterministic as they are first met, so a word soon costs one lookup per letter, whatever the
-    size of the lexicon, and is given up as soon as no node is left.
+    size of the lexicon, and is given up as soon as no node is left. With ``exact``, no term allows any edit.
     """
 
-    def __init__(self, terms: Sequence[str]):
+    def __init__(self, terms: Sequence[str], exact: bool = False):
         self._children: list[dict[str, int]] = [{}]
         self._budgets, self._endings = [0], [[]]
         self._letters = set("".join(terms))
         for place, term in enumerate(terms):
-            self._insert(place, term)
-        self._numbers: dict[frozenset, int] = {}
-        self._states: list[tuple[dict[int, int], dict[str, int], Match | None, Match | None]] = []
-        self._dead, self._start = self._state({}), self._state({0: 0})
+            self._insert(place, term, 0 if exact else allowed_edits(term))
+        self._forget_states()
 
     def match(self, word: str) -> Match | None:
         """The closest term within its allowed edits, or the first of the closest; ``None`` if there is none."""
+        if len(self._states) > _REMEMBERED_STATES:
+            self._forget_states()
         found, number = [], self._start
         nodes, moves, as_stem, as_word = self._states[number]
         for letter in word:
@@ -50,8 +52,13 @@ class LexiconAutomaton:
             found.append(as_word)
         return min(found) if found else None
 
-    def _insert(self, place: int, term: str) -> None:
-        node, edits = 0, allowed_edits(term)
+    def _forget_states(self) -> None:
+        self._numbers: dict[frozenset, int] = {}
+        self._states: list[tuple[dict[int, int], dict[str, int], Match | None, Match | None]] = []
+        self._dead, self._start = self._state({}), self._state({0: 0})
+
+    def _insert(self, place: int, term: str, edits: int) -> None:
+        node = 0
         self._budgets[0] = max(self._budgets[0], edits)
         for letter in term.removesuffix(STEM_MARK):
             node = self._children[node].setdefault(letter, len(self._children))

@@ -1,8 +1,8 @@
 """Scoring toxicity from lexicon terms, however they are spelled, weighed by the words around them.
 
-Fitting has two steps. Spark counts the words and stems of the labelled documents, and those that are all but
-confined to toxic ones join the seed terms in the lexicon. A logistic regression then learns each term's weight, how
-much of it a misspelling keeps, and how far to trust the context scores.
+Spark counts the words and stems of the labelled documents and proposes those that are all but confined to toxic
+ones. A logistic regression keeps the proposals that explain labels which the others do not, and they join the
+seed terms. A second one learns each term's weight, how much of it a misspelling keeps, and how far to trust context.
 """
 
 import re
@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from outfall.llm.automaton import STEM_MARK, LexiconAutomaton
@@ -46,6 +46,7 @@ _STRETCHED = re.compile(r"(.)\1{2,}")
 _STEM_LETTERS = (3, 12)
 _LONGEST_TERM = 40
 _SEED_WEIGHT, _BIAS, _EDIT_DISCOUNT = 5.0, -3.0, 0.8
+_LEAST_USEFUL_WEIGHT = 0.5
 _REMEMBERED_WORDS = 1 << 18
 
 
@@ -60,8 +61,8 @@ class Hit(NamedTuple):
 class TermFinder:
     """Finds a lexicon's terms in texts. It remembers recent words, so a task should use one for all its rows."""
 
-    def __init__(self, terms: Sequence[str]):
-        automaton = LexiconAutomaton(terms)
+    def __init__(self, terms: Sequence[str], exact: bool = False):
+        automaton = LexiconAutomaton(terms, exact)
         self._match = lru_cache(_REMEMBERED_WORDS)(lambda token: automaton.match(plain_spelling(token)))
 
     def hits(self, text: str | None) -> list[Hit]:
@@ -129,17 +130,11 @@ def fit_toxicity(
         sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text"))).collect())
         if not (sizes.get(0) and sizes.get(1)):
             return ToxicityModel(seed_terms)
-        model = ToxicityModel(seed_terms, _telling_terms(sample, sizes[1] / (sizes[0] + sizes[1]), max_terms))
-
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = TermFinder(model.terms)
-            for piece in pieces(batches):
-                rows = [model.features(text, finder.hits(text)) for text in piece["text"].to_pylist()]
-                numbers, values = [list(row) for row in rows], [list(row.values()) for row in rows]
-                yield pa.record_batch({"label": piece["label"].cast(pa.int64()), "numbers": numbers, "values": values})
-
-        examples = sample.mapInArrow(describe, "label long, numbers array<long>, values array<double>")
-        _regress(model, sorted(examples.collect()))
+        proposed = ToxicityModel(seed_terms, _telling_terms(sample, sizes[1] / (sizes[0] + sizes[1]), max_terms))
+        _regress(proposed, _examples(sample, proposed, exact=True))
+        useful = [term for term, weight in zip(proposed.terms, proposed.weights) if weight >= _LEAST_USEFUL_WEIGHT]
+        model = ToxicityModel(seed_terms, useful)
+        _regress(model, _examples(sample, model, exact=False))
     return model
 
 
@@ -232,7 +227,20 @@ def _covers(stem: str, term: str) -> bool:
     return stem.endswith(STEM_MARK) and term.startswith(stem[:-1])
 
 
-def _regress(model: ToxicityModel, examples: Sequence[tuple], steps: int = 600, pull: float = 0.1) -> None:
+def _examples(sample: DataFrame, model: ToxicityModel, exact: bool) -> list[Row]:
+    """The label and the sparse features of every text in the sample."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = TermFinder(model.terms, exact)
+        for piece in pieces(batches):
+            rows = [model.features(text, finder.hits(text)) for text in piece["text"].to_pylist()]
+            numbers, values = [list(row) for row in rows], [list(row.values()) for row in rows]
+            yield pa.record_batch({"label": piece["label"].cast(pa.int64()), "numbers": numbers, "values": values})
+
+    return sorted(sample.mapInArrow(describe, "label long, numbers array<long>, values array<double>").collect())
+
+
+def _regress(model: ToxicityModel, examples: list[Row], steps: int = 600, pull: float = 0.1) -> None:
     """Fit the weights, each pulled towards where it starts. No term may make a text look better."""
     labels, numbers, values = zip(*examples)
     rows = np.repeat(np.arange(len(labels)), list(map(len, numbers)))

@@ -65,6 +65,14 @@ def test_terms_and_stems_are_learned_and_found_in_held_out_documents(spark):
     assert scored[400].terms == ["grobnik"]
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_do_not_become_terms(spark):
+    copied = [f"{letter}{other}rare" for letter in "bcdf" for other in "ghjk"]
+    texts = [f"{' '.join(copied)} grobnik {sentence(seed, 1)}" for seed in range(30)]
+    texts += [sentence(seed, 60) + " grobnik" * (seed < 30) for seed in range(300)]
+    labels = spark.createDataFrame([(doc_id, int(doc_id < 60)) for doc_id in range(len(texts))], LABELS)
+    assert fit_toxicity(documents(spark, texts), labels, seed_terms=()).terms == ["grobnik"]
+
+
 def test_without_labels_the_seed_terms_decide(spark):
     rows = documents(spark, ["you imbecile", None])
     model = fit_toxicity(rows, spark.createDataFrame([], LABELS))
