@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.operators.skew import MAX_NAMED_KEYS, key_loads, spread
+from outfall.sources.scratch import materialize
 
 BROADCAST_KEYS_SETTING = "spark.outfall.broadcastKeys"
 # About 100 MB as a hash table.
@@ -40,18 +41,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     of them feed the salt.
     """
     key_hash, salts = F.xxhash64(*keys).alias("_crowded_key"), F.coalesce("_salts", F.lit(1))
-    largest = key_loads(rows, keys).limit(MAX_SALTED_KEYS)
-    crowded = largest.select(key_hash, F.ceil(F.col("load") * SALTS_PER_LOAD).alias("_salts")).toArrow()
-    if not len(crowded):
+    crowded = key_loads(rows, keys).select(key_hash, F.ceil(F.col("load") * SALTS_PER_LOAD).alias("_salts"))
+    named = crowded.take(MAX_NAMED_KEYS)
+    if not named:
         return splittable_join(rows, lookup, keys, how)
+    as_table = materialize(crowded.limit(MAX_SALTED_KEYS)) if len(named) == MAX_NAMED_KEYS else None
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         hashed = side.select("*", key_hash)
-        if len(crowded) <= MAX_NAMED_KEYS:
-            named = F.map_from_arrays(*(F.lit(column.to_pylist()).cast("array<bigint>") for column in crowded.columns))
-            counted = hashed.withColumn("_salts", named[F.col("_crowded_key")])
+        if as_table is None:
+            as_map = F.map_from_arrays(*(F.lit(list(column)).cast("array<bigint>") for column in zip(*named)))
+            counted = hashed.withColumn("_salts", as_map[F.col("_crowded_key")])
         else:
-            counted = hashed.join(F.broadcast(rows.sparkSession.createDataFrame(crowded)), "_crowded_key", "left")
+            counted = hashed.join(F.broadcast(as_table), "_crowded_key", "left")
         return counted.withColumn("_salt", salt).drop("_crowded_key", "_salts")
 
     # The input partition is part of the salt, so that identical copies of a row spread as well.
