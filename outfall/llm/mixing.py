@@ -4,11 +4,14 @@ Each source is shuffled and cut into blocks of equally many documents. Block j o
 at slot floor(j / w) and is due before slot ceil((j + 1) / w), and each slot takes the released block with the
 earliest deadline. After any number of slots, every source is then less than one block away from its share.
 
-With whole-number weights the schedule repeats, so one period is worked out and the cluster places every document
-by arithmetic on its rank in its source.
+Sources of equal weight have the same releases and deadlines. They form a *lane*, which is scheduled as one source of
+their joint weight and whose slots they take in turn; that only narrows each block's window. There are few lanes,
+however many sources there are, and with whole-number weights their schedule repeats. So one period is worked out, and
+the cluster places every document by arithmetic on its rank in its source and its source's seat in its lane.
 """
 
 import heapq
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -20,24 +23,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outfall.llm.columns import hash_fraction
+from outfall.operators.skew import spread
 from outfall.session import task_count
-from outfall.sources.scratch import materialize
+from outfall.sources.scratch import Scratch
 
-SourceWeights = Mapping[str | None, float]
+SourceWeights = Mapping[str | None, float] | DataFrame
+"""Weights by source, or a table of ``source`` and ``weight`` of any size."""
 
 PLACEMENT = ["position", "slot", "block", "release", "deadline", "weight", "epoch"]
-_SLICES_PER_TASK = 8
 
+EPOCHS_PER_RUN = 10_000
+"""A document that comes up more often than this has its places worked out by several tasks."""
 
-def temperature_weights(documents: DataFrame, exponent: float = 0.5, parts: int = 10_000) -> SourceWeights:
-    """Weigh each ``source`` by its number of documents to a power: 1 keeps the corpus's shares, 0 evens them out.
+_SLICES_PER_TASK = 8
+# A source as a join key that is never null.
+_NAME = "coalesce('=' || source, '') AS name"
 
-    The weights are whole numbers that add up to about ``parts``, so a mix can meet them exactly.
-    """
-    sizes = dict(documents.groupBy("source").count().take(parts + 1))
-    if len(sizes) > parts:
-        raise ValueError(f"there are more sources than the {parts} parts to share out; group them or ask for more")
-    return dict(zip(sizes, whole_quotas([size**exponent for size in sizes.values()], parts)))
+
+def temperature_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Weigh each ``source`` by its number of documents to a power: 1 keeps the corpus's shares, 0 evens them out."""
+    return documents.groupBy("source").agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
 def mix_sources(
@@ -56,44 +61,39 @@ def mix_sources(
     often it came up before. Input columns of these names are replaced. A source that runs out starts again. The order
     ends once every document has come up, or after ``slots`` blocks.
 
-    Weights are relative, and are rounded to parts of ``resolution`` unless they are exact in fewer parts. A null
-    source is one like any other, weighed under ``None``; a source without a positive weight or without documents is
-    left out. Texts are not read, and repeated rows are separate documents.
+    Weights are relative, and are rounded to parts of ``resolution`` unless they are exact in fewer parts. Two that are
+    less than a part and less than 1% apart may be taken as equal. A null source is one like any other, weighed under
+    ``None``; a source without a positive weight or without documents is left out, and one that is listed twice has
+    the greater weight. Texts are not read, and repeated rows are separate documents.
     """
-    if block_documents < 1 or any(not isfinite(weight) or weight < 0 for weight in weights.values()):
-        raise ValueError("blocks must hold a document, and weights must be finite and not negative")
-    spark = documents.sparkSession
-    names = sorted((name for name, weight in weights.items() if weight > 0), key=lambda name: (name is None, name))
-    lanes = spark.createDataFrame(pa.table({"lane": np.arange(len(names)), "name": pa.array(names, pa.string())}))
-    rows = documents.drop(*PLACEMENT).select(F.struct("*").alias("row"))
-    # The broadcast tables have one row per weight that was passed in, or per slot of one period.
-    ranked, sizes = _ranked(rows.join(F.broadcast(lanes), F.col("row.source").eqNullSafe(F.col("name"))), seed)
-
-    quotas = dict(zip(sizes, whole_quotas([weights[names[lane]] for lane in sizes], resolution)))
-    turns, period = dict(zip(sizes, pfair_period(list(quotas.values())))), max(1, sum(quotas.values()))
-    entries = [(lane, turn, slot) for lane, own in turns.items() for turn, slot in enumerate(own)]
-    timetable = _whole_numbers(spark, entries, "lane", "turn", "offset")
+    if block_documents < 1:
+        raise ValueError("blocks must hold a document")
+    spark, scratch = documents.sparkSession, Scratch(documents.sparkSession)
+    rows = _sliced(documents.drop(*PLACEMENT).selectExpr("struct(*) AS row", _NAME), "row.doc_id", seed)
+    shifts = scratch.save(_shifts(rows, "name"))
+    sizes = shifts.where("shift = 0").select("name", "size")
+    sources = scratch.save(_seated(scratch.save(_weight_table(spark, weights).join(sizes, "name", "left")), resolution))
+
+    last_turn = f"max(struct((size - 1) DIV {block_documents} AS block, seat)) AS last"
+    summary = ["count(*) AS seats", "(min(weight) + max(weight)) / 2 AS weight", "min(size) AS smallest", last_turn]
+    lanes = sorted(sources.groupBy("lane").agg(*map(F.expr, summary)).collect(), reverse=True)
+    quotas = whole_quotas([lane.seats * lane.weight for lane in lanes], resolution)
+    schedule, period = list(zip(lanes, pfair_period(quotas))), max(1, sum(quotas))
     if slots is None:
-        last_blocks = {lane: divmod((size - 1) // block_documents, quotas[lane]) for lane, size in sizes.items()}
-        slots = max((lap * period + turns[lane][turn] + 1 for lane, (lap, turn) in last_blocks.items()), default=0)
+        ends = [(own, *divmod(lane.last.block * lane.seats + lane.last.seat, len(own))) for lane, own in schedule]
+        slots = max((lap * period + own[turn] + 1 for own, lap, turn in ends), default=0)
+    turns = [slots // period * len(own) + bisect_left(own, slots % period) for _, own in schedule]
 
-    laps = -(-slots // period)
-    return (
-        ranked.join(F.broadcast(_whole_numbers(spark, list(quotas.items()), "lane", "quota")), "lane")
-        .withColumn("end", F.col("quota") * laps * block_documents)
-        .where("rank < end")
-        .selectExpr("row", "lane", "quota", "posexplode(sequence(rank, end - 1, size)) AS (epoch, draw)")
-        .withColumn("block", F.expr(f"draw DIV {block_documents}"))
-        .withColumn("turn", F.expr("block % quota"))
-        .join(F.broadcast(timetable), ["lane", "turn"])
-        .withColumn("slot", F.expr(f"block DIV quota * {period} + offset"))
-        .where(F.col("slot") < slots)
-        .withColumn("position", F.expr(f"slot * {block_documents} + draw % {block_documents}"))
-        .withColumn("release", F.expr(f"block * {period} DIV quota"))
-        .withColumn("deadline", F.expr(f"((block + 1) * {period} + quota - 1) DIV quota"))
-        .withColumn("weight", F.col("quota") / period)
-        .select("row.*", *PLACEMENT)
-    )
+    # The broadcast tables have one row per lane, or per slot of one period.
+    shares = [(lane.lane, lane.seats, quota, taken) for lane, quota, taken in zip(lanes, quotas, turns)]
+    sources = sources.join(F.broadcast(_whole_numbers(spark, shares, "lane", "seats", "quota", "turns")), "lane")
+    entries = [(lane.lane, turn, slot) for lane, own in schedule for turn, slot in enumerate(own)]
+    timetable = F.broadcast(_whole_numbers(spark, entries, "lane", "turn", "offset"))
+
+    ranked = _ranked(rows, shifts.join(sources.drop("size", "weight"), "name"), "name", "row.doc_id")
+    ranked = ranked.withColumn("draws", F.expr(f"(turns - seat + seats - 1) DIV seats * {block_documents}"))
+    epochs = (taken * block_documents / lane.seats / lane.smallest for lane, taken in zip(lanes, turns))
+    return _placed(_drawn(ranked, max(epochs, default=0)), timetable, period, block_documents)
 
 
 def whole_quotas(weights: Sequence[float], resolution: int) -> list[int]:
@@ -127,18 +127,74 @@ def _whole_numbers(spark: SparkSession, rows: Sequence[tuple], *names: str) -> D
     return spark.createDataFrame(pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names))
 
 
-def _ranked(rows: DataFrame, seed: int) -> tuple[DataFrame, dict[int, int]]:
-    """Add each row's pseudo-random ``rank`` in its lane and the lane's ``size``; also give the sizes by lane.
+def _weight_table(spark: SparkSession, weights: SourceWeights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        columns = {"source": pa.array(list(weights), pa.string()), "weight": np.fromiter(weights.values(), float)}
+        weights = spark.createDataFrame(pa.table(columns))
+    named = weights.selectExpr(_NAME, "CAST(weight AS double) AS weight")
+    return named.groupBy("name").agg(F.max("weight").alias("weight"))
+
+
+def _seated(sources: DataFrame, resolution: int) -> DataFrame:
+    """The sources that have a ``weight`` and a ``size``, with their ``lane`` and their ``seat`` in it.
 
-    A lane is cut into ranges of the hash, which are numbered separately and shifted by the ranges before them.
+    Lanes are one part of the resolution apart, or 1% where that is less. There are thus at most the square root of
+    twice the resolution of the first kind, and 230 per power of ten of the second.
     """
-    slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
-    sliced = rows.withColumn("luck", hash_fraction("row.doc_id", F.lit(seed)))
-    sliced = sliced.withColumn("slice", F.floor(F.col("luck") * slices))
-    lane = Window.partitionBy("lane")
-    before = F.sum("count").over(lane.orderBy("slice")) - F.col("count")
-    counts = sliced.groupBy("lane", "slice").count()
-    shifts = materialize(counts.select("lane", "slice", before.alias("shift"), F.sum("count").over(lane).alias("size")))
-    within = F.row_number().over(Window.partitionBy("lane", "slice").orderBy("luck", "row.doc_id"))
-    ranked = sliced.join(shifts, ["lane", "slice"]).withColumn("rank", F.col("shift") + within - 1)
-    return ranked, dict(sorted(shifts.select("lane", "size").distinct().collect()))
+    lowest, highest, total = sources.selectExpr("min(weight)", "max(weight)", "sum(if(size > 0, weight, 0))").first()
+    if (lowest or 0) < 0 or not isfinite(highest or 0):
+        raise ValueError("weights must be finite and not negative")
+    # The last digits of a sum depend on the order of its terms.
+    parts = F.col("weight") / float(f"{total or 1:.9g}") * resolution
+    lane = F.round(F.when(parts >= 100, parts).otherwise(100 + 100 * F.log(F.greatest(parts / 100, F.lit(1e-300)))))
+    sliced = _sliced(sources.where("weight > 0 AND size > 0").withColumn("lane", lane.cast("long")), "name", 0)
+    seated = _ranked(sliced, _shifts(sliced, "lane").drop("size"), "lane", "name")
+    return seated.selectExpr("name", "size", "weight", "lane", "rank AS seat")
+
+
+def _sliced(rows: DataFrame, identity: str, seed: int) -> DataFrame:
+    """Add each row's pseudo-random ``luck``, and the ``slice`` of the range of luck in which it lies."""
+    lucky = rows.withColumn("luck", hash_fraction(identity, F.lit(seed)))
+    return lucky.withColumn("slice", F.floor(F.col("luck") * _SLICES_PER_TASK * task_count(rows.sparkSession)))
+
+
+def _shifts(sliced: DataFrame, group: str) -> DataFrame:
+    """Per group and slice: the rows in the slices before it as ``shift``, and the group's ``size``."""
+    whole = Window.partitionBy(group)
+    before = F.sum("count").over(whole.orderBy("slice")) - F.col("count")
+    counts = sliced.groupBy(group, "slice").count()
+    return counts.select(group, "slice", before.alias("shift"), F.sum("count").over(whole).alias("size"))
+
+
+def _ranked(sliced: DataFrame, shifts: DataFrame, group: str, identity: str) -> DataFrame:
+    """Add each row's ``rank`` by luck in its group. Slices are numbered separately, so no group meets in one task."""
+    within = F.row_number().over(Window.partitionBy(group, "slice").orderBy("luck", identity))
+    return sliced.join(shifts, [group, "slice"]).withColumn("rank", F.col("shift") + within - 1)
+
+
+def _drawn(ranked: DataFrame, most_epochs: float) -> DataFrame:
+    """One row per ``draw`` from a source. Each takes the document of the next rank, and the first after the last."""
+    run = f"size * {EPOCHS_PER_RUN}"
+    runs = ranked.where("rank < draws").withColumn("opening", F.expr(f"explode(sequence(rank, draws - 1, {run}))"))
+    if most_epochs > EPOCHS_PER_RUN:
+        runs = spread(runs, "name", "opening")
+    return runs.withColumn("draw", F.expr(f"explode(sequence(opening, least(opening + {run}, draws) - 1, size))"))
+
+
+def _placed(drawn: DataFrame, timetable: DataFrame, period: int, block_documents: int) -> DataFrame:
+    return (
+        drawn.withColumn("block", F.expr(f"draw DIV {block_documents}"))
+        .withColumn("turn", F.expr("(block * seats + seat) % quota"))
+        .join(timetable, ["lane", "turn"])
+        .withColumn("slot", F.expr(f"(block * seats + seat) DIV quota * {period} + offset"))
+        .selectExpr(
+            "row.*",
+            f"slot * {block_documents} + draw % {block_documents} AS position",
+            "slot",
+            "block",
+            f"block * seats * {period} DIV quota AS release",
+            f"((block + 1) * seats * {period} + quota - 1) DIV quota AS deadline",
+            f"quota / (seats * {period}) AS weight",
+            "draw DIV size AS epoch",
+        )
+    )

@@ -56,8 +56,34 @@ def test_a_shorter_order_is_a_prefix_whatever_the_partitioning(spark, corpus):
         assert mix_sources(corpus.repartition(5), WEIGHTS, slots=17).orderBy("position").collect() == whole[:68]
 
 
+def test_each_of_far_more_sources_than_a_period_has_slots_gets_its_share(spark, monkeypatch):
+    monkeypatch.setattr("outfall.llm.mixing.EPOCHS_PER_RUN", 2)
+    source = "CASE WHEN id < 8000 THEN 'large' WHEN id < 20000 THEN id || '' ELSE 'mid' || floor(sqrt(id - 20000)) END"
+    corpus = spark.range(24_000).selectExpr("id AS doc_id", f"{source} AS source")
+    weights = temperature_weights(corpus, 0.9)
+    order = mix_sources(corpus, weights, block_documents=1, resolution=5000).orderBy("position").toPandas()
+    assert list(order.position) == list(range(len(order)))
+    assert sorted(order.doc_id[order.epoch == 0]) == list(range(24_000))
+    assert order.epoch.iloc[-1] == 0 and order.epoch.max() == 2
+    assert (order.epoch == order.groupby("doc_id").cumcount()).all()
+    assert (order.block == order.groupby("source").cumcount()).all()
+    assert ((order.release <= order.slot) & (order.slot < order.deadline)).all()
+    behind, ahead = order.weight * order.slot - order.block, order.block + 1 - order.weight * (order.slot + 1)
+    assert behind.max() < 1 and ahead.max() < 1
+    wanted = weights.toPandas().set_index("source").weight
+    assert len(wanted) > 12_000
+    assert (order.groupby("source").weight.first() - wanted / wanted.sum()).abs().sum() < 0.01
+
+
+def test_a_table_of_weights_may_have_nulls_and_repeats(spark, corpus):
+    rows = [("web", 1.0), ("web", 5.0), ("books", 3.0), (None, 2.0), ("unwanted", None)]
+    table = spark.createDataFrame(rows, "source string, weight double")
+    order = mix_sources(corpus, table, block_documents=1, slots=10).collect()
+    assert Counter(row.source for row in order) == {"web": 5, "books": 3, None: 2}
+
+
 def test_temperature_weights_and_empty_tables(corpus):
-    assert temperature_weights(corpus) == {"web": 20, "books": 5, None: 3, "unwanted": 2}
+    assert dict(temperature_weights(corpus).collect()) == {"web": 20, "books": 5, None: 3, "unwanted": 2}
     assert mix_sources(corpus.limit(0), {}).collect() == []
     assert mix_sources(corpus.limit(0), WEIGHTS, slots=5).collect() == []
     with pytest.raises(ValueError, match="not negative"):
