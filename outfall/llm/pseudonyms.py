@@ -8,6 +8,7 @@ lookup table or a shuffle, and whoever holds the key can undo it.
 import re
 from collections.abc import Callable, Iterator
 from datetime import date
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -30,6 +31,35 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The characters of a cloud access key id after its four-letter prefix.
 _KEY_ALPHABET = ascii_uppercase + digits
+# The first digits of the payment card networks' numbers, and the usual length of such a number.
+_CARD_NETWORKS, _CARD_DIGITS = "23456", 16
+# The countries that issue international bank account numbers, by the length of those.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_IBAN_CHECKS = range(2, 99)
+_HEX = "[0-9A-Fa-f]"
 
 Rewrite = Callable[[str, Permutation], str | None]
 """Gives the pseudonym of a value, or ``None`` if the value is not valid."""
@@ -47,7 +77,8 @@ def pseudonymize(documents: DataFrame, key: bytes, *, spans: str | None = "pseud
 def restore(documents: DataFrame, key: bytes) -> DataFrame:
     """Undo :func:`pseudonymize` with its key.
 
-    A date comes back as the same day, but with two-digit numbers, or in full if its month passed through May.
+    A date comes back as the same day. Its leading zeros, and whether its month is written in full, may differ where
+    the pseudonym did not show them.
     """
     return _rewritten(documents, Permutation(key, inverse=True), None)
 
@@ -130,17 +161,26 @@ def _access_key(value: str, permutation: Permutation) -> str:
 
 
 def _iban(value: str, permutation: Permutation) -> str | None:
+    """The country stays, and so does the error in the check digits: a mistyped number is hidden too."""
     compact = value.replace(" ", "")
-    country, check, account = compact[:2], compact[2:4], compact[4:]
-    if check != iban_check(country, account):
+    country, check, account = compact[:2], int(compact[2:4]), compact[4:]
+    if check not in _IBAN_CHECKS:
         return None
-    account = _scramble(account, permutation, f"iban {country}")
-    return _refill(value, country + iban_check(country, account) + account, r"\S")
+    hidden = _scramble(account, permutation, f"iban {country}")
+    shift = int(iban_check(country, hidden)) - int(iban_check(country, account))
+    check = _IBAN_CHECKS[(_IBAN_CHECKS.index(check) + shift) % len(_IBAN_CHECKS)]
+    return _refill(value, f"{country}{check:02d}{hidden}", r"\S")
+
 
+def _card(value: str, permutation: Permutation) -> str | None:
+    """The first digit and the Luhn residue stay, so a valid number remains valid.
 
-def _card(value: str, permutation: Permutation) -> str:
-    """The first digit and the Luhn residue stay: a valid number remains valid, and a mistyped one is hidden too."""
+    A mistyped one is hidden too if it has a card's length or grouping. Time stamps and product codes have neither.
+    """
     number = _digits(value)
+    looks_like_card = len(number) == _CARD_DIGITS or number != value
+    if not looks_like_card and (number[0] not in _CARD_NETWORKS or luhn_residue(number)):
+        return None
     body = number[0] + _scramble(number[1:-1], permutation, f"card {number[0]}")
     return _refill(value, f"{body}{(luhn_residue(number) - luhn_residue(f'{body}0')) % 10}")
 
@@ -159,6 +199,22 @@ def _ipv4(value: str, permutation: Permutation) -> str | None:
     return ".".join(map(str, permutation.choices(octets, domains, "ipv4")))
 
 
+def _ipv6(value: str, permutation: Permutation) -> str | None:
+    """The first group, which tells the kind of address, stays."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    return value[:4] + _scramble(value[4:], permutation, "ipv6", (digits, ascii_lowercase[:6]))
+
+
+def _mac(value: str, permutation: Permutation) -> str | None:
+    """Six pairs of digits with hyphens between them are more likely a list of numbers."""
+    if value.replace("-", "").isdigit() or not _digits(value):
+        return None
+    return _scramble(value, permutation, "mac", (digits, ascii_lowercase[:6]))
+
+
 def _phone(value: str, permutation: Permutation) -> str:
     """The country code 1, or two digits of another, stay; a North American number links with or without its code."""
     number = _digits(value)
@@ -167,27 +223,41 @@ def _phone(value: str, permutation: Permutation) -> str:
 
 
 def _date(value: str, permutation: Permutation) -> str | None:
-    """A day maps to the same day in every notation. Slashes put the month before the day, other separators after."""
+    """A day maps to the same day in every notation. Slashes put the month before the day, other separators after.
+
+    The exception is a day above 12 before a slash. It maps to the next such day, so that it is read the same way again.
+    """
     fields = re.split(r"(\W+)", value)
-    order = "ymd" if re.match(r"\d{4}", value) else "mdy" if fields[0].isalpha() or fields[1] == "/" else "dmy"
+    day_before_slash = bool(re.match(r"(?:1[3-9]|[23]\d)/", value))
+    month_first = fields[0].isalpha() or (fields[1] == "/" and not day_before_slash)
+    order = "ymd" if re.match(r"\d{4}", value) else "mdy" if month_first else "dmy"
     written = dict(zip(order, fields[::2]))
     name = written["m"] if written["m"].isalpha() else None
     month = _SHORT_MONTHS.index(name[:3].lower()) + 1 if name else int(written["m"])
     days = range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)
     try:
-        rank = days.index(date(int(written["y"]), month, int(written["d"])).toordinal())
+        rank = days.index(date(int(written["y"]), month, int(_digits(written["d"]))).toordinal())
     except ValueError:
         return None
-    day = date.fromordinal(days[permutation.number(rank, len(days), "date")])
-    written = {"y": str(day.year), "m": f"{day.month:02d}", "d": f"{day.day:02d}"}
-    if name:
-        spelled = (_MONTHS if name.lower() in _MONTHS else _SHORT_MONTHS)[day.month - 1]
-        written |= {"m": spelled.upper() if name.isupper() else spelled if name.islower() else spelled.title()}
-        written |= {"d": str(day.day)}
-    fields[::2] = [written[part] for part in order]
+    rank = permutation.number(rank, len(days), "date")
+    while day_before_slash and date.fromordinal(days[rank]).day <= 12:
+        rank = permutation.number(rank, len(days), "date")
+    fields[::2] = map(_written_like(date.fromordinal(days[rank]), written["m"], written["d"]).get, order)
     return "".join(fields)
 
 
+def _written_like(day: date, old_month: str, old_day: str) -> dict[str, str]:
+    """The year, month and day of a date, in the style of another's month and day."""
+    width = 1 if old_month.isalpha() or min(len(old_month), len(old_day)) == 1 else 2
+    month, number = f"{day.month:0{width}d}", f"{day.day:0{width}d}"
+    if old_month.isalpha():
+        month = (_MONTHS if old_month.lower() in _MONTHS else _SHORT_MONTHS)[day.month - 1]
+        month = month.upper() if old_month.isupper() else month if old_month.islower() else month.title()
+    if not old_day.isdigit():
+        number += {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(day.day, "th")
+    return {"y": str(day.year), "m": month, "d": number}
+
+
 FORMATS: dict[str, tuple[str, Rewrite]] = {
     "email": (r"(?P<email>(?u:\w[\w.%+-]{0,63})@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8})", _email),
     "secret": (
@@ -196,17 +266,19 @@ FORMATS: dict[str, tuple[str, Rewrite]] = {
         _secret,
     ),
     "access_key": (r"(?P<access_key>A[KS]IA[A-Z0-9]{16})", _access_key),
-    "iban": (r"(?P<iban>[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?))", _iban),
-    "card": (r"(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})", _card),
+    "iban": (rf"(?=[A-Z][A-Z]\d\d)(?P<iban>{_IBAN})", _iban),
+    "card": (r"(?<!\d\.)(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": (r"(?P<ssn>\d{3}-\d\d-\d{4})", _ssn),
     "ipv4": (r"(?<!\d\.)(?P<ipv4>\d{1,3}(?:\.\d{1,3}){3})(?!\.\d)", _ipv4),
+    "ipv6": (rf"(?=[A-Fa-f]{{0,3}}\d)(?P<ipv6>{_HEX}{{4}}:(?:{_HEX}{{0,4}}:){{1,6}}{_HEX}{{1,4}})(?!\.\d)", _ipv6),
+    "mac": (rf"(?P<mac>{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}}))", _mac),
     "phone": (
         r"(?P<phone>(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14})",
         _phone,
     ),
     "date": (
         r"(?P<date>\d{4}[-/]\d\d[-/]\d\d(?=T\d|\b)|\d\d?/\d\d?/\d{4}|\d\d?[.-]\d\d?[.-]\d{4}"
-        rf"|{_MONTH} \d\d?,? \d{{4}}|\d\d? {_MONTH} \d{{4}})",
+        rf"|{_MONTH} \d\d?(?:st|nd|rd|th)?,? \d{{4}}|\d\d?(?:st|nd|rd|th)? {_MONTH} \d{{4}})",
         _date,
     ),
 }
