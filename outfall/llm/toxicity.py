@@ -6,8 +6,9 @@ seed terms. A second one learns each term's weight, how much of it a misspelling
 """
 
 import re
+import unicodedata
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import lru_cache
 from math import log, log1p
 from typing import NamedTuple
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from outfall.llm.automaton import STEM_MARK, LexiconAutomaton
+from outfall.llm.automaton import STEM_MARK, LexiconAutomaton, Match, allowed_edits
 from outfall.llm.batches import pieces
 from outfall.llm.stages import Stages
 from outfall.llm.training import Adam, balanced_sample, sigmoid
@@ -27,6 +28,10 @@ SEED_TERMS = (
     "asshole", "bastard", "bitch", "cretin", "dickhead", "dumbass", "fuck*", "halfwit", "idiot", "imbecile",
     "jackass", "moron", "motherfuck*", "scumbag", "shithead", "stupid",
 )
+# English words that are one edit away from a seed term without being a misspelling of it.
+ORDINARY_WORDS = frozenset(
+    "aitch batch birch boron botch bustard butch cretan ditch hitch idiom itch mormon morn pitch witch".split()
+)
 # Words before a term which show that it is reported or discussed, that it is denied, and that it is aimed at someone.
 MENTION_CUES = frozenset("said says wrote writes called calling quote quoted quoting word term insult slur".split())
 DENIAL_CUES = frozenset("not never isn aren wasn weren".split())
@@ -37,11 +42,15 @@ QUOTATION_REACH = 300
 CONTEXT_SCORES = {"quoted": 0.2, "mentioned": 0.4, "denied": 0.5, "addressed": 1.5}
 """What each sign in a term's context multiplies its count by."""
 
-_TOKEN = re.compile(r"\w+(?:[@$!*]\w+)*")
+# The soft hyphen and the characters without width, which split a word unseen.
+_INVISIBLE = "\xad\u200b\u200c\u200d\u2060\ufeff"
+_TOKEN = re.compile(rf"[a-z](?:[ .-][a-z](?!\w)){{3,}}|\w+(?:(?:[@$!*]|[{_INVISIBLE}]+)\w+)*")
 _QUOTED = [f"{left}[^{left}{right}\n]{{1,{QUOTATION_REACH}}}{right}" for left, right in ('""', "“”", "„“", "«»")]
 _QUOTATION = re.compile("|".join([*_QUOTED, "^>.*"]), re.MULTILINE)
-# Digits and signs that are written for letters.
-_LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+# Digits and signs that are written for letters, and what is put between letters.
+_LOOKALIKES = str.maketrans("013457@$!", "oieastasi", f" ._-{_INVISIBLE}")
+# Cyrillic and Greek letters that look like Latin ones.
+_OTHER_SCRIPTS = str.maketrans("аеіјорсѕухαιορυ", "aeijopcsyxaiopu")
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _STEM_LETTERS = (3, 12)
 _LONGEST_TERM = 40
@@ -59,11 +68,20 @@ class Hit(NamedTuple):
 
 
 class TermFinder:
-    """Finds a lexicon's terms in texts. It remembers recent words, so a task should use one for all its rows."""
+    """Finds a lexicon's terms in texts. It remembers recent words, so a task should use one for all its rows.
+
+    Two neighbouring letters that have changed places count as one edit. ``ordinary_words`` are never misspellings.
+    """
+
+    def __init__(self, terms: Sequence[str], exact: bool = False, ordinary_words: Collection[str] = ORDINARY_WORDS):
+        automaton, swapped = LexiconAutomaton(terms, exact), {} if exact else _swapped_spellings(terms)
+
+        def match(token: str) -> Match | None:
+            word = plain_spelling(token)
+            found = min(filter(None, (automaton.match(word), swapped.get(word))), default=None)
+            return None if found and found[0] and token in ordinary_words else found
 
-    def __init__(self, terms: Sequence[str], exact: bool = False):
-        automaton = LexiconAutomaton(terms, exact)
-        self._match = lru_cache(_REMEMBERED_WORDS)(lambda token: automaton.match(plain_spelling(token)))
+        self._match = lru_cache(_REMEMBERED_WORDS)(match)
 
     def hits(self, text: str | None) -> list[Hit]:
         """Every occurrence in the whole text, in order."""
@@ -91,7 +109,13 @@ class ToxicityModel:
     the text's length, and a constant.
     """
 
-    def __init__(self, seed_terms: Sequence[str] = SEED_TERMS, learned_terms: Sequence[str] = ()):
+    def __init__(
+        self,
+        seed_terms: Sequence[str] = SEED_TERMS,
+        learned_terms: Sequence[str] = (),
+        ordinary_words: Collection[str] = ORDINARY_WORDS,
+    ):
+        self.ordinary_words = frozenset(word.lower() for word in ordinary_words)
         seeds = dict.fromkeys(plain_spelling(term.lower()) for term in seed_terms)
         self.terms = list(seeds | dict.fromkeys(learned_terms))
         self.weights = np.zeros(2 * len(self.terms) + 3)
@@ -117,23 +141,24 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     seed_terms: Sequence[str] = SEED_TERMS,
+    ordinary_words: Collection[str] = ORDINARY_WORDS,
     max_examples: int = 20_000,
     max_terms: int = 2000,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` (``doc_id``, ``label``) marks toxic (1) or not (0).
 
     Copies of a text count once. Up to ``max_terms`` terms are added to the seeds. Unless both labels occur, the model
-    has the seeds alone.
+    has the seeds alone. ``ordinary_words``, such as those of a dictionary, are not taken for misspelled terms.
     """
     with Stages(documents.sparkSession) as stages:
         sample = stages.save(balanced_sample(documents, labels, max_examples).select("text", "label").distinct())
         sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text"))).collect())
         if not (sizes.get(0) and sizes.get(1)):
-            return ToxicityModel(seed_terms)
+            return ToxicityModel(seed_terms, (), ordinary_words)
         proposed = ToxicityModel(seed_terms, _telling_terms(sample, sizes[1] / (sizes[0] + sizes[1]), max_terms))
         _regress(proposed, _examples(sample, proposed, exact=True))
         useful = [term for term, weight in zip(proposed.terms, proposed.weights) if weight >= _LEAST_USEFUL_WEIGHT]
-        model = ToxicityModel(seed_terms, useful)
+        model = ToxicityModel(seed_terms, useful, ordinary_words)
         _regress(model, _examples(sample, model, exact=False))
     return model
 
@@ -147,7 +172,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("score double, terms array<string>")
     def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = TermFinder(model.terms)
+        finder = TermFinder(model.terms, ordinary_words=model.ordinary_words)
         for piece in pieces(pa.record_batch({"text": texts}) for texts in batches):
             rows = []
             for text in piece["text"].to_pylist():
@@ -160,9 +185,15 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def plain_spelling(token: str) -> str:
-    """A lower-case word with look-alike signs read as letters and stretched letters cut to two. Numbers stay."""
+    """A lower-case word without its disguises: look-alike signs and letters, gaps, and letters stretched beyond two.
+
+    Numbers stay, and so do words that are wholly in another script.
+    """
     if token.isdigit():
         return token
+    if not token.isascii():
+        token = unicodedata.normalize("NFKC", token).lower()
+        token = token.translate(_OTHER_SCRIPTS) if any(map(str.isascii, token)) else token
     return _STRETCHED.sub(r"\1\1", token if token.isalpha() else token.translate(_LOOKALIKES))
 
 
@@ -177,6 +208,15 @@ def context_score(before: Sequence[str], after: Sequence[str], quoted: bool) ->
     return float(np.prod([CONTEXT_SCORES[sign] for sign, present in signs.items() if present]))
 
 
+def _swapped_spellings(terms: Sequence[str]) -> dict[str, Match]:
+    return {
+        term[:at] + term[at + 1] + term[at] + term[at + 2 :]: (1, place)
+        for place, term in enumerate(terms)
+        if allowed_edits(term) and not term.endswith(STEM_MARK)
+        for at in range(len(term) - 1)
+    }
+
+
 def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
     """The words and stems that are at least ten times as frequent in toxic text, by strength of evidence.
 
@@ -231,7 +271,7 @@ def _examples(sample: DataFrame, model: ToxicityModel, exact: bool) -> list[Row]
     """The label and the sparse features of every text in the sample."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = TermFinder(model.terms, exact)
+        finder = TermFinder(model.terms, exact, model.ordinary_words)
         for piece in pieces(batches):
             rows = [model.features(text, finder.hits(text)) for text in piece["text"].to_pylist()]
             numbers, values = [list(row) for row in rows], [list(row.values()) for row in rows]

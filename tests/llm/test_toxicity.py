@@ -43,6 +43,14 @@ def test_the_automaton_matches_brute_force(terms, words):
         ("The word moron was once a medical term.", False),
         ("You are not stupid.", False),
         ("A calm remark.", False),
+        ("you idoit", True),
+        ("you i.d.i.o.t", True),
+        ("you m o r o n", True),
+        ("you id\u200bi\xadot", True),
+        ("you m\u043er\u043en", True),
+        ("you ｉｄｉｏｔ", True),
+        ("Your batch hit a hitch, so ditch your pitch and run the batch again.", False),
+        ("you b1tch", True),
     ],
 )
 def test_abuse_is_told_from_quotation(text, is_toxic):
