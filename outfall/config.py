@@ -21,7 +21,8 @@ DEFAULT_USE = 5
 # Billing months of a winter; December belongs to the winter of the following year.
 WINTER_PERIODS = (12, 1, 2, 3)
 
-Cycles = Sequence[int | None]
+Cycles = Sequence[int | None] | None
+"""The billing cycles of a run; ``None`` stands for those of its rules."""
 
 _TYPED_DATE = re.compile(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})")
 
@@ -50,7 +51,7 @@ def parse_month(text: str) -> date:
         raise InvalidParameter(f"month {text!r} is not written as yyyy-MM") from None
 
 
-def clean_cycles(cycles: Cycles | None) -> list[int]:
+def clean_cycles(cycles: Cycles) -> list[int]:
     """Return the distinct billing cycles in order, refusing a list that names none."""
     cleaned = sorted({cycle for cycle in cycles or () if cycle is not None})
     if not cleaned:
@@ -89,7 +90,7 @@ class BillingRules:
             folded = clean_cycles(values) if name == "cycles" else (text.rstrip(" ").upper() for text in values)
             object.__setattr__(self, name, tuple(folded))
 
-    def run_cycles(self, requested: Cycles | None) -> Cycles:
+    def run_cycles(self, requested: Cycles) -> Cycles:
         """The cycles that a run asks for or, if it names none, those of the rules."""
         return self.cycles if requested is None else requested
 

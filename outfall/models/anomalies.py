@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import UNKNOWN
+from outfall.config import DEFAULT_RULES, UNKNOWN, BillingRules
 from outfall.functions.statistics import log_use, use_from_log
 from outfall.operators.joins import salted_join, splittable_join
 from outfall.operators.skew import aggregate_within_keys
@@ -21,7 +21,9 @@ _QUARTILE_SPAN = 1.349
 _MIN_SPREAD = 0.1
 
 
-def read_anomaly_scores(spark: SparkSession, source: Source, *, limit: float = 4.0) -> DataFrame:
+def read_anomaly_scores(
+    spark: SparkSession, source: Source, *, limit: float = 4.0, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every read with the consumption expected of it and a ``score`` from 0 (as expected) to 1 (impossible).
 
     The expectation is the meter's median, shifted by how premises of its unit type run in that
@@ -29,7 +31,7 @@ def read_anomaly_scores(spark: SparkSession, source: Source, *, limit: float = 4
     it in robust standard deviations of log use, and the score passes 0.5 at ``limit`` of them.
     ``finding`` is MISSING, NEGATIVE, TOO_HIGH, TOO_LOW or PLAUSIBLE.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     scratch = Scratch(spark)
     reads = tables["meter_reads"].withColumns(
         {

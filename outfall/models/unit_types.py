@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import NON_RESIDENTIAL, RESIDENTIAL, WINTER_PERIODS
+from outfall.config import DEFAULT_RULES, NON_RESIDENTIAL, RESIDENTIAL, WINTER_PERIODS, BillingRules
 from outfall.functions.statistics import log_use
 from outfall.models.fitting import DEFAULT_PASSES, fit_probability, is_held_out
 from outfall.operators.skew import aggregate_within_keys
@@ -27,13 +27,15 @@ _FEATURES = {
 }
 
 
-def unit_type_model(spark: SparkSession, source: Source, *, max_passes: int = DEFAULT_PASSES) -> DataFrame:
+def unit_type_model(
+    spark: SparkSession, source: Source, *, max_passes: int = DEFAULT_PASSES, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """For each metered account, the chance that its premises are non-residential, learned from reads alone.
 
     The level and the seasonal shape of use are fitted to the categories that can be classified.
     Every fifth lot is held out of the training, so that the model can be judged on those rows.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     accounts = located_accounts(tables).select(*ACCOUNT, "unit_type", is_held_out("lot_no").alias("held_out"))
     rows = materialize(accounts.join(_use_features(tables["meter_reads"]), ACCOUNT))
     uses_much = 1 / (1 + F.exp(4 - F.col("level")))

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_RUN_DATE, RESIDENTIAL, WINTER_PERIODS, check_period, parse_run_date
+from outfall.config import (
+    DEFAULT_RULES,
+    DEFAULT_RUN_DATE,
+    RESIDENTIAL,
+    WINTER_PERIODS,
+    BillingRules,
+    check_period,
+    parse_run_date,
+)
 from outfall.functions.periods import month_index, winter_year
 from outfall.functions.statistics import log_use, median_of_sorted, use_from_log
 from outfall.models.fitting import fit_typical_value, is_held_out
@@ -73,13 +81,15 @@ def _forecast_examples(histories: DataFrame) -> DataFrame:
     )
 
 
-def winter_average_estimate(spark: SparkSession, source: Source, *, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def winter_average_estimate(
+    spark: SparkSession, source: Source, *, run_date: str = DEFAULT_RUN_DATE, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """A winter average learned from reads and premises for every metered home, to use where none is stored.
 
     Every fifth customer is held out of the training, so that the model can be judged on those rows.
     """
     year = parse_run_date(run_date).year
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     reads = tables["meter_reads"].where("consumption IS NOT NULL")
     homes = located_accounts(tables).where(F.col("unit_type") == RESIDENTIAL)
     per_read = reads.groupBy(*ACCOUNT).agg(F.avg(log_use("consumption")).alias("per_read"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, Cycles
+from outfall.config import DEFAULT_RULES, BillingRules, Cycles
 from outfall.functions.text import null_if_empty
 from outfall.operators.joins import splittable_join
 from outfall.plans.addresses.standard import relinked, standard_place, street_text, with_standard_words, words_of
@@ -70,12 +70,14 @@ def address_field_parsing(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def links_by_building(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def links_by_building(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Each sewer-only account's list and total when a unit is linked to all water accounts of its building.
 
     ``gained`` and ``lost`` count the water accounts that this adds to and takes from the report's list.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     building = "if(house_number IS NULL, NULL, building_address) AS building"
     buildings = parsed_lots(tables).selectExpr("lot_no", building, "zip5")
     return relinked(tables, cycles, buildings)

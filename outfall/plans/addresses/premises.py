@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.functions import rules
+from outfall.config import DEFAULT_RULES, BillingRules
+from outfall.functions.rules import billing_type, is_active, unit_type
 from outfall.functions.text import fold
 from outfall.plans.billing.selection import premises
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.tables import Source, Tables
 
 
-def premises_classes(spark: SparkSession, source: Source) -> DataFrame:
+def premises_classes(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """How each premises category in use is classified and billed, with its lots and active accounts."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     return (
         tables["lots"]
-        .join(_accounts_per_lot(tables["accounts"].where(rules.is_active())), "lot_no", "left")
+        .join(_accounts_per_lot(tables["accounts"].where(is_active(rules=rules))), "lot_no", "left")
         .groupBy(fold("misc_2").alias("category"))
         .agg(F.expr("count(*) AS lot_count"), F.expr("coalesce(sum(accounts), 0) AS active_accounts"))
-        .withColumn("unit_type", rules.unit_type("category"))
-        .select("category", "unit_type", rules.billing_type().alias("billing_type"), "lot_count", "active_accounts")
+        .withColumn("unit_type", unit_type("category", rules))
+        .select("category", "unit_type", billing_type().alias("billing_type"), "lot_count", "active_accounts")
     )
 
 

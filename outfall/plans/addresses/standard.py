@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, Cycles
+from outfall.config import DEFAULT_RULES, BillingRules, Cycles
 from outfall.functions.columns import ColumnOrName
 from outfall.functions.keys import zip5
 from outfall.functions.text import null_if_empty
@@ -70,12 +70,14 @@ def standard_addresses(spark: SparkSession, source: Source) -> DataFrame:
     return standardize(Tables(spark, source))
 
 
-def links_by_standard_address(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def links_by_standard_address(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Each sewer-only account's list and total when linking by standard address, city and zip.
 
     ``gained`` and ``lost`` count the water accounts that this adds to and takes from the report's list.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     return relinked(tables, cycles, standardize(tables))
 
 

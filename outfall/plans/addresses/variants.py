@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, Cycles
+from outfall.config import DEFAULT_RULES, BillingRules, Cycles
 from outfall.operators.edit_distance import close_pairs
 from outfall.operators.graph import connected_components
 from outfall.operators.joins import splittable_join
@@ -52,13 +52,15 @@ def address_clusters(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def links_by_address_cluster(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def links_by_address_cluster(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Each sewer-only account's list and total when all spellings in an address cluster link.
 
     ``gained`` and ``lost`` count the water accounts that this adds to and takes from the report's list.
     """
     clusters = address_clusters(spark, source).select("lot_no", "zip5", "canonical_address")
-    return relinked(Tables(spark, source), cycles, clusters)
+    return relinked(Tables(spark, source, rules), cycles, clusters)
 
 
 def approx_similar_street_names(spark: SparkSession, source: Source, *, threshold: float = 0.7) -> DataFrame:

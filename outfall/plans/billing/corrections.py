@@ -5,7 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, DEFAULT_USE, Cycles, check_period, parse_run_date
+from outfall.config import (
+    DEFAULT_RULES,
+    DEFAULT_RUN_DATE,
+    DEFAULT_USE,
+    BillingRules,
+    Cycles,
+    check_period,
+    parse_run_date,
+)
 from outfall.functions.periods import date_literal, during, in_month
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
@@ -19,7 +27,12 @@ BILL_GROUP = ["address_key", "billing_type"]
 
 
 def totals_counted_once(
-    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, run_date: str = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    cycles: Cycles = None,
+    run_date: str = DEFAULT_RUN_DATE,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each sewer-only account's reported total beside one without double counting.
 
@@ -27,7 +40,7 @@ def totals_counted_once(
     figure both count, and only the final winter average of the run's year is used.
     """
     year = parse_run_date(run_date).year
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     latest = links.latest_reads(tables["meter_reads"], links.metered)
     reported = links.with_totals(links.sewer_only(), latest, tables["winter_averages"])
@@ -44,14 +57,20 @@ def totals_counted_once(
 
 
 def totals_for_period(
-    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, period: int = 7, year: int = 2024
+    spark: SparkSession,
+    source: Source,
+    *,
+    cycles: Cycles = None,
+    period: int = 7,
+    year: int = 2024,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Sewer-only totals from one reading period and the winter averages that took effect in that month.
 
     ``contributing_accounts`` tells how many of the ``linked_accounts`` had a figure for the period.
     """
     check_period(period)
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     reads = tables["meter_reads"].where((F.col("reading_period") == period) & (F.col("reading_year") == year))
     averages = tables["winter_averages"].where(in_month("effective_date", year, period))
@@ -65,7 +84,12 @@ def totals_for_period(
 
 
 def totals_as_of_run_date(
-    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, run_date: str = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    cycles: Cycles = None,
+    run_date: str = DEFAULT_RUN_DATE,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Sewer-only totals from the figures that were current on the run date.
 
@@ -73,7 +97,7 @@ def totals_as_of_run_date(
     winter averages only the one then in force. All other rules of the report hold.
     """
     day = parse_run_date(run_date)
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     reads = tables["meter_reads"].where(during("read_dt", date(day.year, 1, 1), day))
     averages = final_averages(tables["winter_averages"].where(F.col("effective_date") <= date_literal(day)))
@@ -85,16 +109,17 @@ def own_use_with_default(
     spark: SparkSession,
     source: Source,
     *,
-    cycles: Cycles = DEFAULT_CYCLES,
+    cycles: Cycles = None,
     run_date: str = DEFAULT_RUN_DATE,
     default_use: int = DEFAULT_USE,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The use of sewer accounts that have their own water, with a default in place of zero.
 
     Null and negative figures stay as they are.
     """
     year = parse_run_date(run_date).year
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     accounts = links.water().where("has_sewer AND billing_type IS NOT NULL").selectExpr("account_id", *BILL_GROUP)
     latest = links.latest_reads(tables["meter_reads"].drop(METER), self_metered(links))
@@ -108,13 +133,15 @@ def own_use_with_default(
     )
 
 
-def shared_address_split(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def shared_address_split(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Equal shares of an address's total for the sewer-only accounts that each receive all of it.
 
     Shares are cut towards zero at four decimals and the lowest account takes what is left over, so
     they add up to the total exactly.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     groups = (
         links.sewer_only()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, Cycles, parse_run_date
+from outfall.config import DEFAULT_RULES, DEFAULT_RUN_DATE, MONTHLY_FLOW, BillingRules, Cycles, parse_run_date
 from outfall.functions.periods import date_literal, in_year
 from outfall.functions.rules import as_total
 from outfall.operators.joins import salted_join, splittable_join
@@ -15,27 +15,35 @@ from outfall.sources.scratch import materialize
 from outfall.sources.tables import Source, Tables
 
 
-def winter_history(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def winter_history(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every stored winter average of the selected water accounts, once per water row."""
-    rows = _per_water_row(Tables(spark, source), "winter_averages", cycles)
+    rows = _per_water_row(Tables(spark, source, rules), "winter_averages", cycles)
     return rows.selectExpr("account_id", "service_address", "winter_average", "effective_date")
 
 
-def water_meter_reads(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def water_meter_reads(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """The full meter history of the selected water accounts, each read once per water row."""
-    rows = _per_water_row(Tables(spark, source), "meter_reads", cycles)
+    rows = _per_water_row(Tables(spark, source, rules), "meter_reads", cycles)
     return rows.selectExpr("account_id", *FIGURES, "read_dt", "ub_meter_con_id", "service_address")
 
 
-def latest_reads(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def latest_reads(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Each selected water account's latest reads. Tied reads all stay unless their figures are equal."""
-    water, figures = _water_and_latest_figures(Tables(spark, source), cycles)
+    water, figures = _water_and_latest_figures(Tables(spark, source, rules), cycles)
     return splittable_join(figures, water, ACCOUNT).selectExpr("account_id", *FIGURES, "read_dt", "service_address")
 
 
-def address_monthly_flow(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def address_monthly_flow(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """The latest metered use of all water accounts at each address, counted once per water row."""
-    water, figures = _water_and_latest_figures(Tables(spark, source), cycles)
+    water, figures = _water_and_latest_figures(Tables(spark, source, rules), cycles)
     return _by_address(water, figures.groupBy(*ACCOUNT).agg(F.expr("sum(consumption) AS flow"))).agg(
         F.expr("count(*) AS account_count"),
         F.expr("sum(water_rows) AS water_rows"),
@@ -44,11 +52,16 @@ def address_monthly_flow(spark: SparkSession, source: Source, *, cycles: Cycles
 
 
 def address_winter_total(
-    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, run_date: str = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    cycles: Cycles = None,
+    run_date: str = DEFAULT_RUN_DATE,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The stored winter averages at each address, over all years and for the run's year alone."""
     in_billing_year = in_year("effective_date", parse_run_date(run_date).year)
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     sums = (
         tables["winter_averages"]
         .groupBy(*ACCOUNT)
@@ -67,9 +80,10 @@ def monthly_flow_backfill(
     spark: SparkSession,
     source: Source,
     *,
-    cycles: Cycles = DEFAULT_CYCLES,
+    cycles: Cycles = None,
     run_date: str = DEFAULT_RUN_DATE,
     months: int = 36,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The flow that each linked monthly-flow address would have been billed on at past billing dates.
 
@@ -77,7 +91,7 @@ def monthly_flow_backfill(
     first billing date after it until a later read replaces it. Accounts and lots are taken as they stand.
     """
     last_date = F.trunc(date_literal(parse_run_date(run_date)), "month")
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     water = links.linked_water(MONTHLY_FLOW)
 

@@ -87,7 +87,7 @@ def sewer_only_report(
     source: Source,
     output: Output = None,
     *,
-    cycles: Cycles | None = None,
+    cycles: Cycles = None,
     rules: BillingRules = DEFAULT_RULES,
     run_date: str = DEFAULT_RUN_DATE,
 ) -> DataFrame:
@@ -101,7 +101,7 @@ def sewer_only_report(
     parse_run_date(run_date)
     tables = Tables(spark, source, rules).require(*REPORT_TABLES)
     with Scratch(spark) as scratch:
-        rows = report_rows(Links.by_address(tables, rules.run_cycles(cycles), scratch, PRINTED_PREMISES), tables)
+        rows = report_rows(Links.by_address(tables, cycles, scratch, PRINTED_PREMISES), tables)
         return publish(rows.selectExpr(*REPORT_COLUMNS), output, "sewer_only_report")
 
 
@@ -110,7 +110,7 @@ def sewer_link_listing(
     source: Source,
     output: Output = None,
     *,
-    cycles: Cycles | None = None,
+    cycles: Cycles = None,
     rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every sewer account with the water accounts it links to and the way it is billed.
@@ -119,7 +119,7 @@ def sewer_link_listing(
     """
     tables = Tables(spark, source, rules)
     with Scratch(spark) as scratch:
-        links = Links.by_address(tables, rules.run_cycles(cycles), scratch, PRINTED_PREMISES)
+        links = Links.by_address(tables, cycles, scratch, PRINTED_PREMISES)
         rows = links.with_lists(sewer_lines(links.served, tables))
         return publish(rows.selectExpr(*LISTING_COLUMNS), output, "sewer_link_listing")
 
@@ -129,7 +129,7 @@ def sewer_billing_basis(
     source: Source,
     output: Output = None,
     *,
-    cycles: Cycles | None = None,
+    cycles: Cycles = None,
     rules: BillingRules = DEFAULT_RULES,
     run_date: str = DEFAULT_RUN_DATE,
 ) -> DataFrame:
@@ -142,7 +142,7 @@ def sewer_billing_basis(
     year = parse_run_date(run_date).year
     tables = Tables(spark, source, rules).require(*REPORT_TABLES)
     with Scratch(spark) as scratch:
-        links = Links.by_address(tables, rules.run_cycles(cycles), scratch, PRINTED_PREMISES)
+        links = Links.by_address(tables, cycles, scratch, PRINTED_PREMISES)
         lines = scratch.save(sewer_lines(links.served, tables))
         linked, own = billable_rows(lines, links, tables, year)
         rows = links.with_lists(linked).unionByName(own.withColumn("linked_water_accounts", F.col("account_id")))
@@ -154,7 +154,7 @@ def ordered_review_listing(
     source: Source,
     output: Output = None,
     *,
-    cycles: Cycles | None = None,
+    cycles: Cycles = None,
     rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The report in cycle, unit type and account order, with line numbers, for checking by hand.
@@ -163,7 +163,7 @@ def ordered_review_listing(
     """
     tables = Tables(spark, source, rules).require(*REPORT_TABLES)
     with Scratch(spark) as scratch:
-        links = Links.by_address(tables, rules.run_cycles(cycles), scratch, PRINTED_PREMISES)
+        links = Links.by_address(tables, cycles, scratch, PRINTED_PREMISES)
         lines = sewer_lines(links.sewer_only(), tables)
         totalled = links.with_totals(lines, tables["meter_reads"], tables["winter_averages"])
         # Lines are numbered while they are narrow; the lists take part only in the last sort.

@@ -63,7 +63,7 @@ def account_unit_types(tables: Tables) -> DataFrame:
 
 def billed_accounts(accounts: DataFrame, cycles: Cycles, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """The rows of the account master that are active and in the cycles."""
-    return accounts.where(is_active(rules=rules) & in_cycles(cycles)).drop("acct_status")
+    return accounts.where(is_active(rules=rules) & in_cycles(rules.run_cycles(cycles))).drop("acct_status")
 
 
 def open_rates(rates: DataFrame, code_test: Column) -> DataFrame:
@@ -124,23 +124,23 @@ def water_rate_rows(tables: Tables, cycles: Cycles) -> DataFrame:
 
 
 def sewer_accounts(
-    spark: SparkSession, source: Source, *, cycles: Cycles | None = None, rules: BillingRules = DEFAULT_RULES
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
 ) -> DataFrame:
     """The active sewer accounts of the cycles, one row per open sewer rate.
 
     Repeated account or rate rows multiply, and accounts without a known lot drop out.
     """
-    return sewer_rate_rows(Tables(spark, source, rules), rules.run_cycles(cycles)).selectExpr(*RATE_ROW_COLUMNS)
+    return sewer_rate_rows(Tables(spark, source, rules), cycles).selectExpr(*RATE_ROW_COLUMNS)
 
 
 def water_accounts(
-    spark: SparkSession, source: Source, *, cycles: Cycles | None = None, rules: BillingRules = DEFAULT_RULES
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
 ) -> DataFrame:
     """The active water accounts of the cycles, one row per open water rate, without irrigation lots.
 
     A lot whose marker is null is not known to drain to the sewer and is left out as well.
     """
-    return water_rate_rows(Tables(spark, source, rules), rules.run_cycles(cycles)).selectExpr(*RATE_ROW_COLUMNS)
+    return water_rate_rows(Tables(spark, source, rules), cycles).selectExpr(*RATE_ROW_COLUMNS)
 
 
 def _rate_rows(tables: Tables, cycles: Cycles, code_test: Column) -> DataFrame:

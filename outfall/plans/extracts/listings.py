@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_RULES, DEFAULT_RUN_DATE, parse_run_date
-from outfall.functions import rules
+from outfall.config import DEFAULT_RULES, DEFAULT_RUN_DATE, BillingRules, parse_run_date
 from outfall.functions.keys import CUSTOMER_WIDTH, SEQUENCE_WIDTH, account_id
 from outfall.functions.periods import in_year, typed_date
+from outfall.functions.rules import is_active, is_irrigation, is_open, is_sewer_code, is_water_code
 from outfall.functions.text import contains_any, zero_pad
 from outfall.operators.latest import latest_per_key
 from outfall.plans.billing.selection import premises
@@ -14,9 +14,9 @@ from outfall.sources.schemas import ACCOUNT, READ_COLUMNS
 from outfall.sources.tables import Source, read_table
 
 
-def active_accounts(spark: SparkSession, source: Source) -> DataFrame:
+def active_accounts(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """The rows of the account master that are in service."""
-    return read_table(spark, source, "accounts").where(rules.is_active())
+    return read_table(spark, source, "accounts").where(is_active(rules=rules))
 
 
 def padded_account_numbers(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,31 +33,32 @@ def account_ids(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "accounts").select(*ACCOUNT).distinct().withColumn("account_id", account_id())
 
 
-def sewer_rates(spark: SparkSession, source: Source) -> DataFrame:
+def sewer_rates(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """The rate rows for sewer service, open or ended."""
-    return read_table(spark, source, "service_rates").where(rules.is_sewer_code())
+    return read_table(spark, source, "service_rates").where(is_sewer_code(rules=rules))
 
 
 def rates_without_end(spark: SparkSession, source: Source) -> DataFrame:
     """The rate rows that count as open."""
-    return read_table(spark, source, "service_rates").where(rules.is_open())
+    return read_table(spark, source, "service_rates").where(is_open())
 
 
-def rate_service_kinds(spark: SparkSession, source: Source) -> DataFrame:
+def rate_service_kinds(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Every rate row with the way a run treats it: ENDED, SEWER, WATER or OTHER."""
-    kind = F.when(~rules.is_open(), "ENDED").when(rules.is_sewer_code(), "SEWER").when(rules.is_water_code(), "WATER")
+    is_sewer, is_water = is_sewer_code(rules=rules), is_water_code(rules=rules)
+    kind = F.when(~is_open(), "ENDED").when(is_sewer, "SEWER").when(is_water, "WATER")
     return read_table(spark, source, "service_rates").withColumn("service_kind", kind.otherwise("OTHER"))
 
 
-def non_irrigation_lots(spark: SparkSession, source: Source) -> DataFrame:
+def non_irrigation_lots(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """The lots whose water counts: those with a marker that is not an irrigation marker."""
-    return read_table(spark, source, "lots").where(~rules.is_irrigation()).select("lot_no", "misc_16")
+    return read_table(spark, source, "lots").where(~is_irrigation(rules=rules)).select("lot_no", "misc_16")
 
 
-def family_lots(spark: SparkSession, source: Source) -> DataFrame:
+def family_lots(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """The lots whose category mentions families, including those that another rule bills as businesses."""
     lots = read_table(spark, source, "lots")
-    return lots.where(contains_any("misc_2", DEFAULT_RULES.residential_marks)).select("lot_no", "misc_2")
+    return lots.where(contains_any("misc_2", rules.residential_marks)).select("lot_no", "misc_2")
 
 
 def lot_directory(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,9 +76,9 @@ def lot_places(spark: SparkSession, source: Source) -> DataFrame:
     return _premises(spark, source).select("lot_no", "city", "state", "zip")
 
 
-def lot_unit_types(spark: SparkSession, source: Source) -> DataFrame:
+def lot_unit_types(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Every lot's category and whether it makes the lot residential."""
-    return _premises(spark, source).select("lot_no", "category", "unit_type")
+    return premises(read_table(spark, source, "lots"), rules).select("lot_no", "category", "unit_type")
 
 
 def mailing_lines(spark: SparkSession, source: Source) -> DataFrame:

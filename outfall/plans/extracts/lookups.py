@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, Cycles
+from outfall.config import DEFAULT_RULES, BillingRules, Cycles
 from outfall.functions.keys import account_id
 from outfall.functions.rules import is_water_code
 from outfall.operators.joins import salted_join, splittable_join, with_match_flag
@@ -34,10 +34,10 @@ def accounts_in_requested_cycles(spark: SparkSession, source: Source) -> DataFra
     return splittable_join(accounts, requested, ["billing_cycle"], "left_semi").select(accounts.columns)
 
 
-def accounts_with_water_flag(spark: SparkSession, source: Source) -> DataFrame:
+def accounts_with_water_flag(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Every account row, and whether the account has an open water rate."""
-    tables = Tables(spark, source)
-    water_rates = open_rates(tables["service_rates"], is_water_code())
+    tables = Tables(spark, source, rules)
+    water_rates = open_rates(tables["service_rates"], is_water_code(rules=rules))
     return with_match_flag(tables["accounts"], water_rates, ACCOUNT, "has_water_rate")
 
 
@@ -53,15 +53,18 @@ def accounts_with_winter_sum(spark: SparkSession, source: Source) -> DataFrame:
     return splittable_join(tables["accounts"], winter_sums(tables["winter_averages"]), ACCOUNT, "left")
 
 
-def averages_by_printed_id(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def averages_by_printed_id(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """The winter averages of the selected water accounts, once each, looked up by printed account id."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     averages = tables["winter_averages"].select(account_id().alias("account_id"), "winter_average", "effective_date")
     water = counted_water_accounts(tables, cycles).select("account_id", "billing_cycle")
     return salted_join(averages, water, ["account_id"])
 
 
-def reads_by_water_rate(spark: SparkSession, source: Source) -> DataFrame:
+def reads_by_water_rate(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Every read once per open water rate row of its account, which is how totals come to multiply."""
-    tables = Tables(spark, source)
-    return salted_join(tables["meter_reads"], open_rates(tables["service_rates"], is_water_code()), ACCOUNT)
+    tables = Tables(spark, source, rules)
+    water_rates = open_rates(tables["service_rates"], is_water_code(rules=rules))
+    return salted_join(tables["meter_reads"], water_rates, ACCOUNT)

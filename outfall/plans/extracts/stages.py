@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, WINTER_AVERAGE, Cycles, parse_run_date
+from outfall.config import (
+    DEFAULT_RULES,
+    DEFAULT_RUN_DATE,
+    MONTHLY_FLOW,
+    WINTER_AVERAGE,
+    BillingRules,
+    Cycles,
+    parse_run_date,
+)
 from outfall.operators.joins import splittable_join
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.own_use import self_metered, with_latest_consumption, with_year_averages, year_values
@@ -15,45 +23,67 @@ from outfall.sources.tables import Source, Tables
 
 
 def export_sewer_accounts(
-    spark: SparkSession, source: Source, output: Output = None, *, cycles: Cycles = DEFAULT_CYCLES
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    cycles: Cycles = None,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the selected sewer rows as the table ``sewer_accounts``, for use outside the run."""
-    return publish(sewer_accounts(spark, source, cycles=cycles), output, "sewer_accounts")
+    return publish(sewer_accounts(spark, source, cycles=cycles, rules=rules), output, "sewer_accounts")
 
 
-def own_water_lookup(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def own_water_lookup(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every selected sewer account with its own id if that is also a selected water account."""
-    return _sewer_accounts(spark, source, cycles).selectExpr(*ACCOUNT, "own_water_account")
+    return _sewer_accounts(Tables(spark, source, rules), cycles).selectExpr(*ACCOUNT, "own_water_account")
 
 
-def sewer_only_flags(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def sewer_only_flags(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every selected sewer account, flagged Y if it has no water service of its own and N if it has."""
-    return _sewer_accounts(spark, source, cycles).selectExpr(*ACCOUNT, "account_id", "own_water_account", "sewer_only")
+    accounts = _sewer_accounts(Tables(spark, source, rules), cycles)
+    return accounts.selectExpr(*ACCOUNT, "account_id", "own_water_account", "sewer_only")
 
 
-def sewer_only_accounts(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def sewer_only_accounts(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """The selected sewer accounts that no selected water account matches."""
-    accounts = _sewer_accounts(spark, source, cycles).where("is_sewer_only")
+    accounts = _sewer_accounts(Tables(spark, source, rules), cycles).where("is_sewer_only")
     return accounts.selectExpr(*ACCOUNT, "account_id", "service_address")
 
 
-def sewer_billing_types(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def sewer_billing_types(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every selected sewer account with the way its category has it billed."""
-    return _sewer_accounts(spark, source, cycles).selectExpr(*ACCOUNT, "category", "unit_type", "billing_type")
+    accounts = _sewer_accounts(Tables(spark, source, rules), cycles)
+    return accounts.selectExpr(*ACCOUNT, "category", "unit_type", "billing_type")
 
 
-def sewer_account_links(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def sewer_account_links(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every selected sewer account with its own id if it has water, or else the water accounts at its address."""
-    links = Links.by_address(Tables(spark, source), cycles, carrying=["service_address"])
+    links = Links.by_address(Tables(spark, source, rules), cycles, carrying=["service_address"])
     listed = links.with_lists(links.served.where("has_sewer"))
     return listed.selectExpr(*ACCOUNT, "service_address", "linked_water_accounts")
 
 
 def address_year_averages(
-    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, run_date: str = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    cycles: Cycles = None,
+    run_date: str = DEFAULT_RUN_DATE,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Sewer accounts whose address has winter averages in the run's year, with the range of those."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     values = year_values(links, tables["winter_averages"], parse_run_date(run_date).year)
     sewer = links.served.where("has_sewer").selectExpr(*ACCOUNT, "address_key")
@@ -62,10 +92,15 @@ def address_year_averages(
 
 
 def own_winter_averages(
-    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, run_date: str = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    cycles: Cycles = None,
+    run_date: str = DEFAULT_RUN_DATE,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every sewer account; a home with its own water comes with each of the year's averages at its address."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     homes, others = _with_own_water(links, WINTER_AVERAGE)
     valued = with_year_averages(homes, year_values(links, tables["winter_averages"], parse_run_date(run_date).year))
@@ -73,9 +108,11 @@ def own_winter_averages(
     return rows.selectExpr(*ACCOUNT, "billing_type", "measured AS winter_average")
 
 
-def own_latest_flows(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def own_latest_flows(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Every sewer account; a business with its own water comes with each of its distinct latest reads."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     businesses, others = _with_own_water(links, MONTHLY_FLOW)
     latest = links.latest_reads(tables["meter_reads"].drop(METER), self_metered(links))
@@ -85,18 +122,23 @@ def own_latest_flows(spark: SparkSession, source: Source, *, cycles: Cycles = DE
 
 
 def account_billable_use(
-    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, run_date: str = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    cycles: Cycles = None,
+    run_date: str = DEFAULT_RUN_DATE,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The use that each sewer account is billed on, without the address and rate columns of the listings."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     linked, own = billable_rows(_narrow_sewer_accounts(links), links, tables, parse_run_date(run_date).year)
     rows = with_water_status(linked.unionByName(own))
     return rows.selectExpr(*ACCOUNT, "sewer_only", "billing_type", "billable_consumption")
 
 
-def _sewer_accounts(spark: SparkSession, source: Source, cycles: Cycles) -> DataFrame:
-    return with_water_status(served_accounts(Tables(spark, source), cycles).where("has_sewer"))
+def _sewer_accounts(tables: Tables, cycles: Cycles) -> DataFrame:
+    return with_water_status(served_accounts(tables, cycles).where("has_sewer"))
 
 
 def _narrow_sewer_accounts(links: Links) -> DataFrame:

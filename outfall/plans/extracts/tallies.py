@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, Cycles, clean_cycles
+from outfall.config import DEFAULT_RULES, BillingRules, Cycles, clean_cycles
 from outfall.functions.text import fold
 from outfall.operators.lists import sorted_list
 from outfall.plans.billing.measures import last_read_times
@@ -28,10 +28,12 @@ def source_profile(spark: SparkSession, source: Source) -> DataFrame:
     return reduce(DataFrame.union, map(profile, REPORT_TABLES))
 
 
-def accounts_per_cycle(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def accounts_per_cycle(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """The number of active accounts in each of the cycles; 0 points to a mistyped cycle."""
-    requested = spark.tvf.explode(F.lit(clean_cycles(cycles))).toDF("billing_cycle")
-    accounts = billed_accounts(read_table(spark, source, "accounts"), cycles).distinct()
+    requested = spark.tvf.explode(F.lit(clean_cycles(rules.run_cycles(cycles)))).toDF("billing_cycle")
+    accounts = billed_accounts(read_table(spark, source, "accounts"), cycles, rules).distinct()
     counts = accounts.groupBy("billing_cycle").agg(F.count("*").alias("active_accounts"))
     return requested.join(counts, "billing_cycle", "left").fillna(0)
 
@@ -56,7 +58,9 @@ def open_rate_code_lists(spark: SparkSession, source: Source) -> DataFrame:
     return sorted_list(rates.withColumn("code", fold("service_code")), ACCOUNT, "code", "service_codes")
 
 
-def water_account_lists(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def water_account_lists(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """The selected water accounts of each address as one printed list."""
-    water = counted_water_accounts(Tables(spark, source), cycles).where("address_key IS NOT NULL")
+    water = counted_water_accounts(Tables(spark, source, rules), cycles).where("address_key IS NOT NULL")
     return sorted_list(water, ["address_key"], "account_id", "water_accounts")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outfall.concurrency import side_by_side
-from outfall.config import DEFAULT_CYCLES, Cycles
+from outfall.config import DEFAULT_RULES, BillingRules, Cycles
 from outfall.plans.billing.comparison import ReportVersion, differences
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.report import PRINTED_PREMISES, REPORT_TABLES
@@ -15,7 +15,12 @@ from outfall.sources.tables import Source, Tables
 
 
 def report_refresh(
-    spark: SparkSession, source: Source, output: Output = None, *, cycles: Cycles = DEFAULT_CYCLES
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    cycles: Cycles = None,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Apply the account changes and uploaded reads to the report and list the accounts that differ.
 
@@ -25,7 +30,7 @@ def report_refresh(
     An upload can replace or add a read but never removes a read time. The history is therefore cut
     down once to each account's latest reads, and both reports are worked out from those.
     """
-    old = Tables(spark, source).require(*REPORT_TABLES, "account_changes", "read_uploads")
+    old = Tables(spark, source, rules).require(*REPORT_TABLES, "account_changes", "read_uploads")
     new = old.replacing(accounts=deciding_states(all_states(old)).where("NOT deleted"))
     folder = output_folder(spark, output)
     report = StoredTable(spark, f"{folder}/sewer_only_report")

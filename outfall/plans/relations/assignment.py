@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, MONTHLY_FLOW, WINTER_AVERAGE, Cycles
+from outfall.config import DEFAULT_RULES, MONTHLY_FLOW, WINTER_AVERAGE, BillingRules, Cycles
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join, with_match_flag
 from outfall.operators.ordering import along_keys
@@ -34,7 +34,9 @@ _GROUP = ["address_key", "match_rank", "shared"]
 _CLAIM = [*_GROUP, "sewer_lot_no"]
 
 
-def shared_address_assignment(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def shared_address_assignment(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Give each water account at an address with several sewer-only accounts to exactly one of them.
 
     It goes to the account with which it has the strongest ``evidence`` in common; among equals, to the best ``fit``
@@ -43,7 +45,7 @@ def shared_address_assignment(spark: SparkSession, source: Source, *, cycles: Cy
     adds to that account's total; it is null where the fit is NOT_BILLED, which happens only if no billable account
     has as much evidence. Accounts meet through what they share, never in pairs.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     scratch = Scratch(spark)
     links = Links.by_address(tables, cycles, scratch, carrying=["lot_no", "city", "unit_type"])
     water, sewer = _strongest_groups(links, tables["winter_averages"].where("winter_average IS NOT NULL"))

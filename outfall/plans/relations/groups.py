@@ -9,7 +9,7 @@ accounts however crowded a site or a holding is.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, Cycles
+from outfall.config import DEFAULT_RULES, BillingRules, Cycles
 from outfall.functions.keys import zip5
 from outfall.operators.graph import connected_components, nearest_sources
 from outfall.operators.joins import splittable_join
@@ -36,13 +36,15 @@ def related_account_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def nearest_water_account(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def nearest_water_account(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """For each sewer-only account without links, the water account at the end of the shortest chain of relations.
 
     Chains may pass through accounts of any status. The lowest id wins a tie, and ``hops`` and the id
     are null if no water account can be reached.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     scratch = Scratch(spark)
     links = Links.by_address(tables, cycles, scratch, carrying=["lot_no", "zip"])
     sources = (

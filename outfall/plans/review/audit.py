@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outfall.config import DEFAULT_RULES, BillingRules
 from outfall.functions.keys import account_id, service_address
 from outfall.functions.rules import unit_type
 from outfall.operators.joins import splittable_join, with_match_flag
@@ -58,7 +59,7 @@ class _Audit:
         return size.select(F.lit(self.table).alias("table_name"), rule_names.alias("rule_name"), "rows_checked")
 
 
-def _audits() -> list[_Audit]:
+def _audits(rules: BillingRules) -> list[_Audit]:
     known_account = {"unknown_account": ("accounts", ACCOUNT)}
     address = service_address()
 
@@ -69,7 +70,7 @@ def _audits() -> list[_Audit]:
         "null_address": address.isNull(),
         "empty_address": address == "",
         "no_marker": F.isnull("misc_16"),
-        "unclassified": unit_type().isNull(),
+        "unclassified": unit_type(rules=rules).isNull(),
     }
     bad_period = {"bad_period": F.expr("reading_period IS NULL OR reading_period NOT BETWEEN 1 AND 12")}
     return [
@@ -85,14 +86,16 @@ def _audits() -> list[_Audit]:
     ]
 
 
-def source_integrity_audit(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def source_integrity_audit(
+    spark: SparkSession, source: Source, output: Output = None, *, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """For each source table and rule, how many rows were checked and how many fail.
 
     A table whose columns or types differ from its declared schema stops the job. The failing rows
     go, as JSON with their table and rule, to the table ``audit_failures``.
     """
-    tables = Tables(spark, source).require(*REPORT_TABLES)
-    audits = _audits()
+    tables = Tables(spark, source, rules).require(*REPORT_TABLES)
+    audits = _audits(rules)
     failures = publish(reduce(DataFrame.union, (audit.failures(tables) for audit in audits)), output, "audit_failures")
     rule = ["table_name", "rule_name"]
     failed = failures.groupBy(*rule).agg(F.sum("rows_failed").alias("rows_failed"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, Cycles, parse_run_date
+from outfall.config import DEFAULT_RULES, DEFAULT_RUN_DATE, MONTHLY_FLOW, BillingRules, Cycles, parse_run_date
 from outfall.functions.periods import date_literal
 from outfall.functions.rules import as_total
 from outfall.functions.text import null_if_empty
@@ -19,14 +19,19 @@ from outfall.sources.tables import Source, Tables
 
 
 def sewer_water_links(
-    spark: SparkSession, source: Source, output: Output = None, *, cycles: Cycles = DEFAULT_CYCLES
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    cycles: Cycles = None,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per sewer-only account and linked water account, with what else the two have in common.
 
     This is the report's list in a form that needs no large cell. Writes the table ``sewer_water_links``.
     """
     with Scratch(spark) as scratch:
-        links = Links.by_address(Tables(spark, source), cycles, scratch, carrying=["lot_no", "city"])
+        links = Links.by_address(Tables(spark, source, rules), cycles, scratch, carrying=["lot_no", "city"])
         sewer = links.sewer_only().selectExpr(*ACCOUNT, "address_key", "lot_no", "upper(city) AS city")
         water = links.water().selectExpr(
             "address_key",
@@ -46,12 +51,14 @@ def sewer_water_links(
         return publish(rows, output, "sewer_water_links")
 
 
-def report_total_breakdown(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def report_total_breakdown(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """What each linked water account brings to the totals of its address.
 
     Summed per ``address_key``, the two contributions give the report's monthly and winter totals.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     water = links.scratch.save(links.linked_water().selectExpr(*ACCOUNT, "account_id", "address_key", "water_rows"))
     return (
@@ -68,14 +75,19 @@ def report_total_breakdown(spark: SparkSession, source: Source, *, cycles: Cycle
 
 
 def latest_read_freshness(
-    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, run_date: str = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    cycles: Cycles = None,
+    run_date: str = DEFAULT_RUN_DATE,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """How old the read is with which each water account feeds monthly-flow bills.
 
     ``finding`` is NEVER_READ, FUTURE (after the run date), STALE (before the run's year) or CURRENT.
     """
     day = parse_run_date(run_date)
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     dependents = links.sewer_only(MONTHLY_FLOW).groupBy("address_key").agg(F.count("*").alias("dependent_accounts"))
     age = F.datediff(date_literal(day), F.col("last_read_dt").cast("date"))
@@ -92,9 +104,11 @@ def latest_read_freshness(
     )
 
 
-def cross_city_addresses(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def cross_city_addresses(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Street addresses that occur in several cities, where the report links accounts of different places."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     by_city = (
         premises(tables["lots"])
         .where("address_key IS NOT NULL")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, DEFAULT_RUN_DATE, MONTHLY_FLOW, Cycles, parse_run_date
-from outfall.functions import rules
+from outfall.config import DEFAULT_RULES, DEFAULT_RUN_DATE, MONTHLY_FLOW, BillingRules, Cycles, parse_run_date
 from outfall.functions.keys import account_id
 from outfall.functions.periods import date_literal
+from outfall.functions.rules import in_cycles, is_active, is_open, is_sewer_code, is_water_code
 from outfall.functions.text import fold
 from outfall.operators.joins import splittable_join, with_match_flag
 from outfall.operators.lists import sorted_list
@@ -26,16 +26,19 @@ from outfall.sources.tables import Source, Tables
 SELECTED = "SELECTED"
 
 
-def missing_total_reasons(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def missing_total_reasons(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """The first reason why each sewer-only account without a total has none.
 
     WATER_EXCLUDED means that the address has had a water rate which the run does not select, and
     NO_WATER that it never had one.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     unbilled = links.with_counts(links.bills(tables).where("billable_consumption IS NULL"))
-    watered = _addresses_of(_having(tables["accounts"], tables["service_rates"].where(rules.is_water_code())), tables)
+    water_rates = tables["service_rates"].where(is_water_code(rules=rules))
+    watered = _addresses_of(_having(tables["accounts"], water_rates), tables)
     is_linked = F.col("linked_accounts") > 0
     reason = (
         F.when(F.isnull("address_key"), "NO_ADDRESS")
@@ -50,13 +53,18 @@ def missing_total_reasons(spark: SparkSession, source: Source, *, cycles: Cycles
 
 
 def doubtful_sewer_only(
-    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, run_date: str = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    cycles: Cycles = None,
+    run_date: str = DEFAULT_RUN_DATE,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Accounts reported as sewer-only although a water rate of their own is running on the run date."""
     day = date_literal(parse_run_date(run_date))
-    tables = Tables(spark, source)
-    is_running = rules.is_open() | (F.col("rate_final_date") >= day)
-    running = tables["service_rates"].where(rules.is_water_code() & is_running)
+    tables = Tables(spark, source, rules)
+    is_running = is_open() | (F.col("rate_final_date") >= day)
+    running = tables["service_rates"].where(is_water_code(rules=rules) & is_running)
     cause = (
         F.when(F.isnull("account_id"), "WIDE_ID")
         .when(F.isnull("irrigation"), "NO_MARKER")
@@ -68,23 +76,25 @@ def doubtful_sewer_only(
     return sorted_list(codes, [*ACCOUNT, "cause"], "code", "water_codes").selectExpr(*ACCOUNT, "water_codes", "cause")
 
 
-def account_stage_trace(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def account_stage_trace(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """For every account, the test at which it drops out of the sewer side and of the water side."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     rates = (
         tables["service_rates"]
         .groupBy(*ACCOUNT)
         .agg(
-            F.bool_or(F.when(rules.is_sewer_code(), rules.is_open())).alias("sewer_rate_open"),
-            F.bool_or(F.when(rules.is_water_code(), rules.is_open())).alias("water_rate_open"),
+            F.bool_or(F.when(is_sewer_code(rules=rules), is_open())).alias("sewer_rate_open"),
+            F.bool_or(F.when(is_water_code(rules=rules), is_open())).alias("water_rate_open"),
         )
     )
     accounts = located_accounts(tables, "left").join(rates, ACCOUNT, "left")
 
     def first_failure(rate_open: str) -> Column:
         return (
-            F.when(~rules.is_active().eqNullSafe(True), "NOT_ACTIVE")
-            .when(~rules.in_cycles(cycles).eqNullSafe(True), "OTHER_CYCLE")
+            F.when(~is_active(rules=rules).eqNullSafe(True), "NOT_ACTIVE")
+            .when(~in_cycles(rules.run_cycles(cycles)).eqNullSafe(True), "OTHER_CYCLE")
             .when(F.isnull("has_lot"), "NO_LOT")
             .when(F.isnull(rate_open), "NO_RATE")
             .when(~F.col(rate_open), "RATE_ENDED")
@@ -107,26 +117,30 @@ def account_stage_trace(spark: SparkSession, source: Source, *, cycles: Cycles =
     return traced.withColumn("in_report", (F.col("sewer_outcome") == SELECTED) & ~has_own_water)
 
 
-def water_without_sewer(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def water_without_sewer(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Water accounts, with their latest flow, at addresses where no account of any cycle pays for sewer."""
-    tables = Tables(spark, source)
-    sewer_rates = open_rates(tables["service_rates"], rules.is_sewer_code())
-    sewered = _addresses_of(_having(tables["accounts"].where(rules.is_active()), sewer_rates), tables)
+    tables = Tables(spark, source, rules)
+    sewer_rates = open_rates(tables["service_rates"], is_sewer_code(rules=rules))
+    sewered = _addresses_of(_having(tables["accounts"].where(is_active(rules=rules)), sewer_rates), tables)
     water = counted_water_accounts(tables, cycles).selectExpr(*ACCOUNT, "account_id", "address_key")
     unsewered = materialize(splittable_join(water.where("address_key <> ''"), sewered, ["address_key"], "left_anti"))
     flows = latest_flow(tables["meter_reads"], unsewered)
     return unsewered.join(flows, ACCOUNT, "left").selectExpr("account_id", "address_key", "latest_flow")
 
 
-def water_in_other_cycles(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def water_in_other_cycles(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Water accounts that the report would link if they were billed in one of the run's cycles.
 
     Their use is missing from the totals of ``dependent_accounts`` sewer-only accounts.
     """
-    tables = Tables(spark, source)
-    elsewhere = rules.is_active() & ~rules.in_cycles(cycles).eqNullSafe(True)
+    tables = Tables(spark, source, rules)
+    elsewhere = is_active(rules=rules) & ~in_cycles(rules.run_cycles(cycles)).eqNullSafe(True)
     water = (
-        _having(located_accounts(tables), open_rates(tables["service_rates"], rules.is_water_code()))
+        _having(located_accounts(tables), open_rates(tables["service_rates"], is_water_code(rules=rules)))
         .withColumn("account_id", account_id())
         .where(elsewhere & F.expr("account_id IS NOT NULL AND NOT irrigation"))
     )

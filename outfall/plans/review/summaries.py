@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, Cycles
+from outfall.config import DEFAULT_RULES, BillingRules, Cycles
 from outfall.functions.rules import as_total
 from outfall.operators.ordering import top_places
 from outfall.plans.billing.links import Links
@@ -19,13 +19,15 @@ _SUMMARY_LEVELS = """
 """
 
 
-def billing_summary(spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+def billing_summary(
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Totals of the report by cycle and billing type, by cycle, and overall.
 
     ``listed_consumption`` adds up every account's value. ``address_consumption`` counts a value that
     several accounts share only once; the gap between the two is water billed more than once.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     links = Links.by_address(tables, cycles)
     alike = ["billing_cycle", "billing_type", "address_key"]
     groups = links.sewer_only().groupBy(*alike).agg(F.count("*").alias("accounts"))
@@ -54,10 +56,10 @@ def billing_summary(spark: SparkSession, source: Source, *, cycles: Cycles = DEF
 
 
 def top_sewer_only_accounts(
-    spark: SparkSession, source: Source, *, cycles: Cycles = DEFAULT_CYCLES, places: int = 10
+    spark: SparkSession, source: Source, *, cycles: Cycles = None, places: int = 10, rules: BillingRules = DEFAULT_RULES
 ) -> DataFrame:
     """The largest sewer-only bills of each cycle and billing type. Ties share a place and all stay."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     group = ["billing_cycle", "billing_type"]
     links = Links.by_address(tables, cycles, carrying=["service_address"])
     bills = links.bills(tables).where("billable_consumption IS NOT NULL")

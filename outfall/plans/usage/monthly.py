@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outfall.config import UNKNOWN
+from outfall.config import DEFAULT_RULES, UNKNOWN, BillingRules
 from outfall.functions.periods import month_index
 from outfall.functions.rules import as_total
 from outfall.functions.text import null_if_empty
@@ -58,9 +58,9 @@ def account_monthly_use(spark: SparkSession, source: Source, output: Output = No
     return publish(aggregate_within_keys(reads, ACCOUNT, months), output, "account_monthly_use")
 
 
-def use_trend_by_city(spark: SparkSession, source: Source) -> DataFrame:
+def use_trend_by_city(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Water use per city, unit type and month, beside the same month a year earlier."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     places = located_accounts(tables).select(*ACCOUNT, null_if_empty(F.upper("city")).alias("city"), "unit_type")
     placed = over_monthly_use(tables["meter_reads"], lambda months: months.join(places, ACCOUNT, "left"))
     year_before = (

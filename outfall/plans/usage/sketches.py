@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import UNKNOWN
+from outfall.config import DEFAULT_RULES, UNKNOWN, BillingRules
 from outfall.operators.joins import salted_join
 from outfall.plans.billing.selection import account_unit_types
 from outfall.plans.usage.monthly import MONTH
@@ -46,12 +46,14 @@ def approx_read_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_consumption_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+def approx_consumption_quantiles(
+    spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES
+) -> DataFrame:
     """Typical and extreme consumption per read, by unit type and month of the year, as limits for checks.
 
     Each quantile is a value that occurs in its group.
     """
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, rules)
     reads = (
         tables["meter_reads"]
         .where("consumption IS NOT NULL AND reading_period BETWEEN 1 AND 12")
