@@ -1,6 +1,6 @@
 """The few file operations the jobs need, on whichever file system Spark is configured for."""
 
-from functools import cached_property
+from functools import cached_property, lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,11 +13,13 @@ class Location:
         self._spark, self.path = spark, path
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        entry = Location(self._spark, f"{self.path}/{name}")
+        entry._fs = self._fs
+        return entry
 
     @cached_property
     def _path(self):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _path_class(self._spark)(self.path)
 
     @cached_property
     def _fs(self):
@@ -29,7 +31,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
+        return [status.getPath().getName() for status in self._entries()]
+
+    def entry_count(self) -> int:
+        """How many names there are, without fetching them."""
+        return len(self._entries())
 
     def is_empty_folder(self) -> bool:
         """Whether this is a folder with nothing in it. A full one is not listed to its end."""
@@ -77,6 +83,9 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def _entries(self):
+        return self._fs.listStatus(self._path) if self.exists() else []
+
 
 class OwnPath(Location):
     """A file or folder that this run has made, and the only kind that is ever removed."""
@@ -97,3 +106,8 @@ class OwnFolder(OwnPath):
         """Create the folder and have it deleted when the application ends."""
         self.make_folder()
         self._fs.deleteOnExit(self._path)
+
+
+@lru_cache(maxsize=1)
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.operators.joins import broadcast_limit
@@ -15,6 +15,20 @@ from outfall.sources.stored import BUCKET, StoredTable, gathered_by
 FILES_BEFORE_COMPACTION = 8
 
 
+class Keys:
+    """The keys of some rows, which should have been saved. They are counted once, however often they are used."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self.rows, self._columns = rows.selectExpr(*columns), columns
+        self._sizes: dict[int, dict[int, int]] = {}
+
+    def bucket_sizes(self, buckets: int) -> dict[int, int]:
+        """How many of the rows fall in each of so many buckets; empty buckets are left out."""
+        if buckets not in self._sizes:
+            self._sizes[buckets] = dict(self.rows.groupBy(_bucket(self._columns, buckets)).count().collect())
+        return self._sizes[buckets]
+
+
 class KeyedTable(StoredTable):
     """A table with one folder per hash bucket of its keys. Keys are numbers or times, and null is a key too.
 
@@ -24,48 +38,59 @@ class KeyedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path, BUCKET)
         self._keys = list(keys)
-        buckets = self.schema[BUCKET].metadata["buckets"] if self.last_number >= 0 else task_count(spark)
-        self._bucket = F.pmod(F.hash(*keys), F.lit(buckets)).alias(BUCKET, metadata={"buckets": buckets})
+        self._buckets = self.schema[BUCKET].metadata["buckets"] if self.last_number >= 0 else task_count(spark)
+        self._bucket = _bucket(keys, self._buckets)
 
     def read(self) -> DataFrame:
         return super().read().drop(BUCKET)
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of some keys, which should have been saved. Only their buckets are opened."""
-        return self._split(keys)[0]
+    def rows_of(self, keys: Keys) -> DataFrame:
+        """The stored rows of some keys. Only their buckets are opened."""
+        return self._in_buckets_of(keys, "left_semi")
 
     def upsert(self, rows: DataFrame, number: int, combine: Plan | None = None) -> None:
-        """Replace the rows of the keys in ``rows``: by those, or by what ``combine`` makes of old and new together.
+        """Replace the rows of the keys in ``rows``: by those, or by what ``combine`` makes of old and new together."""
+        with Scratch(self.spark) as scratch:
+            self.upsert_saved(scratch.save(rows), number, combine)
+
+    def upsert_saved(self, rows: DataFrame, number: int, combine: Plan | None = None) -> Keys:
+        """:meth:`upsert` for rows that are cheap to read several times. Returns their keys."""
+        keys = Keys(rows, self._keys)
+        if combine:
+            rows = combine(rows if self.last_number < 0 else rows.unionByName(self.rows_of(keys)))
+        self.replace_keys(keys, rows, number)
+        return keys
+
+    def replace_keys(self, keys: Keys, rows: DataFrame, number: int) -> None:
+        """Make ``rows``, which are read once and have no other keys, all that the table holds of ``keys``.
 
         Only the keys' buckets are written again. Their other rows are copied without a shuffle, unless the keys are
         too many to broadcast or the buckets have piled up small files.
         """
-        with Scratch(self.spark) as scratch:
-            self.upsert_saved(scratch.save(rows), number, combine)
-
-    def upsert_saved(self, rows: DataFrame, number: int, combine: Plan | None = None) -> None:
-        """:meth:`upsert` for rows that are cheap to read several times."""
         if self.last_number < 0:
-            self.replace(self._gathered(combine(rows) if combine else rows), number)
+            self.replace(self._gathered(rows), number)
             return
-        affected, others, buckets = self._split(rows)
-        changed = combine(rows.unionByName(affected)) if combine else rows
-        files = sum(len(Location(self.spark, f"{self.path}/{BUCKET}={bucket}").names()) for bucket in buckets)
+        others, buckets = self._in_buckets_of(keys, "left_anti"), list(keys.bucket_sizes(self._buckets))
+        table = Location(self.spark, self.path)
+        files = sum((table / f"{BUCKET}={bucket}").entry_count() for bucket in buckets)
         if files > FILES_BEFORE_COMPACTION * len(buckets):
-            updated = self._gathered(changed.unionByName(others))
+            updated = self._gathered(rows.unionByName(others))
         else:
-            updated = self._gathered(changed).unionByName(others.select("*", self._bucket))
+            updated = self._gathered(rows).unionByName(others.select("*", self._bucket))
         self.replace_partitions(updated, buckets, number)
 
-    def _split(self, keys: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
-        """The stored rows of some keys, the other rows of their buckets, and those buckets."""
-        sizes = dict(keys.groupBy(self._bucket).count().collect())
+    def _in_buckets_of(self, keys: Keys, how: str) -> DataFrame:
+        """The rows in the buckets of some keys that a semi or an anti join with the keys leaves."""
+        sizes, key = keys.bucket_sizes(self._buckets), f"struct({', '.join(self._keys)})"
         nearby = super().read().where(F.col(BUCKET).isin(list(sizes))).drop(BUCKET)
-        wanted = keys.select(F.struct(*self._keys).alias("wanted"))
+        wanted = keys.rows.selectExpr(f"{key} AS wanted")
         if sum(sizes.values()) <= broadcast_limit(self.spark):
             wanted = F.broadcast(wanted)
-        same_key = F.struct(*self._keys) == F.col("wanted")
-        return nearby.join(wanted, same_key, "left_semi"), nearby.join(wanted, same_key, "left_anti"), list(sizes)
+        return nearby.join(wanted, F.expr(f"{key} = wanted"), how)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return gathered_by(rows.select("*", self._bucket), BUCKET)
+
+
+def _bucket(columns: Sequence[str], buckets: int) -> Column:
+    return F.expr(f"pmod(hash({', '.join(columns)}), {buckets})").alias(BUCKET, metadata={"buckets": buckets})

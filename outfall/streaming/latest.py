@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.config import DEFAULT_CYCLES, MONTHLY_FLOW, Cycles
+from outfall.config import DEFAULT_RULES, MONTHLY_FLOW, BillingRules, Cycles
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
 from outfall.plans.billing.links import Links
@@ -13,7 +13,7 @@ from outfall.sources.scratch import Scratch
 from outfall.sources.stored import Output, StoredTable
 from outfall.sources.tables import Source, Tables
 from outfall.streaming.feed import DEFAULT_BATCH_BYTES, DEFAULT_BATCHES, Feed
-from outfall.streaming.keyed import KeyedTable
+from outfall.streaming.keyed import KeyedTable, Keys
 
 _FIGURE_COLUMNS = [*ACCOUNT, *FIGURES, "read_dt"]
 
@@ -28,11 +28,10 @@ class LatestFigures(KeyedTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/latest_figures", ACCOUNT)
 
-    def advance(self, reads: DataFrame, number: int, scratch: Scratch) -> DataFrame:
+    def advance(self, reads: DataFrame, number: int, scratch: Scratch) -> Keys:
         """Take in a batch and return the accounts that it has reads for."""
         arriving = scratch.save(_newest_figures(reads))
-        self.upsert_saved(arriving, number, _newest_figures)
-        return arriving.selectExpr(*ACCOUNT)
+        return self.upsert_saved(arriving, number, None if self.last_number < 0 else _newest_figures)
 
 
 def _newest_figures(reads: DataFrame) -> DataFrame:
@@ -59,13 +58,13 @@ def stream_latest_reads(
 
     def update(reads: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
-            changed = figures.rows_of(figures.advance(reads, number, scratch))
-            accounts = changed.groupBy(*ACCOUNT).agg(
+            changed = figures.advance(reads, number, scratch)
+            accounts = figures.rows_of(changed).groupBy(*ACCOUNT).agg(
                 F.expr("max(read_dt) AS last_read_dt"),
                 F.expr("count(*) AS tied_reads"),
                 F.expr("sum(consumption) AS latest_flow"),
             )
-            latest.upsert(accounts, number)
+            latest.replace_keys(changed, accounts, number)
 
     feed.run(feed.rows.selectExpr(*_FIGURE_COLUMNS), update, poll_seconds)
     return latest.read()
@@ -76,10 +75,11 @@ def stream_sewer_only_flow(
     source: Source,
     output: Output = None,
     *,
-    cycles: Cycles = DEFAULT_CYCLES,
+    cycles: Cycles = None,
     batches: int = DEFAULT_BATCHES,
     batch_bytes: int = DEFAULT_BATCH_BYTES,
     poll_seconds: int = 0,
+    rules: BillingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep the bills of monthly-flow sewer-only accounts in the table ``sewer_only_flow`` as reads arrive.
 
@@ -87,7 +87,7 @@ def stream_sewer_only_flow(
     addresses that it has reads for.
     """
     feed = Feed(spark, source, "meter_reads", output, "stream_sewer_only_flow", batches, batch_bytes)
-    accounts = _linked_accounts(feed, Tables(spark, source), cycles)
+    accounts = _linked_accounts(feed, Tables(spark, source, rules), cycles)
     billed, water = accounts.where("water_rows = 0").drop("water_rows"), accounts.where("water_rows > 0")
     figures = LatestFigures(spark, feed.folder)
     bills = KeyedTable(spark, f"{feed.folder}/sewer_only_flow", ACCOUNT)
@@ -95,10 +95,10 @@ def stream_sewer_only_flow(
     def update(reads: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
             changed = figures.advance(of_accounts(reads, water), number, scratch)
-            addresses = scratch.save(of_accounts(water, changed).select("address_key").distinct())
+            addresses = scratch.save(of_accounts(water, changed.rows).select("address_key").distinct())
             feeding = scratch.save(splittable_join(water, addresses, ["address_key"], "left_semi"))
             totals = (
-                figures.rows_of(feeding)
+                figures.rows_of(Keys(feeding, ACCOUNT))
                 .groupBy(*ACCOUNT)
                 .agg(F.expr("sum(consumption) AS flow"))
                 .join(feeding, ACCOUNT)
