@@ -36,6 +36,7 @@ EPOCHS_PER_RUN = 10_000
 """A document that comes up more often than this has its places worked out by several tasks."""
 
 _SLICES_PER_TASK = 8
+_TIMETABLE = pa.schema({"lane": pa.int64(), "offsets": pa.list_(pa.int64())})
 # A source as a join key that is never null.
 _NAME = "coalesce('=' || source, '') AS name"
 
@@ -84,11 +85,11 @@ def mix_sources(
         slots = max((lap * period + own[turn] + 1 for own, lap, turn in ends), default=0)
     turns = [slots // period * len(own) + bisect_left(own, slots % period) for _, own in schedule]
 
-    # The broadcast tables have one row per lane, or per slot of one period.
+    # The broadcast tables have one row per lane, and the timetable one number per slot of a period.
     shares = [(lane.lane, lane.seats, quota, taken) for lane, quota, taken in zip(lanes, quotas, turns)]
     sources = sources.join(F.broadcast(_whole_numbers(spark, shares, "lane", "seats", "quota", "turns")), "lane")
-    entries = [(lane.lane, turn, slot) for lane, own in schedule for turn, slot in enumerate(own)]
-    timetable = F.broadcast(_whole_numbers(spark, entries, "lane", "turn", "offset"))
+    entries = [{"lane": lane.lane, "offsets": own} for lane, own in schedule]
+    timetable = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(entries, _TIMETABLE)))
 
     ranked = _ranked(rows, shifts.join(sources.drop("size", "weight"), "name"), "name", "row.doc_id")
     ranked = ranked.withColumn("draws", F.expr(f"(turns - seat + seats - 1) DIV seats * {block_documents}"))
@@ -184,9 +185,9 @@ def _drawn(ranked: DataFrame, most_epochs: float) -> DataFrame:
 def _placed(drawn: DataFrame, timetable: DataFrame, period: int, block_documents: int) -> DataFrame:
     return (
         drawn.withColumn("block", F.expr(f"draw DIV {block_documents}"))
-        .withColumn("turn", F.expr("(block * seats + seat) % quota"))
-        .join(timetable, ["lane", "turn"])
-        .withColumn("slot", F.expr(f"(block * seats + seat) DIV quota * {period} + offset"))
+        .withColumn("turn", F.expr("block * seats + seat"))
+        .join(timetable, "lane")
+        .withColumn("slot", F.expr(f"turn DIV quota * {period} + offsets[CAST(turn % quota AS int)]"))
         .selectExpr(
             "row.*",
             f"slot * {block_documents} + draw % {block_documents} AS position",
