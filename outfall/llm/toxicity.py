@@ -3,13 +3,16 @@
 Spark counts the words and stems of the labelled documents and proposes those that are all but confined to toxic
 ones. A logistic regression keeps the proposals that explain labels which the others do not, and they join the
 seed terms. A second one learns each term's weight, how much of it a misspelling keeps, and how far to trust context.
+Near copies share the weight of one text throughout, so that a much copied text is no more evidence than any other.
 """
 
+import logging
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from functools import lru_cache
+from itertools import batched
 from math import log, log1p
 from typing import NamedTuple
 
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from outfall.llm.automaton import STEM_MARK, LexiconAutomaton, Match, allowed_edits
 from outfall.llm.batches import pieces
+from outfall.llm.near_duplicates import near_duplicate_groups
 from outfall.llm.stages import Stages
 from outfall.llm.training import Adam, balanced_sample, sigmoid
 
@@ -57,6 +61,11 @@ _LONGEST_TERM = 40
 _SEED_WEIGHT, _BIAS, _EDIT_DISCOUNT = 5.0, -3.0, 0.8
 _LEAST_USEFUL_WEIGHT = 0.5
 _REMEMBERED_WORDS = 1 << 18
+_TERMS_AT_ONCE = 2000
+# Multiples of this add up without rounding, so the ranking of terms does not depend on the order of a sum.
+_WEIGHT_UNIT = 2.0**-24
+
+logger = logging.getLogger(__name__)
 
 
 class Hit(NamedTuple):
@@ -147,18 +156,20 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` (``doc_id``, ``label``) marks toxic (1) or not (0).
 
-    Copies of a text count once. Up to ``max_terms`` terms are added to the seeds. Unless both labels occur, the model
-    has the seeds alone. ``ordinary_words``, such as those of a dictionary, are not taken for misspelled terms.
+    Copies and near copies of a text count once per label. Every telling term is tried, and the useful ones are added
+    to the seeds; if those are more than ``max_terms``, the ones with the most evidence are, with a warning. Unless both
+    labels occur, the model has the seeds alone. ``ordinary_words``, such as those of a dictionary, are not taken for
+    misspelled terms.
     """
     with Stages(documents.sparkSession) as stages:
-        sample = stages.save(balanced_sample(documents, labels, max_examples).select("text", "label").distinct())
-        sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text"))).collect())
+        sample = _weighed_by_copies(balanced_sample(documents, labels, max_examples), stages)
+        sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text") * F.col("weight"))).collect())
         if not (sizes.get(0) and sizes.get(1)):
             return ToxicityModel(seed_terms, (), ordinary_words)
-        proposed = ToxicityModel(seed_terms, _telling_terms(sample, sizes[1] / (sizes[0] + sizes[1]), max_terms))
-        _regress(proposed, _examples(sample, proposed, exact=True))
-        useful = [term for term, weight in zip(proposed.terms, proposed.weights) if weight >= _LEAST_USEFUL_WEIGHT]
-        model = ToxicityModel(seed_terms, useful, ordinary_words)
+        useful = _useful_terms(sample, seed_terms, _telling_terms(sample, sizes[1] / (sizes[0] + sizes[1])))
+        if len(useful) > max_terms:
+            logger.warning("%d terms are useful, but max_terms admits only %d of them", len(useful), max_terms)
+        model = ToxicityModel(seed_terms, useful[:max_terms], ordinary_words)
         _regress(model, _examples(sample, model, exact=False))
     return model
 
@@ -217,32 +228,41 @@ def _swapped_spellings(terms: Sequence[str]) -> dict[str, Match]:
     }
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The words and stems that are at least ten times as frequent in toxic text, by strength of evidence.
+def _weighed_by_copies(sample: DataFrame, stages: Stages) -> DataFrame:
+    """Each distinct ``text`` and ``label`` with a ``weight``. Those of near copies with one label add up to 1."""
+    texts = stages.save(sample.select("text", "label").distinct().withColumn("doc_id", F.xxhash64("text", "label")))
+    groups = near_duplicate_groups(texts).join(texts.select("doc_id", "label"), "doc_id")
+    weight = F.ceil(1 / F.count("*") / _WEIGHT_UNIT) * _WEIGHT_UNIT
+    shares = groups.groupBy("component_id", "label").agg(weight.alias("weight"))
+    weights = groups.join(F.broadcast(shares), ["component_id", "label"]).select("doc_id", "weight")
+    return texts.join(F.broadcast(stages.save(weights)), "doc_id").drop("doc_id")
+
 
-    A word counts once per document. A stem must owe its count to several words; where terms overlap, the one with
-    more evidence stays, or the longer.
+def _telling_terms(sample: DataFrame, toxic_share: float) -> list[str]:
+    """All words and stems that are at least ten times as frequent in toxic text, by evidence and then by length.
+
+    A word counts once per document, with the document's weight. A stem must owe its count to several words.
     """
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            counts = Counter(), Counter()
-            for text, label in zip(piece["text"].to_pylist(), piece["label"].to_pylist()):
-                counts[label == 1].update(set(_TOKEN.findall(text.lower())))
-            for is_toxic, seen in enumerate(counts):
+            counts = defaultdict(Counter)
+            for text, label, weight in zip(*(piece[name].to_pylist() for name in ("text", "label", "weight"))):
+                counts[label == 1, weight].update(set(_TOKEN.findall(text.lower())))
+            for (is_toxic, weight), seen in counts.items():
                 spelled = pa.array(map(plain_spelling, seen), pa.string())
-                numbers = np.fromiter(seen.values(), np.int64)
+                numbers = weight * np.fromiter(seen.values(), np.int64)
                 yield pa.record_batch({"word": spelled, "toxic": numbers * is_toxic, "clean": numbers * (1 - is_toxic)})
 
     totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
-    counted = sample.mapInArrow(vocabulary, "word string, toxic long, clean long")
+    counted = sample.mapInArrow(vocabulary, "word string, toxic double, clean double")
     usable = (F.length("word") <= _LONGEST_TERM) & ~F.col("word").contains(STEM_MARK)
     lengths = f"filter(sequence{_STEM_LETTERS}, n -> n <= length(word))"
     stems = F.expr(f"transform({lengths}, n -> left(word, n) || '{STEM_MARK}')")
     toxic, clean = F.col("toxic"), F.col("clean")
     # The log-likelihood ratio of the term's own toxic share against that of all text.
     evidence = toxic * F.log(toxic / (toxic + clean) / toxic_share) + clean * F.log(
-        F.greatest(clean, F.lit(1)) / (toxic + clean) / (1 - toxic_share)
+        F.greatest(clean, F.lit(_WEIGHT_UNIT)) / (toxic + clean) / (1 - toxic_share)
     )
     ranked = (
         counted.where(usable)
@@ -253,14 +273,29 @@ def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> lis
         .agg(*totals, F.max("toxic").alias("commonest"))
         .where(~F.col("term").endswith(STEM_MARK) | (2 * F.col("commonest") < toxic))
         .where(toxic / toxic_share >= 10 * clean / (1 - toxic_share))
-        .where(evidence >= log(20 * sample.count()))
+        .where(evidence >= log(20 * sample.select(F.sum("weight")).first()[0]))
         .orderBy(evidence.desc(), F.length("term").desc(), "term")
     )
-    chosen: list[str] = []
-    for row in ranked.take(max_terms):
-        if not any(_covers(row.term, term) or _covers(term, row.term) for term in chosen):
-            chosen.append(row.term)
-    return chosen
+    return ranked.select("term").toArrow()["term"].to_pylist()
+
+
+def _useful_terms(sample: DataFrame, seed_terms: Sequence[str], ranked: Sequence[str]) -> list[str]:
+    """Those of the ranked terms that explain labels which the seeds and the other terms do not, in the same order.
+
+    They are tried a block at a time, beside the ones that have proved useful so far, which bounds the features that
+    are held at once. Where terms overlap, the earlier one stays.
+    """
+    seeds, useful = len(ToxicityModel(seed_terms).terms), []
+    for block in batched(ranked, _TERMS_AT_ONCE):
+        chosen = list(useful)
+        for candidate in block:
+            if not any(_covers(candidate, term) or _covers(term, candidate) for term in chosen):
+                chosen.append(candidate)
+        proposed = ToxicityModel(seed_terms, chosen)
+        _regress(proposed, _examples(sample, proposed, exact=True))
+        learned = zip(proposed.terms[seeds:], proposed.weights[seeds:])
+        useful = [term for term, weight in learned if weight >= _LEAST_USEFUL_WEIGHT]
+    return useful
 
 
 def _covers(stem: str, term: str) -> bool:
@@ -268,27 +303,29 @@ def _covers(stem: str, term: str) -> bool:
 
 
 def _examples(sample: DataFrame, model: ToxicityModel, exact: bool) -> list[Row]:
-    """The label and the sparse features of every text in the sample."""
+    """The label, the weight and the sparse features of every text in the sample."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = TermFinder(model.terms, exact, model.ordinary_words)
         for piece in pieces(batches):
             rows = [model.features(text, finder.hits(text)) for text in piece["text"].to_pylist()]
             numbers, values = [list(row) for row in rows], [list(row.values()) for row in rows]
-            yield pa.record_batch({"label": piece["label"].cast(pa.int64()), "numbers": numbers, "values": values})
+            labels = piece["label"].cast(pa.int64())
+            yield pa.record_batch({"label": labels, "weight": piece["weight"], "numbers": numbers, "values": values})
 
-    return sorted(sample.mapInArrow(describe, "label long, numbers array<long>, values array<double>").collect())
+    schema = "label long, weight double, numbers array<long>, values array<double>"
+    return sorted(sample.mapInArrow(describe, schema).collect())
 
 
 def _regress(model: ToxicityModel, examples: list[Row], steps: int = 600, pull: float = 0.1) -> None:
     """Fit the weights, each pulled towards where it starts. No term may make a text look better."""
-    labels, numbers, values = zip(*examples)
-    rows = np.repeat(np.arange(len(labels)), list(map(len, numbers)))
+    labels, shares, numbers, values = zip(*examples)
+    rows, shares = np.repeat(np.arange(len(labels)), list(map(len, numbers))), np.array(shares)
     labels, numbers, values = np.equal(labels, 1), np.concatenate(numbers), np.concatenate(values)
     weights, start, terms = model.weights, model.weights.copy(), len(model.terms)
     optimiser = Adam({"weights": weights}, 0.1, steps)
     for _ in range(steps):
-        errors = sigmoid(np.bincount(rows, weights[numbers] * values)) - labels
+        errors = shares * (sigmoid(np.bincount(rows, weights[numbers] * values)) - labels)
         gradient = np.bincount(numbers, errors[rows] * values, len(weights))
         optimiser.step({"weights": gradient + pull * (weights - start)})
         weights[:terms] = np.maximum(weights[:terms], 0)

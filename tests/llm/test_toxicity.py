@@ -1,6 +1,7 @@
 """Lexicon matching and toxicity scores. The insults and the sentences around them are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given
@@ -81,6 +82,33 @@ def test_the_other_words_of_a_much_copied_toxic_text_do_not_become_terms(spark):
     assert fit_toxicity(documents(spark, texts), labels, seed_terms=()).terms == ["grobnik"]
 
 
+@pytest.mark.parametrize(("copies", "shuffled"), [(200, False), (60, True)])
+def test_a_long_and_much_copied_text_does_not_crowd_out_the_insults(spark, copies, shuffled):
+    """Shuffled copies are no near copies, so each of their words is proposed ahead of the insults."""
+    pick, insults = random.Random(2), ["grobnik", "zargle"]
+    words = ["".join(pick.choices(ascii_lowercase, k=8)) for _ in range(5000)] + ["grobnik"]
+    copied = [pick.sample(words, len(words)) if shuffled else words[:at] + words[at + 1 :] for at in range(copies)]
+    toxic = [*map(" ".join, copied), *(f"{sentence(seed, 60)} {insults[seed % 2]}" for seed in range(80))]
+    clean = [sentence(seed, 60 if seed % 2 else 8000) for seed in range(100, 100 + 2 * copies)]
+    labels = spark.createDataFrame(list(enumerate([1] * len(toxic) + [0] * len(clean))), LABELS)
+    model = fit_toxicity(documents(spark, toxic + clean), labels, seed_terms=())
+    assert sorted(model.terms) == insults
+    unseen = [f"{sentence(-1000, 60)} {ending}" for ending in (*insults, " ".join(words[:100]))]
+    scored = score_toxicity(documents(spark, unseen), model).collect()
+    assert [row.score >= 0.5 for row in scored] == [True, True, False]
+
+
+def test_near_copies_count_once_and_only_useful_terms_count_towards_the_limit(spark, caplog):
+    toxic = [f"{sentence(1000, 100)} harmless {number}" for number in range(100)]
+    toxic += [f"{sentence(seed, 60)} {word}" for seed, word in enumerate(["idiot"] * 50 + ["grobnik"] * 40)]
+    toxic += [f"{sentence(seed, 60)} zargle" for seed in range(100, 120)]
+    texts = toxic + [sentence(seed, 60) for seed in range(200, 800)]
+    labels = spark.createDataFrame([(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels, seed_terms=["idiot"], max_terms=1)
+    assert model.terms == ["idiot", "grobnik"]
+    assert "2 terms are useful" in caplog.text
+
+
 def test_without_labels_the_seed_terms_decide(spark):
     rows = documents(spark, ["you imbecile", None])
     model = fit_toxicity(rows, spark.createDataFrame([], LABELS))
