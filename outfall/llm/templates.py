@@ -4,7 +4,7 @@ A token's *occurrence vector* says how often it occurs on each page of its host.
 prints have equal vectors, and so form an *equivalence class*. A class is valid if its tokens always come in the same
 order, and if it nests with the other classes instead of overlapping them. The valid classes are the template, and
 what lies between their tokens are its *slots*. The main text is that of the slots below the template element that
-holds most of the prose in the host's slots.
+holds most of the prose in the host's slots, with the prose that stands around that element.
 
 Vectors are compared by a hash that is summed up by aggregation, so no host's pages ever meet in one task.
 """
@@ -78,18 +78,18 @@ def deduce_templates(pages: DataFrame, *, min_pages: int = 3, min_support: float
 
 
 def main_text(tokens: Sequence[Token], fixed_texts: Collection[int], content_elements: Collection[int]) -> str:
-    """The slots of one page within its content element, after the headline if that stands before the element.
+    """The slots of one page within its content element, with the headline and the prose that stand around it.
 
     Where no element stands out, it is the whole page less the blocks that are mostly links.
     """
     slots = [token for token in tokens if not token.furniture and token.role not in fixed_texts]
     content = _content_span(slots, content_elements)
     if content is None:
-        return "\n".join(token.value for token in slots if 2 * token.weight > len(token.value))
+        return "\n".join(token.value for token in slots if _is_prose(token))
     start, end = content
     headlines = [place + 1 for place, token in enumerate(slots[:end]) if token.kind == START and token.value == "h1"]
-    outside = [slots[headlines[-1]]] if headlines and headlines[-1] < start else []
-    return "\n".join(token.value for token in [*outside, *slots[start:end]] if token.kind == TEXT)
+    places = {*headlines[-1:], *range(start, end), *_prose_around(slots, start, end)}
+    return "\n".join(slots[place].value for place in sorted(places) if slots[place].kind == TEXT)
 
 
 def class_orders(roles: Sequence[int], members: Mapping[int, tuple[int, int]]) -> dict[int, int | None]:
@@ -233,6 +233,29 @@ def _content_span(slots: Sequence[Token], content_elements: Collection[int]) ->
     return (start, end) if alike else None
 
 
+def _prose_around(slots: Sequence[Token], start: int, end: int) -> list[int]:
+    """The places of the prose in the elements that enclose the content, such as a lead or a closing paragraph.
+
+    An ``article`` is complete as it is, and a ``main`` element bounds the text. Without either, only the page's other
+    outermost containers are left out: no element ties them to the content.
+    """
+    elements = _element_spans((token.kind, token.weight) for token in slots)
+    spans = sorted((first, last) for first, last, _ in elements if slots[first].value in _CONTAINERS)
+    around = {slots[first].value: range(first, last) for first, last in spans if first <= start and end <= last}
+    if "article" in around:
+        return []
+    places, reached = set(around.get("main", range(len(slots)))), -1
+    for first, last in spans:
+        if first > reached and (last < start or end < first):
+            places.difference_update(range(first, last))
+        reached = max(reached, last)
+    return [place for place in places if _is_prose(slots[place])]
+
+
+def _is_prose(token: Token) -> bool:
+    return 2 * token.weight > len(token.value)
+
+
 def _element_spans(tokens: Iterable[tuple[int, int]]) -> list[tuple[int, int, float]]:
     """From the kinds and weights of a page's tokens, the start and end of each element and its share of the prose."""
     spans, opened, prose = [], [], 0

@@ -41,6 +41,24 @@ def test_the_template_tells_the_article_from_unmarked_furniture(spark, monkeypat
     assert sorted((row.page_id, row.text) for row in found.collect()) == sorted(2 * list(enumerate(expected)))
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><p>Outside</p><main><h1>{}</h1><p>{}</p><div class=body><p>{}</p></div>{extras}<p>{}</p></main></div>",
+        "<div class=post><h1>{}</h1><div class=lead>{}</div><div><div class=body>{}</div></div>{extras}<p>{}</p></div>",
+        "<div>Outside</div><h1>{}</h1><p>{}</p><div class=body><p>{}</p></div>{extras}<p>{}</p>",
+    ],
+)
+def test_the_lead_and_the_closing_paragraph_beside_the_body_stay(spark, layout):
+    stories = [[f"Story {n}", sentence(n, 40), sentence(10 + n, 300), sentence(20 + n, 20)] for n in range(6)]
+    extras = "<div class=ad>Offer {0}</div><p><a href=/next>Read story {0}</a></p>"
+    pages = [layout.format(*story, extras=extras.format(number)) for number, story in enumerate(stories)]
+    rows = spark.createDataFrame([(number, "https://blog.example", page) for number, page in enumerate(pages)], SCHEMA)
+    expected = ["\n".join(story) for story in stories]
+    assert [row.text for row in sorted(extract_main_text(rows).collect())] == expected
+    assert [main_text(tokenize(page), (), ()) for page in pages] == expected
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).collect() == []
 
