@@ -9,6 +9,7 @@ import re
 from collections.abc import Callable, Iterator
 from datetime import date
 from ipaddress import IPv6Address
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -60,6 +61,8 @@ _IBAN = "|".join(
 )
 _IBAN_CHECKS = range(2, 99)
 _HEX = "[0-9A-Fa-f]"
+# The most characters that are permuted as one number, which takes time in the square of their count.
+_SECRET_PIECE = 512
 
 Rewrite = Callable[[str, Permutation], str | None]
 """Gives the pseudonym of a value, or ``None`` if the value is not valid."""
@@ -152,8 +155,15 @@ def _email(value: str, permutation: Permutation) -> str:
 
 
 def _secret(value: str, permutation: Permutation) -> str:
-    """Hexadecimal digits stay hexadecimal."""
-    return _scramble(value, permutation, "secret", (digits, ascii_lowercase[:6], ascii_lowercase[6:]))
+    """Hexadecimal digits stay hexadecimal.
+
+    A long value is cut into even pieces, so that none is short enough to guess, and each has its own permutation.
+    """
+    alphabets, count, hidden = (digits, ascii_lowercase[:6], ascii_lowercase[6:]), ceil(len(value) / _SECRET_PIECE), []
+    for number in range(count):
+        piece = value[len(value) * number // count : len(value) * (number + 1) // count]
+        hidden.append(_scramble(piece, permutation, f"secret {number}" if number else "secret", alphabets))
+    return "".join(hidden)
 
 
 def _access_key(value: str, permutation: Permutation) -> str:
@@ -262,7 +272,7 @@ FORMATS: dict[str, tuple[str, Rewrite]] = {
     "email": (r"(?P<email>(?u:\w[\w.%+-]{0,63})@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8})", _email),
     "secret": (
         r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
-        r"(?P<secret>(?=[A-Za-z_+/-]{0,511}\d)[\w+/-]{8,512})",
+        r"(?P<secret>(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}+)",
         _secret,
     ),
     "access_key": (r"(?P<access_key>A[KS]IA[A-Z0-9]{16})", _access_key),
