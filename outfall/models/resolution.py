@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from outfall.models.address_matching import compare_addresses, fit_match_score, reviewed_pairs
 from outfall.models.fitting import DEFAULT_PASSES
+from outfall.operators.edit_distance import close_pairs
 from outfall.operators.graph import connected_components
 from outfall.operators.joins import splittable_join
 from outfall.operators.ordering import KeyOrder, along_keys
@@ -18,11 +19,8 @@ _ADDRESS = [*BUILDING_PARTS, "standard_city", "zip5"]
 _STREET_LINE = "concat_ws(' ', {}, suffix, direction)"
 # The areas within which addresses with one house number are sorted, and what they are sorted by. A slip early in a
 # street name parts two spellings when they are read forwards, but not backwards.
-_SORTINGS = [
-    (area, _STREET_LINE.format(street))
-    for area in ("zip5", "standard_city")
-    for street in ("street", "reverse(street)")
-]
+_AREAS = ["zip5", "standard_city"]
+_SORTINGS = [(area, _STREET_LINE.format(street)) for area in _AREAS for street in ("street", "reverse(street)")]
 
 
 def premises_resolution(
@@ -30,8 +28,9 @@ def premises_resolution(
 ) -> DataFrame:
     """Every lot with the lowest lot of its premises as ``premises_id``, and the number of lots there.
 
-    Lots whose addresses agree but for unit and notes are one spelling. Each spelling is compared with its nearest
-    neighbours in a few sort orders, by the model learned from clerks' verdicts, and joins the best match among the
+    Lots whose addresses agree but for unit and notes are one spelling. Among those with its house number in its
+    zip or town, a spelling is compared with all whose street name is at most two edits away, and with its nearest
+    neighbours in a few sort orders. By the model learned from clerks' verdicts, it joins the best match among the
     fuller or more common ones. As it joins only one, an address that lacks a field cannot bridge two places. Lots
     without an address stand alone, and every fifth review is held out. Writes the table ``premises``.
     """
@@ -42,7 +41,7 @@ def premises_resolution(
         lots = scratch.save(_with_spelling(tables, parsed))
         summary = ["min(lot_no) AS node", "count(*) AS lots", *(f"min({name}) AS {name}" for name in _ADDRESS)]
         spellings = scratch.save(lots.groupBy("spelling").agg(*map(F.expr, summary)))
-        scored = compare_addresses(_neighbours(spellings, scratch), "a.node AS a", "b.node AS b", "b.rank AS rank")
+        scored = compare_addresses(_candidates(spellings, scratch), "a.node AS a", "b.node AS b", "b.rank AS rank")
         best = scored.withColumn("score", score).where("score >= 0.5").groupBy("a")
         edges = best.agg(F.max_by("b", F.struct("score", "rank")).alias("b")).withColumn("block", F.col("b"))
 
@@ -71,25 +70,43 @@ def _with_spelling(tables: Tables, parsed: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(spellings: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pairs of spellings at most two places apart in some sorting; ``b`` has more fields or else more lots."""
+def _candidates(spellings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs of spellings to compare, some of them repeated; ``b`` has more fields or else more lots."""
     fields = " + ".join(f"int({name} IS NOT NULL)" for name in _ADDRESS)
-    sortings = ", ".join(
-        f"struct({number} AS sorting, {area} AS area, {line} AS line)" for number, (area, line) in enumerate(_SORTINGS)
-    )
     entries = spellings.where("house_number IS NOT NULL AND street IS NOT NULL").selectExpr(
-        "node",
+        "*",
         "regexp_extract(house_number, '^[0-9]+', 0) AS number",
         f"struct({', '.join(_ADDRESS)}, string(NULL) AS unit, node, array({fields}, lots, -node) AS rank) AS own",
-        f"inline(array({sortings}))",
     )
+    pairs = _on_similar_streets(entries, scratch).union(_neighbours(entries, scratch))
+    return pairs.selectExpr("if(own.rank < other.rank, own, other) AS a", "if(own.rank < other.rank, other, own) AS b")
+
+
+def _on_similar_streets(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """All pairs with one area and house number whose street names are equal or close, however many others are there."""
+    block = ["area_kind", "area", "number"]
+    areas = f"posexplode(array({', '.join(_AREAS)})) AS (area_kind, area)"
+    placed = entries.selectExpr("number", "street", "own", areas).where("area IS NOT NULL")
+    streets = scratch.save(placed.groupBy(*block, "street").count())
+    close = close_pairs(streets.drop("count"), block, "street", scratch)
+    pairs = close.selectExpr(*(f"{name}_a AS {name}" for name in block), "street_a", "street_b")
+    pairs = pairs.union(streets.where("count > 1").select(*block, "street", "street"))
+    for street, name in (("street_a", "own"), ("street_b", "other")):
+        side = placed.selectExpr(*block, f"street AS {street}", f"own AS {name}")
+        pairs = splittable_join(pairs, side, [*block, street])
+    return pairs.where("street_a <> street_b OR own.node < other.node").select("own", "other")
+
+
+def _neighbours(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs at most two places apart in some sorting, however much their street names differ."""
+    sortings = ", ".join(
+        f"struct({number} AS sorting, {area} AS area, {line} AS line)" for number, (area, line) in enumerate(_SORTINGS)
+    )
+    entries = entries.selectExpr("node", "number", "own", f"inline(array({sortings}))")
 
     def with_two_before(rows: DataFrame, in_order: KeyOrder) -> DataFrame:
         return in_order.previous(in_order.previous(rows, "own", "last"), "last", "second_last")
 
     placed = scratch.save(entries.where("area IS NOT NULL"))
-    return (
-        along_keys(placed, ["sorting", "area", "number"], ["line", "node"], with_two_before)
-        .selectExpr("own", "explode(array_compact(array(last, second_last))) AS other")
-        .selectExpr("if(own.rank < other.rank, own, other) AS a", "if(own.rank < other.rank, other, own) AS b")
-    )
+    in_line = along_keys(placed, ["sorting", "area", "number"], ["line", "node"], with_two_before)
+    return in_line.selectExpr("own", "explode(array_compact(array(last, second_last))) AS other")

@@ -116,6 +116,16 @@ def test_an_incomplete_address_joins_one_place_and_bridges_none(spark, make_fold
     assert bag(premises_resolution(spark, folder)) == bag((n, 1, 4) if n < 5 else (n, n, 1) for n in range(1, 10))
 
 
+def test_a_variant_finds_its_place_however_many_streets_sort_between_them(spark, make_folder, sample):
+    # The addresses and their slips are made up for the test. The other streets part the two from either end.
+    between = [lot(number, name=f"{letter * 6} St") for number, letter in enumerate("GHJKL", 3)]
+    folder = make_folder(
+        lots=[lot(1, name="Fairwood St"), lot(2, name="Pairwoot St"), *between],
+        address_words=table_rows(sample, "address_words"),
+    )
+    assert bag(premises_resolution(spark, folder)) == bag((n, 1, 2) if n < 3 else (n, n, 1) for n in range(1, 8))
+
+
 def test_a_fit_that_is_cut_short_says_so(spark, sample, caplog):
     unit_type_model(spark, sample, max_passes=1)
     assert "may not have settled" in caplog.text
