@@ -1,5 +1,6 @@
 """Keeping tasks even: separate ways through a plan for ordinary keys and for crowded ones."""
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -14,6 +15,9 @@ Plan = Callable[[DataFrame], DataFrame]
 
 CROWDED_ROWS_SETTING = "spark.outfall.crowdedKeyRows"
 DEFAULT_CROWDED_ROWS = 250_000
+TASK_ROWS_SETTING = "spark.outfall.taskRows"
+# About 150 MB for each hash table or sort that holds them, with rows of a few numbers.
+DEFAULT_TASK_ROWS = 1_000_000
 MAX_NAMED_KEYS = 64
 _PROBE_HITS = 100
 
@@ -26,6 +30,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def tasks_to_hold(rows: DataFrame) -> int | None:
+    """How many tasks the rows need so that each holds a bounded share, one per core at least.
+
+    ``None`` if one task could hold them all. The rows are counted, so they must be cheap to read.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
 def key_loads(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """The keys with more than about ``limit`` rows, largest first, with their ``load`` in multiples of it.
 
@@ -63,13 +77,29 @@ def split_by_crowding(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crow
     return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 
-def aggregate_within_keys(rows: DataFrame, keys: Sequence[str], plan: Plan) -> DataFrame:
+def aggregate_within_keys(rows: DataFrame, keys: Sequence[str], plan: Plan, crowded: Plan | None = None) -> DataFrame:
     """Run a chain of ever coarser aggregations, all of which group by ``keys`` among other columns.
 
-    Ordinary keys are shuffled once and the whole chain runs in place. For crowded keys each step
-    gets its own pre-aggregated shuffle, which spreads them by the finer grouping columns.
+    Ordinary keys are shuffled once and the whole chain runs in place. A task then holds the tables of all steps
+    together, many times the compressed bytes that adaptive execution goes by, so the number of tasks follows the
+    number of rows. For crowded keys each step gets its own pre-aggregated shuffle, which spreads them by the finer
+    grouping columns; ``crowded`` may give them an equivalent plan of their own.
     """
-    return split_by_crowding(rows, keys, lambda ordinary: plan(ordinary.repartition(*keys)), plan)
+
+    def in_place(ordinary: DataFrame) -> DataFrame:
+        tasks = tasks_to_hold(ordinary)
+        return plan(ordinary.repartition(tasks, *keys) if tasks else ordinary.repartition(*keys))
+
+    return split_by_crowding(rows, keys, in_place, crowded or plan)
+
+
+def aggregate_distinct_rows(rows: DataFrame, keys: Sequence[str], plan: Plan) -> DataFrame:
+    """:func:`aggregate_within_keys` with identical rows counted once, in tasks of bounded size for crowded keys too."""
+
+    def crowded(part: DataFrame) -> DataFrame:
+        return plan(aggregate_within_keys(part, part.columns, DataFrame.distinct))
+
+    return aggregate_within_keys(rows, keys, lambda part: plan(part.distinct()), crowded)
 
 
 def _has_key(key: Row) -> Column:

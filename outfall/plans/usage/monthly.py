@@ -7,7 +7,7 @@ from outfall.config import DEFAULT_RULES, UNKNOWN, BillingRules
 from outfall.functions.periods import month_index
 from outfall.functions.rules import as_total
 from outfall.functions.text import null_if_empty
-from outfall.operators.skew import Plan, aggregate_within_keys
+from outfall.operators.skew import Plan, aggregate_distinct_rows, aggregate_within_keys
 from outfall.plans.billing.selection import located_accounts
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.stored import Output, publish
@@ -30,10 +30,10 @@ def over_monthly_use(reads: DataFrame, plan: Plan) -> DataFrame:
     """
 
     def summed(rows: DataFrame) -> DataFrame:
-        months = rows.distinct().groupBy(*ACCOUNT, *MONTH).agg(F.expr("sum(consumption) AS monthly_use"))
+        months = rows.groupBy(*ACCOUNT, *MONTH).agg(F.expr("sum(consumption) AS monthly_use"))
         return plan(months.withColumn("month", month_index()))
 
-    return aggregate_within_keys(usable_reads(reads), ACCOUNT, summed)
+    return aggregate_distinct_rows(usable_reads(reads), ACCOUNT, summed)
 
 
 def account_monthly_use(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
