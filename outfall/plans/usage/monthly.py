@@ -7,7 +7,7 @@ from outfall.config import DEFAULT_RULES, UNKNOWN, BillingRules
 from outfall.functions.periods import month_index
 from outfall.functions.rules import as_total
 from outfall.functions.text import null_if_empty
-from outfall.operators.skew import Plan, aggregate_distinct_rows, aggregate_within_keys
+from outfall.operators.skew import Plan, aggregate_distinct_rows
 from outfall.plans.billing.selection import located_accounts
 from outfall.sources.schemas import ACCOUNT
 from outfall.sources.stored import Output, publish
@@ -43,19 +43,15 @@ def account_monthly_use(spark: SparkSession, source: Source, output: Output = No
     """
 
     def months(rows: DataFrame) -> DataFrame:
-        return (
-            rows.distinct()
-            .groupBy(*ACCOUNT, *MONTH)
-            .agg(
-                F.expr("sum(consumption) AS monthly_use"),
-                F.expr("count(*) AS read_count"),
-                F.expr("count(DISTINCT ub_meter_con_id) AS meter_count"),
-                F.expr("max(read_dt) AS last_read_dt"),
-            )
+        return rows.groupBy(*ACCOUNT, *MONTH).agg(
+            F.expr("sum(consumption) AS monthly_use"),
+            F.expr("count(*) AS read_count"),
+            F.expr("count(DISTINCT ub_meter_con_id) AS meter_count"),
+            F.expr("max(read_dt) AS last_read_dt"),
         )
 
     reads = usable_reads(Tables(spark, source)["meter_reads"])
-    return publish(aggregate_within_keys(reads, ACCOUNT, months), output, "account_monthly_use")
+    return publish(aggregate_distinct_rows(reads, ACCOUNT, months), output, "account_monthly_use")
 
 
 def use_trend_by_city(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
