@@ -53,6 +53,7 @@ def fixed_task_counts(plan):
         ("account_monthly_use", 960),
         ("monthly_use_forecast", 960),
         ("seasonal_profile_clusters", 960),
+        ("use_spikes", 960),
     ],
 )
 def test_tasks_follow_the_number_of_reads_and_the_rows_stay_the_same(spark, town, monkeypatch, name, reads_held):
