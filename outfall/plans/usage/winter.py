@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from outfall.config import WINTER_PERIODS
 from outfall.functions.periods import month_index, winter_year
 from outfall.functions.rules import as_total
+from outfall.operators.skew import aggregate_within_keys
 from outfall.plans.billing.measures import final_averages
 from outfall.plans.usage.monthly import MONTH, over_monthly_use
 from outfall.sources.schemas import ACCOUNT
+from outfall.sources.scratch import materialize
 from outfall.sources.tables import Source, Tables
 
 # How far, in powers of ten, a repaired average may still lie from the metered mean: about 40%.
@@ -72,9 +74,14 @@ def use_above_winter_average(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     first_month = month_index(F.year("effective_date"), F.month("effective_date"))
-    in_force = final_averages(
-        tables["winter_averages"].withColumn("first_month", first_month), [*ACCOUNT, "first_month"]
-    ).withColumn("next_month", F.lead("first_month").over(Window.partitionBy(*ACCOUNT).orderBy("first_month")))
+    next_month = F.lead("first_month").over(Window.partitionBy(*ACCOUNT).orderBy("first_month"))
+
+    def spans(averages: DataFrame) -> DataFrame:
+        starts = final_averages(averages.withColumn("first_month", first_month), [*ACCOUNT, "first_month"])
+        return starts.withColumn("next_month", next_month)
+
+    # Once saved, the averages are dealt out to the tasks of the months, which would otherwise be shuffled to theirs.
+    in_force = materialize(aggregate_within_keys(tables["winter_averages"].dropna(), ACCOUNT, spans))
 
     def with_average(months: DataFrame) -> DataFrame:
         covers_month = "first_month <= month AND (next_month IS NULL OR month < next_month)"

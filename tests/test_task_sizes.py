@@ -54,6 +54,7 @@ def fixed_task_counts(plan):
         ("monthly_use_forecast", 960),
         ("seasonal_profile_clusters", 960),
         ("use_spikes", 960),
+        ("use_above_winter_average", 960),
     ],
 )
 def test_tasks_follow_the_number_of_reads_and_the_rows_stay_the_same(spark, town, monkeypatch, name, reads_held):
@@ -73,3 +74,9 @@ def test_a_crowded_key_gets_tasks_for_its_rows_but_not_for_a_flood_of_copies(spa
         counts = aggregate_distinct_rows(rows, ["cust_no"], lambda part: part.groupBy("cust_no").count())
         assert fixed_task_counts(final_plan(counts)) == [max(1000 // TASK_ROWS, spark.sparkContext.defaultParallelism)]
         assert bag(counts) == bag([(0, 501), *((customer, 1) for customer in range(1, 31))])
+
+
+def test_months_are_not_shuffled_again_to_meet_their_averages(spark, town):
+    with overriding(spark, SMALL_TASKS | {SHUFFLE_PARTITIONS: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(jobs()["use_above_winter_average"](spark, town))
+    assert [int(tasks) for tasks in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)] == 2 * fixed_task_counts(plan)
