@@ -1,11 +1,12 @@
 """Keeping latest reads, and the bills that rest on them, current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outfall.config import DEFAULT_RULES, MONTHLY_FLOW, BillingRules, Cycles
 from outfall.functions.rules import as_total
 from outfall.operators.joins import splittable_join
+from outfall.operators.skew import aggregate_within_keys
 from outfall.plans.billing.links import Links
 from outfall.plans.billing.measures import FIGURES, distinct_figures, of_accounts
 from outfall.sources.schemas import ACCOUNT
@@ -29,8 +30,9 @@ class LatestFigures(KeyedTable):
         super().__init__(spark, f"{folder}/latest_figures", ACCOUNT)
 
     def advance(self, reads: DataFrame, number: int, scratch: Scratch) -> DataFrame:
-        """Take in a batch and return the accounts that it has reads for."""
-        arriving = scratch.save(_newest_figures(reads))
+        """Take in a batch, which must be cheap to read several times, and return the accounts that it has reads for."""
+        dated = reads.dropna(subset=[*ACCOUNT, "read_dt"])
+        arriving = scratch.save(aggregate_within_keys(dated, ACCOUNT, _newest_figures_in_place, _newest_figures))
         self.upsert_saved(arriving, number, _newest_figures)
         return arriving.selectExpr(*ACCOUNT)
 
@@ -40,6 +42,11 @@ def _newest_figures(reads: DataFrame) -> DataFrame:
     return distinct_figures(splittable_join(reads, newest, newest.columns, "left_semi"))
 
 
+def _newest_figures_in_place(reads: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*ACCOUNT).orderBy(F.desc("read_dt")))
+    return distinct_figures(reads.withColumn("age", age).where("age = 1"))
+
+
 def stream_latest_reads(
     spark: SparkSession,
     source: Source,
@@ -95,7 +102,7 @@ def stream_sewer_only_flow(
 
     def update(reads: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
-            changed = figures.advance(of_accounts(reads, water), number, scratch)
+            changed = figures.advance(scratch.save(of_accounts(reads, water)), number, scratch)
             addresses = scratch.save(of_accounts(water, changed).select("address_key").distinct())
             feeding = scratch.save(splittable_join(water, addresses, ["address_key"], "left_semi"))
             totals = (
