@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from outfall.config import DEFAULT_RULES, UNKNOWN, BillingRules
 from outfall.functions.statistics import log_use, use_from_log
-from outfall.operators.joins import salted_join, splittable_join
+from outfall.operators.joins import salted_join, sized_join, splittable_join
 from outfall.operators.skew import aggregate_within_keys
 from outfall.plans.billing.selection import account_unit_types
 from outfall.sources.schemas import ACCOUNT, READ_COLUMNS
@@ -33,17 +33,17 @@ def read_anomaly_scores(
     """
     tables = Tables(spark, source, rules)
     scratch = Scratch(spark)
-    reads = tables["meter_reads"].withColumns(
-        {
-            "meter": F.expr("coalesce(ub_meter_con_id, -1)"),
-            "season": F.expr("if(reading_period BETWEEN 1 AND 12, reading_period, 0)"),
-            "use": log_use("consumption"),
-        }
-    )
-    amounts = reads.where("consumption >= 0").selectExpr(*_METER, "use").dropna()
+    reads = tables["meter_reads"].withColumn("meter", F.expr("coalesce(ub_meter_con_id, -1)"))
+    amounts = reads.where("consumption >= 0").select(*_METER, log_use("consumption").alias("use")).dropna()
     histories = aggregate_within_keys(amounts, _METER, _histories)
     meters = scratch.save(splittable_join(histories, account_unit_types(tables), ACCOUNT, "left"))
-    placed = salted_join(reads, meters, _METER, "left").fillna({"unit_type": UNKNOWN})
+    # What follows from a read's own columns is added after the join, so that it is not shuffled.
+    placed = (
+        salted_join(reads, meters, _METER, "left", join=sized_join)
+        .fillna({"unit_type": UNKNOWN})
+        .withColumn("season", F.expr("if(reading_period BETWEEN 1 AND 12, reading_period, 0)"))
+        .withColumn("use", log_use("consumption"))
+    )
     peers = scratch.save(
         placed.where("consumption >= 0")
         .groupBy(*_PEERS)

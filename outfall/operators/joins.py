@@ -1,13 +1,15 @@
 """Equi-joins that stay balanced when one key is crowded. Null keys never match."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.operators.skew import MAX_NAMED_KEYS, key_loads, spread
+from outfall.operators.skew import MAX_NAMED_KEYS, key_loads, spread, tasks_to_hold
 from outfall.sources.scratch import materialize
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 BROADCAST_KEYS_SETTING = "spark.outfall.broadcastKeys"
 # About 100 MB as a hash table.
 DEFAULT_BROADCAST_KEYS = 1_000_000
@@ -32,19 +34,32 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return hashed_left.join(hashed_right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def sized_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a large table to a lookup that grows with it, in so many tasks that each sorts its share in memory.
+
+    ``rows`` must be cheap to count. Crowded keys are not split, so they should have been salted.
+    """
+    tasks = tasks_to_hold(rows)
+    if not tasks:
+        return splittable_join(rows, lookup, keys, how)
+    return rows.repartition(tasks, *keys).join(lookup.repartition(tasks, *keys).hint("merge"), list(keys), how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", join: Join = splittable_join
+) -> DataFrame:
     """Join a large table to one with few rows per key, salting its crowded keys. Not for right or full joins.
 
     Adaptive execution measures skew by compressed bytes, and so overlooks a key whose rows are much alike.
     This goes by row counts, at the price of a pass over the key columns. Only the lookup rows of crowded keys are
     copied, once per salt, and a key gets salts in proportion to its rows. Drop unneeded columns first, since all
-    of them feed the salt.
+    of them feed the salt. ``join`` brings the salted sides together.
     """
     key_hash, salts = F.xxhash64(*keys).alias("_crowded_key"), F.coalesce("_salts", F.lit(1))
     crowded = key_loads(rows, keys).select(key_hash, F.ceil(F.col("load") * SALTS_PER_LOAD).alias("_salts"))
     named = crowded.take(MAX_NAMED_KEYS)
     if not named:
-        return splittable_join(rows, lookup, keys, how)
+        return join(rows, lookup, keys, how)
     as_table = materialize(crowded.limit(MAX_SALTED_KEYS)) if len(named) == MAX_NAMED_KEYS else None
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -59,7 +74,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     # The input partition is part of the salt, so that identical copies of a row spread as well.
     one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     all_salts = F.explode(F.sequence(F.lit(0), salts - 1))
-    return splittable_join(salted(rows, one_salt), salted(lookup, all_salts), [*keys, "_salt"], how).drop("_salt")
+    return join(salted(rows, one_salt), salted(lookup, all_salts), [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -84,3 +84,15 @@ def test_months_are_not_shuffled_again_to_meet_their_averages(spark, town):
     with overriding(spark, SMALL_TASKS | {SHUFFLE_PARTITIONS: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(jobs()["use_above_winter_average"](spark, town))
     assert [int(tasks) for tasks in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)] == 2 * fixed_task_counts(plan)
+
+
+@pytest.mark.parametrize("crowded_rows", ["25", "100"])
+def test_reads_meet_their_meters_in_bounded_tasks_and_without_derived_columns(spark, town, crowded_rows):
+    job = jobs()["read_anomaly_scores"]
+    expected = bag(job(spark, town))
+    with overriding(spark, SMALL_TASKS | {CROWDED_ROWS_SETTING: crowded_rows}):
+        scores = job(spark, town)
+        plan = final_plan(scores)
+        assert bag(scores) == expected
+    assert min(fixed_task_counts(plan), default=0) >= 960 / TASK_ROWS
+    assert "LOG1P" not in plan.partition("Exchange hashpartitioning")[2]
