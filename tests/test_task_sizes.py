@@ -59,6 +59,7 @@ def fixed_task_counts(plan):
         ("use_trend_by_city", 960),
         ("zero_use_streaks", 960),
         ("stream_latest_reads", 320),
+        ("winter_average_check", 320),
     ],
 )
 def test_tasks_follow_the_number_of_reads_and_the_rows_stay_the_same(spark, town, monkeypatch, name, reads_held):
