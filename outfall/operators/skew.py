@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from outfall.session import task_count
@@ -93,13 +93,22 @@ def aggregate_within_keys(rows: DataFrame, keys: Sequence[str], plan: Plan, crow
     return split_by_crowding(rows, keys, in_place, crowded or plan)
 
 
-def aggregate_distinct_rows(rows: DataFrame, keys: Sequence[str], plan: Plan) -> DataFrame:
-    """:func:`aggregate_within_keys` with identical rows counted once, in tasks of bounded size for crowded keys too."""
+def aggregate_distinct_rows(rows: DataFrame, keys: Sequence[str], plan: Plan, crowded: Plan | None = None) -> DataFrame:
+    """:func:`aggregate_within_keys` with identical rows counted once, in tasks of bounded size for crowded keys too.
+
+    Ordinary keys reach ``plan`` sorted by all columns, so its windows over the leading ones need no sort of their own.
+    """
+
+    def spread_out(part: DataFrame) -> DataFrame:
+        return (crowded or plan)(aggregate_within_keys(part, part.columns, DataFrame.distinct))
+
+    return aggregate_within_keys(rows, keys, lambda part: plan(_without_copies(part)), spread_out)
 
-    def crowded(part: DataFrame) -> DataFrame:
-        return plan(aggregate_within_keys(part, part.columns, DataFrame.distinct))
 
-    return aggregate_within_keys(rows, keys, lambda part: plan(part.distinct()), crowded)
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """``distinct`` for copies that share a task: one sort holds the rows, where it would fill two hash tables."""
+    copy = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(0)))
+    return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def _has_key(key: Row) -> Column:

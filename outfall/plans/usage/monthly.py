@@ -28,12 +28,22 @@ def over_monthly_use(reads: DataFrame, plan: Plan) -> DataFrame:
     count once. The plan's windows and aggregations by account need no further shuffle, and see no
     more rows per account than the calendar has months.
     """
+    key = [*ACCOUNT, *MONTH]
+    in_month = Window.partitionBy(*key).orderBy("consumption")
 
-    def summed(rows: DataFrame) -> DataFrame:
-        months = rows.groupBy(*ACCOUNT, *MONTH).agg(F.expr("sum(consumption) AS monthly_use"))
+    def summed_in_order(rows: DataFrame) -> DataFrame:
+        so_far = F.sum("consumption").over(in_month.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        sums = rows.withColumns({"monthly_use": so_far, "following": F.lead("consumption").over(in_month)})
+        return plan(sums.where("following IS NULL").select(*key, "monthly_use", month_index().alias("month")))
+
+    def summed_in_parts(rows: DataFrame) -> DataFrame:
+        months = rows.groupBy(*key).agg(F.expr("sum(consumption) AS monthly_use"))
         return plan(months.withColumn("month", month_index()))
 
-    return aggregate_distinct_rows(usable_reads(reads), ACCOUNT, summed)
+    # With these columns first, the sort that finds identical reads also serves the sums.
+    leading = [*key, "consumption"]
+    usable = usable_reads(reads).select(*leading, *reads.drop(*leading).columns)
+    return aggregate_distinct_rows(usable, ACCOUNT, summed_in_order, summed_in_parts)
 
 
 def account_monthly_use(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

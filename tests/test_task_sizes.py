@@ -8,7 +8,9 @@ import pytest
 from outfall.catalog import jobs
 from outfall.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, aggregate_distinct_rows
 from outfall.plain_sql import plain_sql
+from outfall.plans.usage.monthly import over_monthly_use
 from outfall.session import SHUFFLE_PARTITIONS, overriding
+from outfall.sources.tables import read_table
 from tests.support import bag, final_plan, lot, plans_written, sql_rows, write_tables
 
 TASK_ROWS = 40
@@ -41,6 +43,42 @@ def town(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def campuses(tmp_path_factory):
+    # Made-up year of 840 reads, each sent twice: 40 accounts with one meter and three with ten.
+    reads = [
+        (customer, 1, 5 + (customer * period + meter) % 7 + 90 * (period == 9), period, 2024, moment, meter)
+        for customer in range(43)
+        for meter in range(1 if customer < 40 else 10)
+        for period in range(1, 13)
+        for moment in 2 * [datetime(2024, period, 1)]
+    ]
+    return write_tables(tmp_path_factory.mktemp("campuses"), meter_reads=reads)
+
+
+@pytest.fixture
+def run_job(spark, monkeypatch):
+    """Run a job in small tasks; give its rows without the fitted columns, and all its final plans."""
+
+    def run(name, folder, settings=None):
+        plans = plans_written(monkeypatch)
+        with overriding(spark, SMALL_TASKS | (settings or {})):
+            rows = jobs()[name](spark, folder)
+            return bag(rows.drop(*FITTED_COLUMNS)), "\n".join([*plans, final_plan(rows)])
+
+    return run
+
+
+def holding_steps(plan):
+    """The steps of a plan that keep their rows in memory, from the last to the first."""
+    return re.findall(r"\b(HashAggregate|Sort)\b", plan)
+
+
+def task_counts(plan, first_key):
+    """The task counts of a plan's shuffles that start with a key."""
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\({first_key}#.*, (\d+)\)", plan)]
+
+
 def fixed_task_counts(plan):
     """The task counts of a plan's shuffles by account that adaptive execution cannot merge."""
     return [int(tasks) for tasks in re.findall(r"hashpartitioning\(cust_no.*, (\d+)\), REPARTITION_BY_NUM", plan)]
@@ -97,3 +135,20 @@ def test_reads_meet_their_meters_in_bounded_tasks_and_without_derived_columns(sp
         assert bag(scores) == expected
     assert min(fixed_task_counts(plan), default=0) >= 960 / TASK_ROWS
     assert "LOG1P" not in plan.partition("Exchange hashpartitioning")[2]
+
+
+def test_the_forecast_holds_its_reads_in_a_single_sort(run_job, town):
+    rows, plan = run_job("monthly_use_forecast", town)
+    assert len(rows) == 40
+    assert holding_steps(plan) == ["Sort"]
+
+
+@pytest.mark.parametrize("crowded_rows", ["2", "5", "100"])
+def test_monthly_use_counts_copies_once_and_all_reads_that_differ(spark, make_folder, crowded_rows):
+    day = datetime(2024, 1, 9)
+    january = [(5, day, 1), (5, day, 2), (5, None, 1), (5, None, None), (-2, day, 1), (None, day, 1)]
+    reads = [(1, 1, use, 1, 2024, moment, meter) for use, moment, meter in 2 * january] + [(1, 1, 5, 2, 2024, day, 1)]
+    with overriding(spark, {CROWDED_ROWS_SETTING: crowded_rows}):
+        history = read_table(spark, make_folder(meter_reads=reads), "meter_reads")
+        sums = over_monthly_use(history, lambda months: months.select("reading_period", "monthly_use"))
+        assert bag(sums) == bag([(1, 18), (2, 5)])
