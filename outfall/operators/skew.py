@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from outfall.session import task_count
+from outfall.sources.scratch import materialize
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -66,13 +67,16 @@ def split_by_crowding(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crow
     """Send each key's rows through one of two equivalent plans and put the results together.
 
     ``ordinary`` may bring a key's rows into one task; ``crowded`` must not. If there may be more crowded
-    keys than can be named, all keys take the crowded way.
+    keys than can be named, their hashes are saved and broadcast, so the other keys keep the ordinary way.
     """
     found = crowded_keys(rows, keys)
     if not found:
         return ordinary(rows)
     if len(found) == MAX_NAMED_KEYS:
-        return crowded(rows)
+        key_hash = F.xxhash64(*keys)
+        hashes = F.broadcast(materialize(key_loads(rows, keys).select(key_hash.alias("_crowded_key")).distinct()))
+        others, listed = (rows.join(hashes, key_hash == F.col("_crowded_key"), how) for how in ("anti", "semi"))
+        return ordinary(others).unionByName(crowded(listed))
     is_crowded = _has_any_key(found)
     return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 

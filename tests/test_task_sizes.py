@@ -152,3 +152,12 @@ def test_monthly_use_counts_copies_once_and_all_reads_that_differ(spark, make_fo
         history = read_table(spark, make_folder(meter_reads=reads), "meter_reads")
         sums = over_monthly_use(history, lambda months: months.select("reading_period", "monthly_use"))
         assert bag(sums) == bag([(1, 18), (2, 5)])
+
+
+def test_ordinary_accounts_keep_their_tasks_beside_many_crowded_ones(spark, run_job, campuses, monkeypatch):
+    expected = bag(jobs()["seasonal_profile_clusters"](spark, campuses).drop(*FITTED_COLUMNS))
+    monkeypatch.setattr("outfall.operators.skew.MAX_NAMED_KEYS", 2)
+    rows, plan = run_job("seasonal_profile_clusters", campuses, {CROWDED_ROWS_SETTING: "100"})
+    assert len(rows) == 43 and rows == expected
+    by_account = re.findall(r"hashpartitioning\(cust_no#\w+, cust_sequence#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert by_account == [str(max(960 // TASK_ROWS, spark.sparkContext.defaultParallelism))]
