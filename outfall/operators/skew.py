@@ -104,7 +104,7 @@ def aggregate_distinct_rows(rows: DataFrame, keys: Sequence[str], plan: Plan, cr
     """
 
     def spread_out(part: DataFrame) -> DataFrame:
-        return (crowded or plan)(aggregate_within_keys(part, part.columns, DataFrame.distinct))
+        return (crowded or plan)(aggregate_within_keys(part, part.columns, _without_copies, DataFrame.distinct))
 
     return aggregate_within_keys(rows, keys, lambda part: plan(_without_copies(part)), spread_out)
 

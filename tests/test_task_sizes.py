@@ -161,3 +161,10 @@ def test_ordinary_accounts_keep_their_tasks_beside_many_crowded_ones(spark, run_
     assert len(rows) == 43 and rows == expected
     by_account = re.findall(r"hashpartitioning\(cust_no#\w+, cust_sequence#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert by_account == [str(max(960 // TASK_ROWS, spark.sparkContext.defaultParallelism))]
+
+
+def test_spikes_of_crowded_accounts_need_no_hash_table_of_whole_reads(run_job, campuses):
+    rows, plan = run_job("use_spikes", campuses, {CROWDED_ROWS_SETTING: "100"})
+    assert len(rows) == 43 and rows == sql_rows(campuses, jobs()["use_spikes"])
+    assert "Union" in plan
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*read_dt", plan)
