@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outfall.config import DEFAULT_RULES, BillingRules
@@ -122,6 +122,28 @@ def conflicting_reads(spark: SparkSession, source: Source) -> DataFrame:
             .where("value_count > 1")
         )
 
-    found = aggregate_within_keys(reads.selectExpr(*moment, "consumption").dropna(), moment, conflicts)
-    dated = splittable_join(found, last_read_times(reads), ACCOUNT)
+    def conflicts_in_order(rows: DataFrame) -> DataFrame:
+        rising = Window.partitionBy(*moment).orderBy("consumption")
+        so_far = rows.select(
+            *rows.drop("consumption").columns,
+            F.row_number().over(rising).cast("bigint").alias("read_rows"),
+            F.dense_rank().over(rising).cast("bigint").alias("value_count"),
+            F.first("consumption").over(rising).alias("lowest"),
+            F.col("consumption").alias("highest"),
+            F.lead("consumption").over(rising).alias("following"),
+        )
+        return so_far.where("following IS NULL AND value_count > 1").drop("following")
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        # Ordered as the conflicts need it, so that one sort serves both.
+        account = Window.partitionBy(*ACCOUNT).orderBy("ub_meter_con_id", "read_dt", "consumption")
+        last = F.max("read_dt").over(account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return conflicts_in_order(rows.withColumn("last_read_dt", last).dropna())
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        found = aggregate_within_keys(rows.dropna(), moment, conflicts_in_order, conflicts)
+        return splittable_join(found, last_read_times(rows), ACCOUNT)
+
+    timed = reads.selectExpr(*moment, "consumption").dropna(subset=[*ACCOUNT, "read_dt"])
+    dated = aggregate_within_keys(timed, ACCOUNT, ordinary, crowded)
     return dated.withColumn("is_latest", F.expr("read_dt = last_read_dt")).drop("last_read_dt")

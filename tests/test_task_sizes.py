@@ -168,3 +168,24 @@ def test_spikes_of_crowded_accounts_need_no_hash_table_of_whole_reads(run_job, c
     assert len(rows) == 43 and rows == sql_rows(campuses, jobs()["use_spikes"])
     assert "Union" in plan
     assert not re.search(r"HashAggregate\(keys=\[[^\]]*read_dt", plan)
+
+
+def test_conflicts_and_last_read_times_share_one_shuffle_and_one_sort(run_job, town):
+    rows, plan = run_job("conflicting_reads", town)
+    assert rows and rows == sql_rows(town, jobs()["conflicting_reads"])
+    assert plan.count("Exchange ") == len(fixed_task_counts(plan)) == 1
+    assert holding_steps(plan) == ["Sort"]
+
+
+@pytest.mark.parametrize("crowded_rows", ["3", "6", "100"])
+def test_incomplete_reads_are_no_conflict_but_can_be_the_latest(run_job, make_folder, crowded_rows):
+    early, late = datetime(2024, 1, 9), datetime(2024, 2, 9)
+    conflict = [(use, early, 1) for use in (7, 3, 7, None, -1)]
+    others = {1: [(9, None, 1)], 2: [(None, late, 1)], 3: [(1, late, None), (2, late, None)], 4: 2 * [(4, early, 2)]}
+    reads = [
+        (customer, 1, use, 1, 2024, moment, meter)
+        for customer, own in others.items()
+        for use, moment, meter in conflict + own
+    ]
+    rows, _ = run_job("conflicting_reads", make_folder(meter_reads=reads), {CROWDED_ROWS_SETTING: crowded_rows})
+    assert rows == bag((customer, 1, 1, early, 4, 3, -1, 7, customer in (1, 4)) for customer in others)
