@@ -7,9 +7,11 @@ from outfall.config import DEFAULT_RULES, UNKNOWN, BillingRules
 from outfall.functions.periods import month_index
 from outfall.functions.rules import as_total
 from outfall.functions.text import null_if_empty
-from outfall.operators.skew import Plan, aggregate_distinct_rows
+from outfall.operators.skew import Plan, aggregate_distinct_rows, tasks_to_hold
 from outfall.plans.billing.selection import located_accounts
+from outfall.session import SHUFFLE_PARTITIONS, overriding
 from outfall.sources.schemas import ACCOUNT
+from outfall.sources.scratch import materialize
 from outfall.sources.stored import Output, publish
 from outfall.sources.tables import Source, Tables
 
@@ -67,7 +69,7 @@ def account_monthly_use(spark: SparkSession, source: Source, output: Output = No
 def use_trend_by_city(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Water use per city, unit type and month, beside the same month a year earlier."""
     tables = Tables(spark, source, rules)
-    places = located_accounts(tables).select(*ACCOUNT, null_if_empty(F.upper("city")).alias("city"), "unit_type")
+    places = _places(tables)
     placed = over_monthly_use(tables["meter_reads"], lambda months: months.join(places, ACCOUNT, "left"))
     year_before = (
         Window.partitionBy("city", "unit_type", "reading_period")
@@ -80,3 +82,14 @@ def use_trend_by_city(spark: SparkSession, source: Source, *, rules: BillingRule
         .agg(F.count("*").alias("account_count"), as_total(F.sum("monthly_use")).alias("total_use"))
         .withColumn("prior_year_use", F.max("total_use").over(year_before))
     )
+
+
+def _places(tables: Tables) -> DataFrame:
+    """Each account's city and unit type. More than one task can hold are worked out once, in tasks of bounded size."""
+    places = located_accounts(tables).select(*ACCOUNT, null_if_empty(F.upper("city")).alias("city"), "unit_type")
+    tasks = tasks_to_hold(tables["accounts"].select("lot_no").union(tables["lots"].select("lot_no")))
+    if not tasks:
+        return places
+    unmerged = {SHUFFLE_PARTITIONS: str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overriding(tables.spark, unmerged):
+        return materialize(places).repartition(tasks, *ACCOUNT)

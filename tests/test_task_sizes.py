@@ -15,6 +15,7 @@ from tests.support import bag, final_plan, lot, plans_written, sql_rows, write_t
 
 TASK_ROWS = 40
 SMALL_TASKS = {TASK_ROWS_SETTING: str(TASK_ROWS), SHUFFLE_PARTITIONS: "2"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FITTED_COLUMNS = ["predicted_use", "cluster_no"]
 
 
@@ -189,3 +190,15 @@ def test_incomplete_reads_are_no_conflict_but_can_be_the_latest(run_job, make_fo
     ]
     rows, _ = run_job("conflicting_reads", make_folder(meter_reads=reads), {CROWDED_ROWS_SETTING: crowded_rows})
     assert rows == bag((customer, 1, 1, early, 4, 3, -1, 7, customer in (1, 4)) for customer in others)
+
+
+def test_accounts_are_placed_in_tasks_that_follow_their_number(run_job, make_folder):
+    folder = make_folder(
+        lots=[lot(number, city=f"Town {number % 3}") for number in range(200)],
+        accounts=[(customer % 190, 1, customer % 190, 4, "ACTIVE") for customer in range(200)],
+        meter_reads=[(customer, 1, 2, 1, year, None, 1) for customer in range(200) for year in (2023, 2024)],
+    )
+    rows, plan = run_job("use_trend_by_city", folder, NO_BROADCAST)
+    assert rows and rows == sql_rows(folder, jobs()["use_trend_by_city"])
+    assert min(task_counts(plan, "lot_no")) >= 400 / TASK_ROWS
+    assert min(task_counts(plan, "cust_no")) >= 400 / TASK_ROWS
