@@ -49,11 +49,9 @@ def zero_use_streaks(spark: SparkSession, source: Source, *, min_months: int = 3
 
     def streaks(months: DataFrame) -> DataFrame:
         return (
-            # Of the months with use only the last one matters, so little is left to sort.
-            months.groupBy(*ACCOUNT, F.expr("if(monthly_use = 0, month, NULL) AS zero_month"))
-            .agg(F.max("month").alias("month"))
-            .withColumn("is_last", F.lead("month").over(by_month).isNull())
-            .where("zero_month IS NOT NULL")
+            # The months come account by account, so only those without use are held and sorted again.
+            months.withColumn("is_last", F.col("month") == F.max("month").over(Window.partitionBy(*ACCOUNT)))
+            .where("monthly_use = 0")
             .withColumn("streak", F.col("month") - F.row_number().over(by_month))
             .groupBy(*ACCOUNT, "streak")
             .agg(

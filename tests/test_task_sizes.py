@@ -202,3 +202,10 @@ def test_accounts_are_placed_in_tasks_that_follow_their_number(run_job, make_fol
     assert rows and rows == sql_rows(folder, jobs()["use_trend_by_city"])
     assert min(task_counts(plan, "lot_no")) >= 400 / TASK_ROWS
     assert min(task_counts(plan, "cust_no")) >= 400 / TASK_ROWS
+
+
+def test_streaks_hold_no_hash_table_of_all_accounts(run_job, town):
+    rows, plan = run_job("zero_use_streaks", town)
+    assert rows and rows == sql_rows(town, jobs()["zero_use_streaks"])
+    assert holding_steps(plan) == ["HashAggregate", "HashAggregate", "Sort", "Sort"]
+    assert holding_steps(re.split(r"Filter .*monthly_use#\d+ = 0", plan)[-1]) == ["Sort"]
