@@ -34,12 +34,15 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return hashed_left.join(hashed_right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def sized_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
+) -> DataFrame:
     """Join a large table to a lookup that grows with it, in so many tasks that each sorts its share in memory.
 
-    ``rows`` must be cheap to count. Crowded keys are not split, so they should have been salted.
+    ``rows`` must be cheap to count, unless ``sized_by``, a table at least as long, is counted in their place.
+    Crowded keys are not split, so they should have been salted.
     """
-    tasks = tasks_to_hold(rows)
+    tasks = tasks_to_hold(rows if sized_by is None else sized_by)
     if not tasks:
         return splittable_join(rows, lookup, keys, how)
     return rows.repartition(tasks, *keys).join(lookup.repartition(tasks, *keys).hint("merge"), list(keys), how)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from outfall.config import WINTER_PERIODS
 from outfall.functions.periods import month_index, winter_year
 from outfall.functions.rules import as_total
+from outfall.operators.joins import sized_join
 from outfall.operators.skew import aggregate_within_keys
 from outfall.plans.billing.measures import final_averages
 from outfall.plans.usage.monthly import MONTH, over_monthly_use
@@ -32,11 +33,14 @@ def winter_average_check(spark: SparkSession, source: Source, *, tolerance: int
             .agg(F.expr("CAST(count(*) AS int) AS months"), F.expr("sum(monthly_use) AS winter_use"))
         )
 
-    metered = over_monthly_use(tables["meter_reads"].where(F.col("reading_period").isin(*WINTER_PERIODS)), winters)
-    stored = final_averages(tables["winter_averages"].withColumn("winter_year", F.year("effective_date")), winter)
+    reads = tables["meter_reads"].where(F.col("reading_period").isin(*WINTER_PERIODS))
+    averages = tables["winter_averages"].dropna().withColumn("winter_year", F.year("effective_date"))
+    metered = over_monthly_use(reads, winters)
+    stored = aggregate_within_keys(averages, winter, lambda rows: final_averages(rows, winter))
+    both_inputs = reads.select(*ACCOUNT).union(averages.select(*ACCOUNT))
     # Sums are compared rather than means, because a third has no exact decimal form.
     differs = F.expr("abs(winter_average * months - winter_use)") > F.col("months") * tolerance
-    return metered.join(stored, winter, "full").select(
+    return sized_join(metered, stored, winter, "full", sized_by=both_inputs).select(
         *winter,
         F.expr("coalesce(months, 0) AS month_count"),
         F.expr("CAST(winter_use AS double) / months AS computed_average"),

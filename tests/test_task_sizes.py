@@ -209,3 +209,11 @@ def test_streaks_hold_no_hash_table_of_all_accounts(run_job, town):
     assert rows and rows == sql_rows(town, jobs()["zero_use_streaks"])
     assert holding_steps(plan) == ["HashAggregate", "HashAggregate", "Sort", "Sort"]
     assert holding_steps(re.split(r"Filter .*monthly_use#\d+ = 0", plan)[-1]) == ["Sort"]
+
+
+def test_winters_meet_their_stored_averages_in_bounded_tasks(run_job, town):
+    rows, plan = run_job("winter_average_check", town, {CROWDED_ROWS_SETTING: "9"})
+    assert rows and rows == sql_rows(town, jobs()["winter_average_check"])
+    assert "Union" in plan
+    assert not re.search(r"hashpartitioning\(.*winter_year.*ENSURE_REQUIREMENTS", plan.partition("Union")[0])
+    assert task_counts(plan, "cust_no")[0] >= (320 + 60) / TASK_ROWS
