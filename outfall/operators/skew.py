monthly_use_repair: plan its tasks from one pass over the reads

Symptom: With one very large account, the job scanned the meter history six times.
Evidence: On 7.7 million reads it read 52.7 million rows in 15 stages. Four scans only chose the plan: two looked for crowded keys and two counted rows.
Fix: One probe now finds crowded accounts, floods of identical reads and the number of rows for each path. Task counts still follow the data, with a margin for the estimate.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1168 -> 1056 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.95 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 5256 -> 4597 s, shuffle 8.72 -> 8.73 GB, spill 0.00 -> 0.00 GB, read 26.41 -> 17.70 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1259 -> 1127 s, shuffle 1.34 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.06 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -5,6 +5,7 @@ import operator
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ MAX_NAMED_KEYS = 64
 _PROBE_HITS = 100
 
 
+class Crowding(NamedTuple):
+    """What a probe has found: the largest crowded keys, and a generous estimate of the rows of ordinary keys."""
+
+    keys: list[Row]
+    ordinary_rows: int
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out over all shuffle partitions before a step that costs far more than their size suggests.
 
@@ -31,31 +39,62 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def tasks_to_hold(rows: DataFrame) -> int | None:
+def tasks_to_hold(rows: DataFrame, count: int | None = None) -> int | None:
     """How many tasks the rows need so that each holds a bounded share, one per core at least.
 
-    ``None`` if one task could hold them all. The rows are counted, so they must be cheap to read.
+    ``None`` if one task could hold them all. Without a ``count`` the rows are counted, so they must be cheap to read.
     """
-    spark = rows.sparkSession
-    tasks = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
-    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+    tasks = math.ceil((rows.count() if count is None else count) / _task_rows(rows))
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
-def key_loads(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+def key_loads(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, coarser: Sequence[Sequence[str]] = ()
+) -> DataFrame:
     """The keys with more than about ``limit`` rows, largest first, with their ``load`` in multiples of it.
 
     By default the limit is what one task should hold. Key sizes are estimated in a quick pass over the
-    key columns. The estimate only chooses how a key is processed, never whether.
+    key columns. The estimate only chooses how a key is processed, never whether. The same pass can size
+    ``coarser`` groupings by fewer of the columns; the rows then come unordered, with their grouping's ``width``.
     """
-    limit = limit or int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    limit = limit or _crowded_rows(rows)
     hits = min(limit, _PROBE_HITS)
-    sizes = rows.selectExpr(*keys).sample(hits / limit, seed=0).groupBy(*keys).agg(F.expr(f"count(*) / {hits} AS load"))
-    return sizes.where("load >= 1").orderBy(F.desc("load"))
-
-
-def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> list[Row]:
-    """The largest ``MAX_NAMED_KEYS`` of :func:`key_loads`."""
-    return key_loads(rows, keys, limit).drop("load").take(MAX_NAMED_KEYS)
+    probe, load = rows.selectExpr(*keys).sample(hits / limit, seed=0), F.expr(f"count(*) / {hits} AS load")
+    if coarser:
+        width = F.expr(f"{len(keys)} - bit_count(grouping_id()) AS width")
+        return probe.groupingSets([keys, *coarser], *keys).agg(load, width).where("load >= 1")
+    return probe.groupBy(*keys).agg(load).where("load >= 1").orderBy(F.desc("load"))
+
+
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, known: Crowding | None = None
+) -> list[Row]:
+    """The largest ``MAX_NAMED_KEYS`` of :func:`key_loads`. The rows are not read if these are ``known``."""
+    return known.keys if known else key_loads(rows, keys, limit).drop("load").take(MAX_NAMED_KEYS)
+
+
+def _probe_keys_and_copies(rows: DataFrame, keys: Sequence[str]) -> tuple[Crowding, Crowding]:
+    """The crowding of the keys, and that of identical rows within the crowded keys, from one pass."""
+    # The probe must be fine enough to notice a task's worth of rows as well as a crowded key.
+    unit = min(_crowded_rows(rows), _task_rows(rows))
+    level = Window.partitionBy("width")
+    groups = (
+        key_loads(rows, rows.columns, unit, coarser=[keys, []])
+        .where(f"width = 0 OR load * {unit} >= {_crowded_rows(rows)}")
+        .withColumn("level_rows", F.round(F.sum("load").over(level) * unit))
+        .withColumn("place", F.row_number().over(level.orderBy(F.desc("load"))))
+        .where(F.col("place") <= MAX_NAMED_KEYS)
+        .collect()
+    )
+    level_rows = {group.width: group.level_rows for group in groups}
+
+    def crowding(columns: Sequence[str], within: Sequence[str]) -> Crowding:
+        found = [Row(**{name: group[name] for name in columns}) for group in groups if group.width == len(columns)]
+        estimate = level_rows.get(len(within), 0) - level_rows.get(len(columns), 0)
+        # Three standard errors are added, so that tasks do not come out larger than after counting.
+        return Crowding(found, math.ceil(estimate + 3 * math.sqrt(estimate * max(unit / _PROBE_HITS - 1, 0))))
+
+    return crowding(keys, within=[]), crowding(rows.columns, within=keys)
 
 
 def _has_any_key(keys: Sequence[Row]) -> Column:
@@ -63,13 +102,15 @@ def _has_any_key(keys: Sequence[Row]) -> Column:
     return reduce(operator.or_, map(_has_key, keys))
 
 
-def split_by_crowding(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded: Plan) -> DataFrame:
+def split_by_crowding(
+    rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded: Plan, known: Crowding | None = None
+) -> DataFrame:
     """Send each key's rows through one of two equivalent plans and put the results together.
 
     ``ordinary`` may bring a key's rows into one task; ``crowded`` must not. If there may be more crowded
     keys than can be named, their hashes are saved and broadcast, so the other keys keep the ordinary way.
     """
-    found = crowded_keys(rows, keys)
+    found = crowded_keys(rows, keys, known=known)
     if not found:
         return ordinary(rows)
     if len(found) == MAX_NAMED_KEYS:
@@ -81,32 +122,49 @@ def split_by_crowding(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crow
     return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 
-def aggregate_within_keys(rows: DataFrame, keys: Sequence[str], plan: Plan, crowded: Plan | None = None) -> DataFrame:
+def aggregate_within_keys(
+    rows: DataFrame, keys: Sequence[str], plan: Plan, crowded: Plan | None = None, known: Crowding | None = None
+) -> DataFrame:
     """Run a chain of ever coarser aggregations, all of which group by ``keys`` among other columns.
 
     Ordinary keys are shuffled once and the whole chain runs in place. A task then holds the tables of all steps
     together, many times the compressed bytes that adaptive execution goes by, so the number of tasks follows the
     number of rows. For crowded keys each step gets its own pre-aggregated shuffle, which spreads them by the finer
-    grouping columns; ``crowded`` may give them an equivalent plan of their own.
+    grouping columns; ``crowded`` may give them an equivalent plan of their own. The rows are probed and counted
+    first, unless their crowding is ``known``.
     """
 
     def in_place(ordinary: DataFrame) -> DataFrame:
-        tasks = tasks_to_hold(ordinary)
+        tasks = tasks_to_hold(ordinary, known.ordinary_rows if known else None)
         return plan(ordinary.repartition(tasks, *keys) if tasks else ordinary.repartition(*keys))
 
-    return split_by_crowding(rows, keys, in_place, crowded or plan)
+    return split_by_crowding(rows, keys, in_place, crowded or plan, known)
 
 
-def aggregate_distinct_rows(rows: DataFrame, keys: Sequence[str], plan: Plan, crowded: Plan | None = None) -> DataFrame:
+def aggregate_distinct_rows(
+    rows: DataFrame, keys: Sequence[str], plan: Plan, crowded: Plan | None = None, *, one_probe: bool = False
+) -> DataFrame:
     """:func:`aggregate_within_keys` with identical rows counted once, in tasks of bounded size for crowded keys too.
 
     Ordinary keys reach ``plan`` sorted by all columns, so its windows over the leading ones need no sort of their own.
+    With ``one_probe``, one pass takes the place of two probes and two counts. The number of tasks is then estimated,
+    which suits results that do not depend on how the rows are split.
     """
+    of_keys, of_copies = _probe_keys_and_copies(rows, keys) if one_probe else (None, None)
 
     def spread_out(part: DataFrame) -> DataFrame:
-        return (crowded or plan)(aggregate_within_keys(part, part.columns, _without_copies, DataFrame.distinct))
+        distinct = aggregate_within_keys(part, part.columns, _without_copies, DataFrame.distinct, of_copies)
+        return (crowded or plan)(distinct)
+
+    return aggregate_within_keys(rows, keys, lambda part: plan(_without_copies(part)), spread_out, of_keys)
+
+
+def _task_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
 
-    return aggregate_within_keys(rows, keys, lambda part: plan(_without_copies(part)), spread_out)
+def _crowded_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
 def _without_copies(rows: DataFrame) -> DataFrame:

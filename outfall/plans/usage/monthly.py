@@ -23,12 +23,12 @@ def usable_reads(reads: DataFrame) -> DataFrame:
     return reads.dropna(subset=[*ACCOUNT, "reading_year", "consumption"]).where("reading_period BETWEEN 1 AND 12")
 
 
-def over_monthly_use(reads: DataFrame, plan: Plan) -> DataFrame:
+def over_monthly_use(reads: DataFrame, plan: Plan, *, one_probe: bool = False) -> DataFrame:
     """Run a per-account plan on one row per account and billing month with use.
 
     The rows hold ``month``, a :func:`month_index`, and ``monthly_use``, in which identical reads
     count once. The plan's windows and aggregations by account need no further shuffle, and see no
-    more rows per account than the calendar has months.
+    more rows per account than the calendar has months. For ``one_probe`` see :func:`aggregate_distinct_rows`.
     """
     key = [*ACCOUNT, *MONTH]
     in_month = Window.partitionBy(*key).orderBy("consumption")
@@ -45,7 +45,7 @@ def over_monthly_use(reads: DataFrame, plan: Plan) -> DataFrame:
     # With these columns first, the sort that finds identical reads also serves the sums.
     leading = [*key, "consumption"]
     usable = usable_reads(reads).select(*leading, *reads.drop(*leading).columns)
-    return aggregate_distinct_rows(usable, ACCOUNT, summed_in_order, summed_in_parts)
+    return aggregate_distinct_rows(usable, ACCOUNT, summed_in_order, summed_in_parts, one_probe=one_probe)
 
 
 def account_monthly_use(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -33,7 +33,9 @@ def monthly_use_repair(
     in_range = F.col("month").between(*(12 * day.year + day.month - 1 for day in (start, end)))
     # The year before the range is read as well, since spikes are judged against it.
     reads = read_table(spark, source, "meter_reads").where(F.col("reading_year").between(start.year - 1, end.year))
-    series = over_monthly_use(reads, lambda months: _repaired(_with_unread_months(_judged(months).where(in_range))))
+    series = over_monthly_use(
+        reads, lambda months: _repaired(_with_unread_months(_judged(months).where(in_range))), one_probe=True
+    )
     return publish(series, output, "monthly_use_repair")
 
 
