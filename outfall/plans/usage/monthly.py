account_monthly_use: gather reads by month, not by whole account

Symptom: With one very large account, the job scanned the meter history six times.
Evidence: On 7.7 million reads it read 52.6 million rows in 15 stages. Four scans only chose the plan, and one fetched the large account, although none of its months is crowded.
Fix: One probe plans the job, and reads meet by account and month, so only a crowded month gets a scan of its own. Meters are counted in the sort that already finds identical reads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1202 -> 875 s, shuffle 1.52 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.83 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 805 -> 470 MB; at 6 GB of input CPU 5208 -> 3368 s, shuffle 9.82 -> 9.81 GB, spill 0.00 -> 0.00 GB, read 26.28 -> 20.08 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 1334 -> 913 s, shuffle 1.75 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.22 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 940 -> 470 MB.

@@ -52,18 +52,28 @@ def account_monthly_use(spark: SparkSession, source: Source, output: Output = No
     """Each account's water use per billing month, with the reads and meters behind it.
 
     The billing month is the read's period and year, never its date. Writes the table ``account_monthly_use``.
+    Only the reads of one month need to meet, so a large account needs no scan of its own unless a month is crowded.
     """
+    key = [*ACCOUNT, *MONTH]
 
-    def months(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*ACCOUNT, *MONTH).agg(
+    def months(rows: DataFrame, meter_count: str = "count(DISTINCT ub_meter_con_id)") -> DataFrame:
+        return rows.groupBy(*key).agg(
             F.expr("sum(consumption) AS monthly_use"),
             F.expr("count(*) AS read_count"),
-            F.expr("count(DISTINCT ub_meter_con_id) AS meter_count"),
+            F.expr(f"{meter_count} AS meter_count"),
             F.expr("max(read_dt) AS last_read_dt"),
         )
 
+    def months_in_order(rows: DataFrame) -> DataFrame:
+        # Null meters sort first, so each change of meter brings a new one. Counting changes spares two hash tables.
+        previous = F.lag("ub_meter_con_id").over(Window.partitionBy(*key).orderBy("ub_meter_con_id"))
+        return months(rows.withColumn("previous", previous), "count_if(ub_meter_con_id IS DISTINCT FROM previous)")
+
     reads = usable_reads(Tables(spark, source)["meter_reads"])
-    return publish(aggregate_distinct_rows(reads, ACCOUNT, months), output, "account_monthly_use")
+    # With these columns first, the sort that finds identical reads also orders the meters.
+    by_meter = reads.select(*key, "ub_meter_con_id", "consumption", "read_dt")
+    use = aggregate_distinct_rows(by_meter, key, months_in_order, months, one_probe=True)
+    return publish(use, output, "account_monthly_use")
 
 
 def use_trend_by_city(spark: SparkSession, source: Source, *, rules: BillingRules = DEFAULT_RULES) -> DataFrame:

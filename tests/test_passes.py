@@ -51,6 +51,20 @@ def test_the_repair_is_planned_in_one_pass(run_counting, make_folder, crowded_ro
     assert run_counting("monthly_use_repair", folder, {CROWDED_ROWS_SETTING: crowded_rows}) == (expected, passes)
 
 
+@pytest.mark.parametrize(("crowded_rows", "flood", "passes"), [("100", [], 2), ("15", [], 3), ("100", FLOOD, 4)])
+def test_monthly_use_scans_again_only_for_crowded_months(run_counting, make_folder, crowded_rows, flood, passes):
+    folder = make_folder(meter_reads=READS + ODD_READS + flood)
+    expected = sql_rows(folder, jobs()["account_monthly_use"])
+    assert run_counting("account_monthly_use", folder, {CROWDED_ROWS_SETTING: crowded_rows}) == (expected, passes)
+
+
+def test_a_month_counts_each_known_meter_once(spark, make_folder):
+    meters = {1: [7, None, -3, 7, 0, None, -3], 2: [7, 7], 3: [None, None]}
+    reads = [(1, 1, use, period, 2023, None, meter) for period, own in meters.items() for use, meter in enumerate(own)]
+    months = jobs()["account_monthly_use"](spark, make_folder(meter_reads=2 * reads))
+    assert bag(months.select("reading_period", "read_count", "meter_count")) == bag([(1, 7, 3), (2, 2, 1), (3, 2, 0)])
+
+
 def planned(rows, one_probe):
     """The number of distinct rows of each key, and the task counts that the plan fixes."""
     counts = aggregate_distinct_rows(rows, ["key"], lambda part: part.groupBy("key").count(), one_probe=one_probe)
