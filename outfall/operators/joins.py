@@ -85,19 +85,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Whether a table of a few numbers per row is small enough to broadcast. It must be cheap to count."""
-    return keys.count() <= broadcast_limit(keys.sparkSession)
+def fits_broadcast(keys: DataFrame, at_most: int | None = None) -> bool:
+    """Whether a table of a few numbers per row is small enough to broadcast.
+
+    It must be cheap to count, unless a known bound on its rows, ``at_most``, already settles the question.
+    """
+    limit = broadcast_limit(keys.sparkSession)
+    return (at_most is not None and at_most <= limit) or keys.count() <= limit
 
 
-def filter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], keep: bool = True) -> DataFrame:
+def filter_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], keep: bool = True, at_most: int | None = None
+) -> DataFrame:
     """The rows of a large table whose key is in ``wanted`` or, without ``keep``, is not.
 
     Keys must be numbers or times, and ``wanted`` cheap to count. If it has few enough rows, its keys are
-    broadcast and the large table is never shuffled; beyond that the join is salted.
+    broadcast and the large table is never shuffled; beyond that the join is salted. ``at_most``, a known bound
+    on the rows of ``wanted``, can spare the count.
     """
     how, wanted = "left_semi" if keep else "left_anti", wanted.selectExpr(*keys)
-    if fits_broadcast(wanted):
+    if fits_broadcast(wanted, at_most):
         return rows.join(F.broadcast(wanted), list(keys), how)
     return salted_join(rows, wanted, keys, how)
 

@@ -1,6 +1,6 @@
 """The meter history as a table stored by month."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -37,9 +37,16 @@ def winning_uploads(tables: Tables) -> DataFrame:
     return winner_per_key(reads, READ_IDENTITY, ["upload"])
 
 
-def overlay_reads(history: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The history with each uploaded read in place of all its earlier rows."""
-    kept = filter_by_keys(history, uploads, READ_IDENTITY, keep=False)
+def overlay_reads(
+    history: DataFrame, uploads: DataFrame, replaced: DataFrame | None = None, at_most: int | None = None
+) -> DataFrame:
+    """The history with each uploaded read in place of all its earlier rows.
+
+    If the uploaded reads that have earlier rows are known, as ``replaced``, the history is joined to those alone.
+    ``at_most`` is the number of uploads, if known.
+    """
+    outdated = uploads if replaced is None else replaced
+    kept = filter_by_keys(history, outdated, READ_IDENTITY, keep=False, at_most=at_most)
     return kept.unionByName(uploads.selectExpr(*history.columns))
 
 
@@ -61,8 +68,10 @@ def meter_read_upsert(spark: SparkSession, source: Source, output: Output = None
         else:
             uploads = scratch.save(_newer_than_stored(uploads, same_partitions(history, uploads, "folder")))
             history = same_partitions(history, uploads, "folder")
-        uploads = scratch.save(_with_origin(uploads, history))
-        table.replace_partitions(gathered_by(overlay_reads(history, uploads), "folder"))
+        per_month = dict(uploads.groupBy("folder").count().collect())
+        replaced = scratch.save(_replaced_reads(history, uploads, per_month))
+        merged = overlay_reads(history, _with_origin(uploads, replaced), replaced, at_most=sum(per_month.values()))
+        table.replace_partitions(gathered_by(merged, "folder"))
     return table.read().selectExpr(*READ_COLUMNS, "origin")
 
 
@@ -77,11 +86,14 @@ def _newer_than_stored(uploads: DataFrame, history: DataFrame) -> DataFrame:
     return uploads.join(merged, READ_IDENTITY, "left").where("merged IS NULL OR upload > merged").drop("merged")
 
 
-def _with_origin(uploads: DataFrame, history: DataFrame) -> DataFrame:
-    """Look the uploads up in the history of their own months only."""
-    months = [row.folder for row in uploads.select("folder").distinct().collect()]
-    nearby = history.where(_read_in(months)) if len(months) <= _MONTHS_WORTH_PRUNING else history
-    replaced = filter_by_keys(nearby.selectExpr(*READ_IDENTITY), uploads, READ_IDENTITY)
+def _replaced_reads(history: DataFrame, uploads: DataFrame, per_month: Mapping[str, int]) -> DataFrame:
+    """The identity of each uploaded read that has earlier rows, looked up in the uploads' own months only."""
+    nearby = history.where(_read_in(list(per_month))) if len(per_month) <= _MONTHS_WORTH_PRUNING else history
+    stored = nearby.selectExpr(*READ_IDENTITY)
+    return filter_by_keys(stored, uploads, READ_IDENTITY, at_most=sum(per_month.values())).distinct()
+
+
+def _with_origin(uploads: DataFrame, replaced: DataFrame) -> DataFrame:
     flagged = with_match_flag(uploads, replaced, READ_IDENTITY, "is_stored")
     return flagged.withColumn("origin", F.expr("if(is_stored, 'UPDATED', 'INSERTED')"))
 

@@ -6,10 +6,11 @@ from datetime import datetime
 import pytest
 
 from outfall.catalog import jobs
+from outfall.operators.joins import BROADCAST_KEYS_SETTING
 from outfall.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, aggregate_distinct_rows
 from outfall.session import overriding
 from outfall.sources.tables import read_table
-from tests.support import bag, final_plan, sql_rows
+from tests.support import bag, final_plan, plans_written, sql_rows
 
 # A made-up year of 30 accounts with one meter and of one account with 20.
 READS = [
@@ -65,6 +66,37 @@ def test_a_month_counts_each_known_meter_once(spark, make_folder):
     assert bag(months.select("reading_period", "read_count", "meter_count")) == bag([(1, 7, 3), (2, 2, 1), (3, 2, 0)])
 
 
+@pytest.fixture
+def uploaded(make_folder):
+    # Made-up lines: 30 new reads, a correction of the repeated read and two of another, and three that are refused.
+    lines = [f"{customer},1,9,1,2024,01/01/2024,0" for customer in range(30)]
+    lines += ["30,1,70,12,2023,12/01/2023,0", "2,1,71,3,2023,03/01/2023,0", "2,1,72,3,2023,03/01/2023,0"]
+    lines += [None, "30,1,73,12,2023,12/01/2023,", "99,1,74,1,2024,01/01/2024,0"]
+    return make_folder(
+        meter_reads=READS + ODD_READS + FLOOD,
+        accounts=2 * [(customer, 1, 1, 4, "ACTIVE") for customer in range(31)],
+        read_uploads=[(number, "route.csv", datetime(2024, 2, 1), line) for number, line in enumerate(lines)],
+    )
+
+
+@pytest.mark.parametrize(("broadcast_keys", "passes"), [("32", 2), ("2", 3), ("1", 4)])
+def test_the_upsert_probes_only_for_keys_it_cannot_broadcast(run_counting, uploaded, broadcast_keys, passes):
+    expected = sql_rows(uploaded, jobs()["meter_read_upsert"])
+    assert run_counting("meter_read_upsert", uploaded, {BROADCAST_KEYS_SETTING: broadcast_keys}) == (expected, passes)
+
+
+def test_many_new_reads_do_not_make_the_history_shuffle_twice(spark, uploaded, monkeypatch):
+    plans = plans_written(monkeypatch)
+    with overriding(spark, {BROADCAST_KEYS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        jobs()["meter_read_upsert"](spark, uploaded)
+    assert re.search("BroadcastHashJoin .* LeftAnti", plans[-1])
+
+
+def test_few_uploads_need_no_count_of_their_own(spark, uploaded, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: pytest.fail("rows were counted"))
+    assert bag(jobs()["meter_read_upsert"](spark, uploaded)) == sql_rows(uploaded, jobs()["meter_read_upsert"])
+
+
 def planned(rows, one_probe):
     """The number of distinct rows of each key, and the task counts that the plan fixes."""
     counts = aggregate_distinct_rows(rows, ["key"], lambda part: part.groupBy("key").count(), one_probe=one_probe)
