monthly_use_repair: find the neighbouring good months in one sort

Symptom: The job sorted each account's months three times, which took most of a task's memory.
Evidence: On 7.7 million reads the repair stage took 67 CPU seconds and 487 MB in one task. After adding the unread months, it sorted forwards and backwards again to find the nearest OK months.
Fix: The nearest OK months are found while the read months are still in order. The unread months that are added afterwards inherit them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1168 -> 1056 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.95 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 5256 -> 4597 s, shuffle 8.72 -> 8.73 GB, spill 0.00 -> 0.00 GB, read 26.41 -> 17.70 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1259 -> 1127 s, shuffle 1.34 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.06 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -33,10 +33,11 @@ def monthly_use_repair(
     in_range = F.col("month").between(*(12 * day.year + day.month - 1 for day in (start, end)))
     # The year before the range is read as well, since spikes are judged against it.
     reads = read_table(spark, source, "meter_reads").where(F.col("reading_year").between(start.year - 1, end.year))
-    series = over_monthly_use(
-        reads, lambda months: _repaired(_with_unread_months(_judged(months).where(in_range))), one_probe=True
-    )
-    return publish(series, output, "monthly_use_repair")
+
+    def series(months: DataFrame) -> DataFrame:
+        return _repaired(_with_unread_months(_with_neighbours(_judged(months).where(in_range))))
+
+    return publish(over_monthly_use(reads, series, one_probe=True), output, "monthly_use_repair")
 
 
 def _by_month() -> Window:
@@ -53,30 +54,41 @@ def _judged(months: DataFrame) -> DataFrame:
     )
 
 
+def _with_neighbours(months: DataFrame) -> DataFrame:
+    """Add the last OK month up to each read month, the first one after it, and the next read month.
+
+    The unread months that follow have the same OK neighbours, so they need no sort of their own.
+    """
+    good = F.expr("if(status = 'OK', struct(month, CAST(monthly_use AS double) AS use), NULL)")
+    so_far = _by_month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("good", good).withColumns(
+        {
+            "before": F.last("good", ignorenulls=True).over(so_far),
+            "after": F.expr("lead(good) IGNORE NULLS").over(_by_month()),
+            "next_read": F.lead("month").over(_by_month()),
+        }
+    )
+
+
 def _with_unread_months(months: DataFrame) -> DataFrame:
-    unread = F.coalesce(F.lead("month").over(_by_month()) - F.col("month") - 1, F.lit(0))
-    return (
-        months.withColumn("unread", unread)
-        .withColumn("step", F.expr("explode(sequence(0, unread))"))
-        .selectExpr(
-            *ACCOUNT,
-            "month + step AS month",
-            "if(step = 0, monthly_use, NULL) AS measured",
-            "if(step = 0, status, 'MISSING') AS status",
-        )
+    return months.withColumn("step", F.expr("explode(sequence(0, coalesce(next_read - month - 1, 0)))")).selectExpr(
+        *ACCOUNT,
+        "month + step AS month",
+        "if(step = 0, monthly_use, NULL) AS measured",
+        "if(step = 0, status, 'MISSING') AS status",
+        "before",
+        "after",
     )
 
 
 def _repaired(months: DataFrame) -> DataFrame:
-    good = F.expr("if(status = 'OK', struct(month, CAST(measured AS double) AS use), NULL)")
-    backwards = Window.partitionBy(*ACCOUNT).orderBy(F.desc("month"))
-    before, after = (F.last(good, ignorenulls=True).over(window) for window in (_by_month(), backwards))
     weighted = "before.use * (after.month - month) + after.use * (month - before.month)"
-    return months.withColumns({"before": before, "after": after}).select(
+    estimate = f"coalesce(try_divide({weighted}, after.month - before.month), before.use, after.use)"
+    return months.select(
         *ACCOUNT,
         year_of_index("month").alias("reading_year"),
         period_of_index("month").alias("reading_period"),
         "measured",
         "status",
-        F.expr(f"coalesce(try_divide({weighted}, after.month - before.month), before.use, after.use) AS repaired_use"),
+        F.expr(f"if(status = 'OK', before.use, {estimate}) AS repaired_use"),
     )

@@ -52,6 +52,16 @@ def test_the_repair_is_planned_in_one_pass(run_counting, make_folder, crowded_ro
     assert run_counting("monthly_use_repair", folder, {CROWDED_ROWS_SETTING: crowded_rows}) == (expected, passes)
 
 
+def test_the_repair_sorts_its_months_once(spark, make_folder, monkeypatch):
+    uses = {1: {1: -1, 3: 0.1, 6: 0.7, 7: -1, 8: -2, 10: 0, 12: -1}, 2: {2: -1, 4: -1}, 3: {5: 4}}
+    reads = [(customer, 1, use, period, 2023, None, 1) for customer, own in uses.items() for period, use in own.items()]
+    folder, plans = make_folder(meter_reads=reads + ODD_READS), plans_written(monkeypatch)
+    series = jobs()["monthly_use_repair"](spark, folder)
+    assert bag(series) == sql_rows(folder, jobs()["monthly_use_repair"])
+    assert all(row.repaired_use == float(row.measured) for row in series.where("status = 'OK'").collect())
+    assert plans[-1].count(" Sort ") == 2, "one sort for the reads and one for the months"
+
+
 @pytest.mark.parametrize(("crowded_rows", "flood", "passes"), [("100", [], 2), ("15", [], 3), ("100", FLOOD, 4)])
 def test_monthly_use_scans_again_only_for_crowded_months(run_counting, make_folder, crowded_rows, flood, passes):
     folder = make_folder(meter_reads=READS + ODD_READS + flood)
